@@ -1,0 +1,41 @@
+"""Conditional expressions built from tables of cases."""
+
+from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from feederlake.policy import Scale
+
+
+def first_match(cases: Iterable[tuple[Column, object]], default: object = None) -> Column:
+    """The result of the first case whose condition is true; a null condition is not true."""
+    first, *others = cases
+    return reduce(lambda chain, case: chain.when(*case), others, F.when(*first)).otherwise(default)
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The three-valued OR of the conditions."""
+    return reduce(or_, conditions)
+
+
+def lookup(key: Column, table: Mapping[str, object], default: object = None) -> Column:
+    """The table's entry for exactly `key`, else `default`."""
+    return first_match(((key == name, value) for name, value in table.items()), default)
+
+
+def band_from(value: Column, scale: Scale) -> Column:
+    """The first label of the scale whose bound `value` reaches."""
+    return first_match(((value >= low, label) for label, low in scale.bounds.items()), scale.rest)
+
+
+def band_up_to(value: Column, scale: Scale) -> Column:
+    """The first label of the scale whose bound `value` does not exceed."""
+    return first_match(((value <= top, label) for label, top in scale.bounds.items()), scale.rest)
+
+
+def or_else(value: Column | str, default: object) -> Column:
+    """`value`, with `default` in place of null."""
+    return F.coalesce(value, F.lit(default))

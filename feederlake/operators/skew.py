@@ -1,0 +1,28 @@
+"""Finding the groups that are too large for one task."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+GROUP_ROWS_SETTING = "spark.feederlake.maxGroupRows"
+DEFAULT_GROUP_ROWS = 500_000
+
+_HITS_AT_LIMIT = 200
+_MOST_GROUPS = 4096
+
+
+def heavy_groups(rows: DataFrame, key: Sequence[Column | str]) -> Column | None:
+    """A predicate for the groups above `spark.feederlake.maxGroupRows`; None if there are none.
+
+    Sizes are estimated from a sample of the key columns. The answer only picks between two exact
+    ways to compute a result, so an error in it costs time and never changes a value. The 4,096
+    largest groups are named at most; any other holds less than 1/4,096 of the rows.
+    """
+    limit = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+    fraction = min(1.0, _HITS_AT_LIMIT / limit)
+    fingerprint = F.xxhash64(*key)
+    sizes = rows.sample(fraction, seed=0).groupBy(fingerprint.alias("group")).count()
+    heavy = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
+    groups = [row.group for row in heavy.limit(_MOST_GROUPS).collect()]
+    return fingerprint.isin(groups) if groups else None

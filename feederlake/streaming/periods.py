@@ -1,0 +1,124 @@
+"""Live tables that stay exact when messages repeat and arrive in any order.
+
+Only the first message of an id counts, first by broker time and position rather than by arrival.
+Spark's streaming deduplication keeps whichever arrives first, and its windows and outer joins hold
+the newest rows back until a watermark passes them. So a monitor works in three steps:
+
+1. A streaming aggregate remembers each id's first message, and emits the ids that a batch touched.
+2. Those messages are appended to a ledger that is partitioned by period of time.
+3. The results of the touched periods are recomputed from the ledger and swapped in.
+
+A batch costs as much as the periods it touches, not the history, and repeating it is harmless.
+"""
+
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from feederlake.functions.times import slot_number
+from feederlake.operators.dedup import first_per_key
+from feederlake.schemas import BROKER_ORDER
+from feederlake.sources.lake import Lake
+from feederlake.sources.tables import AppendTable, VersionedTable
+
+
+class PeriodMonitor(ABC):
+    """Maintains result tables over the first message of each id in a stream.
+
+    Attributes:
+        name: The monitor's folder, and the name of its progress record.
+        identity: The columns that identify a record.
+        time: The column that places a message in a period.
+        period_seconds: The length of a period.
+        depends_on: The periods whose messages a result needs, relative to its own.
+    """
+
+    name: str
+    identity: tuple[str, ...]
+    time: str
+    period_seconds: int
+    depends_on: tuple[int, ...] = (0,)
+
+    def __init__(self, lake: Lake, messages: DataFrame, forget_after: str | None = None):
+        """Watch `messages`, a stream that has the `BROKER_ORDER` columns.
+
+        By default every id is remembered. `forget_after`, such as "30 days", bounds the state with
+        a watermark on broker time. The price is that a message read later than that is dropped, and
+        that a repeat which changes its record's period may count again.
+        """
+        self._lake = lake
+        self._forget_after = forget_after
+        period = slot_number(F.col(self.time), self.period_seconds)
+        self._messages = messages.withColumn("period", period)
+        fields = {**dict(self._messages.dtypes), "filed_under": "bigint"}
+        self._ledger = AppendTable(lake.live(self.name) / "ledger", fields, ["filed_under"])
+
+    @abstractmethod
+    def results(self, counted: DataFrame) -> Mapping[str, DataFrame]:
+        """Each result table by name, over one message per id. Every row carries its `period`."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The monitor's answer so far."""
+
+    def writer(self) -> DataStreamWriter:
+        """The query, ready for `running` or `run_until_drained`."""
+        return (
+            self._first_messages()
+            .writeStream.outputMode("update")
+            .option("checkpointLocation", self._lake.progress(self.name).path)
+            .foreachBatch(self._apply)
+        )
+
+    def stored(self, result: str) -> DataFrame:
+        """The rows of one result table, which has none before the first message."""
+        table = self._table(result)
+        rows = table.read() if table.exists() else self.results(self._counted([]))[result]
+        return rows.drop("period")
+
+    def _table(self, result: str) -> VersionedTable:
+        return VersionedTable(self._lake.live(self.name) / result, ["period"])
+
+    def _first_messages(self) -> DataFrame:
+        """Each id's first message, once for every period in which any of its messages lies.
+
+        Filing it under all of them revokes a message that had counted in another period so far.
+        """
+        messages, key = self._messages, list(self.identity)
+        if self._forget_after:
+            messages = messages.withWatermark("_kafka_timestamp", self._forget_after)
+            key.append(F.window("_kafka_timestamp", self._forget_after))
+        content = [name for name in messages.columns if name not in self.identity + BROKER_ORDER]
+        firsts = messages.groupBy(*key).agg(
+            F.min(F.struct(*BROKER_ORDER, *content)).alias("first"),
+            F.collect_set("period").alias("periods"),
+        )
+        return firsts.select(*self.identity, "first.*", F.explode("periods").alias("filed_under"))
+
+    def _apply(self, batch: DataFrame, _batch_id: int) -> None:
+        batch.persist()
+        try:
+            self._ledger.append(batch)
+            touched = [row.filed_under for row in batch.select("filed_under").distinct().collect()]
+        finally:
+            batch.unpersist()
+        if not touched:
+            return
+        stale = _shifted(touched, (-step for step in self.depends_on))
+        counted = self._counted(_shifted(stale, self.depends_on))
+        for result, rows in self.results(counted).items():
+            fresh = rows.where(F.col("period").isin(stale))
+            self._table(result).replace_partitions(fresh, [str(period) for period in stale])
+
+    def _counted(self, periods: list[int]) -> DataFrame:
+        """The first messages that lie in these periods."""
+        entries = self._ledger.read(partitions=F.col("filed_under").isin(periods))
+        firsts = first_per_key(entries.drop("filed_under"), self.identity, BROKER_ORDER)
+        return firsts.where(F.col("period").isin(periods))
+
+
+def _shifted(periods: list[int], steps: Iterable[int]) -> list[int]:
+    return sorted({period + step for step in steps for period in periods})
