@@ -10,6 +10,7 @@ from feederlake.plans import readings as reading_plans
 from feederlake.plans.continuity import monthly_continuity
 from feederlake.plans.health import feeder_health
 from feederlake.plans.losses import feeder_losses
+from feederlake.plans.raw import newest_rows
 from feederlake.policy import DEFAULT_POLICY, Policy
 from feederlake.schemas import EVENTS, INPUT_TABLES, READINGS, Feed, ddl
 from feederlake.sources import lake as names
@@ -79,6 +80,10 @@ class Grid:
             ),
         )
 
+    def newest_readings(self) -> DataFrame:
+        """Curated readings, for work that needs only the fields as they were sent."""
+        return self._readings(lambda raw: newest_rows(raw, READINGS))
+
     def kept_readings(self) -> DataFrame:
         """Curated readings, for work that needs neither deltas nor scores."""
         return self._readings(reading_plans.kept_readings)
@@ -98,7 +103,7 @@ class Grid:
         """DEC and FEC by feeder and month."""
         return _stored_or(
             self.lake.continuity,
-            lambda: monthly_continuity(self.events(), self.kept_readings(), self.policy),
+            lambda: monthly_continuity(self.events(), self.newest_readings(), self.policy),
         )
 
     def health(self) -> DataFrame:

@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from feederlake.jobs.stages import Stage, StageResult, run_stages
 from feederlake.plans.continuity import monthly_continuity
@@ -43,8 +44,9 @@ class Curation(NamedTuple):
 
 def store_curated(table: VersionedTable, raw: DataFrame, curated: DataFrame) -> Curation:
     """Replace a curated table, and report what became of the raw rows."""
-    table.replace(curated)
-    read, kept = raw.count(), table.read().count()
+    written = Observation()
+    table.replace(curated.observe(written, F.count("*").alias("rows")))
+    read, kept = raw.count(), written.get["rows"]
     curation = Curation(read, kept, removed=read - kept)
     log.info("%s: %d rows read, %d kept, %d removed as repeats", table.folder.path, *curation)
     return curation

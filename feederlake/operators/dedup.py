@@ -10,7 +10,8 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     """The first row of each key in `order`; null is a key like any other.
 
     Spark applies this rank limit on both sides of the shuffle, so each task sends on one row per
-    key, however many copies there are.
+    key, however many copies there are. The leading hash speeds up the sorts when keys share a long
+    prefix.
     """
     place = F.row_number().over(Window.partitionBy(F.xxhash64(*key), *key).orderBy(*order))
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")

@@ -64,7 +64,7 @@ def _earlier(window: WindowSpec) -> WindowSpec:
 
 
 def _scan(rows: DataFrame, name: str, value: Column, series: Series, fold: _Fold) -> DataFrame:
-    window = Window.partitionBy(F.xxhash64(*series.key), *series.key).orderBy(*series.order)
+    window = Window.partitionBy(*series.key).orderBy(*series.order)
     in_one_task = fold.over(value, _earlier(window))
     heavy = heavy_groups(rows if series.census is None else series.census, series.key)
     if heavy is None:

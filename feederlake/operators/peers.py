@@ -11,19 +11,26 @@ from feederlake.operators.skew import heavy_groups
 from feederlake.session import materialize
 
 
-def with_peer_zscore(rows: DataFrame, value: str, peers: Sequence[str]) -> DataFrame:
+def with_peer_zscore(
+    rows: DataFrame, value: str, peers: Sequence[str], census: DataFrame | None = None
+) -> DataFrame:
     """Add `peer_mean`, the sample deviation `peer_stddev` and the absolute `z_score` of `value`.
 
-    The score has two decimals, and is zero in a group without spread. Groups are aggregated and
-    joined back, because a window would hold a whole group in one task.
+    The score has two decimals, and is zero in a group without spread. If every group fits a task,
+    one window does it. Otherwise the groups are aggregated in a first pass and joined back, which
+    keeps no group together. Group sizes are judged from `census` if it is given.
     """
-    baselines = rows.groupBy(*peers).agg(
-        F.avg(value).alias("peer_mean"), F.stddev_samp(value).alias("peer_stddev")
-    )
+    moments = {"peer_mean": F.avg(value), "peer_stddev": F.stddev_samp(value)}
+    if heavy_groups(rows if census is None else census, peers) is None:
+        group = Window.partitionBy(*peers)
+        compared = rows.withColumns({name: moment.over(group) for name, moment in moments.items()})
+    else:
+        baselines = rows.groupBy(*peers).agg(*(m.alias(name) for name, m in moments.items()))
+        compared = join_on(rows.drop(*moments), materialize(baselines), peers)
     spread = F.col("peer_stddev")
     distance = F.abs(F.col(value) - F.col("peer_mean"))
     z_score = F.when(spread > 0, F.round(distance / spread, 2)).otherwise(0.0)
-    return join_on(rows, baselines, peers).withColumn("z_score", z_score)
+    return compared.withColumn("z_score", z_score)
 
 
 def clipped_baselines(

@@ -1,28 +1,57 @@
-"""Finding the groups that are too large for one task."""
+"""Finding the groups that are too large for one task.
+
+These checks only pick between exact ways to compute the same result, so a wrong estimate costs
+time and never changes a value.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 GROUP_ROWS_SETTING = "spark.feederlake.maxGroupRows"
-DEFAULT_GROUP_ROWS = 500_000
+DEFAULT_GROUP_ROWS = 2_000_000
 
-_HITS_AT_LIMIT = 200
+# A group at the limit shows this often in the sample. One with fewer than the least hits is too
+# small to be worth splitting, whatever its share.
+_HITS_AT_LIMIT = 1000
+_LEAST_HITS = 50
 _MOST_GROUPS = 4096
+_LEAST_BYTES_PER_ROW = 8
+
+
+def max_group_rows(spark: SparkSession) -> int:
+    """The most rows of one group that a single task should take."""
+    return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether the files behind `rows` are too small to exceed `max_group_rows`. Runs no job.
+
+    A source of unknown size counts as large.
+    """
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(sources.apply(i).stats().sizeInBytes())) for i in range(sources.size()))
+    return size <= max_group_rows(rows.sparkSession) * _LEAST_BYTES_PER_ROW
 
 
 def heavy_groups(rows: DataFrame, key: Sequence[Column | str]) -> Column | None:
-    """A predicate for the groups above `spark.feederlake.maxGroupRows`; None if there are none.
+    """A predicate for the rows of heavy groups, or None if there are none.
 
-    Sizes are estimated from a sample of the key columns. The answer only picks between two exact
-    ways to compute a result, so an error in it costs time and never changes a value. The 4,096
-    largest groups are named at most; any other holds less than 1/4,096 of the rows.
+    A group is heavy above `max_group_rows`, or if it holds more than one core's share of the rows.
+    Sizes are estimated from a sample of the key columns. The 4,096 largest groups are named at
+    most; any other holds less than 1/4,096 of the rows.
     """
-    limit = int(rows.sparkSession.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
+    if fits_one_task(rows):
+        return None
+    spark = rows.sparkSession
+    limit = max_group_rows(spark)
     fraction = min(1.0, _HITS_AT_LIMIT / limit)
     fingerprint = F.xxhash64(*key)
-    sizes = rows.sample(fraction, seed=0).groupBy(fingerprint.alias("group")).count()
-    heavy = sizes.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
-    groups = [row.group for row in heavy.limit(_MOST_GROUPS).collect()]
-    return fingerprint.isin(groups) if groups else None
+    sample = rows.sample(fraction, seed=0).select(fingerprint.alias("group"))
+    largest = sample.rollup("group").count().orderBy(F.desc("count")).limit(_MOST_GROUPS + 1)
+    hits = dict(largest.collect())
+    core_share = hits.pop(None, 0) / spark.sparkContext.defaultParallelism
+    allowed = min(limit * fraction, max(core_share, _LEAST_HITS))
+    heavy = [group for group, count in hits.items() if count > allowed]
+    return fingerprint.isin(heavy) if heavy else None

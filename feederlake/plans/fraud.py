@@ -9,7 +9,6 @@ from feederlake.operators.peers import clipped_baselines
 from feederlake.plans.readings import METER_ORDER, PEER_KEY, meter_series, with_scores
 from feederlake.policy import DEFAULT_POLICY, Policy
 from feederlake.schemas import INTERVAL_SOURCE
-from feederlake.session import materialize
 
 
 def true_consumption() -> Column:
@@ -23,29 +22,20 @@ def true_consumption() -> Column:
     )
 
 
-def interval_aware_scores(differenced: DataFrame) -> DataFrame:
+def interval_aware_scores(differenced: DataFrame, census: DataFrame | None = None) -> DataFrame:
     """Fraud scores on `true_consumption` against peers in the same period of the day.
 
     The standard score differences every meter, so one that sends interval energy looks tampered
     with whenever its use falls. `was_suspect` keeps the standard verdict for comparison.
     """
-    readings = materialize(
-        differenced.select(
-            "leitura_id",
-            "medidor_id",
-            *PEER_KEY,
-            "periodo_dia",
-            "is_possivel_fraude",
-            "is_delta_negativo",
-            "delta_kwh_ajustado",
-            true_consumption().alias("consumption_kwh"),
-        )
-    )
-    standard = with_scores(readings).select(
-        *readings.columns, F.col("is_suspeita_fraude").alias("was_suspect")
+    census = differenced if census is None else census
+    standard = with_scores(differenced, census=census).withColumns(
+        {"was_suspect": F.col("is_suspeita_fraude"), "consumption_kwh": true_consumption()}
     )
     corrected = standard.withColumns(clamp_delta(F.col("consumption_kwh")))
-    return with_scores(corrected, [*PEER_KEY, "periodo_dia"]).select(
+    # No period holds more of a group than the whole day does.
+    whole_days = census.withColumn("periodo_dia", F.lit(None))
+    return with_scores(corrected, [*PEER_KEY, "periodo_dia"], whole_days).select(
         "leitura_id",
         "medidor_id",
         "consumption_kwh",

@@ -44,7 +44,7 @@ CURATED_COLUMNS = (
 
 def curate_readings(raw: DataFrame) -> DataFrame:
     """One row per reading, with its consumption, supply quality, anomaly and fraud scores."""
-    return as_curated(with_scores(differenced_readings(raw)))
+    return as_curated(with_scores(differenced_readings(raw), census=raw))
 
 
 def as_curated(scored: DataFrame) -> DataFrame:
@@ -106,9 +106,11 @@ def with_deltas(readings: DataFrame, census: DataFrame | None = None) -> DataFra
     return differenced.withColumns(meters.clamp_delta(F.col("delta_kwh"))).drop("_previous")
 
 
-def with_scores(differenced: DataFrame, peers: Sequence[str] = PEER_KEY) -> DataFrame:
+def with_scores(
+    differenced: DataFrame, peers: Sequence[str] = PEER_KEY, census: DataFrame | None = None
+) -> DataFrame:
     """Add anomaly and fraud scores, judging consumption against that of `peers` at any time."""
-    compared = with_peer_zscore(differenced, "delta_kwh_ajustado", peers)
+    compared = with_peer_zscore(differenced, "delta_kwh_ajustado", peers, census)
     anomaly, fraud = F.col("score_anomalia"), F.col("score_fraude")
     signs = meters.fraud_score(
         consumption=F.col("delta_kwh_ajustado"),

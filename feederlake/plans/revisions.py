@@ -79,7 +79,7 @@ def revised_readings(curated: DataFrame, load: DataFrame) -> DataFrame:
     groups = _groups_of_meters(curated, contested, PEER_KEY)
     peers = having_key(lacking_key(curated, contested, _METER), groups, PEER_KEY)
     members = peers.selectExpr(*differenced.columns).union(differenced)
-    return reading_plans.as_curated(reading_plans.with_scores(members))
+    return reading_plans.as_curated(reading_plans.with_scores(members, census=census))
 
 
 def touched_feeders(

@@ -19,14 +19,9 @@ def curate_readings(spark: SparkSession, folder: str) -> DataFrame:
     return lake.readings.read()
 
 
-def _differenced(spark: SparkSession, folder: str) -> DataFrame:
-    """From the raw table, because the curated one does not keep the previous register."""
-    return plans.differenced_readings(Grid(spark, folder).raw_readings())
-
-
 def consumption_deltas(spark: SparkSession, folder: str) -> DataFrame:
     """The energy and time between each meter's readings, with register resets marked."""
-    return _differenced(spark, folder).select(
+    return plans.differenced_readings(Grid(spark, folder).raw_readings()).select(
         "leitura_id",
         "medidor_id",
         "ts_leitura",
@@ -41,7 +36,8 @@ def consumption_deltas(spark: SparkSession, folder: str) -> DataFrame:
 
 def peer_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How far each reading lies from like meters on its feeder, with the baseline used."""
-    return plans.with_scores(Grid(spark, folder).differenced_readings()).select(
+    grid = Grid(spark, folder)
+    return plans.with_scores(grid.differenced_readings(), census=grid.raw_readings()).select(
         "leitura_id",
         *plans.PEER_KEY,
         "delta_kwh_ajustado",
@@ -61,7 +57,8 @@ def clipped_peer_baselines(spark: SparkSession, folder: str) -> DataFrame:
 
 def interval_aware_fraud_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Fraud scores without the false alarms of meters that send interval energy."""
-    return fraud.interval_aware_scores(_differenced(spark, folder))
+    raw = Grid(spark, folder).raw_readings()
+    return fraud.interval_aware_scores(plans.differenced_readings(raw), census=raw)
 
 
 def suspect_meters(spark: SparkSession, folder: str) -> DataFrame:

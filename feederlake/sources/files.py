@@ -18,7 +18,7 @@ class Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:

@@ -12,12 +12,17 @@ from pyspark.sql import functions as F
 
 from feederlake.functions.choices import or_else
 from feederlake.operators.joins import having_key, lacking_key
+from feederlake.operators.skew import fits_one_task
 from feederlake.schemas import Fields, ddl
 from feederlake.sources.files import Journal, Location
 
 _FIT_FOR_FOLDER = r"^[\p{L}\p{N}][\p{L}\p{N} _.-]{0,49}\z"
 
 
+def _tasks(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
 @dataclass(frozen=True)
 class _Layout:
     """How a table's rows map to partition folders.
@@ -45,11 +50,11 @@ class _Layout:
         return F.concat_ws("/", *(or_else(value, "") for value in values))
 
     def append(self, rows: DataFrame, folder: Location, **options: str) -> None:
-        """Write few, large files; the rebalance splits a partition that is too big for one task."""
+        """Write one file for each task and partition."""
         columns = {copy: F.col(name) for name, copy in self._copies.items()}
         columns |= {name: self._folder_value(name) for name in self._copies}
-        stored = rows.hint("rebalance", *self.partition_by).withColumns(columns)
-        stored.write.options(**options).parquet(folder.path, "append", list(self.partition_by))
+        writer = rows.withColumns(columns).write.options(**options)
+        writer.parquet(folder.path, mode="append", partitionBy=list(self.partition_by))
 
     def read(self, base: Location, folders: Iterable[Location], where: Column | None) -> DataFrame:
         """Read the partitions that satisfy `where`, with text values as they were written."""
@@ -73,13 +78,14 @@ class AppendTable:
         """Whether anything was ever appended."""
         return self.folder.exists()
 
-    def append(self, rows: DataFrame) -> None:
-        """Add the rows."""
+    def append(self, rows: DataFrame, piece: Column) -> None:
+        """Add the rows. Each value of `piece` gets its own file, which splits a hot partition."""
+        grouped = rows.repartition(_tasks(rows), *self.partition_by, piece)
         # An attempt number of its own keeps this write from adopting the files that a killed one
         # left in the table's staging folder.
         attempt = {"mapreduce.job.application.attempt.id": str(uuid.uuid4().int % 2**31)}
         layout = _Layout(self.fields, self.partition_by)
-        layout.append(rows.selectExpr(*self.fields), self.folder, **attempt)
+        layout.append(grouped.selectExpr(*self.fields), self.folder, **attempt)
 
     def read(self, partitions: Column | None = None) -> DataFrame:
         """All rows, or those of the partitions that satisfy a predicate."""
@@ -130,9 +136,22 @@ class VersionedTable:
     def _write(self, rows: DataFrame, write: str | None = None) -> str:
         """Add rows to an unpublished write, by default a new one, and return its name."""
         write = write or f"w{uuid.uuid4().hex}"
-        _Layout(dict(rows.dtypes), self.partition_by).append(rows, self._write_folder(write))
+        layout = _Layout(dict(rows.dtypes), self.partition_by)
+        layout.append(self._grouped(rows), self._write_folder(write))
         return write
 
+    def _grouped(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together, so that it gets few and large files.
+
+        A rebalance also splits hot partitions. But it would leave a small table to one task, which
+        opens its files one after the other.
+        """
+        if not self.partition_by:
+            return rows
+        if fits_one_task(rows):
+            return rows.repartition(_tasks(rows), *self.partition_by)
+        return rows.hint("rebalance", *self.partition_by)
+
     def exists(self) -> bool:
         """Whether a version was ever published."""
         return self._journal.length() > 0

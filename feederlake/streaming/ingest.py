@@ -15,6 +15,8 @@ from feederlake.sources.lake import RAW_TABLES, Lake
 from feederlake.sources.topics import Topic
 from feederlake.streaming.running import TRIGGER_SECONDS, run_until_drained, running
 
+_OFFSETS_PER_FILE = 100_000
+
 
 class RawLoad:
     """Appends one topic's messages to a raw table, decoded and with lineage, dropping nothing.
@@ -51,7 +53,7 @@ class RawLoad:
         """Append one batch of raw rows."""
         if self._unrecorded_since is not None:
             rows = self._not_yet_stored(rows, batch_id, self._unrecorded_since)
-        self.table.append(rows)
+        self.table.append(rows, piece=F.floor(F.col("_kafka_offset") / _OFFSETS_PER_FILE))
         self._unrecorded_since = None
 
     def _begin(self, state: str) -> dict:

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from feederlake.functions.times import slot_number
 from feederlake.operators.dedup import first_per_key
+from feederlake.operators.skew import max_group_rows
 from feederlake.schemas import BROKER_ORDER
 from feederlake.sources.lake import Lake
 from feederlake.sources.tables import AppendTable, VersionedTable
@@ -99,12 +100,7 @@ class PeriodMonitor(ABC):
         return firsts.select(*self.identity, "first.*", F.explode("periods").alias("filed_under"))
 
     def _apply(self, batch: DataFrame, _batch_id: int) -> None:
-        batch.persist()
-        try:
-            self._ledger.append(batch)
-            touched = [row.filed_under for row in batch.select("filed_under").distinct().collect()]
-        finally:
-            batch.unpersist()
+        touched = self._file(batch)
         if not touched:
             return
         stale = _shifted(touched, (-step for step in self.depends_on))
@@ -113,6 +109,17 @@ class PeriodMonitor(ABC):
             fresh = rows.where(F.col("period").isin(stale))
             self._table(result).replace_partitions(fresh, [str(period) for period in stale])
 
+    def _file(self, batch: DataFrame) -> list[int]:
+        """Append a batch to the ledger, and return the periods that it touches."""
+        batch.persist()
+        try:
+            sizes = dict(batch.groupBy("filed_under").count().collect())
+            pieces = max(sizes.values(), default=0) // max_group_rows(self._lake.spark) + 1
+            self._ledger.append(batch, piece=F.pmod(F.xxhash64(*self.identity), F.lit(pieces)))
+        finally:
+            batch.unpersist()
+        return list(sizes)
+
     def _counted(self, periods: list[int]) -> DataFrame:
         """The first messages that lie in these periods."""
         entries = self._ledger.read(partitions=F.col("filed_under").isin(periods))
