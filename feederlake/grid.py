@@ -41,9 +41,10 @@ class Grid:
         path = self.lake.root / f"{name}.parquet"
         return self.spark.read.schema(ddl(INPUT_TABLES[name])).parquet(path.path)
 
-    def topic(self, feed: Feed) -> FileTopic:
+    def topic(self, feed: Feed, files_per_batch: int | None = None) -> FileTopic:
         """The feed's waiting messages, such as `event_messages.parquet`."""
-        return FileTopic(self.spark, (self.lake.root / f"{feed.kind}_messages.parquet").path)
+        path = self.lake.root / f"{feed.kind}_messages.parquet"
+        return FileTopic(self.spark, path.path, files_per_batch)
 
     def topics(self) -> dict[Feed, FileTopic]:
         """The topics of events and readings."""

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feederlake.jobs.stages import side_by_side
 from feederlake.operators.joins import having_key
@@ -15,7 +16,7 @@ from feederlake.policy import DEFAULT_POLICY, Policy
 from feederlake.schemas import EVENTS, READINGS
 from feederlake.session import materialize
 from feederlake.sources.lake import Lake
-from feederlake.sources.tables import Version, VersionedTable
+from feederlake.sources.tables import AppendTable, Version, VersionedTable
 
 _FEEDER = ["alimentador_id"]
 
@@ -100,3 +101,16 @@ def merge_load(
     )
     lake.events.publish(event_draft)
     lake.readings.publish(reading_draft)
+
+
+def refresh(lake: Lake, substations: DataFrame, policy: Policy = DEFAULT_POLICY) -> None:
+    """Merge what the lake's raw tables have received since its curated tables were written."""
+    event_load = _recent_rows(lake.raw(EVENTS), lake.events)
+    reading_load = _recent_rows(lake.raw(READINGS), lake.readings)
+    merge_load(lake, event_load, reading_load, substations, policy)
+
+
+def _recent_rows(raw: AppendTable, curated: VersionedTable) -> DataFrame:
+    """The last curated load is included, since it may have been resumed after it was curated."""
+    since = curated.read().agg(F.max(F.unix_micros("_ingest_timestamp"))).first()[0] or 0
+    return raw.read().where(F.col("_ingest_timestamp") >= F.timestamp_micros(F.lit(since)))

@@ -8,7 +8,7 @@ from feederlake.sources.lake import Lake
 from feederlake.streaming.monitors import AlarmMatcher, OutageTracker, VoltageMonitor
 from feederlake.streaming.periods import PeriodMonitor
 from feederlake.streaming.running import run_until_drained
-from feederlake.streaming.totals import LiveTotals, event_totals, reading_totals
+from feederlake.streaming.totals import EventTotals, LiveTotals, ReadingTotals
 
 
 def _caught_up(monitor: LiveTotals | PeriodMonitor) -> DataFrame:
@@ -18,14 +18,12 @@ def _caught_up(monitor: LiveTotals | PeriodMonitor) -> DataFrame:
 
 def stream_event_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Live totals of events, alarms and affected customers, with the latest event."""
-    topic = Grid(spark, folder).topic(EVENTS)
-    return _caught_up(LiveTotals(Lake.empty(spark), EVENTS, topic, event_totals))
+    return _caught_up(EventTotals(Lake.empty(spark), Grid(spark, folder).topic(EVENTS)))
 
 
 def stream_reading_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Live totals of readings and of the flags that meters raise."""
-    topic = Grid(spark, folder).topic(READINGS)
-    return _caught_up(LiveTotals(Lake.empty(spark), READINGS, topic, reading_totals))
+    return _caught_up(ReadingTotals(Lake.empty(spark), Grid(spark, folder).topic(READINGS)))
 
 
 def stream_outage_tracker(spark: SparkSession, folder: str) -> DataFrame:

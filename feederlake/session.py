@@ -23,7 +23,9 @@ _DEFAULT_SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session tuned for these jobs. Results are the same in any other session."""
+    """The active session, or else a new one tuned for these jobs. Results are the same in any."""
+    if active := SparkSession.getActiveSession():
+        return active
     builder = SparkSession.builder.appName("feederlake")
     if master:
         builder = builder.master(master)

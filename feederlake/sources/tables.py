@@ -16,6 +16,7 @@ from feederlake.operators.skew import fits_one_task
 from feederlake.schemas import Fields, ddl
 from feederlake.sources.files import Journal, Location
 
+_WRITE = "_write"
 _FIT_FOR_FOLDER = r"^[\p{L}\p{N}][\p{L}\p{N} _.-]{0,49}\z"
 
 
@@ -58,7 +59,7 @@ class _Layout:
 
     def read(self, base: Location, folders: Iterable[Location], where: Column | None) -> DataFrame:
         """Read the partitions that satisfy `where`, with text values as they were written."""
-        stored = {**self.fields, **dict.fromkeys(self._copies.values(), "string")}
+        stored = {**self.fields, **dict.fromkeys([*self._copies.values(), _WRITE], "string")}
         reader = base.spark.read.schema(ddl(stored)).option("basePath", base.path)
         rows = reader.parquet(*(folder.path for folder in folders))
         if where is not None:
@@ -78,7 +79,7 @@ class AppendTable:
         """Whether anything was ever appended."""
         return self.folder.exists()
 
-    def append(self, rows: DataFrame, piece: Column) -> None:
+    def append(self, rows: DataFrame, piece: Column | str) -> None:
         """Add the rows. Each value of `piece` gets its own file, which splits a hot partition."""
         grouped = rows.repartition(_tasks(rows), *self.partition_by, piece)
         # An attempt number of its own keeps this write from adopting the files that a killed one
@@ -131,7 +132,7 @@ class VersionedTable:
         return Journal(self.folder / "_versions")
 
     def _write_folder(self, write: str) -> Location:
-        return self.folder / f"_write={write}"
+        return self.folder / f"{_WRITE}={write}"
 
     def _write(self, rows: DataFrame, write: str | None = None) -> str:
         """Add rows to an unpublished write, by default a new one, and return its name."""
@@ -172,7 +173,7 @@ class VersionedTable:
         """
         version = version or self.version()
         layout = _Layout(version.fields, self.partition_by)
-        write, name = F.col("_write"), layout.partition_name()
+        write, name = F.col(_WRITE), layout.partition_name()
         live = write == version.base
         if version.patches:
             patches = [owner + partition for partition, owner in version.patches.items()]

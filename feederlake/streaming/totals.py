@@ -1,7 +1,6 @@
 """Live totals of the event and reading streams, as a control room would display them."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,70 +8,78 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from feederlake.functions.choices import or_else
 from feederlake.functions.events import is_grave
-from feederlake.schemas import BROKER_ORDER, Feed
+from feederlake.schemas import BROKER_ORDER, EVENTS, READINGS, Feed
 from feederlake.sources.codec import decode
 from feederlake.sources.lake import Lake
 from feederlake.sources.tables import VersionedTable
 from feederlake.sources.topics import Topic
 
 
-def event_totals(events: DataFrame) -> DataFrame:
-    """Counts over decoded event messages, and the event that reached the broker last."""
-    is_event = F.isnotnull("evento_id")
-    details = F.struct(*BROKER_ORDER, "tipo_evento", "severidade", "municipio", "alimentador_id")
-    latest = F.max(F.when(is_event, details))
-    return events.agg(
-        F.count("*").alias("messages"),
-        F.count_if(is_event).alias("event_count"),
-        F.count_if(is_event & is_grave()).alias("alarm_count"),
-        or_else(F.sum(F.when(is_event, F.col("clientes_afetados"))), 0).alias("customers_affected"),
-        latest.tipo_evento.alias("last_type"),
-        latest.severidade.alias("last_severity"),
-        latest.municipio.alias("last_town"),
-        latest.alimentador_id.alias("last_feeder"),
-    )
-
-
-def reading_totals(readings: DataFrame) -> DataFrame:
-    """Counts over decoded reading messages and of the flags that meters raised."""
-    is_reading = F.isnotnull("leitura_id")
-    return readings.agg(
-        F.count("*").alias("messages"),
-        F.count_if(is_reading).alias("readings"),
-        F.count_if(is_reading & F.col("is_anomalia_consumo")).alias("anomalies"),
-        F.count_if(is_reading & F.col("is_tensao_critica")).alias("critical_voltage"),
-        F.count_if(is_reading & F.col("is_possivel_fraude")).alias("possible_frauds"),
-    )
-
-
-@dataclass(frozen=True)
-class LiveTotals:
+class LiveTotals(ABC):
     """A one-row table that every batch refreshes from a checkpointed streaming aggregate."""
 
-    lake: Lake
+    name: str
     feed: Feed
-    topic: Topic
-    aggregate: Callable[[DataFrame], DataFrame]
 
-    @property
-    def _name(self) -> str:
-        return f"{self.feed.kind}_totals"
+    def __init__(self, lake: Lake, topic: Topic):
+        self._lake, self._topic = lake, topic
+        self._table = VersionedTable(lake.live(self.name))
 
-    @property
-    def _table(self) -> VersionedTable:
-        return VersionedTable(self.lake.live(self._name))
+    @abstractmethod
+    def totals(self, decoded: DataFrame) -> DataFrame:
+        """The aggregate over decoded messages."""
 
     def writer(self) -> DataStreamWriter:
         """The query, ready for `running` or `run_until_drained`."""
         return (
-            self.aggregate(decode(self.topic.stream(), self.feed))
+            self.totals(decode(self._topic.stream(), self.feed))
             .writeStream.outputMode("complete")
-            .option("checkpointLocation", self.lake.progress(self._name).path)
+            .option("checkpointLocation", self._lake.progress(self.name).path)
             .foreachBatch(lambda totals, _batch_id: self._table.replace(totals))
         )
 
     def read(self) -> DataFrame:
-        """The totals so far."""
+        """The totals so far, which are zero before the first batch."""
         if self._table.exists():
             return self._table.read()
-        return self.aggregate(self.lake.raw(self.feed).read().limit(0))
+        return self.totals(decode(self._topic.snapshot().limit(0), self.feed))
+
+
+class EventTotals(LiveTotals):
+    """Events, alarms and affected customers, with the event that reached the broker last."""
+
+    name = "event_totals"
+    feed = EVENTS
+
+    def totals(self, decoded: DataFrame) -> DataFrame:
+        is_event = F.isnotnull("evento_id")
+        customers = F.sum(F.when(is_event, F.col("clientes_afetados")))
+        details = ("tipo_evento", "severidade", "municipio", "alimentador_id")
+        latest = F.max(F.when(is_event, F.struct(*BROKER_ORDER, *details)))
+        return decoded.agg(
+            F.count("*").alias("messages"),
+            F.count_if(is_event).alias("event_count"),
+            F.count_if(is_event & is_grave()).alias("alarm_count"),
+            or_else(customers, 0).alias("customers_affected"),
+            latest.tipo_evento.alias("last_type"),
+            latest.severidade.alias("last_severity"),
+            latest.municipio.alias("last_town"),
+            latest.alimentador_id.alias("last_feeder"),
+        )
+
+
+class ReadingTotals(LiveTotals):
+    """Readings, and the flags that their meters raised."""
+
+    name = "reading_totals"
+    feed = READINGS
+
+    def totals(self, decoded: DataFrame) -> DataFrame:
+        is_reading = F.isnotnull("leitura_id")
+        return decoded.agg(
+            F.count("*").alias("messages"),
+            F.count_if(is_reading).alias("readings"),
+            F.count_if(is_reading & F.col("is_anomalia_consumo")).alias("anomalies"),
+            F.count_if(is_reading & F.col("is_tensao_critica")).alias("critical_voltage"),
+            F.count_if(is_reading & F.col("is_possivel_fraude")).alias("possible_frauds"),
+        )
