@@ -56,10 +56,10 @@ def _query(options: argparse.Namespace) -> None:
 
 
 def _sql(options: argparse.Namespace) -> None:
-    """Run Spark SQL over the seven layer tables."""
-    grid = _grid(options)
-    grid.register_views()
-    _deliver(grid.spark.sql(options.statement), options)
+    """Run Spark SQL over the stored tables."""
+    lake = _grid(options).lake
+    lake.register_views()
+    _deliver(lake.spark.sql(options.statement), options)
 
 
 def _run(options: argparse.Namespace) -> int:
@@ -71,7 +71,7 @@ def _run(options: argparse.Namespace) -> int:
         lake,
         topics=_topics(options, [EVENTS, READINGS]),
         substations=grid.table("substations") if curating else None,
-        raw_tables=grid.raw_tables() if curating and not own_raw_tables else None,
+        raw_tables=grid.raw_tables if curating and not own_raw_tables else None,
         time_limit=options.time_limit,
     )
     try:

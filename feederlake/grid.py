@@ -1,7 +1,7 @@
 """One network's tables, each read from storage or else derived from the layer below."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,125 +13,122 @@ from feederlake.plans.losses import feeder_losses
 from feederlake.plans.raw import newest_rows
 from feederlake.policy import DEFAULT_POLICY, Policy
 from feederlake.schemas import EVENTS, INPUT_TABLES, READINGS, Feed, ddl
-from feederlake.sources import lake as names
 from feederlake.sources.lake import Lake
 from feederlake.sources.tables import AppendTable, VersionedTable
 from feederlake.sources.topics import FileTopic
 
 
-@dataclass(frozen=True)
 class Grid:
     """A data folder, holding input tables as `<name>.parquet` and any stored layers.
 
-    Where the jobs have stored a table, it is read. Otherwise it is a lazy plan over the inputs, so
-    the same report runs on a maintained lake and on a bare export.
-    """
+    Where the jobs have stored a table, it is read. Otherwise it is a plan over the inputs, so the
+    same report runs on a maintained lake and on a bare export. Each table is resolved once, so
+    everything taken from one `Grid` sees the same version of it.
 
-    spark: SparkSession
-    folder: str
-    policy: Policy = DEFAULT_POLICY
+    Curation has several steps, and the attributes for the earlier ones spare a bare export the
+    shuffles of the later ones. On a lake they all are the curated table.
+    """
 
-    @property
-    def lake(self) -> Lake:
-        """The folder's stored layers, whether or not they exist yet."""
-        return Lake(self.spark, self.folder)
+    def __init__(self, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY):
+        self.spark, self.folder, self.policy = spark, folder, policy
+        self.lake = Lake(spark, folder)
 
     def table(self, name: str) -> DataFrame:
         """One of `schemas.INPUT_TABLES`."""
-        path = self.lake.root / f"{name}.parquet"
-        return self.spark.read.schema(ddl(INPUT_TABLES[name])).parquet(path.path)
+        location = self.lake.root / f"{name}.parquet"
+        return self.spark.read.schema(ddl(INPUT_TABLES[name])).parquet(location.path)
 
     def topic(self, feed: Feed, files_per_batch: int | None = None) -> FileTopic:
         """The feed's waiting messages, such as `event_messages.parquet`."""
-        path = self.lake.root / f"{feed.kind}_messages.parquet"
-        return FileTopic(self.spark, path.path, files_per_batch)
+        location = self.lake.root / f"{feed.kind}_messages.parquet"
+        return FileTopic(self.spark, location.path, files_per_batch)
 
+    @property
     def topics(self) -> dict[Feed, FileTopic]:
         """The topics of events and readings."""
         return {feed: self.topic(feed) for feed in (EVENTS, READINGS)}
 
+    @property
     def raw_tables(self) -> dict[Feed, DataFrame]:
         """The raw events and readings."""
-        return {EVENTS: self.raw_events(), READINGS: self.raw_readings()}
+        return {EVENTS: self.raw_events, READINGS: self.raw_readings}
 
+    @cached_property
     def raw_events(self) -> DataFrame:
         """Every event row that was loaded, repeats included."""
         return _stored_or(self.lake.raw(EVENTS), lambda: self.table("grid_events"))
 
+    @cached_property
     def raw_readings(self) -> DataFrame:
         """Every reading row that was loaded, repeats included."""
         return _stored_or(self.lake.raw(READINGS), lambda: self.table("meter_readings"))
 
+    @cached_property
     def kept_events(self) -> DataFrame:
-        """Curated events, for work that needs only their own fields and times."""
-        return _stored_or(self.lake.events, lambda: event_plans.kept_events(self.raw_events()))
+        """One row per event, with parsed times."""
+        return _stored_or(self.lake.events, lambda: event_plans.kept_events(self.raw_events))
 
+    @cached_property
     def timed_events(self) -> DataFrame:
-        """Curated events, for work that needs neither substation data nor classes and scores."""
+        """`kept_events` with durations."""
         return _stored_or(
-            self.lake.events, lambda: event_plans.timed_events(self.raw_events(), self.policy)
+            self.lake.events,
+            lambda: event_plans.with_durations(self.kept_events, self.policy, self.raw_events),
         )
 
+    @cached_property
     def events(self) -> DataFrame:
-        """Curated events."""
+        """The curated events."""
         return _stored_or(
             self.lake.events,
-            lambda: event_plans.curate_events(
-                self.raw_events(), self.table("substations"), self.policy
+            lambda: event_plans.classify_events(
+                self.timed_events, self.table("substations"), self.policy
             ),
         )
 
+    @cached_property
     def newest_readings(self) -> DataFrame:
-        """Curated readings, for work that needs only the fields as they were sent."""
+        """One row per reading, as it was sent."""
         return self._readings(lambda raw: newest_rows(raw, READINGS))
 
+    @cached_property
     def kept_readings(self) -> DataFrame:
-        """Curated readings, for work that needs neither deltas nor scores."""
+        """`newest_readings` with parsed times and supply quality."""
         return self._readings(reading_plans.kept_readings)
 
+    @cached_property
     def differenced_readings(self) -> DataFrame:
-        """Curated readings, for work that needs no scores."""
+        """`kept_readings` with consumption."""
         return self._readings(reading_plans.differenced_readings)
 
+    @cached_property
     def readings(self) -> DataFrame:
-        """Curated readings."""
+        """The curated readings."""
         return self._readings(reading_plans.curate_readings)
 
     def _readings(self, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        return _stored_or(self.lake.readings, lambda: derive(self.raw_readings()))
+        return _stored_or(self.lake.readings, lambda: derive(self.raw_readings))
 
+    @cached_property
     def continuity(self) -> DataFrame:
         """DEC and FEC by feeder and month."""
         return _stored_or(
             self.lake.continuity,
-            lambda: monthly_continuity(self.events(), self.newest_readings(), self.policy),
+            lambda: monthly_continuity(self.events, self.newest_readings, self.policy),
         )
 
+    @cached_property
     def health(self) -> DataFrame:
         """The health index by feeder."""
-        return _stored_or(self.lake.health, lambda: feeder_health(self.events()))
+        return _stored_or(self.lake.health, lambda: feeder_health(self.events))
 
+    @cached_property
     def losses(self) -> DataFrame:
         """Lost revenue by feeder."""
         return _stored_or(
-            self.lake.losses,
-            lambda: feeder_losses(self.timed_events(), self.readings(), self.policy),
+            self.lake.losses, lambda: feeder_losses(self.timed_events, self.readings, self.policy)
         )
 
-    def register_views(self) -> None:
-        """Make the seven layer tables available to `spark.sql` under their stored names."""
-        tables = {
-            names.RAW_TABLES[EVENTS]: self.raw_events(),
-            names.RAW_TABLES[READINGS]: self.raw_readings(),
-            names.CURATED_EVENTS: self.events(),
-            names.CURATED_READINGS: self.readings(),
-            names.CONTINUITY: self.continuity(),
-            names.HEALTH: self.health(),
-            names.LOSSES: self.losses(),
-        }
-        for name, rows in tables.items():
-            rows.createOrReplaceTempView(name)
-
 
 def _stored_or(table: AppendTable | VersionedTable, derive: Callable[[], DataFrame]) -> DataFrame:
     return table.read() if table.exists() else derive()

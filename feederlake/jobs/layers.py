@@ -74,22 +74,8 @@ class LayerBuild:
         """Build the chosen layers and return the run's summary, or raise `RunFailed` with it."""
         self._check(layers)
         self.lake.ensure_layers()
-        load = partial(Stage, retries=LOAD_RETRIES, time_limit=self.time_limit)
-        build = partial(Stage, retries=BUILD_RETRIES, time_limit=self.time_limit)
-        loads = [load(names.RAW_TABLES[feed], partial(self.load, feed)) for feed in self.topics or ()]
-        steps = [
-            ("bronze", loads),
-            (
-                "silver",
-                [
-                    build(names.CURATED_EVENTS, self.build_events),
-                    build(names.CURATED_READINGS, self.build_readings),
-                ],
-            ),
-            ("gold", [build(names.CONTINUITY, self.build_continuity)]),
-            ("gold", [build(names.HEALTH, self.build_health), build(names.LOSSES, self.build_losses)]),
-        ]
-        return run_stages(self.lake.spark, [stages for layer, stages in steps if layer in layers])
+        steps = [step for layer in LAYERS if layer in layers for step in self._steps(layer)]
+        return run_stages(self.lake.spark, steps)
 
     def load(self, feed: Feed) -> None:
         """Drain a feed's topic into its raw table."""
@@ -120,6 +106,21 @@ class LayerBuild:
         events, readings = self.lake.events.read(), self.lake.readings.read()
         self.lake.losses.replace(feeder_losses(events, readings, self.policy))
 
+    def _steps(self, layer: str) -> list[list[Stage]]:
+        """A layer's stages; those in one list run side by side."""
+        retries = LOAD_RETRIES if layer == "bronze" else BUILD_RETRIES
+        stage = partial(Stage, retries=retries, time_limit=self.time_limit)
+        if layer == "bronze":
+            loads = {names.RAW_TABLES[feed]: partial(self.load, feed) for feed in self.topics}
+            return [[stage(name, action) for name, action in loads.items()]]
+        if layer == "silver":
+            events = stage(names.CURATED_EVENTS, self.build_events)
+            return [[events, stage(names.CURATED_READINGS, self.build_readings)]]
+        return [
+            [stage(names.CONTINUITY, self.build_continuity)],
+            [stage(names.HEALTH, self.build_health), stage(names.LOSSES, self.build_losses)],
+        ]
+
     def _raw(self, feed: Feed) -> DataFrame:
         return self.raw_tables[feed] if self.raw_tables else self.lake.raw(feed).read()
 

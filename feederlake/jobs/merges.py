@@ -11,6 +11,7 @@ from feederlake.operators.joins import having_key
 from feederlake.plans.continuity import monthly_continuity
 from feederlake.plans.health import feeder_health
 from feederlake.plans.losses import feeder_losses
+from feederlake.plans.readings import PEER_KEY
 from feederlake.plans.revisions import revised_events, revised_readings, touched_feeders
 from feederlake.policy import DEFAULT_POLICY, Policy
 from feederlake.schemas import EVENTS, READINGS
@@ -31,8 +32,8 @@ def draft_events(
 
 def draft_readings(lake: Lake, load: DataFrame) -> Version:
     """Write the curated readings as they stand with a load of raw rows, ready to be published."""
-    revised = revised_readings(lake.readings.read(), load)
-    return lake.readings.draft_merge(revised, [READINGS.id_field])
+    groups, revised = revised_readings(lake.readings.read(), load)
+    return lake.readings.draft_merge(revised, PEER_KEY, scope=groups)
 
 
 @dataclass(frozen=True)

@@ -61,8 +61,8 @@ def run_stages(spark: SparkSession, steps: Sequence[Sequence[Stage]]) -> list[St
     for number, step in enumerate(steps, start=1):
         summary += side_by_side(spark, [partial(_run_stage, spark, stage) for stage in step])
         if any(result.status == "failed" for result in summary):
-            later = [StageResult(stage.name, "skipped") for rest in steps[number:] for stage in rest]
-            raise RunFailed(summary + later)
+            later = (stage for rest in steps[number:] for stage in rest)
+            raise RunFailed(summary + [StageResult(stage.name, "skipped") for stage in later])
     return summary
 
 

@@ -40,7 +40,8 @@ def join_in_force(
     An entry holds from its `since` column until the key's next entry, so a row meets one entry at
     most. Rows without one get nulls. Meant for short schedules, such as prices or yearly limits.
     """
-    spans = schedule.withColumn("_until", F.lead(since).over(Window.partitionBy(key).orderBy(since)))
+    successor = F.lead(since).over(Window.partitionBy(key).orderBy(since))
+    spans = schedule.withColumn("_until", successor)
     spans = spans.withColumnsRenamed({key: "_key", since: "_since"})
     until = F.col("_until")
     in_force = [F.col(key) == F.col("_key"), at >= F.col("_since"), until.isNull() | (at < until)]

@@ -1,12 +1,12 @@
 """Continuity of supply: outage hours (DEC) and outages (FEC) per customer and month."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feederlake.functions.choices import any_of, band_from, first_match, lookup, or_else
 from feederlake.functions.events import is_outage
 from feederlake.functions.numeric import exact, exact_mean, rounded_ratio
-from feederlake.functions.times import year_and_month
+from feederlake.functions.times import utc_date, year_and_month
 from feederlake.operators.joins import join_in_force
 from feederlake.policy import AREA_OUTLETS, DEFAULT_POLICY, OTHER_AREA, TRAFFIC_LIGHTS, Policy
 from feederlake.schemas import FEEDER_MONTH_KEY, LAYOUT_VERSION
@@ -138,6 +138,29 @@ def continuity_on_served_customers(
     return limited.withColumns(_violations())
 
 
+def major_event_days(events: DataFrame, feeders: DataFrame, deviations: float = 2.5) -> DataFrame:
+    """The network's outage minutes per served customer by day, marking the exceptional days.
+
+    Daily values are roughly log-normal, so a day is major if its logarithm lies more than
+    `deviations` above the mean (the beta method of IEEE 1366). Such days are reported apart, so
+    that a storm does not hide the trend. Days without lost minutes have no row.
+    """
+    customers = feeders.agg(F.sum("num_clientes")).scalar()
+    lost = F.sum(F.col("clientes_afetados") * exact("duracao_interrupcao_min")).cast("double")
+    days = (
+        events.where(is_outage() & F.isnotnull("ts_evento"))
+        .groupBy(utc_date(F.col("ts_evento")).alias("day"))
+        .agg(F.count("*").alias("outages"), lost.alias("customer_minutes"))
+        .where(F.col("customer_minutes") > 0)
+        .withColumn("dec_minutos", F.try_divide("customer_minutes", customers))
+    )
+    # There is one row per day, so the calendar bounds this window.
+    history, level = Window.partitionBy(), F.log("dec_minutos")
+    threshold = F.exp(F.avg(level).over(history) + F.stddev_samp(level).over(history) * deviations)
+    is_major = or_else(F.col("dec_minutos") > F.col("threshold_minutes"), False)
+    return days.withColumn("threshold_minutes", threshold).withColumn("is_major", is_major)
+
+
 def _monthly_outages(events: DataFrame) -> DataFrame:
     """Outages with their hours. Each belongs wholly to the month in which it starts."""
     hours = F.round(F.col("duracao_interrupcao_min") / 60, 4)

@@ -1,4 +1,4 @@
-"""Checks on the meters themselves: their flags, their gaps and the outages they report."""
+"""Meter by meter: their flags, their voltage, their gaps and the outages they report."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from feederlake.functions.events import is_outage
 from feederlake.functions.meters import voltage_ok
 from feederlake.functions.times import MICROS_PER_SECOND, slot_number, slot_start
 from feederlake.operators.intervals import with_covering_count
-from feederlake.policy import READING_SLOT_SECONDS
+from feederlake.policy import CRITICAL_LIMIT_PCT, PRECARIOUS_LIMIT_PCT, READING_SLOT_SECONDS
 
 
 def voltage_flag_audit(readings: DataFrame) -> DataFrame:
@@ -28,6 +28,29 @@ def voltage_flag_audit(readings: DataFrame) -> DataFrame:
     )
 
 
+def voltage_conformity(readings: DataFrame) -> DataFrame:
+    """The share of each meter's readings with precarious (DRP) and critical (DRC) voltage.
+
+    A customer above either limit is poorly supplied. Readings without a voltage or with an
+    interruption are left out, since outages are accounted for elsewhere.
+    """
+    supplied = (F.col("tensao_v") > 0) & (or_else("num_interrupcoes", 0) <= 0)
+    quality, total = F.col("classe_tensao_aneel"), F.count("*")
+    precarious = F.count_if(quality == "PRECARIA") * 100 / total
+    critical = F.count_if(quality == "CRITICA") * 100 / total
+    violation = (precarious > PRECARIOUS_LIMIT_PCT) | (critical > CRITICAL_LIMIT_PCT)
+    return (
+        readings.where(supplied & F.isnotnull("medidor_id"))
+        .groupBy("medidor_id")
+        .agg(
+            total.alias("readings"),
+            precarious.alias("drp_pct"),
+            critical.alias("drc_pct"),
+            violation.alias("violation"),
+        )
+    )
+
+
 def meter_completeness(readings: DataFrame, meters: DataFrame) -> DataFrame:
     """The quarter-hour slots that each registered meter has filled and missed.
 

@@ -66,20 +66,20 @@ def _nearby_starts_and_ends(curated: DataFrame, contested: DataFrame, policy: Po
     return stored.join(wanted.distinct(), wanted.columns, "left_semi")
 
 
-def revised_readings(curated: DataFrame, load: DataFrame) -> DataFrame:
-    """The curated rows to upsert: all of each peer group in which a meter's series changed."""
+def revised_readings(curated: DataFrame, load: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The peer groups in which a meter's series changes, and all their curated rows from now on."""
     contested = materialize(contested_rows(curated, load, READINGS))
-    winners = reading_plans.kept_readings(contested)
-    staying = lacking_key(curated, load, ["leitura_id"])
-
-    series = having_key(staying, contested, _METER).selectExpr(*winners.columns).union(winners)
+    groups = materialize(_groups_of_meters(curated, contested, PEER_KEY))
     census = curated.unionByName(contested, allowMissingColumns=True)
+
+    winners = reading_plans.kept_readings(contested)
+    earlier = lacking_key(having_key(curated, contested, _METER), load, ["leitura_id"])
+    series = earlier.selectExpr(*winners.columns).union(winners)
     differenced = reading_plans.with_deltas(series, census).drop("kwh_ativo_anterior")
 
-    groups = _groups_of_meters(curated, contested, PEER_KEY)
-    peers = having_key(lacking_key(curated, contested, _METER), groups, PEER_KEY)
+    peers = lacking_key(having_key(curated, groups, PEER_KEY), contested, _METER)
     members = peers.selectExpr(*differenced.columns).union(differenced)
-    return reading_plans.as_curated(reading_plans.with_scores(members, census=census))
+    return groups, reading_plans.as_curated(reading_plans.with_scores(members, census=census))
 
 
 def touched_feeders(

@@ -13,9 +13,8 @@ def topology_summary(substations: DataFrame, feeders: DataFrame, equipment: Data
 
     The network's row also counts feeders and devices whose parent is not registered.
     """
-    holdings = [
-        or_else(F.sum(name), 0).alias(name) for name in ("feeder_count", "device_count", "customers")
-    ]
+    summed = ("feeder_count", "device_count", "customers")
+    holdings = [or_else(F.sum(name), 0).alias(name) for name in summed]
     own = [
         F.count_distinct("se_regional").alias("region_count"),
         F.count("se_id").alias("substation_count"),

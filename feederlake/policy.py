@@ -45,6 +45,10 @@ OTHER_NOMINAL_VOLTS = 220.0
 VOLTAGE_CLASSES = Scale({"ADEQUADA": 5, "PRECARIA": 10}, "CRITICA")
 POWER_FACTOR_CLASSES = Scale({"EXCELENTE": 0.95, "BOM": 0.92, "REGULAR": 0.85}, "RUIM")
 
+# The percent of a meter's readings that may be precarious (DRP) and critical (DRC).
+PRECARIOUS_LIMIT_PCT = 3.0
+CRITICAL_LIMIT_PCT = 0.5
+
 # Meters report once in each slot.
 READING_SLOT_SECONDS = 15 * 60
 

@@ -46,7 +46,8 @@ def ratio(numerator: str, denominator: str, places: int) -> str:
     """A decimal over a whole number, rounded half up in integer arithmetic."""
     top = f"(abs({numerator})::DECIMAL(38, 12) * {10**12})::HUGEINT * {10**places}"
     bottom = f"(nullif({denominator}, 0)::HUGEINT * {10**12})"
-    return f"(sign({numerator}) * ((2 * {top} + {bottom}) // (2 * {bottom})))::DOUBLE / {10**places}"
+    units = f"(2 * {top} + {bottom}) // (2 * {bottom})"
+    return f"(sign({numerator}) * ({units}))::DOUBLE / {10**places}"
 
 
 def mean(value: str, places: int | None = None) -> str:

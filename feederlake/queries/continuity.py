@@ -11,7 +11,7 @@ from feederlake.sources.lake import Lake
 def monthly_continuity(spark: SparkSession, folder: str) -> DataFrame:
     """Store each feeder's monthly outage hours (DEC) and outages (FEC) per customer."""
     grid, table = Grid(spark, folder), Lake.empty(spark).continuity
-    table.replace(plans.monthly_continuity(grid.events(), grid.newest_readings()))
+    table.replace(plans.monthly_continuity(grid.events, grid.newest_readings))
     return table.read()
 
 
@@ -19,39 +19,45 @@ def continuity_on_served_customers(spark: SparkSession, folder: str) -> DataFram
     """Monthly DEC and FEC over the customers that each feeder serves, against yearly limits."""
     grid = Grid(spark, folder)
     feeders, limits = grid.table("feeders"), grid.table("continuity_limits")
-    return plans.continuity_on_served_customers(grid.timed_events(), feeders, limits)
+    return plans.continuity_on_served_customers(grid.timed_events, feeders, limits)
+
+
+def major_event_days(spark: SparkSession, folder: str) -> DataFrame:
+    """The network's daily outage minutes per customer, marking days as exceptional as a storm."""
+    grid = Grid(spark, folder)
+    return plans.major_event_days(grid.timed_events, grid.table("feeders"))
 
 
 def continuity_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The network's mean DEC and FEC and its number of violations."""
-    return reports.summary(Grid(spark, folder).continuity())
+    return reports.summary(Grid(spark, folder).continuity)
 
 
 def violations_by_area(spark: SparkSession, folder: str) -> DataFrame:
     """Violations of urban, suburban and rural feeders."""
-    return reports.violations_by_area(Grid(spark, folder).continuity())
+    return reports.violations_by_area(Grid(spark, folder).continuity)
 
 
 def continuity_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Each region's mean DEC and FEC and its use of the limit."""
-    return reports.by_region(Grid(spark, folder).continuity())
+    return reports.by_region(Grid(spark, folder).continuity)
 
 
 def compliance_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Compliance by region, area type and traffic light."""
-    return reports.compliance_matrix(Grid(spark, folder).continuity())
+    return reports.compliance_matrix(Grid(spark, folder).continuity)
 
 
 def dec_by_substation(spark: SparkSession, folder: str) -> DataFrame:
     """Outage hours per customer, accumulated for each substation."""
-    return reports.dec_by_substation(Grid(spark, folder).continuity())
+    return reports.dec_by_substation(Grid(spark, folder).continuity)
 
 
 def worst_dec(spark: SparkSession, folder: str) -> DataFrame:
     """The ten feeder-months with most outage hours per customer."""
-    return reports.worst_dec(Grid(spark, folder).continuity())
+    return reports.worst_dec(Grid(spark, folder).continuity)
 
 
 def dec_violations(spark: SparkSession, folder: str) -> DataFrame:
     """Every feeder-month above its limit on outage hours, worst first."""
-    return reports.dec_violations(Grid(spark, folder).continuity())
+    return reports.dec_violations(Grid(spark, folder).continuity)

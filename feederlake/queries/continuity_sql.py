@@ -62,7 +62,8 @@ CONTINUITY_ON_SERVED_CUSTOMERS = f"""
 WITH outages AS (FROM ({_OUTAGES}) WHERE ts_evento IS NOT NULL),
 calendar AS (
     SELECT id AS alimentador_id, tipo_area, num_clientes,
-           unnest((SELECT list(DISTINCT {{'ano': ano, 'mes': mes}}) FROM outages), recursive := true)
+           unnest((SELECT list(DISTINCT {{'ano': ano, 'mes': mes}}) FROM outages),
+                  recursive := true)
     FROM feeders),
 rated AS (
     SELECT alimentador_id, ano, mes, tipo_area, num_clientes, count(ts_evento) AS num_interrupcoes,
@@ -77,6 +78,19 @@ FROM rated ASOF LEFT JOIN continuity_limits limits
   ON limits.tipo_area = rated.tipo_area AND rated.ano >= limits.ano
 """
 
+MAJOR_EVENT_DAYS = f"""
+WITH days AS (
+    SELECT ts_evento::DATE AS day, count(*) AS outages,
+           sum(clientes_afetados * {decimal("duracao_interrupcao_min")})::DOUBLE
+               AS customer_minutes,
+           customer_minutes / (SELECT nullif(sum(num_clientes), 0) FROM feeders) AS dec_minutos
+    FROM ({_OUTAGES}) WHERE ts_evento IS NOT NULL GROUP BY day HAVING customer_minutes > 0)
+SELECT *, coalesce(dec_minutos > threshold_minutes, false) AS is_major
+FROM (SELECT *, (SELECT exp(avg(ln(dec_minutos)) + 2.5 * stddev_samp(ln(dec_minutos))) FROM days)
+                    AS threshold_minutes
+      FROM days)
+"""
+
 CONTINUITY_SUMMARY = f"""
 SELECT avg(dec_horas) AS dec_medio_horas, avg(fec_vezes) AS fec_medio_vezes,
        avg(dec_minutos) AS dec_medio_minutos, {count_where("violacao_dec")} AS violacoes_dec,

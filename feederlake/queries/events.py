@@ -14,32 +14,32 @@ from feederlake.sources.lake import Lake
 def curate_events(spark: SparkSession, folder: str) -> DataFrame:
     """Store one row per event, with its substation, duration, regulatory class and criticality."""
     grid, lake = Grid(spark, folder), Lake.empty(spark)
-    raw_tables = {EVENTS: grid.raw_events()}
+    raw_tables = {EVENTS: grid.raw_events}
     LayerBuild(lake, substations=grid.table("substations"), raw_tables=raw_tables).build_events()
     return lake.events.read()
 
 
 def pair_outages(spark: SparkSession, folder: str) -> DataFrame:
     """Each outage start with the end that closed it, which gives its real duration."""
-    return plans.outage_pairs(plans.timed_events(Grid(spark, folder).raw_events()))
+    return plans.outage_pairs(plans.timed_events(Grid(spark, folder).raw_events))
 
 
 def outage_incidents(spark: SparkSession, folder: str) -> DataFrame:
     """Outages grouped into incidents that chain together in space and time."""
     grid = Grid(spark, folder)
-    return incidents.outage_incidents(grid.kept_events(), grid.table("equipment"))
+    return incidents.outage_incidents(grid.kept_events, grid.table("equipment"))
 
 
 def criticality_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Each region's mean event criticality and affected customers."""
-    return reports.criticality_by_region(Grid(spark, folder).events())
+    return reports.criticality_by_region(Grid(spark, folder).events)
 
 
 def event_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 combinations of region, class and criticality band that affect most customers."""
-    return reports.event_matrix(Grid(spark, folder).events())
+    return reports.event_matrix(Grid(spark, folder).events)
 
 
 def top_outage_feeders(spark: SparkSession, folder: str) -> DataFrame:
     """The five feeders whose outages affected most customers."""
-    return reports.top_outage_feeders(Grid(spark, folder).events())
+    return reports.top_outage_feeders(Grid(spark, folder).events)

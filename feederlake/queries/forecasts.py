@@ -21,8 +21,8 @@ def predict_feeder_faults(
     """Each feeder's risk of an equipment fault in the two weeks after the cutoff."""
     grid = Grid(spark, folder)
     registers = map(grid.table, ("feeders", "equipment", "substations"))
-    risks = feeder_faults.fault_risk(grid.raw_events(), *registers, cutoff)
-    return feeder_faults.with_outcome(risks, grid.kept_events(), cutoff)
+    risks = feeder_faults.fault_risk(grid.raw_events, *registers, cutoff)
+    return feeder_faults.with_outcome(risks, grid.kept_events, cutoff)
 
 
 def detect_meter_fraud(
@@ -31,7 +31,7 @@ def detect_meter_fraud(
     """Each meter's risk of being tampered with, learned from field inspections."""
     grid = Grid(spark, folder)
     meters, inspections = grid.table("meters"), grid.table("meter_inspections")
-    readings = differenced_readings(grid.raw_readings())
+    readings = differenced_readings(grid.raw_readings)
     return meter_fraud.fraud_risk(readings, meters, inspections, test_from)
 
 
@@ -40,5 +40,5 @@ def predict_outage_duration(
 ) -> DataFrame:
     """Each outage's likely duration, a better stand-in than the estimate when no end comes."""
     grid = Grid(spark, folder)
-    events = timed_events(grid.raw_events())
+    events = timed_events(grid.raw_events)
     return outage_duration.predict_durations(events, grid.table("feeders"), test_from)

@@ -11,41 +11,41 @@ from feederlake.sources.lake import Lake
 def feeder_health(spark: SparkSession, folder: str) -> DataFrame:
     """Store each feeder's health index, 0 to 100, with its maintenance action and deadline."""
     table = Lake.empty(spark).health
-    table.replace(plans.feeder_health(Grid(spark, folder).events()))
+    table.replace(plans.feeder_health(Grid(spark, folder).events))
     return table.read()
 
 
 def feeder_reliability(spark: SparkSession, folder: str) -> DataFrame:
     """Each feeder's failures, customer impact, repair time and time between faults."""
-    return plans.feeder_reliability(Grid(spark, folder).events())
+    return plans.feeder_reliability(Grid(spark, folder).events)
 
 
 def rolling_feeder_health(spark: SparkSession, folder: str) -> DataFrame:
     """Each feeder's health week by week, over the 28 days before."""
-    return plans.rolling_health(Grid(spark, folder).timed_events())
+    return plans.rolling_health(Grid(spark, folder).timed_events)
 
 
 def equipment_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Fault rates by device type, maker and decade of manufacture."""
     grid = Grid(spark, folder)
-    return plans.equipment_failure_rates(grid.kept_events(), grid.table("equipment"))
+    return plans.equipment_failure_rates(grid.kept_events, grid.table("equipment"))
 
 
 def health_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Each region's feeder health, repair time and time between faults."""
-    return reports.by_region(Grid(spark, folder).health())
+    return reports.by_region(Grid(spark, folder).health)
 
 
 def health_by_age(spark: SparkSession, folder: str) -> DataFrame:
     """Feeder health by the age of the substation."""
-    return reports.by_age(Grid(spark, folder).health())
+    return reports.by_age(Grid(spark, folder).health)
 
 
 def health_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Feeder health by region and class."""
-    return reports.matrix(Grid(spark, folder).health())
+    return reports.matrix(Grid(spark, folder).health)
 
 
 def critical_feeders(spark: SparkSession, folder: str) -> DataFrame:
     """The ten feeders most in need of urgent replacement work."""
-    return reports.critical_feeders(Grid(spark, folder).health())
+    return reports.critical_feeders(Grid(spark, folder).health)

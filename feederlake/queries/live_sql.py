@@ -28,7 +28,8 @@ SELECT count(*) AS messages, count(evento_id) AS event_count,
        count(evento_id) FILTER (severidade IN ('CRITICO', 'ALTO')) AS alarm_count,
        coalesce(sum(clientes_afetados) FILTER (evento_id IS NOT NULL), 0)::BIGINT
            AS customers_affected,
-       {_of_last_event("tipo_evento")} AS last_type, {_of_last_event("severidade")} AS last_severity,
+       {_of_last_event("tipo_evento")} AS last_type,
+       {_of_last_event("severidade")} AS last_severity,
        {_of_last_event("municipio")} AS last_town, {_of_last_event("alimentador_id")} AS last_feeder
 FROM ({DECODED_EVENTS})
 """

@@ -11,38 +11,38 @@ from feederlake.sources.lake import Lake
 def feeder_losses(spark: SparkSession, folder: str) -> DataFrame:
     """Store the revenue that each feeder loses to suspected fraud and to energy not supplied."""
     grid, table = Grid(spark, folder), Lake.empty(spark).losses
-    table.replace(plans.feeder_losses(grid.timed_events(), grid.readings()))
+    table.replace(plans.feeder_losses(grid.timed_events, grid.readings))
     return table.read()
 
 
 def fraud_losses_at_dated_tariffs(spark: SparkSession, folder: str) -> DataFrame:
     """Each feeder's monthly fraud losses at the tariff in force on the day of each reading."""
     grid = Grid(spark, folder)
-    return plans.fraud_losses_at_dated_tariffs(grid.readings(), grid.table("tariffs"))
+    return plans.fraud_losses_at_dated_tariffs(grid.readings, grid.table("tariffs"))
 
 
 def unsupplied_energy_from_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Energy not supplied at each feeder's measured demand, beside the flat estimate."""
     grid = Grid(spark, folder)
-    return plans.unsupplied_energy_from_demand(grid.timed_events(), grid.kept_readings())
+    return plans.unsupplied_energy_from_demand(grid.timed_events, grid.kept_readings)
 
 
 def losses_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Each region's revenue lost to fraud and to outages."""
-    return reports.by_region(Grid(spark, folder).losses())
+    return reports.by_region(Grid(spark, folder).losses)
 
 
 def losses_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The network's total losses and its number of high-risk feeders."""
-    return reports.summary(Grid(spark, folder).losses())
+    return reports.summary(Grid(spark, folder).losses)
 
 
 def top_losses(spark: SparkSession, folder: str) -> DataFrame:
     """The ten feeders with the largest estimated loss."""
-    return reports.top_losses(Grid(spark, folder).losses())
+    return reports.top_losses(Grid(spark, folder).losses)
 
 
 def losses_vs_health(spark: SparkSession, folder: str) -> DataFrame:
     """The 15 costliest high-risk feeders beside their health, to choose repair or inspection."""
     grid = Grid(spark, folder)
-    return reports.versus_health(grid.losses(), grid.health())
+    return reports.versus_health(grid.losses, grid.health)

@@ -53,7 +53,8 @@ FROM fraud LEFT JOIN ({ENERGY_NOT_SUPPLIED}) USING (alimentador_id)
 FRAUD_LOSSES_AT_DATED_TARIFFS = f"""
 WITH priced AS (
     SELECT *, (SELECT arg_max(tarifa_rs_kwh, vigente_desde) FROM tariffs t
-               WHERE t.tipo_medidor = r.tipo_medidor AND vigente_desde <= r.ts_leitura::DATE) AS price
+               WHERE t.tipo_medidor = r.tipo_medidor
+                 AND vigente_desde <= r.ts_leitura::DATE) AS price
     FROM ({CURATED_READINGS}) r WHERE is_suspeita_fraude)
 SELECT alimentador_id, year(ts_leitura)::INTEGER AS ano, month(ts_leitura)::INTEGER AS mes,
        count(*) AS suspect_readings, {count_where("price IS NULL")} AS fallback_readings,

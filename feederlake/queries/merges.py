@@ -29,8 +29,8 @@ def _new_load(grid: Grid, feed: Feed, stored: DataFrame) -> DataFrame:
 def upsert_curated_events(spark: SparkSession, folder: str) -> DataFrame:
     """Merge new, late and corrected events into the curated table, with each row's outcome."""
     grid, lake = Grid(spark, folder), Lake.empty(spark)
-    lake.events.replace(grid.events())
-    before, load = lake.events.read(), _new_load(grid, EVENTS, grid.raw_events())
+    lake.events.replace(grid.events)
+    before, load = lake.events.read(), _new_load(grid, EVENTS, grid.raw_events)
     lake.events.publish(draft_events(lake, load, grid.table("substations")))
     return controls.event_merge_outcomes(before, lake.events.read(), load).select(
         "evento_id",
@@ -52,8 +52,8 @@ def upsert_curated_events(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_curated_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Merge new, late and corrected readings, repairing the deltas and scores that they affect."""
     grid, lake = Grid(spark, folder), Lake.empty(spark)
-    lake.readings.replace(grid.readings())
-    before, load = lake.readings.read(), _new_load(grid, READINGS, grid.raw_readings())
+    lake.readings.replace(grid.readings)
+    before, load = lake.readings.read(), _new_load(grid, READINGS, grid.raw_readings)
     lake.readings.publish(draft_readings(lake, load))
     return controls.merge_outcomes(before, lake.readings.read(), load, READINGS).select(
         "leitura_id",
@@ -72,7 +72,7 @@ def upsert_curated_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 def _with_new_loads(grid: Grid, lake: Lake) -> tuple[Restatement, DataFrame, DataFrame]:
     """What the waiting messages restate, and the raw events and readings that include them."""
-    events, readings = grid.raw_events(), grid.raw_readings()
+    events, readings = grid.raw_events, grid.raw_readings
     event_load, reading_load = _new_load(grid, EVENTS, events), _new_load(grid, READINGS, readings)
     feeders = materialize(touched_feeders(events, event_load, readings, reading_load))
     restatement = Restatement(lake, feeders)
@@ -82,7 +82,7 @@ def _with_new_loads(grid: Grid, lake: Lake) -> tuple[Restatement, DataFrame, Dat
 def upsert_monthly_continuity(spark: SparkSession, folder: str) -> DataFrame:
     """Merge a new load into the continuity table, beside the figures that it restates."""
     grid, lake = Grid(spark, folder), Lake.empty(spark)
-    lake.continuity.replace(grid.continuity())
+    lake.continuity.replace(grid.continuity)
     before = lake.continuity.read()
     restatement, raw_events, raw_readings = _with_new_loads(grid, lake)
     events = curate_events(raw_events, grid.table("substations"))
@@ -97,14 +97,14 @@ def upsert_health_and_losses(spark: SparkSession, folder: str) -> DataFrame:
     events = curate_events(raw_events, grid.table("substations"))
 
     def health() -> DataFrame:
-        lake.health.replace(grid.health())
+        lake.health.replace(grid.health)
         before = lake.health.read()
         restatement.merge_health(events)
         shown = ("indice_saude", "classificacao_saude")
         return controls.reclassified_feeders(before, lake.health.read(), *shown)
 
     def losses() -> DataFrame:
-        lake.losses.replace(grid.losses())
+        lake.losses.replace(grid.losses)
         before = lake.losses.read()
         restatement.merge_losses(events, curate_readings(raw_readings))
         shown = ("total_perda_estimada_rs", "nivel_risco_perda")

@@ -60,10 +60,12 @@ SELECT n.alimentador_id, n.subestacao_id, n.regional, n.municipio, n.ano, n.mes,
 FROM {_compared(MONTHLY_CONTINUITY, f"{PLACE}, ano, mes")}
 """
 
-RECLASSIFIED_FEEDERS = " UNION ALL ".join(
-    _reclassified(*table)
-    for table in (
-        ("saude_ativo_alimentador", FEEDER_HEALTH, "indice_saude", "classificacao_saude"),
-        ("perdas_comerciais_regional", FEEDER_LOSSES, "total_perda_estimada_rs", "nivel_risco_perda"),
-    )
+_HEALTH = ("saude_ativo_alimentador", FEEDER_HEALTH, "indice_saude", "classificacao_saude")
+_LOSSES = (
+    "perdas_comerciais_regional",
+    FEEDER_LOSSES,
+    "total_perda_estimada_rs",
+    "nivel_risco_perda",
 )
+
+RECLASSIFIED_FEEDERS = f"{_reclassified(*_HEALTH)} UNION ALL {_reclassified(*_LOSSES)}"

@@ -1,6 +1,7 @@
 """Loading, checking and publishing messages."""
 
 import logging
+import os
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from feederlake.reports import raw as raw_reports
 from feederlake.schemas import ALARMS, EVENTS, READINGS, Feed
 from feederlake.sources import codec
 from feederlake.sources.lake import Lake
-from feederlake.sources.topics import Topic
+from feederlake.sources.topics import SERVERS_VARIABLE, Broker, KafkaTopic, Topic
 from feederlake.streaming.ingest import RawLoad, following
 from feederlake.streaming.running import supervise
 
@@ -46,12 +47,15 @@ def ingest_alarms(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def follow_live_broker(spark: SparkSession, folder: str) -> DataFrame:
-    """Run one cycle of the 30-second live load on the folder's topics, and count what it stored.
+    """Run one cycle of the 30-second live load, and count what each raw partition received.
 
-    `python -m feederlake follow --kafka` runs the same load against a broker until it is stopped.
+    It reads the broker that the environment names, and without one the folder's messages.
+    `python -m feederlake follow` keeps the same load running.
     """
-    grid, lake = Grid(spark, folder), Lake.empty(spark)
-    with following(lake, grid.topics()) as loads:
+    topics, lake = Grid(spark, folder).topics, Lake.empty(spark)
+    if os.environ.get(SERVERS_VARIABLE):
+        topics = {feed: KafkaTopic.of(spark, Broker.from_environment(), feed) for feed in topics}
+    with following(lake, topics) as loads:
         supervise(loads, once=True)
     return controls.raw_partition_counts(lake)
 
@@ -74,7 +78,7 @@ def validate_messages(spark: SparkSession, folder: str) -> DataFrame:
         screening.run(topic.snapshot())
         return feed.kind, screening.quarantine()
 
-    checks = [partial(rejected, *source) for source in Grid(spark, folder).topics().items()]
+    checks = [partial(rejected, *source) for source in Grid(spark, folder).topics.items()]
     quarantined = stack("kind", dict(side_by_side(spark, checks)))
     return quarantined.select("kind", "msg_partition", "msg_offset", "record_id", "reason")
 
@@ -90,13 +94,13 @@ def publish_messages(spark: SparkSession, folder: str) -> DataFrame:
         messages = codec.as_text(topic.snapshot())
         return feed.kind, messages.select(record_id.alias("record_id"), "msg_key", "msg_value")
 
-    sends = [partial(published, *source) for source in Grid(spark, folder).raw_tables().items()]
+    sends = [partial(published, *source) for source in Grid(spark, folder).raw_tables.items()]
     return stack("kind", dict(side_by_side(spark, sends)))
 
 
 def derive_alarms(spark: SparkSession, folder: str) -> DataFrame:
     """Publish a protection alarm for each critical or high-severity event, and read them back."""
-    events = newest_rows(Grid(spark, folder).raw_events(), EVENTS)
+    events = newest_rows(Grid(spark, folder).raw_events, EVENTS)
     topic = Grid(spark, Lake.empty(spark).root.path).topic(ALARMS)
     topic.publish(codec.encode(event_plans.derive_alarms(events), ALARMS))
     set_apart = ("evento_id_origem", "timestamp_ingestao", "fonte_sistema")

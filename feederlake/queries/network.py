@@ -17,22 +17,22 @@ def topology_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Events and readings whose stated place contradicts the register."""
     grid = Grid(spark, folder)
     registers = map(grid.table, ("substations", "feeders", "equipment", "meters"))
-    return topology.topology_mismatches(grid.kept_events(), grid.newest_readings(), *registers)
+    return topology.topology_mismatches(grid.kept_events, grid.newest_readings, *registers)
 
 
 def curated_value_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Curated events, regulated outages and readings by each of their classes and bands."""
     grid = Grid(spark, folder)
-    return curated.class_counts(grid.events(), grid.readings())
+    return curated.class_counts(grid.events, grid.readings)
 
 
 def region_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each region's continuity lights, health classes and loss-risk levels."""
     grid = Grid(spark, folder)
-    return overview.region_status_counts(grid.continuity(), grid.health(), grid.losses())
+    return overview.region_status_counts(grid.continuity, grid.health, grid.losses)
 
 
 def feeder_leaderboards(spark: SparkSession, folder: str) -> DataFrame:
     """The top five feeders by customers, failures, shortest MTBF, fraud and unsupplied energy."""
     grid = Grid(spark, folder)
-    return overview.leaderboards(grid.events(), grid.readings())
+    return overview.leaderboards(grid.events, grid.readings)

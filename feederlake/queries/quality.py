@@ -10,25 +10,25 @@ from feederlake.schemas import EVENTS, READINGS
 
 def event_null_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Missing values in the critical fields of raw events."""
-    return null_profile(Grid(spark, folder).raw_events(), reports.CRITICAL_EVENT_FIELDS)
+    return null_profile(Grid(spark, folder).raw_events, reports.CRITICAL_EVENT_FIELDS)
 
 
 def event_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How many raw events there are, and how many substations and feeders they name."""
-    return reports.event_coverage(Grid(spark, folder).raw_events())
+    return reports.event_coverage(Grid(spark, folder).raw_events)
 
 
 def reading_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality flags that meters raised, and their mean energy and voltage."""
-    return reports.reading_quality(Grid(spark, folder).raw_readings())
+    return reports.reading_quality(Grid(spark, folder).raw_readings)
 
 
 def duplicate_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How many raw events and readings curation removes as repeats."""
     grid = Grid(spark, folder)
     rates = {
-        "grid_events": duplicate_rate(grid.raw_events(), EVENTS.id_field),
-        "meter_readings": duplicate_rate(grid.raw_readings(), READINGS.id_field),
+        "grid_events": duplicate_rate(grid.raw_events, EVENTS.id_field),
+        "meter_readings": duplicate_rate(grid.raw_readings, READINGS.id_field),
     }
     return stack("table_name", rates)
 
@@ -37,27 +37,27 @@ def raw_value_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Raw rows by type, severity and region, which shows misspelled and unknown labels."""
     grid = Grid(spark, folder)
     counts = {
-        "grid_events": value_counts(grid.raw_events(), ["tipo_evento", "severidade", "regional"]),
-        "meter_readings": value_counts(grid.raw_readings(), ["tipo_medidor", "regional"]),
+        "grid_events": value_counts(grid.raw_events, ["tipo_evento", "severidade", "regional"]),
+        "meter_readings": value_counts(grid.raw_readings, ["tipo_medidor", "regional"]),
     }
     return stack("table_name", counts)
 
 
 def flagged_voltage_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Each region's raw readings that the meter flagged for voltage."""
-    return reports.flagged_voltage_by_region(Grid(spark, folder).raw_readings())
+    return reports.flagged_voltage_by_region(Grid(spark, folder).raw_readings)
 
 
 def latest_readings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 raw readings that were loaded last."""
-    return reports.latest_readings(Grid(spark, folder).raw_readings())
+    return reports.latest_readings(Grid(spark, folder).raw_readings)
 
 
 def flagged_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw reading that its meter flagged as possible fraud, newest first."""
-    return reports.flagged_readings(Grid(spark, folder).raw_readings())
+    return reports.flagged_readings(Grid(spark, folder).raw_readings)
 
 
 def approx_customer_base(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated metered customers per feeder, substation, region and network."""
-    return reports.approx_customer_base(Grid(spark, folder).raw_readings())
+    return reports.approx_customer_base(Grid(spark, folder).raw_readings)

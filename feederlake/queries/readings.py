@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feederlake.grid import Grid
 from feederlake.jobs.layers import LayerBuild
-from feederlake.plans import fraud, metering
+from feederlake.plans import demand, fraud, metering
 from feederlake.plans import readings as plans
 from feederlake.reports import curated as reports
 from feederlake.schemas import READINGS
@@ -15,13 +15,13 @@ from feederlake.sources.lake import Lake
 def curate_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Store one row per reading, with its consumption, supply quality, anomaly and fraud scores."""
     lake = Lake.empty(spark)
-    LayerBuild(lake, raw_tables={READINGS: Grid(spark, folder).raw_readings()}).build_readings()
+    LayerBuild(lake, raw_tables={READINGS: Grid(spark, folder).raw_readings}).build_readings()
     return lake.readings.read()
 
 
 def consumption_deltas(spark: SparkSession, folder: str) -> DataFrame:
     """The energy and time between each meter's readings, with register resets marked."""
-    return plans.differenced_readings(Grid(spark, folder).raw_readings()).select(
+    return plans.differenced_readings(Grid(spark, folder).raw_readings).select(
         "leitura_id",
         "medidor_id",
         "ts_leitura",
@@ -37,7 +37,7 @@ def consumption_deltas(spark: SparkSession, folder: str) -> DataFrame:
 def peer_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How far each reading lies from like meters on its feeder, with the baseline used."""
     grid = Grid(spark, folder)
-    return plans.with_scores(grid.differenced_readings(), census=grid.raw_readings()).select(
+    return plans.with_scores(grid.differenced_readings, census=grid.raw_readings).select(
         "leitura_id",
         *plans.PEER_KEY,
         "delta_kwh_ajustado",
@@ -52,64 +52,74 @@ def peer_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
 def clipped_peer_baselines(spark: SparkSession, folder: str) -> DataFrame:
     """Each peer group's normal consumption once its outliers are removed."""
     grid = Grid(spark, folder)
-    return fraud.clipped_peer_baselines(grid.differenced_readings(), census=grid.raw_readings())
+    return fraud.clipped_peer_baselines(grid.differenced_readings, census=grid.raw_readings)
 
 
 def interval_aware_fraud_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Fraud scores without the false alarms of meters that send interval energy."""
-    raw = Grid(spark, folder).raw_readings()
+    raw = Grid(spark, folder).raw_readings
     return fraud.interval_aware_scores(plans.differenced_readings(raw), census=raw)
 
 
 def suspect_meters(spark: SparkSession, folder: str) -> DataFrame:
     """The meters to inspect, with the evidence against each."""
     grid = Grid(spark, folder)
-    return fraud.suspect_meters(grid.readings(), census=grid.raw_readings())
+    return fraud.suspect_meters(grid.readings, census=grid.raw_readings)
 
 
 def reading_signal_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often consumption runs backwards, and how often a reading is a fraud suspect."""
-    return reports.signal_rates(Grid(spark, folder).readings())
+    return reports.signal_rates(Grid(spark, folder).readings)
 
 
 def top_fraud_feeders(spark: SparkSession, folder: str) -> DataFrame:
     """The five feeders with most suspect readings."""
-    return reports.top_fraud_feeders(Grid(spark, folder).readings())
+    return reports.top_fraud_feeders(Grid(spark, folder).readings)
 
 
 def meter_class_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each meter type's readings by voltage class and by power-factor class."""
-    return reports.meter_class_counts(Grid(spark, folder).kept_readings())
+    return reports.meter_class_counts(Grid(spark, folder).kept_readings)
 
 
 def load_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Mean consumption and demand by meter type and period of the day."""
-    return reports.load_profile(Grid(spark, folder).differenced_readings())
+    return reports.load_profile(Grid(spark, folder).differenced_readings)
 
 
 def voltage_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Each region's critical and precarious voltage readings."""
-    return reports.voltage_by_region(Grid(spark, folder).kept_readings())
+    return reports.voltage_by_region(Grid(spark, folder).kept_readings)
 
 
 def approx_voltage_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Each feeder's low, median and high voltage as a share of nominal."""
-    return reports.approx_voltage_percentiles(Grid(spark, folder).kept_readings())
+    return reports.approx_voltage_percentiles(Grid(spark, folder).kept_readings)
 
 
 def voltage_flag_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How often each meter's voltage flag disagrees with the voltage that it measured."""
-    return metering.voltage_flag_audit(Grid(spark, folder).kept_readings())
+    return metering.voltage_flag_audit(Grid(spark, folder).kept_readings)
+
+
+def voltage_conformity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each meter's share of precarious and critical voltage readings, against their limits."""
+    return metering.voltage_conformity(Grid(spark, folder).kept_readings)
+
+
+def feeder_peak_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Each feeder's daily peak of metered demand, its time, and the load factor."""
+    return demand.daily_peaks(Grid(spark, folder).kept_readings)
 
 
 def meter_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """Silent meters, and the gaps in each meter's quarter-hourly series."""
     grid = Grid(spark, folder)
-    return metering.meter_completeness(grid.kept_readings(), grid.table("meters"))
+    return metering.meter_completeness(grid.kept_readings, grid.table("meters"))
 
 
 def meter_outage_confirmation(spark: SparkSession, folder: str) -> DataFrame:
     """Whether a recorded outage explains each interruption that a meter reports."""
     grid = Grid(spark, folder)
-    census = metering.confirmation_census(grid.raw_readings(), grid.raw_events())
-    return metering.outage_confirmation(grid.kept_readings(), grid.timed_events(), census)
+    census = metering.confirmation_census(grid.raw_readings, grid.raw_events)
+    return metering.outage_confirmation(grid.kept_readings, grid.timed_events, census)

@@ -185,6 +185,30 @@ FROM (SELECT medidor_id, classe_tensao_aneel <> 'ADEQUADA' AS outside,
 GROUP BY medidor_id
 """
 
+VOLTAGE_CONFORMITY = f"""
+SELECT medidor_id, count(*) AS readings,
+       avg(if(classe_tensao_aneel = 'PRECARIA', 100, 0)) AS drp_pct,
+       avg(if(classe_tensao_aneel = 'CRITICA', 100, 0)) AS drc_pct,
+       drp_pct > 3 OR drc_pct > 0.5 AS violation
+FROM ({CURATED_READINGS})
+WHERE medidor_id IS NOT NULL AND tensao_v > 0 AND (num_interrupcoes > 0) IS NOT TRUE
+GROUP BY medidor_id
+"""
+
+FEEDER_PEAK_DEMAND = f"""
+WITH metered AS (
+    SELECT alimentador_id, time_bucket(INTERVAL 15 MINUTE, ts_leitura) AS slot, medidor_id,
+           max(kw_demanda) AS meter_kw
+    FROM ({_DIFFERENCED}) GROUP BY ALL),
+loaded AS (
+    SELECT alimentador_id, slot, sum({decimal("meter_kw")})::DOUBLE AS kw
+    FROM metered WHERE COLUMNS(*) IS NOT NULL GROUP BY ALL)
+SELECT alimentador_id, slot::DATE AS day, count(*) AS slots,
+       first(slot ORDER BY kw DESC, slot) AS peak_at, max(kw) AS peak_kw, avg(kw) AS mean_kw,
+       mean_kw / nullif(peak_kw, 0) AS load_factor
+FROM loaded GROUP BY alimentador_id, day
+"""
+
 METER_COMPLETENESS = f"""
 WITH slots AS (
     SELECT medidor_id, time_bucket(INTERVAL 15 MINUTE, ts_leitura) AS slot,

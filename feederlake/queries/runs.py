@@ -13,20 +13,20 @@ from feederlake.sources.lake import Lake
 def run_all_layers(spark: SparkSession, folder: str) -> DataFrame:
     """Take both topics through raw and curated tables to the three indicator tables."""
     grid, lake = Grid(spark, folder), Lake.empty(spark)
-    LayerBuild(lake, grid.topics(), grid.table("substations")).run()
+    LayerBuild(lake, grid.topics, grid.table("substations")).run()
     return controls.table_totals(lake)
 
 
 def run_bronze_layer(spark: SparkSession, folder: str) -> DataFrame:
     """Drain both topics into their raw tables, and count what each partition received."""
     lake = Lake.empty(spark)
-    LayerBuild(lake, Grid(spark, folder).topics()).run(["bronze"])
+    LayerBuild(lake, Grid(spark, folder).topics).run(["bronze"])
     return controls.raw_partition_counts(lake)
 
 
 def _from_raw_tables(grid: Grid) -> LayerBuild:
     lake = Lake.empty(grid.spark)
-    return LayerBuild(lake, substations=grid.table("substations"), raw_tables=grid.raw_tables())
+    return LayerBuild(lake, substations=grid.table("substations"), raw_tables=grid.raw_tables)
 
 
 def run_silver_layer(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,16 +36,8 @@ def _control_total(table: str) -> Column:
 
 def table_totals(lake: Lake) -> DataFrame:
     """The rows and control total of each of the seven tables."""
-    tables = {
-        RAW_TABLES[EVENTS]: lake.raw(EVENTS),
-        RAW_TABLES[READINGS]: lake.raw(READINGS),
-        names.CURATED_EVENTS: lake.events,
-        names.CURATED_READINGS: lake.readings,
-        names.CONTINUITY: lake.continuity,
-        names.HEALTH: lake.health,
-        names.LOSSES: lake.losses,
-    }
-    totals = {n: table.read().agg(_row_count(), _control_total(n)) for n, table in tables.items()}
+    tables = {name: lake.tables()[name].read() for name in CONTROL_COLUMNS}
+    totals = {name: rows.agg(_row_count(), _control_total(name)) for name, rows in tables.items()}
     return stack("table_name", totals)
 
 

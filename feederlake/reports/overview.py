@@ -9,6 +9,7 @@ from feederlake.plans.continuity import customer_base
 from feederlake.plans.health import feeder_reliability
 from feederlake.plans.losses import energy_not_supplied, fraud_losses
 from feederlake.policy import DEFAULT_POLICY, Policy
+from feederlake.session import materialize
 
 
 def region_status_counts(continuity: DataFrame, health: DataFrame, losses: DataFrame) -> DataFrame:
@@ -32,7 +33,8 @@ def leaderboards(
         best_first = F.asc("figure") if ascending else F.desc("figure")
         return top_k(entries, [best_first, "alimentador_id"], limit)
 
-    reliability = feeder_reliability(events)
+    figures = ("alimentador_id", "total_falhas", "pares_falha", "mtbf_horas")
+    reliability = materialize(feeder_reliability(events).select(*figures))
     fault_gaps = reliability.where(F.col("pares_falha") > 0).select("alimentador_id", "mtbf_horas")
     boards = {
         "customers": board(customer_base(readings), "total_clientes_conjunto"),

@@ -49,6 +49,23 @@ class Lake:
         """The table that holds every message of a feed, decoded and with its lineage."""
         return AppendTable(self.root / "bronze" / RAW_TABLES[feed], feed.raw_fields, RAW_PARTITIONS)
 
+    def tables(self) -> dict[str, AppendTable | VersionedTable]:
+        """All tables of the three layers by name, whether or not they exist yet."""
+        return {
+            **{name: self.raw(feed) for feed, name in RAW_TABLES.items()},
+            CURATED_EVENTS: self.events,
+            CURATED_READINGS: self.readings,
+            CONTINUITY: self.continuity,
+            HEALTH: self.health,
+            LOSSES: self.losses,
+        }
+
+    def register_views(self) -> None:
+        """Make the tables that exist available to `spark.sql` under their names."""
+        for name, table in self.tables().items():
+            if table.exists():
+                table.read().createOrReplaceTempView(name)
+
     def progress(self, name: str) -> Location:
         """Where the stream of this name records how far it has come."""
         return self.root / "progress" / name

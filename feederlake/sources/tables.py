@@ -20,8 +20,9 @@ _WRITE = "_write"
 _FIT_FOR_FOLDER = r"^[\p{L}\p{N}][\p{L}\p{N} _.-]{0,49}\z"
 
 
-def _tasks(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
+def _over_all_cores(rows: DataFrame, *key: Column | str) -> DataFrame:
+    """For small writes, whose cost is opening files: Spark would leave them all to one task."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
 
 
 @dataclass(frozen=True)
@@ -81,7 +82,8 @@ class AppendTable:
 
     def append(self, rows: DataFrame, piece: Column | str) -> None:
         """Add the rows. Each value of `piece` gets its own file, which splits a hot partition."""
-        grouped = rows.repartition(_tasks(rows), *self.partition_by, piece)
+        key = (*self.partition_by, piece)
+        grouped = _over_all_cores(rows, *key) if fits_one_task(rows) else rows.repartition(*key)
         # An attempt number of its own keeps this write from adopting the files that a killed one
         # left in the table's staging folder.
         attempt = {"mapreduce.job.application.attempt.id": str(uuid.uuid4().int % 2**31)}
@@ -142,15 +144,11 @@ class VersionedTable:
         return write
 
     def _grouped(self, rows: DataFrame) -> DataFrame:
-        """Bring each partition's rows together, so that it gets few and large files.
-
-        A rebalance also splits hot partitions. But it would leave a small table to one task, which
-        opens its files one after the other.
-        """
+        """Gather each partition's rows for few, large files; a rebalance splits hot ones."""
         if not self.partition_by:
             return rows
         if fits_one_task(rows):
-            return rows.repartition(_tasks(rows), *self.partition_by)
+            return _over_all_cores(rows, *self.partition_by)
         return rows.hint("rebalance", *self.partition_by)
 
     def exists(self) -> bool:

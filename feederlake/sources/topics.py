@@ -16,6 +16,11 @@ from feederlake.sources.files import Location
 TOPIC_NAMES = {EVENTS: "rede.eventos", READINGS: "rede.leituras", ALARMS: "rede.alarmes"}
 BATCH_MESSAGES = {EVENTS: 5_000, READINGS: 10_000, ALARMS: 5_000}
 
+# The environment variables that name the broker and, if it needs them, the credentials.
+SERVERS_VARIABLE = "KAFKA_BOOTSTRAP_SERVERS"
+USERNAME_VARIABLE = "KAFKA_SASL_USERNAME"
+PASSWORD_VARIABLE = "KAFKA_SASL_PASSWORD"
+
 # `monotonically_increasing_id` counts the rows of a task in this many low bits.
 _ROW_COUNTER_BITS = 33
 
@@ -82,12 +87,11 @@ class Broker:
 
     @classmethod
     def from_environment(cls, environment: Mapping[str, str] = os.environ) -> "Broker":
-        """Read KAFKA_BOOTSTRAP_SERVERS and, if set, KAFKA_SASL_USERNAME and KAFKA_SASL_PASSWORD."""
-        servers = environment.get("KAFKA_BOOTSTRAP_SERVERS")
+        """The broker that the environment variables name."""
+        servers = environment.get(SERVERS_VARIABLE)
         if not servers:
-            raise ValueError("Set KAFKA_BOOTSTRAP_SERVERS to the broker's host:port list.")
-        username = environment.get("KAFKA_SASL_USERNAME")
-        return cls(servers, username, environment.get("KAFKA_SASL_PASSWORD"))
+            raise ValueError(f"Set {SERVERS_VARIABLE} to the broker's host:port list.")
+        return cls(servers, environment.get(USERNAME_VARIABLE), environment.get(PASSWORD_VARIABLE))
 
     def options(self) -> dict[str, str]:
         """The connection options of Spark's Kafka source and sink."""

@@ -102,8 +102,8 @@ def _messages(dice, payload, count):
 def _registers():
     return {
         "substations": [
-            {"se_id": "S1", "se_regional": "Norte", "se_municipio": "Vila", "se_ano_instalacao": 2011},
-            {"se_id": "S2"},
+            {"se_id": "S1", "se_regional": "Norte", "se_municipio": "Vila"},
+            {"se_id": "S2", "se_ano_instalacao": 2011},
             {"se_id": "S3", "se_regional": "Norte"},
         ],
         "feeders": [
@@ -133,7 +133,10 @@ def _registers():
             {"medidor_id": meter, "alimentador_id": FEEDERS[0], "subestacao_id": "S1"}
             for meter in METERS
         ],
-        "meter_inspections": [(1, "M1", date(2026, 3, 1), True), (2, "M2", date(2026, 3, 1), False)],
+        "meter_inspections": [
+            (1, "M1", date(2026, 3, 1), True),
+            (2, "M2", date(2026, 3, 1), False),
+        ],
         "tariffs": [("RURAL", date(2026, 1, 15), 0.5), ("RURAL", date(2026, 2, 1), 0.7)],
         "continuity_limits": [("URBANA", 2025, 6.0, 3.0), ("RURAL", 2027, 9.0, 5.0)],
     }

@@ -11,7 +11,12 @@ import pyarrow.parquet as pq
 from feederlake.schemas import EVENTS, INPUT_TABLES, MESSAGE_FIELDS, READINGS
 
 NOON = datetime(2026, 1, 14, 12, tzinfo=UTC)
-PLACE = {"alimentador_id": "S1-AL01", "subestacao_id": "S1", "regional": "Norte", "municipio": "Vila"}
+PLACE = {
+    "alimentador_id": "S1-AL01",
+    "subestacao_id": "S1",
+    "regional": "Norte",
+    "municipio": "Vila",
+}
 
 _ARROW_TYPES = {
     "string": pa.string(),

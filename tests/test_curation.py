@@ -10,7 +10,8 @@ from tests.builders import at, by_key, event, raw_events, raw_readings, reading,
 
 def durations(spark, rows):
     timed = event_plans.timed_events(raw_events(spark, rows))
-    return by_key(timed.where(timed.tipo_evento != OUTAGE_END), "evento_id", "duracao_interrupcao_min")
+    others = timed.where(timed.tipo_evento != OUTAGE_END)
+    return by_key(others, "evento_id", "duracao_interrupcao_min")
 
 
 def test_one_end_closes_every_start_before_it(spark):

@@ -146,11 +146,14 @@ def test_held_out_verdicts_change_no_fraud_risk(spark):
 
 def test_held_out_durations_change_no_prediction(spark, folder):
     grid, test_from = Grid(spark, folder), forecasts.FIRST_TEST_OUTAGE
-    timed = timed_events(grid.raw_events())
+    timed = timed_events(grid.raw_events)
     stretch = F.when(F.col("ts_evento") >= test_from, 9).otherwise(1)
     altered = timed.withColumn("duracao_real_min", F.col("duracao_real_min") * stretch)
-    before, after = (predict_durations(e, grid.table("feeders"), test_from) for e in (timed, altered))
-    assert by_key(before, "evento_id", "predicted_min") == by_key(after, "evento_id", "predicted_min")
+    before, after = (
+        by_key(predict_durations(e, grid.table("feeders"), test_from), "evento_id", "predicted_min")
+        for e in (timed, altered)
+    )
+    assert before == after
 
 
 @pytest.mark.parametrize(("labels", "rate"), [([], 0.5), ([True, True], 0.75), ([False], 1 / 3)])

@@ -74,7 +74,8 @@ def test_health_index_adds_its_five_parts(spark):
 
 def test_an_event_on_monday_midnight_counts_from_the_next_monday(spark):
     weeks = health.rolling_health(curated(spark, [event("e", time=at(days=4, hours=12))]), weeks=2)
-    assert by_key(weeks, "as_of", "index_change") == {date(2026, 1, 26): None, date(2026, 2, 2): 0.0}
+    changes = by_key(weeks, "as_of", "index_change")
+    assert changes == {date(2026, 1, 26): None, date(2026, 2, 2): 0.0}
 
 
 def test_losses_add_fraud_and_unsupplied_energy(spark):
@@ -105,7 +106,8 @@ def test_incidents_chain_through_touching_cells_and_half_hours(spark):
     ]
     events = kept_events(raw_events(spark, rows))
     incidents = outage_incidents(events, table(spark, "equipment", devices))
-    assert by_key(incidents, "evento_id", "incident_id", "incident_outages", "incident_feeders") == {
+    found = by_key(incidents, "evento_id", "incident_id", "incident_outages", "incident_feeders")
+    assert found == {
         **dict.fromkeys("abc", ("a", 3, 2)),
         "late": ("late", 1, 1),
         "far": ("far", 1, 1),

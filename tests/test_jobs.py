@@ -87,7 +87,9 @@ def test_only_the_peer_groups_of_changed_meters_are_revised(spark):
         reading("stranger", 5.0, medidor_id="M3", tipo_medidor="RURAL"),
     ]
     curated = materialize(curate_readings(raw_readings(spark, stored)))
-    revised = revised_readings(curated, raw_readings(spark, [reading("late", 2.0, **LATER)]))
+    load = raw_readings(spark, [reading("late", 2.0, **LATER)])
+    groups, revised = revised_readings(curated, load)
+    assert groups.collect() == [("S1-AL01", "RESIDENCIAL")]
     assert by_key(revised, "leitura_id", "delta_kwh") == {"late": 2.0, "next": 7.0, "peer": 5.0}
 
 

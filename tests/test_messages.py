@@ -104,9 +104,8 @@ def test_screening_gives_the_first_reason_and_keeps_the_bytes(spark, lake):
     assert [row.evento_id for row in screening.accepted().collect()] == ["sound"]
     rejected = by_key(screening.quarantine(), "reason", "record_id", "msg_value")
     assert rejected.pop("unreadable") == (None, b"\xff")
-    assert rejected == {
-        value["evento_id"]: (value["evento_id"], message(value)["msg_value"]) for value in values[2:]
-    }
+    originals = {value["evento_id"]: message(value)["msg_value"] for value in values[2:]}
+    assert rejected == {reason: (reason, original) for reason, original in originals.items()}
 
 
 def test_a_plain_broker_is_read_from_the_start_and_may_lose_offsets(spark):

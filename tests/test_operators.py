@@ -44,9 +44,7 @@ def test_only_the_heavy_groups_are_named(spark, settings):
 
 def test_looking_back_along_a_series(spark, either_way):
     dice = random.Random(1)
-    rows = [
-        (number, skewed_key(dice), dice.choice([None] * 12 + [number - 99])) for number in range(300)
-    ]
+    rows = [(n, skewed_key(dice), dice.choice([None] * 12 + [n - 99])) for n in range(300)]
     expected = {}
     for number, key, _ in rows:
         earlier = [value for _, other, value in rows[:number] if other == key and value is not None]

@@ -2,6 +2,8 @@
 
 import pytest
 
+from feederlake.grid import Grid
+from feederlake.jobs.layers import LayerBuild
 from feederlake.queries import (
     continuity,
     continuity_sql,
@@ -26,6 +28,7 @@ from feederlake.queries import (
     runs,
     runs_sql,
 )
+from tests.awkward import write_awkward_folder
 from tests.compare import assert_matches_sql
 
 STATEMENTS = {
@@ -62,10 +65,13 @@ STATEMENTS = {
     readings.load_profile: readings_sql.LOAD_PROFILE,
     readings.voltage_by_region: readings_sql.VOLTAGE_BY_REGION,
     readings.voltage_flag_audit: readings_sql.VOLTAGE_FLAG_AUDIT,
+    readings.voltage_conformity: readings_sql.VOLTAGE_CONFORMITY,
+    readings.feeder_peak_demand: readings_sql.FEEDER_PEAK_DEMAND,
     readings.meter_completeness: readings_sql.METER_COMPLETENESS,
     readings.meter_outage_confirmation: readings_sql.METER_OUTAGE_CONFIRMATION,
     continuity.monthly_continuity: continuity_sql.MONTHLY_CONTINUITY,
     continuity.continuity_on_served_customers: continuity_sql.CONTINUITY_ON_SERVED_CUSTOMERS,
+    continuity.major_event_days: continuity_sql.MAJOR_EVENT_DAYS,
     continuity.continuity_summary: continuity_sql.CONTINUITY_SUMMARY,
     continuity.violations_by_area: continuity_sql.VIOLATIONS_BY_AREA,
     continuity.continuity_by_region: continuity_sql.CONTINUITY_BY_REGION,
@@ -110,20 +116,49 @@ STATEMENTS = {
     live.stream_alarm_matching: live_sql.MATCHED_ALARMS,
 }
 
+# Queries that read curated rows and cover the remaining rules between them.
+STUDIES = [
+    continuity.continuity_on_served_customers,
+    continuity.compliance_matrix,
+    health.rolling_feeder_health,
+    losses.fraud_losses_at_dated_tariffs,
+    losses.losses_vs_health,
+    network.topology_mismatches,
+    readings.meter_completeness,
+    readings.peer_anomaly_scores,
+    merges.upsert_curated_events,
+    merges.upsert_curated_readings,
+]
+
+# Queries that between them use every operator with a plan of its own for heavy groups.
+SPLITTING = [
+    readings.clipped_peer_baselines,
+    readings.interval_aware_fraud_scores,
+    readings.suspect_meters,
+    readings.meter_outage_confirmation,
+]
+
+
+@pytest.fixture(scope="module")
+def awkward_lake(spark, tmp_path_factory):
+    """Awkward input tables, with the curated and indicator tables stored beside them."""
+    grid = Grid(spark, str(tmp_path_factory.mktemp("awkward")))
+    write_awkward_folder(grid.folder, seed=2)
+    build = LayerBuild(grid.lake, substations=grid.table("substations"), raw_tables=grid.raw_tables)
+    build.run(["silver", "gold"])
+    return grid.folder
+
 
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_query_matches_its_sql(spark, folder, query):
     assert_matches_sql(query(spark, folder), STATEMENTS[query], folder)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        events.pair_outages,
-        readings.clipped_peer_baselines,
-        readings.suspect_meters,
-        readings.meter_outage_confirmation,
-    ],
-)
-def test_splitting_large_groups_changes_no_result(spark, folder, tiny_tasks, query):
-    assert_matches_sql(query(spark, folder), STATEMENTS[query], folder)
+@pytest.mark.parametrize("query", STUDIES)
+def test_query_matches_its_sql_on_stored_awkward_rows(spark, awkward_lake, query):
+    assert_matches_sql(query(spark, awkward_lake), STATEMENTS[query], awkward_lake)
+
+
+@pytest.mark.parametrize("query", SPLITTING)
+def test_splitting_heavy_groups_changes_no_result(spark, awkward_lake, tiny_tasks, query):
+    assert_matches_sql(query(spark, awkward_lake), STATEMENTS[query], awkward_lake)

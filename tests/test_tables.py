@@ -26,7 +26,8 @@ def content(table):
 def test_any_partition_text_survives_storage_and_merging(spark, versioned):
     odd = [None, "", " ", "a ", "A", "São/Tomé=1%", "007", "__HIVE_DEFAULT_PARTITION__", "x" * 999]
     versioned.replace(frame(spark, FIELDS, [(i, place, "old") for i, place in enumerate(odd * 2)]))
-    versioned.merge(frame(spark, FIELDS, [(i, place, "new") for i, place in enumerate(odd)]), ["id"])
+    changes = frame(spark, FIELDS, [(i, place, "new") for i, place in enumerate(odd)])
+    versioned.merge(changes, ["id"])
     expected = [(place, age) for age in ("new", "old") for place in odd]
     assert content(versioned) == dict(enumerate(expected))
 
