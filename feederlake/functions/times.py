@@ -52,13 +52,17 @@ def year_and_month(time: Column) -> dict[str, Column]:
     return {"ano": F.year(day), "mes": F.month(day)}
 
 
+def day_period(time: Column) -> Column:
+    """The period of the day; an unknown time counts as night."""
+    return band_up_to(utc_hour(time), DAY_PERIODS)
+
+
 def calendar_features(time: Column, hour_name: str) -> dict[str, Column]:
     """The columns for the hour, the weekday (Sunday is 1) and the period of the day."""
-    hour = utc_hour(time)
     return {
-        hour_name: hour,
+        hour_name: utc_hour(time),
         "dia_semana": F.dayofweek(utc_date(time)),
-        "periodo_dia": band_up_to(hour, DAY_PERIODS),
+        "periodo_dia": day_period(time),
     }
 
 

@@ -10,7 +10,6 @@ from feederlake.plans import readings as reading_plans
 from feederlake.plans.continuity import monthly_continuity
 from feederlake.plans.health import feeder_health
 from feederlake.plans.losses import feeder_losses
-from feederlake.plans.raw import newest_rows
 from feederlake.policy import DEFAULT_POLICY, Policy
 from feederlake.schemas import EVENTS, INPUT_TABLES, READINGS, Feed, ddl
 from feederlake.sources.lake import Lake
@@ -65,7 +64,7 @@ class Grid:
 
     @cached_property
     def kept_events(self) -> DataFrame:
-        """One row per event, with parsed times."""
+        """One row per event, with its parsed time."""
         return _stored_or(self.lake.events, lambda: event_plans.kept_events(self.raw_events))
 
     @cached_property
@@ -86,16 +85,18 @@ class Grid:
             ),
         )
 
-    @cached_property
-    def newest_readings(self) -> DataFrame:
-        """One row per reading, as it was sent."""
-        return self._readings(lambda raw: newest_rows(raw, READINGS))
-
     @cached_property
     def kept_readings(self) -> DataFrame:
-        """`newest_readings` with parsed times and supply quality."""
+        """One row per reading, with its parsed time."""
         return self._readings(reading_plans.kept_readings)
 
+    @cached_property
+    def rated_readings(self) -> DataFrame:
+        """`kept_readings` with supply quality."""
+        return _stored_or(
+            self.lake.readings, lambda: reading_plans.with_supply_quality(self.kept_readings)
+        )
+
     @cached_property
     def differenced_readings(self) -> DataFrame:
         """`kept_readings` with consumption."""
@@ -114,7 +115,7 @@ class Grid:
         """DEC and FEC by feeder and month."""
         return _stored_or(
             self.lake.continuity,
-            lambda: monthly_continuity(self.events, self.newest_readings, self.policy),
+            lambda: monthly_continuity(self.events, self.kept_readings, self.policy),
         )
 
     @cached_property

@@ -27,13 +27,14 @@ def with_next_end(
     the smallest id, and one end may close several starts. `row_id` must be unique.
     """
     takes_part = or_else((is_start | is_end) & F.col(key).isNotNull(), False)
-    backwards = Series(
+    ahead = Series(
         # Every other row is a series of its own, which spreads those rows evenly.
         key=[F.when(takes_part, F.col(key)), F.when(~takes_part, F.col(row_id))],
-        order=[F.desc(time), is_end.desc(), F.desc(row_id)],
+        order=[time, is_end, row_id],
         census=census,
+        backwards=True,
     )
-    scanned = with_last_before(rows, name, F.when(is_end, F.struct(time, row_id)), backwards)
+    scanned = with_last_before(rows, name, F.when(is_end, F.struct(time, row_id)), ahead)
     in_time = seconds_between(F.col(time), F.col(name)[time]) <= max_seconds
     return scanned.withColumn(name, F.when(is_start & in_time, F.col(name)))
 
@@ -55,15 +56,21 @@ def with_covering_count(
     Spans become +1 and -1 steps on a line per key, and a point reads the running total. A null key
     or position matches nothing.
     """
+    opens, probes, closes = range(3)
 
-    def step(position: Column, change: int) -> Column:
-        return F.struct(position.alias("_position"), F.lit(change).alias("_change"))
+    def mark(position: Column, turn: int, change: int) -> Column:
+        return F.struct(
+            position.alias("_position"), F.lit(turn).alias("_turn"), F.lit(change).alias("_change")
+        )
 
-    valid = spans.where(F.col(key).isNotNull() & (start <= end))
-    steps = valid.select(key, F.inline(F.array(step(start, 1), step(end, -1))))
-    steps = steps.groupBy(key, "_position", "_change").agg(F.sum("_change").alias("_step"))
-    probes = points.withColumns({"_position": at, "_change": F.lit(0)})
-    line = Series([key], ["_position", F.desc("_change"), row_id], census)
-    marks = probes.unionByName(steps, allowMissingColumns=True)
-    counted = with_total_before(marks, name, F.col("_step"), line)
-    return counted.where(F.col("_change") == 0).select(*points.columns, name)
+    steps = (
+        spans.where(F.col(key).isNotNull() & (start <= end))
+        .select(key, F.inline(F.array(mark(start, opens, 1), mark(end, closes, -1))))
+        .groupBy(key, "_position", "_turn")
+        .agg(F.sum("_change").alias("_change"))
+    )
+    placed = points.withColumns({"_position": at, "_turn": F.lit(probes)})
+    marks = placed.unionByName(steps, allowMissingColumns=True)
+    line = Series([key], ["_position", "_turn", F.xxhash64("_position", row_id)], census)
+    counted = with_total_before(marks, name, F.col("_change"), line)
+    return counted.where(F.col("_turn") == probes).select(*points.columns, name)

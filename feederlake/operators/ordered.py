@@ -1,8 +1,9 @@
 """Looking back along ordered series: the previous value and the running total.
 
 A window sends all rows of a key to one task. That is the cheapest plan for ordinary keys, and a
-straggler for a meter or feeder that holds a large part of the table. Such series are cut into
-ranges that are scanned in parallel, and only one summary per range meets in a single task.
+straggler for a meter or feeder that holds a large part of the table. Such a series is cut into
+ranges. A first pass aggregates each range to one summary; then every range is scanned by its own
+task, starting from what the summaries of the earlier ranges carry into it.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,7 +13,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feederlake.functions.choices import or_else
-from feederlake.operators.skew import heavy_groups
+from feederlake.operators.skew import HeavyGroups, heavy_groups
+from feederlake.session import materialize
+
+# Cuts fall at random, so ranges are made this many times smaller than a task can take.
+_RANGES_PER_TASK = 8
+_MOST_CUTS = 65_536
 
 
 @dataclass(frozen=True)
@@ -21,86 +27,100 @@ class Series:
 
     Attributes:
         key: What tells one series from another; null is a value.
-        order: The order within a series. Rows that tie in it cannot be spread over tasks.
+        order: The order within a series, ascending with nulls first. Its last column identifies
+            the row.
         census: Where to count the rows of each key, when that is cheaper than counting the rows
             themselves: typically the stored table that they are derived from.
+        backwards: Whether to reverse the whole order, so that "before" looks ahead.
     """
 
     key: Sequence[Column | str]
     order: Sequence[Column | str]
     census: DataFrame | None = None
+    backwards: bool = False
+
+    def earlier(self, key: Sequence[Column | str], order: Sequence[Column | str]) -> WindowSpec:
+        """The rows before the current one, in the direction of the series."""
+        direction = F.desc if self.backwards else F.asc
+        window = Window.partitionBy(*key).orderBy(*map(direction, order))
+        return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
 @dataclass(frozen=True)
 class _Fold:
-    """A window aggregate, and how to combine its results for an earlier and a later stretch."""
-
-    over: Callable[[Column, WindowSpec], Column]
-    combine: Callable[[Column, Column], Column]
+    """How values accumulate.
 
+    Attributes:
+        value: What each row contributes.
+        running: The aggregate over a window of ordered values.
+        summary: The same aggregate over all rows of a range, which come in no order.
+        combine: The result for an earlier and a later stretch together; either may be null.
+    """
 
-_LAST = _Fold(
-    over=lambda value, window: F.last(value, ignorenulls=True).over(window),
-    combine=lambda earlier, later: F.coalesce(later, earlier),
-)
-_TOTAL = _Fold(
-    over=lambda value, window: or_else(F.sum(value).over(window), 0),
-    combine=lambda earlier, later: earlier + later,
-)
+    value: Column
+    running: Callable[[Column], Column]
+    summary: Column
+    combine: Callable[[Column, Column], Column]
 
 
 def with_last_before(rows: DataFrame, name: str, value: Column, series: Series) -> DataFrame:
     """Add the last non-null `value` among the earlier rows of each row's series."""
-    return _scan(rows, name, value, series, _LAST)
+    last_by = F.min_by if series.backwards else F.max_by
+    fold = _Fold(
+        value,
+        running=lambda values: F.last(values, ignorenulls=True),
+        summary=last_by(value, F.when(value.isNotNull(), F.struct(*series.order))),
+        combine=lambda earlier, later: F.coalesce(later, earlier),
+    )
+    return _scan(rows, name, series, fold)
 
 
 def with_total_before(rows: DataFrame, name: str, value: Column, series: Series) -> DataFrame:
     """Add the sum of `value` over the earlier rows of each row's series, zero without any."""
-    return _scan(rows, name, value, series, _TOTAL)
-
-
-def _earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+    fold = _Fold(
+        value,
+        running=F.sum,
+        summary=F.sum(value),
+        combine=lambda earlier, later: or_else(earlier, 0) + or_else(later, 0),
+    )
+    return _scan(rows, name, series, fold)
 
 
-def _scan(rows: DataFrame, name: str, value: Column, series: Series, fold: _Fold) -> DataFrame:
-    window = Window.partitionBy(*series.key).orderBy(*series.order)
-    in_one_task = fold.over(value, _earlier(window))
+def _scan(rows: DataFrame, name: str, series: Series, fold: _Fold) -> DataFrame:
     heavy = heavy_groups(rows if series.census is None else series.census, series.key)
     if heavy is None:
-        return rows.withColumn(name, in_one_task)
-    in_ranges = _scan_in_ranges(rows.where(heavy), name, value, series, fold)
-    return rows.where(~heavy).withColumn(name, in_one_task).unionByName(in_ranges)
-
-
-def _scan_in_ranges(
-    rows: DataFrame, name: str, value: Column, series: Series, fold: _Fold
-) -> DataFrame:
-    """Scan each range alone, then let its first row fetch what the earlier ranges add.
+        whole = fold.running(fold.value).over(series.earlier(series.key, series.order))
+        return rows.withColumn(name, fold.combine(F.lit(None), whole))
 
-    The rows flow through one chain of windows instead of being joined with their summaries: two
-    branches of a plan could cut the ranges at different places.
-    """
-    ranged = rows.repartitionByRange(*series.key, *series.order)
-    ranged = ranged.withColumn("_range", F.spark_partition_id())
-    own_range = Window.partitionBy(*series.key, "_range").orderBy(*series.order)
-    whole_range = own_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    scanned = ranged.withColumns(
-        {
-            "_leads": F.row_number().over(own_range) == 1,
-            "_within": fold.over(value, _earlier(own_range)),
-            "_summary": fold.over(value, whole_range),
-        }
-    )
-
-    # The leading rows of a series share a window; every other row stays with its range.
-    leads = F.col("_leads")
-    leaders = Window.partitionBy(*series.key, F.when(~leads, F.col("_range"))).orderBy("_range")
-    fetched = scanned.withColumn(
-        "_carry", F.when(leads, fold.over(F.when(leads, F.col("_summary")), _earlier(leaders)))
+    place = F.struct(
+        F.struct(*series.key).alias("series"), _range_number(rows, series, heavy).alias("number")
     )
-
-    leader_first = Window.partitionBy(*series.key, "_range").orderBy(leads.desc())
-    carry = F.first("_carry").over(leader_first.rowsBetween(Window.unboundedPreceding, 0))
-    finished = fetched.withColumn(name, fold.combine(carry, F.col("_within")))
-    return finished.drop("_range", "_leads", "_within", "_summary", "_carry")
+    ranged = rows.withColumn("_range", F.when(heavy.members, place))
+    summaries = ranged.where(heavy.members).groupBy("_range").agg(fold.summary.alias("summary"))
+    earlier_ranges = series.earlier(["_range.series"], ["_range.number"])
+    carry = fold.running(F.col("summary")).over(earlier_ranges)
+    carries = materialize(summaries.select("_range", carry.alias("_carry")))
+
+    # One carry per cut and per heavy series, and both have a fixed bound: safe to broadcast.
+    within = fold.running(fold.value).over(series.earlier([*series.key, "_range"], series.order))
+    scanned = ranged.withColumn(name, within).join(F.broadcast(carries), "_range", "left")
+    finished = scanned.withColumn(name, fold.combine(F.col("_carry"), F.col(name)))
+    return finished.drop("_range", "_carry")
+
+
+def _range_number(rows: DataFrame, series: Series, heavy: HeavyGroups) -> Column:
+    """How many cuts lie at or before a row, by bisection. The cuts are a sample of heavy rows."""
+    position = F.struct(*series.key, *series.order)
+    range_rows = max(heavy.task_rows // _RANGES_PER_TASK, heavy.rows // _MOST_CUTS) + 1
+    # A sample by row id, unlike a random one, can be taken ahead of a deduplication by that id.
+    is_cut = heavy.members & (F.xxhash64(series.order[-1]) % range_rows == 0)
+    cuts = rows.where(is_cut).select(position.alias("cut")).distinct().limit(_MOST_CUTS)
+    listed = cuts.agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
+    text, count = listed.select(F.to_json("cuts"), F.size("cuts")).first()
+    constant = F.from_json(F.lit(text), listed.schema["cuts"].dataType)
+
+    def advance(passed: Column, step: Column) -> Column:
+        return passed + F.when(F.get(constant, passed + step - 1) <= position, step).otherwise(0)
+
+    steps = [2**power for power in range(count.bit_length(), -1, -1)]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)

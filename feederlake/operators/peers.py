@@ -52,8 +52,9 @@ def clipped_baselines(
     if heavy is None:
         return _clip_in_place(values, peers, deviations, max_passes)
     values = materialize(values)
-    ordinary = _clip_in_place(values.where(~heavy), peers, deviations, max_passes)
-    return ordinary.unionByName(_clip_by_scans(values.where(heavy), peers, deviations, max_passes))
+    ordinary = _clip_in_place(values.where(~heavy.members), peers, deviations, max_passes)
+    large = _clip_by_scans(values.where(heavy.members), peers, deviations, max_passes)
+    return ordinary.unionByName(large)
 
 
 def _is_normal(mean: Column, stddev: Column, deviations: float) -> Column:

@@ -5,6 +5,7 @@ time and never changes a value.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,14 @@ _MOST_GROUPS = 4096
 _LEAST_BYTES_PER_ROW = 8
 
 
+class HeavyGroups(NamedTuple):
+    """A predicate for the rows of heavy groups, about how many they are, and a task's fair load."""
+
+    members: Column
+    rows: int
+    task_rows: int
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task should take."""
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
@@ -35,8 +44,8 @@ def fits_one_task(rows: DataFrame) -> bool:
     return size <= max_group_rows(rows.sparkSession) * _LEAST_BYTES_PER_ROW
 
 
-def heavy_groups(rows: DataFrame, key: Sequence[Column | str]) -> Column | None:
-    """A predicate for the rows of heavy groups, or None if there are none.
+def heavy_groups(rows: DataFrame, key: Sequence[Column | str]) -> HeavyGroups | None:
+    """The heavy groups of `key`, or None if there are none.
 
     A group is heavy above `max_group_rows`, or if it holds more than one core's share of the rows.
     Sizes are estimated from a sample of the key columns. The 4,096 largest groups are named at
@@ -53,5 +62,8 @@ def heavy_groups(rows: DataFrame, key: Sequence[Column | str]) -> Column | None:
     hits = dict(largest.collect())
     core_share = hits.pop(None, 0) / spark.sparkContext.defaultParallelism
     allowed = min(limit * fraction, max(core_share, _LEAST_HITS))
-    heavy = [group for group, count in hits.items() if count > allowed]
-    return fingerprint.isin(heavy) if heavy else None
+    heavy = {group: count for group, count in hits.items() if count > allowed}
+    if not heavy:
+        return None
+    heavy_rows, task_rows = (round(n / fraction) for n in (sum(heavy.values()), allowed))
+    return HeavyGroups(fingerprint.isin(list(heavy)), heavy_rows, task_rows)

@@ -41,13 +41,8 @@ def curate_events(
 
 
 def kept_events(raw: DataFrame) -> DataFrame:
-    """The newest row of each event, with its times parsed and placed in the calendar."""
-    times = {
-        "ts_evento": parse_time(F.col("timestamp_evento")),
-        "ts_ingestao": parse_time(F.col("timestamp_ingestao")),
-    }
-    events = newest_rows(raw.withColumns(times), EVENTS)
-    return events.withColumns(calendar_features(F.col("ts_evento"), "hora_evento"))
+    """The newest row of each event, with its time as `ts_evento`."""
+    return newest_rows(raw.withColumn("ts_evento", parse_time(F.col("timestamp_evento"))), EVENTS)
 
 
 def timed_events(raw: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -112,6 +107,8 @@ def classify_events(
     )
     classified = located.withColumns(
         {
+            **calendar_features(F.col("ts_evento"), "hora_evento"),
+            "ts_ingestao": parse_time(F.col("timestamp_ingestao")),
             "is_evento_climatico": weather,
             "classe_aneel": outage_class(F.col("tipo_evento"), weather),
             "score_criticidade": score,

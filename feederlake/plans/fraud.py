@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feederlake.functions.meters import clamp_delta, tariff
+from feederlake.functions.times import day_period
 from feederlake.operators.ordered import with_total_before
 from feederlake.operators.peers import clipped_baselines
 from feederlake.plans.readings import METER_ORDER, PEER_KEY, meter_series, with_scores
@@ -30,7 +31,11 @@ def interval_aware_scores(differenced: DataFrame, census: DataFrame | None = Non
     """
     census = differenced if census is None else census
     standard = with_scores(differenced, census=census).withColumns(
-        {"was_suspect": F.col("is_suspeita_fraude"), "consumption_kwh": true_consumption()}
+        {
+            "was_suspect": F.col("is_suspeita_fraude"),
+            "consumption_kwh": true_consumption(),
+            "periodo_dia": day_period(F.col("ts_leitura")),
+        }
     )
     corrected = standard.withColumns(clamp_delta(F.col("consumption_kwh")))
     # No period holds more of a group than the whole day does.

@@ -40,11 +40,8 @@ def outage_incidents(
         F.min("ts_evento").alias("first"), F.max("ts_evento").alias("last")
     )
     components = connected_components(_links(blocks, link_seconds), tile=["tile"])
-    members = (
-        outages.withColumn("node", F.concat_ws(",", *_AXES))
-        .join(components, "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-    )
+    members = join_on(outages.withColumn("node", F.concat_ws(",", *_AXES)), components, ["node"])
+    members = members.withColumn("component", F.coalesce("component", "node"))
     members = materialize(members.select("evento_id", "alimentador_id", "ts_evento", "component"))
     incidents = members.groupBy("component").agg(
         F.min("evento_id").alias("incident_id"),

@@ -14,7 +14,7 @@ from feederlake.functions.numeric import (
     rounded,
     rounded_ratio,
 )
-from feederlake.functions.times import utc_date
+from feederlake.functions.times import utc_date, utc_hour
 from feederlake.operators.joins import join_in_force
 from feederlake.policy import DEFAULT_POLICY, LOSS_RISKS, Policy
 from feederlake.schemas import FEEDER_KEY, LAYOUT_VERSION
@@ -86,12 +86,12 @@ def unsupplied_energy_from_demand(
 
     Outages in an hour without measurements fall back to the flat demand.
     """
-    demand = readings.groupBy("alimentador_id", F.col("hora_leitura").alias("hora_evento")).agg(
+    demand = readings.groupBy("alimentador_id", utc_hour(F.col("ts_leitura")).alias("hour")).agg(
         F.avg("kw_demanda").alias("demand_kw")
     )
     hours = (
         _feeder_outages(events)
-        .groupBy("alimentador_id", "hora_evento")
+        .groupBy("alimentador_id", utc_hour(F.col("ts_evento")).alias("hour"))
         .agg(
             F.count("*").alias("hour_outages"),
             (_customer_minutes().cast("double") / 60).alias("customer_hours"),
@@ -100,7 +100,7 @@ def unsupplied_energy_from_demand(
     measured = F.when(F.isnotnull("demand_kw"), F.col("hour_outages")).otherwise(0)
     kwh = F.sum(F.col("customer_hours") * or_else("demand_kw", policy.customer_demand_kw))
     return (
-        hours.join(demand, ["alimentador_id", "hora_evento"], "left")
+        hours.join(demand, ["alimentador_id", "hour"], "left")
         .groupBy("alimentador_id")
         .agg(
             F.sum("hour_outages").alias("outages"),

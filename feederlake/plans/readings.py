@@ -48,20 +48,26 @@ def curate_readings(raw: DataFrame) -> DataFrame:
 
 
 def as_curated(scored: DataFrame) -> DataFrame:
-    """Scored readings in the layout of the curated table."""
+    """Finish scored readings as curated rows. Per-row columns come last, after all shuffles."""
     stamp = {
         "silver_processado_em": F.col("_ingest_timestamp"),
         "versao_silver": F.lit(LAYOUT_VERSION),
     }
-    return scored.withColumns(stamp).selectExpr(*CURATED_COLUMNS)
+    described = with_calendar(with_supply_quality(scored))
+    return described.withColumns(stamp).selectExpr(*CURATED_COLUMNS)
 
 
 def kept_readings(raw: DataFrame) -> DataFrame:
-    """The newest row of each reading, with all that can be told from that row alone."""
+    """The newest row of each reading, with its time as `ts_leitura`."""
     timed = raw.withColumn("ts_leitura", parse_time(F.col("timestamp_leitura")))
+    return newest_rows(timed, READINGS)
+
+
+def with_calendar(readings: DataFrame) -> DataFrame:
+    """Add the hour, weekday, month and period of the day."""
     time = F.col("ts_leitura")
-    calendar = {**calendar_features(time, "hora_leitura"), "mes_leitura": F.month(utc_date(time))}
-    return with_supply_quality(newest_rows(timed, READINGS)).withColumns(calendar)
+    month = {"mes_leitura": F.month(utc_date(time))}
+    return readings.withColumns(calendar_features(time, "hora_leitura") | month)
 
 
 def with_supply_quality(readings: DataFrame) -> DataFrame:

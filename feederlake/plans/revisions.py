@@ -63,7 +63,7 @@ def _nearby_starts_and_ends(curated: DataFrame, contested: DataFrame, policy: Po
         .select("alimentador_id", F.inline(F.array(*reach)))
     )
     stored = curated.where(is_start_or_end).withColumn("slot", slot)
-    return stored.join(wanted.distinct(), wanted.columns, "left_semi")
+    return having_key(stored, wanted.dropna(), wanted.columns)
 
 
 def revised_readings(curated: DataFrame, load: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -11,7 +11,7 @@ from feederlake.sources.lake import Lake
 def monthly_continuity(spark: SparkSession, folder: str) -> DataFrame:
     """Store each feeder's monthly outage hours (DEC) and outages (FEC) per customer."""
     grid, table = Grid(spark, folder), Lake.empty(spark).continuity
-    table.replace(plans.monthly_continuity(grid.events, grid.newest_readings))
+    table.replace(plans.monthly_continuity(grid.events, grid.kept_readings))
     return table.read()
 
 

@@ -1,6 +1,7 @@
 """The waiting messages merged into tables built from the raw ones, showing what changed."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,20 +18,28 @@ from feederlake.schemas import EVENTS, READINGS, Feed
 from feederlake.session import materialize
 from feederlake.sources.codec import decode, with_load_lineage
 from feederlake.sources.lake import HEALTH, LOSSES, Lake
+from feederlake.sources.tables import VersionedTable
 
 
-def _new_load(grid: Grid, feed: Feed, stored: DataFrame) -> DataFrame:
+def _new_load(grid: Grid, feed: Feed) -> DataFrame:
     """The feed's waiting messages as raw rows that are newer than all stored ones."""
+    stored = grid.raw_events if feed is EVENTS else grid.raw_readings
     after_stored = stored.agg(F.max("_ingest_timestamp") + F.expr("INTERVAL 1 SECOND")).scalar()
     loaded_at = F.greatest(F.lit(datetime.now(UTC)), after_stored)
     return materialize(with_load_lineage(decode(grid.topic(feed).snapshot(), feed), loaded_at, 0))
 
 
+def _stored(table: VersionedTable, rows: DataFrame) -> DataFrame:
+    """Store a starting table, and return that version of it."""
+    table.replace(rows)
+    return table.read()
+
+
 def upsert_curated_events(spark: SparkSession, folder: str) -> DataFrame:
     """Merge new, late and corrected events into the curated table, with each row's outcome."""
     grid, lake = Grid(spark, folder), Lake.empty(spark)
-    lake.events.replace(grid.events)
-    before, load = lake.events.read(), _new_load(grid, EVENTS, grid.raw_events)
+    start = partial(_stored, lake.events, grid.events)
+    before, load = side_by_side(spark, [start, partial(_new_load, grid, EVENTS)])
     lake.events.publish(draft_events(lake, load, grid.table("substations")))
     return controls.event_merge_outcomes(before, lake.events.read(), load).select(
         "evento_id",
@@ -52,8 +61,8 @@ def upsert_curated_events(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_curated_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Merge new, late and corrected readings, repairing the deltas and scores that they affect."""
     grid, lake = Grid(spark, folder), Lake.empty(spark)
-    lake.readings.replace(grid.readings)
-    before, load = lake.readings.read(), _new_load(grid, READINGS, grid.raw_readings)
+    start = partial(_stored, lake.readings, grid.readings)
+    before, load = side_by_side(spark, [start, partial(_new_load, grid, READINGS)])
     lake.readings.publish(draft_readings(lake, load))
     return controls.merge_outcomes(before, lake.readings.read(), load, READINGS).select(
         "leitura_id",
@@ -73,7 +82,8 @@ def upsert_curated_readings(spark: SparkSession, folder: str) -> DataFrame:
 def _with_new_loads(grid: Grid, lake: Lake) -> tuple[Restatement, DataFrame, DataFrame]:
     """What the waiting messages restate, and the raw events and readings that include them."""
     events, readings = grid.raw_events, grid.raw_readings
-    event_load, reading_load = _new_load(grid, EVENTS, events), _new_load(grid, READINGS, readings)
+    loads = [partial(_new_load, grid, feed) for feed in (EVENTS, READINGS)]
+    event_load, reading_load = side_by_side(grid.spark, loads)
     feeders = materialize(touched_feeders(events, event_load, readings, reading_load))
     restatement = Restatement(lake, feeders)
     return restatement, events.unionByName(event_load), readings.unionByName(reading_load)
@@ -82,9 +92,9 @@ def _with_new_loads(grid: Grid, lake: Lake) -> tuple[Restatement, DataFrame, Dat
 def upsert_monthly_continuity(spark: SparkSession, folder: str) -> DataFrame:
     """Merge a new load into the continuity table, beside the figures that it restates."""
     grid, lake = Grid(spark, folder), Lake.empty(spark)
-    lake.continuity.replace(grid.continuity)
-    before = lake.continuity.read()
-    restatement, raw_events, raw_readings = _with_new_loads(grid, lake)
+    start = partial(_stored, lake.continuity, grid.continuity)
+    before, loaded = side_by_side(spark, [start, partial(_with_new_loads, grid, lake)])
+    restatement, raw_events, raw_readings = loaded
     events = curate_events(raw_events, grid.table("substations"))
     restatement.merge_continuity(events, kept_readings(raw_readings))
     return controls.restated_continuity(before, lake.continuity.read())
@@ -97,15 +107,13 @@ def upsert_health_and_losses(spark: SparkSession, folder: str) -> DataFrame:
     events = curate_events(raw_events, grid.table("substations"))
 
     def health() -> DataFrame:
-        lake.health.replace(grid.health)
-        before = lake.health.read()
+        before = _stored(lake.health, grid.health)
         restatement.merge_health(events)
         shown = ("indice_saude", "classificacao_saude")
         return controls.reclassified_feeders(before, lake.health.read(), *shown)
 
     def losses() -> DataFrame:
-        lake.losses.replace(grid.losses)
-        before = lake.losses.read()
+        before = _stored(lake.losses, grid.losses)
         restatement.merge_losses(events, curate_readings(raw_readings))
         shown = ("total_perda_estimada_rs", "nivel_risco_perda")
         return controls.reclassified_feeders(before, lake.losses.read(), *shown)

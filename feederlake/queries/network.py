@@ -17,7 +17,7 @@ def topology_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Events and readings whose stated place contradicts the register."""
     grid = Grid(spark, folder)
     registers = map(grid.table, ("substations", "feeders", "equipment", "meters"))
-    return topology.topology_mismatches(grid.kept_events, grid.newest_readings, *registers)
+    return topology.topology_mismatches(grid.kept_events, grid.kept_readings, *registers)
 
 
 def curated_value_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,7 +79,7 @@ def top_fraud_feeders(spark: SparkSession, folder: str) -> DataFrame:
 
 def meter_class_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each meter type's readings by voltage class and by power-factor class."""
-    return reports.meter_class_counts(Grid(spark, folder).kept_readings)
+    return reports.meter_class_counts(Grid(spark, folder).rated_readings)
 
 
 def load_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,22 +89,22 @@ def load_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def voltage_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Each region's critical and precarious voltage readings."""
-    return reports.voltage_by_region(Grid(spark, folder).kept_readings)
+    return reports.voltage_by_region(Grid(spark, folder).rated_readings)
 
 
 def approx_voltage_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """Each feeder's low, median and high voltage as a share of nominal."""
-    return reports.approx_voltage_percentiles(Grid(spark, folder).kept_readings)
+    return reports.approx_voltage_percentiles(Grid(spark, folder).rated_readings)
 
 
 def voltage_flag_audit(spark: SparkSession, folder: str) -> DataFrame:
     """How often each meter's voltage flag disagrees with the voltage that it measured."""
-    return metering.voltage_flag_audit(Grid(spark, folder).kept_readings)
+    return metering.voltage_flag_audit(Grid(spark, folder).rated_readings)
 
 
 def voltage_conformity(spark: SparkSession, folder: str) -> DataFrame:
     """Each meter's share of precarious and critical voltage readings, against their limits."""
-    return metering.voltage_conformity(Grid(spark, folder).kept_readings)
+    return metering.voltage_conformity(Grid(spark, folder).rated_readings)
 
 
 def feeder_peak_demand(spark: SparkSession, folder: str) -> DataFrame:

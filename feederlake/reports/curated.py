@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from feederlake.functions.events import is_outage
 from feederlake.functions.numeric import exact_mean, percent, rounded_mean
+from feederlake.functions.times import day_period
 from feederlake.operators.profiles import stack, value_counts
 from feederlake.operators.ranking import top_k
 
@@ -84,7 +85,8 @@ def meter_class_counts(readings: DataFrame) -> DataFrame:
 
 def load_profile(readings: DataFrame) -> DataFrame:
     """Mean consumption and demand by meter type and period of the day."""
-    return readings.groupBy("tipo_medidor", "periodo_dia").agg(
+    period = day_period(F.col("ts_leitura")).alias("periodo_dia")
+    return readings.groupBy("tipo_medidor", period).agg(
         rounded_mean("delta_kwh_ajustado", 4).alias("kwh_medio"),
         rounded_mean("kw_demanda", 3).alias("demanda_media_kw"),
         F.count("*").alias("leituras"),

@@ -219,6 +219,10 @@ class VersionedTable:
         """
         self.publish(self.draft_merge(rows, key, scope))
 
+    def compact(self) -> None:
+        """Rewrite the table as one write, after many merges have scattered it."""
+        self.replace(self.read())
+
     def superseded_folders(self) -> list[str]:
         """The folders that only earlier versions use, which their owner may expire."""
         latest = self.version()

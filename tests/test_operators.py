@@ -37,7 +37,7 @@ def test_latest_per_key_treats_null_as_one_key(spark):
 def test_only_the_heavy_groups_are_named(spark, settings):
     settings({GROUP_ROWS_SETTING: "5000"})
     rows = spark.range(60_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key")
-    named = rows.where(heavy_groups(rows, ["key"])).distinct()
+    named = rows.where(heavy_groups(rows, ["key"]).members).distinct()
     assert {row.key for row in named.collect()} == {-1, None}
     assert heavy_groups(rows.where("key >= 0"), ["key"]) is None
 

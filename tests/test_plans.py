@@ -50,7 +50,7 @@ def test_indicators_need_no_python_and_no_pairwise_join(grid, plan_of):
 
 
 def test_repeats_are_removed_before_the_shuffle(grid, plan_of):
-    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(grid.newest_readings))
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(grid.kept_readings))
 
 
 def test_indicators_read_only_the_columns_they_need(grid, plan_of):

@@ -49,6 +49,10 @@ def test_merge_moves_rows_and_rewrites_only_the_touched_partitions(spark, versio
         assert content(versioned) == {3: ("calm", "x"), **by_key(changes, "id", "place", "value")}
     assert len(list(tmp_path.glob("table/*/place=calm"))) == 1
 
+    merged = content(versioned)
+    versioned.compact()
+    assert (content(versioned), len(versioned.version().writes)) == (merged, 1)
+
 
 def test_a_wider_scope_deletes(spark, versioned):
     versioned.replace(frame(spark, FIELDS, [(1, "a", "x"), (2, "a", "x"), (3, "b", "x")]))
