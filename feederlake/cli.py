@@ -20,6 +20,7 @@ from feederlake.sources.lake import LAYERS, Lake
 from feederlake.sources.topics import Broker, KafkaTopic, Topic
 from feederlake.streaming.ingest import following
 from feederlake.streaming.monitors import AlarmMatcher, OutageTracker, VoltageMonitor
+from feederlake.streaming.periods import PeriodMonitor
 from feederlake.streaming.running import TRIGGER_SECONDS, running, supervise
 from feederlake.streaming.totals import EventTotals, ReadingTotals
 
@@ -97,7 +98,8 @@ def _follow(options: argparse.Namespace) -> None:
 def _monitor(options: argparse.Namespace) -> None:
     """Keep a live table up to date."""
     kind, feeds = _MONITORS[options.name]
-    monitor = kind(_lake(options), *_topics(options, feeds).values())
+    bounds = {"forget_after": options.forget_after} if issubclass(kind, PeriodMonitor) else {}
+    monitor = kind(_lake(options), *_topics(options, feeds).values(), **bounds)
     with running(monitor.writer(), options.every) as query:
         supervise([query], options.once)
     _deliver(monitor.read(), options)
@@ -159,4 +161,5 @@ def _parser() -> argparse.ArgumentParser:
     add("follow", _follow, folder, target, source, live)
     monitor = add("monitor", _monitor, folder, target, source, live, result)
     monitor.add_argument("name", choices=_MONITORS)
+    monitor.add_argument("--forget-after", help='how long ids are remembered, as in "30 days"')
     return parser

@@ -1,4 +1,4 @@
-"""Conditional expressions built from tables of cases."""
+"""Building blocks for expressions: cases from tables, defaults and structs."""
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
@@ -39,3 +39,8 @@ def band_up_to(value: Column, scale: Scale) -> Column:
 def or_else(value: Column | str, default: object) -> Column:
     """`value`, with `default` in place of null."""
     return F.coalesce(value, F.lit(default))
+
+
+def record(**fields: object) -> Column:
+    """A struct of columns or constants, named as the keywords are."""
+    return F.struct(*(F.lit(value).alias(name) for name, value in fields.items()))

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feederlake import policy as rules
-from feederlake.functions.choices import first_match, lookup
+from feederlake.functions.basics import first_match, lookup
 from feederlake.policy import DEFAULT_POLICY, Policy, Weight
 from feederlake.schemas import EMERGENCY_SWITCHING, PLANNED_SWITCHING
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feederlake.functions.choices import band_up_to
+from feederlake.functions.basics import band_up_to
 from feederlake.policy import DAY_PERIODS
 
 MICROS_PER_SECOND = 1_000_000

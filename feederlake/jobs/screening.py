@@ -25,7 +25,8 @@ class Screening:
 
     @property
     def _table(self) -> VersionedTable:
-        return VersionedTable(self.lake.root / "screened" / self.feed.kind, ["verdict"])
+        folder = self.lake.root / "screened" / self.feed.kind
+        return VersionedTable(folder, ["verdict"], gather=False)
 
     def run(self, messages: DataFrame) -> None:
         """Check the messages and store the outcome in place of an earlier one."""

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feederlake.functions.choices import or_else
+from feederlake.functions.basics import or_else
 from feederlake.functions.events import is_failure
 from feederlake.functions.times import DAY_SECONDS, MICROS_PER_SECOND
 from feederlake.models.linear import fit_logistic, log_size

@@ -10,7 +10,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feederlake.functions.choices import or_else
+from feederlake.functions.basics import or_else
 
 # A fit adds floats in the order in which tasks finish. Weights are rounded far above that noise,
 # so that a second run learns the same model.

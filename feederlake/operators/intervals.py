@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feederlake.functions.choices import or_else
+from feederlake.functions.basics import or_else, record
 from feederlake.functions.times import seconds_between
 from feederlake.operators.ordered import Series, with_last_before, with_total_before
 
@@ -57,15 +57,11 @@ def with_covering_count(
     or position matches nothing.
     """
     opens, probes, closes = range(3)
-
-    def mark(position: Column, turn: int, change: int) -> Column:
-        return F.struct(
-            position.alias("_position"), F.lit(turn).alias("_turn"), F.lit(change).alias("_change")
-        )
-
+    opening = record(_position=start, _turn=opens, _change=1)
+    closing = record(_position=end, _turn=closes, _change=-1)
     steps = (
         spans.where(F.col(key).isNotNull() & (start <= end))
-        .select(key, F.inline(F.array(mark(start, opens, 1), mark(end, closes, -1))))
+        .select(key, F.inline(F.array(opening, closing)))
         .groupBy(key, "_position", "_turn")
         .agg(F.sum("_change").alias("_change"))
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feederlake.functions.choices import or_else
+from feederlake.functions.basics import or_else, record
 from feederlake.operators.joins import join_on
 from feederlake.operators.skew import heavy_groups
 from feederlake.session import materialize
@@ -57,43 +57,52 @@ def clipped_baselines(
     return ordinary.unionByName(large)
 
 
-def _is_normal(mean: Column, stddev: Column, deviations: float) -> Column:
-    outlier = (stddev > 0) & (F.abs(F.col("value") - mean) > stddev * deviations)
+def _is_normal(value: Column, mean: Column, stddev: Column, deviations: float) -> Column:
+    outlier = (stddev > 0) & (F.abs(value - mean) > stddev * deviations)
     return ~or_else(outlier, False)
 
 
-def _baseline(size: Column, passes: Column) -> list[Column]:
-    return [
-        size.alias("size"),
-        F.count("*").alias("kept"),
-        passes.alias("passes"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("stddev"),
-    ]
+def _moments(values: Column) -> Column:
+    """The `mean` and sample `stddev` of an array, by Welford's one-pass method."""
+
+    def add(sums: Column, value: Column) -> Column:
+        offset = value - sums.mean
+        shift = offset / (sums.n + 1)
+        squares = sums.squares + offset * (offset - shift)
+        return record(n=sums.n + 1, mean=sums.mean + shift, squares=squares)
+
+    def finish(sums: Column) -> Column:
+        return record(mean=sums.mean, stddev=F.sqrt(F.try_divide(sums.squares, sums.n - 1)))
+
+    return F.aggregate(values, record(n=0, mean=0.0, squares=0.0), add, finish)
 
 
 def _clip_in_place(
     values: DataFrame, peers: Sequence[str], deviations: float, max_passes: int
 ) -> DataFrame:
-    """All passes after one shuffle, for groups that fit a task."""
-    group = Window.partitionBy(*peers)
-    size = F.count("*").over(group)
-    remaining = values.withColumns({"size": size, "kept": size, "passes": F.lit(0)})
-    measured = {
-        "mean": F.avg("value").over(group),
-        "stddev": F.stddev_samp("value").over(group),
-        "passes": F.col("passes") + (size < F.col("kept")).cast("int"),
-        "kept": size,
-    }
-    normal = _is_normal(F.col("mean"), F.col("stddev"), deviations)
-    for _ in range(max_passes):
-        remaining = remaining.withColumns(measured).where(normal)
-    return remaining.groupBy(*peers).agg(*_baseline_after_pass())
-
-
-def _baseline_after_pass() -> list[Column]:
-    shrank = (F.count("*") < F.max("kept")).cast("int")
-    return _baseline(F.max("size"), F.max("passes") + shrank)
+    """All passes on one array per group, for the groups that are known to fit a task."""
+
+    def clip(state: Column, number: Column) -> Column:
+        mean, stddev = state.moments.mean, state.moments.stddev
+        kept = F.filter(state.kept, lambda value: _is_normal(value, mean, stddev, deviations))
+        passes = state.passes + (F.size(kept) < F.size(state.kept)).cast("int")
+        clipped = record(kept=kept, moments=_moments(kept), passes=passes)
+        return F.when(state.passes == number, clipped).otherwise(state)
+
+    whole = F.col("whole")
+    start = record(kept=whole, moments=_moments(whole), passes=0)
+    return (
+        values.groupBy(*peers)
+        .agg(F.sort_array(F.collect_list("value")).alias("whole"))
+        .withColumn("final", F.aggregate(F.lit(list(range(max_passes))), start, clip))
+        .select(
+            *peers,
+            F.size(whole).cast("bigint").alias("size"),
+            F.size("final.kept").cast("bigint").alias("kept"),
+            "final.passes",
+            "final.moments.*",
+        )
+    )
 
 
 def _clip_by_scans(
@@ -103,14 +112,28 @@ def _clip_by_scans(
 
     What remains of a group is always an interval, so its two ends stand for all earlier passes.
     """
-    ends = [F.min("value").alias("low"), F.max("value").alias("high")]
+    value, count = F.col("value"), F.count("*")
+
+    def measured(remaining: DataFrame, size: Column, passes: Column) -> DataFrame:
+        baselines = remaining.groupBy(*peers).agg(
+            size.alias("size"),
+            count.alias("kept"),
+            passes.alias("passes"),
+            F.avg(value).alias("mean"),
+            F.stddev_samp(value).alias("stddev"),
+            F.min(value).alias("low"),
+            F.max(value).alias("high"),
+        )
+        return materialize(baselines)
+
     values = materialize(values)
-    state = materialize(values.groupBy(*peers).agg(*_baseline(F.count("*"), F.lit(0)), *ends))
-    remains = F.col("value").between(F.col("low"), F.col("high"))
-    normal = _is_normal(F.col("mean"), F.col("stddev"), deviations)
+    state = measured(values, size=count, passes=F.lit(0))
+    remains = value.between(F.col("low"), F.col("high"))
+    normal = _is_normal(value, F.col("mean"), F.col("stddev"), deviations)
+    shrank = (count < F.max("kept")).cast("int")
     for number in range(1, max_passes + 1):
         remaining = join_on(values, state, peers, "inner").where(remains & normal)
-        state = materialize(remaining.groupBy(*peers).agg(*_baseline_after_pass(), *ends))
+        state = measured(remaining, size=F.max("size"), passes=F.max("passes") + shrank)
         if state.where(F.col("passes") == number).isEmpty():
             break
     return state.drop("low", "high")

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feederlake.functions.choices import or_else
+from feederlake.functions.basics import or_else, record
 from feederlake.functions.numeric import percent
 
 
@@ -19,11 +19,7 @@ def stack(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
 def null_profile(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
     """How many rows lack each field."""
     tallies = [
-        F.struct(
-            F.lit(name).alias("field_name"),
-            F.count("*").alias("total_rows"),
-            F.count_if(F.isnull(name)).alias("null_rows"),
-        )
+        record(field_name=name, total_rows=F.count("*"), null_rows=F.count_if(F.isnull(name)))
         for name in fields
     ]
     counted = rows.agg(F.array(*tallies).alias("tallies")).select(F.inline("tallies"))
@@ -49,10 +45,7 @@ def duplicate_rate(rows: DataFrame, key: str) -> DataFrame:
 
 def value_counts(rows: DataFrame, fields: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """The number of rows with each value of each field, within each group of `by`."""
-    pairs = [
-        F.struct(F.lit(name).alias("field_name"), F.col(name).cast("string").alias("field_value"))
-        for name in fields
-    ]
+    pairs = [record(field_name=name, field_value=F.col(name).cast("string")) for name in fields]
     return (
         rows.select(*by, F.inline(F.array(*pairs)))
         .groupBy(*by, "field_name", "field_value")

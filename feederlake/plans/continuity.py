@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feederlake.functions.choices import any_of, band_from, first_match, lookup, or_else
+from feederlake.functions.basics import any_of, band_from, first_match, lookup, or_else
 from feederlake.functions.events import is_outage
 from feederlake.functions.numeric import exact, exact_mean, rounded_ratio
 from feederlake.functions.times import utc_date, year_and_month

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feederlake.functions.choices import band_from
+from feederlake.functions.basics import band_from
 from feederlake.functions.events import criticality, is_grave, is_weather, outage_class
 from feederlake.functions.times import calendar_features, minutes_between, parse_time
 from feederlake.operators.intervals import with_next_end

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feederlake import policy as rules
-from feederlake.functions.choices import band_up_to, lookup, or_else
+from feederlake.functions.basics import band_up_to, lookup, or_else
 from feederlake.functions.events import is_failure, weighted
 from feederlake.functions.numeric import exact, exact_mean, rounded_ratio
 from feederlake.functions.times import HOUR_SECONDS, seconds_between, utc_date

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feederlake.functions.choices import band_from, or_else
+from feederlake.functions.basics import band_from, or_else
 from feederlake.functions.events import is_outage
 from feederlake.functions.meters import tariff
 from feederlake.functions.numeric import (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feederlake.functions.choices import or_else
+from feederlake.functions.basics import or_else
 from feederlake.functions.events import is_outage
 from feederlake.functions.meters import voltage_ok
 from feederlake.functions.times import MICROS_PER_SECOND, slot_number, slot_start

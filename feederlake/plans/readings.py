@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feederlake import policy as rules
 from feederlake.functions import meters
-from feederlake.functions.choices import band_from
+from feederlake.functions.basics import band_from
 from feederlake.functions.times import calendar_features, minutes_between, parse_time, utc_date
 from feederlake.operators.ordered import Series, with_last_before
 from feederlake.operators.peers import with_peer_zscore

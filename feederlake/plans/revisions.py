@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feederlake.functions.basics import record
 from feederlake.functions.times import parse_time, slot_number
 from feederlake.operators.joins import having_key, keys_of, lacking_key
 from feederlake.plans import events as event_plans
@@ -53,7 +54,7 @@ def _nearby_starts_and_ends(curated: DataFrame, contested: DataFrame, policy: Po
     is_start_or_end = F.col("tipo_evento").isin(OUTAGE_START, OUTAGE_END)
     slot = slot_number(F.col("ts_evento"), policy.max_outage_seconds)
     reach = [
-        F.struct(F.lit(event_type).alias("tipo_evento"), (slot + shift).alias("slot"))
+        record(tipo_evento=event_type, slot=slot + shift)
         for event_type, shifts in ((OUTAGE_START, (-1, 0)), (OUTAGE_END, (-1, 0, 1)))
         for shift in shifts
     ]

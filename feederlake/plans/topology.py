@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feederlake.functions.choices import or_else
+from feederlake.functions.basics import or_else
 from feederlake.operators.profiles import stack
 from feederlake.schemas import EVENTS, FEEDER_KEY, READINGS
 

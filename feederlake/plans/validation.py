@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feederlake.functions.choices import any_of, first_match
+from feederlake.functions.basics import any_of, first_match
 from feederlake.functions.times import parse_time
 from feederlake.schemas import Feed
 from feederlake.sources.codec import parse

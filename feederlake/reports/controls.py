@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feederlake.functions.choices import or_else
+from feederlake.functions.basics import or_else
 from feederlake.functions.numeric import exact_sum
 from feederlake.operators.joins import join_on
 from feederlake.operators.profiles import stack

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feederlake.functions.choices import band_up_to
+from feederlake.functions.basics import band_up_to
 from feederlake.functions.numeric import rounded_mean
 from feederlake.operators.ranking import top_k
 from feederlake.policy import AGE_BANDS

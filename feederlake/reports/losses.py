@@ -71,7 +71,7 @@ def versus_health(losses: DataFrame, health: DataFrame, limit: int = 15) -> Data
         "indice_saude",
         "classificacao_saude",
     )
-    return compared.orderBy("ranking")
+    return compared.orderBy("ranking").limit(limit)
 
 
 def _costliest(losses: DataFrame, limit: int) -> DataFrame:

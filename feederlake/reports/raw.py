@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feederlake.functions.choices import or_else
+from feederlake.functions.basics import or_else, record
 from feederlake.functions.numeric import percent
 from feederlake.operators.ranking import top_k
 from feederlake.schemas import LOAD_ORDER
@@ -107,7 +107,7 @@ def approx_customer_base(raw: DataFrame, precision_bits: int = 13) -> DataFrame:
         or_else(F.sum("rows"), 0).alias("readings"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("customers"),
     ]
-    nodes = (F.struct(F.lit(t).alias("tier"), F.col(c).alias("node")) for t, c in _TIERS.items())
+    nodes = (record(tier=tier, node=F.col(name)) for tier, name in _TIERS.items())
     below = places.select(F.inline(F.array(*nodes)), "rows", "sketch").groupBy("tier", "node")
     network = places.agg(F.lit("network").alias("tier"), *totals)
     return below.agg(*totals).unionByName(network, allowMissingColumns=True)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feederlake.functions.choices import or_else
+from feederlake.functions.basics import record
 from feederlake.functions.times import utc_date
 from feederlake.schemas import Feed, ddl
 
@@ -29,11 +29,9 @@ def parse(messages: DataFrame, feed: Feed) -> DataFrame:
 
     frame = F.col("_frame")
     payload = F.when(frame.closed & (F.size(frame.objects) == 1), F.get(frame.objects, 0))
-    verdict = F.struct(
-        payload.alias("_payload"),
-        payload.isNotNull().alias("is_readable"),
-        or_else(payload.isNotNull() & frame.misfit.isNotNull(), False).alias("has_wrong_type"),
-    )
+    readable = payload.isNotNull()
+    mistyped = readable & frame.misfit.isNotNull()
+    verdict = record(_payload=payload, is_readable=readable, has_wrong_type=mistyped)
     # Filters are not pushed through a generator, so they cannot make Spark parse a second time.
     judged = parsed.select(*messages.columns, F.inline(F.array(verdict)))
     return judged.select("*", "_payload.*").drop("_payload")

@@ -10,7 +10,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feederlake.functions.choices import or_else
+from feederlake.functions.basics import or_else
 from feederlake.operators.joins import having_key, lacking_key
 from feederlake.operators.skew import fits_one_task
 from feederlake.schemas import Fields, ddl
@@ -123,11 +123,13 @@ class VersionedTable:
     """A table that is replaced or merged into in one step.
 
     Each change writes a new folder and then publishes a small file that names the folders in use.
-    Until that file appears, readers see the earlier version.
+    Until that file appears, readers see the earlier version. Rows are shuffled by partition first,
+    unless `gather` is off because the partitions are very few.
     """
 
     folder: Location
     partition_by: Sequence[str] = ()
+    gather: bool = True
 
     @property
     def _journal(self) -> Journal:
@@ -145,7 +147,7 @@ class VersionedTable:
 
     def _grouped(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows for few, large files; a rebalance splits hot ones."""
-        if not self.partition_by:
+        if not (self.gather and self.partition_by):
             return rows
         if fits_one_task(rows):
             return _over_all_cores(rows, *self.partition_by)

@@ -3,6 +3,7 @@
 import time
 from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,19 +19,31 @@ from feederlake.streaming.running import TRIGGER_SECONDS, run_until_drained, run
 _OFFSETS_PER_FILE = 100_000
 
 
+def _now_micros() -> int:
+    return time.time_ns() // 1000
+
+
+@dataclass(frozen=True)
+class _Notes:
+    """When a progress record and its unfinished drain began, and the last batch it set out on."""
+
+    first_started: int
+    drain_started: int | None = None
+    last_batch: int | None = None
+
+
 class RawLoad:
     """Appends one topic's messages to a raw table, decoded and with lineage, dropping nothing.
 
-    Spark repeats a batch that was stored but not recorded. A journal beside its checkpoint tells
-    whether the last run finished; if not, the first batch skips the rows that are already there.
+    Spark repeats a batch that was stored but not recorded. So each batch is noted in a journal
+    inside the checkpoint before it is stored, and one that comes again skips the rows it has left.
     """
 
     def __init__(self, lake: Lake, feed: Feed, topic: Topic, progress_name: str | None = None):
         self.lake, self.feed, self.topic = lake, feed, topic
         self.table = lake.raw(feed)
         self.progress = lake.progress(progress_name or RAW_TABLES[feed])
-        self._journal = Journal(self.progress / "runs")
-        self._unrecorded_since: int | None = None
+        self._journal = Journal(self.progress / "journal")
 
     def drain(self, time_limit: float | None = None) -> None:
         """Load the backlog and stop.
@@ -38,41 +51,42 @@ class RawLoad:
         The whole backlog gets one `_ingest_timestamp`, even if the load has to be resumed, so batch
         boundaries never decide which copy of a record wins.
         """
-        run = self._begin("draining")
-        run_until_drained(self._writer(F.timestamp_micros(F.lit(run["started"]))), time_limit)
-        self._journal.write(self._journal.length() + 1, run | {"state": "drained"})
+        self.lake.ensure_layers()
+        notes = self._notes()
+        started = notes.drain_started or _now_micros()
+        self._note(replace(notes, drain_started=started))
+        run_until_drained(self._writer(F.timestamp_micros(F.lit(started))), time_limit)
+        self._note(replace(self._notes(), drain_started=None))
 
     @contextmanager
     def following(self, every_seconds: int = TRIGGER_SECONDS) -> Iterator[StreamingQuery]:
         """Keep loading new messages until the context is left; each batch has its own time."""
-        self._begin("following")
+        self.lake.ensure_layers()
+        self._note(replace(self._notes(), drain_started=None))
         with running(self._writer(F.current_timestamp()), every_seconds) as query:
             yield query
 
     def store(self, rows: DataFrame, batch_id: int) -> None:
         """Append one batch of raw rows."""
-        if self._unrecorded_since is not None:
-            rows = self._not_yet_stored(rows, batch_id, self._unrecorded_since)
+        notes = self._notes()
+        if notes.last_batch == batch_id:
+            rows = self._not_yet_stored(rows, batch_id, notes.first_started)
+        self._note(replace(notes, last_batch=batch_id))
         self.table.append(rows, piece=F.floor(F.col("_kafka_offset") / _OFFSETS_PER_FILE))
-        self._unrecorded_since = None
 
-    def _begin(self, state: str) -> dict:
-        self.lake.ensure_layers()
-        now = time.time_ns() // 1000
-        runs = self._journal.length()
-        last = self._journal.read(runs) if runs else {"state": "drained", "first_started": now}
-        self._unrecorded_since = None if last["state"] == "drained" else last["first_started"]
-        resumed = last["state"] == state == "draining"
-        run = last if resumed else last | {"state": state, "started": now}
-        self._journal.write(runs + 1, run)
-        return run
+    def _notes(self) -> _Notes:
+        entries = self._journal.length()
+        return _Notes(**self._journal.read(entries)) if entries else _Notes(_now_micros())
+
+    def _note(self, notes: _Notes) -> None:
+        self._journal.write(self._journal.length() + 1, asdict(notes))
 
     def _writer(self, loaded_at: Column) -> DataStreamWriter:
         def store_batch(decoded: DataFrame, batch_id: int) -> None:
             self.store(with_load_lineage(decoded, loaded_at, batch_id), batch_id)
 
         writer = decode(self.topic.stream(), self.feed).writeStream.foreachBatch(store_batch)
-        return writer.option("checkpointLocation", (self.progress / "checkpoint").path)
+        return writer.option("checkpointLocation", self.progress.path)
 
     def _not_yet_stored(self, rows: DataFrame, batch_id: int, since_micros: int) -> DataFrame:
         """Earlier progress records used the same batch numbers, but before `since_micros`."""

@@ -45,10 +45,11 @@ class OutageTracker(PeriodMonitor):
         events: Topic,
         policy: Policy = DEFAULT_POLICY,
         max_delay_seconds: int = DAY_SECONDS,
+        period_seconds: int = DAY_SECONDS,
         forget_after: str | None = None,
     ):
         self._policy = policy
-        self.period_seconds = max(DAY_SECONDS, policy.max_outage_seconds)
+        self.period_seconds = max(period_seconds, policy.max_outage_seconds)
         counted = timely(decode(events.stream(), EVENTS), EVENTS, self.time, max_delay_seconds)
         details = ("tipo_evento", "alimentador_id", "clientes_afetados", "duracao_estimada_min")
         messages = counted.select(*self.identity, self.time, *details, *BROKER_ORDER)
@@ -126,10 +127,11 @@ class AlarmMatcher(PeriodMonitor):
         events: Topic,
         alarms: Topic,
         max_apart_seconds: int = 600,
+        period_seconds: int = DAY_SECONDS,
         forget_after: str | None = None,
     ):
         self._max_apart_seconds = max_apart_seconds
-        self.period_seconds = max(DAY_SECONDS, max_apart_seconds)
+        self.period_seconds = max(period_seconds, max_apart_seconds)
         grave = self._side(decode(events.stream(), EVENTS).where(is_grave()), EVENTS, "evento_id")
         raised = self._side(decode(alarms.stream(), ALARMS), ALARMS, "evento_id_origem")
         super().__init__(lake, grave.union(raised), forget_after)

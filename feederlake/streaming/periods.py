@@ -33,7 +33,7 @@ class PeriodMonitor(ABC):
         name: The monitor's folder, and the name of its progress record.
         identity: The columns that identify a record.
         time: The column that places a message in a period.
-        period_seconds: The length of a period.
+        period_seconds: The length of a period. Shorter ones make batches cheaper and files smaller.
         depends_on: The periods whose messages a result needs, relative to its own.
     """
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from feederlake.functions.choices import or_else
+from feederlake.functions.basics import or_else
 from feederlake.functions.events import is_grave
 from feederlake.schemas import BROKER_ORDER, EVENTS, READINGS, Feed
 from feederlake.sources.codec import decode

@@ -11,7 +11,10 @@ from feederlake.session import build_session
 from feederlake.sources.lake import Lake
 
 # Tests run many short jobs, for which the JVM's optimising compiler costs more than it gains.
-_QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+_QUICK_START_JVM = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    " -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+)
 
 
 def pytest_addoption(parser):

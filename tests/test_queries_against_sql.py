@@ -1,5 +1,7 @@
 """Every query whose result SQL can state, compared with DuckDB on the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from feederlake.grid import Grid
@@ -149,16 +151,30 @@ def awkward_lake(spark, tmp_path_factory):
     return grid.folder
 
 
-@pytest.mark.parametrize("query", STATEMENTS)
-def test_query_matches_its_sql(spark, folder, query):
+@pytest.fixture(scope="module")
+def comparisons(spark, folder, request):
+    """Runs the selected comparisons a few at a time, since a small query leaves most cores idle."""
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    queries = [item.callspec.params["query"] for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(compare, spark, query, folder) for query in queries}
+    pool.shutdown(cancel_futures=True)
+
+
+def compare(spark, query, folder):
     assert_matches_sql(query(spark, folder), STATEMENTS[query], folder)
 
 
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_query_matches_its_sql(comparisons, query):
+    comparisons[query].result()
+
+
 @pytest.mark.parametrize("query", STUDIES)
 def test_query_matches_its_sql_on_stored_awkward_rows(spark, awkward_lake, query):
-    assert_matches_sql(query(spark, awkward_lake), STATEMENTS[query], awkward_lake)
+    compare(spark, query, awkward_lake)
 
 
 @pytest.mark.parametrize("query", SPLITTING)
 def test_splitting_heavy_groups_changes_no_result(spark, awkward_lake, tiny_tasks, query):
-    assert_matches_sql(query(spark, awkward_lake), STATEMENTS[query], awkward_lake)
+    compare(spark, query, awkward_lake)
