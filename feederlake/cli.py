@@ -6,24 +6,30 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from feederlake.grid import Grid
 from feederlake.jobs.layers import STAGE_TIME_LIMIT_SECONDS, LayerBuild
 from feederlake.jobs.merges import refresh
+from feederlake.jobs.publishing import publish_alarms, publish_records
+from feederlake.jobs.screening import Screening
 from feederlake.jobs.stages import RunFailed
+from feederlake.policy import DEFAULT_POLICY, Policy
 from feederlake.queries import catalog
 from feederlake.schemas import ALARMS, EVENTS, READINGS, Feed
 from feederlake.session import build_session
 from feederlake.sources.lake import LAYERS, Lake
-from feederlake.sources.topics import Broker, KafkaTopic, Topic
+from feederlake.sources.topics import Broker, FileTopic, KafkaTopic, Topic
 from feederlake.streaming.ingest import following
 from feederlake.streaming.monitors import AlarmMatcher, OutageTracker, VoltageMonitor
 from feederlake.streaming.periods import PeriodMonitor
 from feederlake.streaming.running import TRIGGER_SECONDS, running, supervise
 from feederlake.streaming.totals import EventTotals, ReadingTotals
 
+_FEEDS = {feed.kind: feed for feed in (EVENTS, READINGS, ALARMS)}
+
 # Each live monitor, with the feeds that it reads.
 _MONITORS = {
     monitor.name: (monitor, feeds)
@@ -70,9 +76,10 @@ def _run(options: argparse.Namespace) -> int:
     curating = "silver" in options.layers
     build = LayerBuild(
         lake,
-        topics=_topics(options, [EVENTS, READINGS]),
+        topics=_topics(options, _feeds(options)),
         substations=grid.table("substations") if curating else None,
         raw_tables=grid.raw_tables if curating and not own_raw_tables else None,
+        policy=options.policy,
         time_limit=options.time_limit,
     )
     try:
@@ -86,12 +93,12 @@ def _run(options: argparse.Namespace) -> int:
 
 def _refresh(options: argparse.Namespace) -> None:
     """Merge the raw rows loaded since the last build into the curated and indicator tables."""
-    refresh(_lake(options), _grid(options).table("substations"))
+    refresh(_lake(options), _grid(options).table("substations"), options.policy)
 
 
 def _follow(options: argparse.Namespace) -> None:
-    """Keep loading events and readings into the raw tables."""
-    with following(_lake(options), _topics(options, [EVENTS, READINGS]), options.every) as loads:
+    """Keep loading the topics into the raw tables."""
+    with following(_lake(options), _topics(options, _feeds(options)), options.every) as loads:
         supervise(loads, options.once)
 
 
@@ -105,6 +112,35 @@ def _monitor(options: argparse.Namespace) -> None:
     _deliver(monitor.read(), options)
 
 
+def _screen(options: argparse.Namespace) -> None:
+    """Check a topic's messages, quarantine the bad ones and count them by reason."""
+    feed = _FEEDS[options.feed]
+    screening = Screening(_lake(options), feed)
+    screening.run(_topics(options, [feed])[feed].snapshot())
+    screening.quarantine().groupBy("reason").count().show()
+
+
+def _publish(options: argparse.Namespace) -> None:
+    """Send the stored events or readings, or the alarms that the events raise, to a topic."""
+    grid, feed = _grid(options), _FEEDS[options.feed]
+    if options.kafka:
+        topic = KafkaTopic(grid.spark, Broker.from_environment(), options.destination)
+    else:
+        topic = FileTopic(grid.spark, options.destination)
+    if feed is ALARMS:
+        publish_alarms(grid.raw_events, topic)
+    else:
+        publish_records(grid.raw(feed), feed, topic)
+
+
+def _policy(path: str) -> Policy:
+    return Policy(**json.loads(Path(path).read_text()))
+
+
+def _feeds(options: argparse.Namespace) -> list[Feed]:
+    return [_FEEDS[kind] for kind in options.feeds]
+
+
 def _grid(options: argparse.Namespace) -> Grid:
     return Grid(build_session(), options.folder)
 
@@ -129,13 +165,17 @@ def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    folder, target, source, live, result = (
-        argparse.ArgumentParser(add_help=False) for _ in range(5)
+    folder, target, source, feeds, policy, live, result = (
+        argparse.ArgumentParser(add_help=False) for _ in range(7)
     )
     folder.add_argument("folder", help="the data folder")
     target.add_argument("--target", help="where tables are stored (default: the data folder)")
     source.add_argument("--kafka", action="store_true", help="read a broker instead of files")
     source.add_argument("--batch-size", type=int, help="messages per batch; without --kafka, files")
+    feeds.add_argument("--feeds", nargs="+", choices=_FEEDS, default=[EVENTS.kind, READINGS.kind])
+    policy.add_argument(
+        "--policy", type=_policy, default=DEFAULT_POLICY, help="a JSON file with fields of Policy"
+    )
     live.add_argument("--every", type=int, default=TRIGGER_SECONDS, help="seconds between batches")
     live.add_argument("--once", action="store_true", help="stop after the first batch")
     result.add_argument("--output", help="write the whole result to this new Parquet folder")
@@ -149,17 +189,22 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    add("list", _list)
-    add("query", _query, folder, result).add_argument("name", choices=catalog(), metavar="name")
-    add("sql", _sql, folder, result).add_argument("statement")
-    run = add("run", _run, folder, target, source)
+    run = add("run", _run, folder, target, source, feeds, policy)
     run.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS)
     run.add_argument(
         "--time-limit", type=float, default=STAGE_TIME_LIMIT_SECONDS, help="seconds per attempt"
     )
-    add("refresh", _refresh, folder, target)
-    add("follow", _follow, folder, target, source, live)
+    add("refresh", _refresh, folder, target, policy)
+    add("follow", _follow, folder, target, source, feeds, live)
     monitor = add("monitor", _monitor, folder, target, source, live, result)
     monitor.add_argument("name", choices=_MONITORS)
     monitor.add_argument("--forget-after", help='how long ids are remembered, as in "30 days"')
+    add("screen", _screen, folder, target, source).add_argument("feed", choices=_FEEDS)
+    publish = add("publish", _publish, folder)
+    publish.add_argument("feed", choices=_FEEDS)
+    publish.add_argument("destination", help="a folder; with --kafka, a topic")
+    publish.add_argument("--kafka", action="store_true", help="send to a broker")
+    add("list", _list)
+    add("query", _query, folder, result).add_argument("name", choices=catalog(), metavar="name")
+    add("sql", _sql, folder, result).add_argument("statement")
     return parser

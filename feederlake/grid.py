@@ -50,7 +50,13 @@ class Grid:
     @property
     def raw_tables(self) -> dict[Feed, DataFrame]:
         """The raw events and readings."""
-        return {EVENTS: self.raw_events, READINGS: self.raw_readings}
+        return {feed: self.raw(feed) for feed in (EVENTS, READINGS)}
+
+    def raw(self, feed: Feed) -> DataFrame:
+        """The raw rows of a feed."""
+        if feed is EVENTS:
+            return self.raw_events
+        return self.raw_readings if feed is READINGS else self.lake.raw(feed).read()
 
     @cached_property
     def raw_events(self) -> DataFrame:

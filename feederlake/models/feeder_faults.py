@@ -53,7 +53,7 @@ def fault_risk(
 
 
 def with_outcome(risks: DataFrame, events: DataFrame, cutoff: datetime) -> DataFrame:
-    """Set each feeder's risk beside whether it really `failed`, to judge a past forecast."""
+    """Set each feeder's risk beside whether it really `failed`, to assess a past forecast."""
     faults = events.where((F.col("tipo_evento") == FAULT) & (_period("ts_evento", cutoff) == 0))
     failed = faults.select("alimentador_id", F.lit(True).alias("failed")).distinct()
     judged = risks.join(failed, "alimentador_id", "left").fillna(False, "failed")

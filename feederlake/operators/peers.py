@@ -51,6 +51,8 @@ def clipped_baselines(
     heavy = heavy_groups(values if census is None else census, peers)
     if heavy is None:
         return _clip_in_place(values, peers, deviations, max_passes)
+    if not heavy.complete:
+        return _clip_by_scans(values, peers, deviations, max_passes)
     values = materialize(values)
     ordinary = _clip_in_place(values.where(~heavy.members), peers, deviations, max_passes)
     large = _clip_by_scans(values.where(heavy.members), peers, deviations, max_passes)

@@ -22,11 +22,19 @@ _LEAST_BYTES_PER_ROW = 8
 
 
 class HeavyGroups(NamedTuple):
-    """A predicate for the rows of heavy groups, about how many they are, and a task's fair load."""
+    """The largest groups of a table.
+
+    Attributes:
+        members: A predicate for their rows.
+        rows: About how many rows they hold together.
+        task_rows: The size above which a group counted as heavy.
+        complete: Whether these are all the heavy groups.
+    """
 
     members: Column
     rows: int
     task_rows: int
+    complete: bool
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -66,4 +74,5 @@ def heavy_groups(rows: DataFrame, key: Sequence[Column | str]) -> HeavyGroups |
     if not heavy:
         return None
     heavy_rows, task_rows = (round(n / fraction) for n in (sum(heavy.values()), allowed))
-    return HeavyGroups(fingerprint.isin(list(heavy)), heavy_rows, task_rows)
+    complete = len(heavy) < _MOST_GROUPS
+    return HeavyGroups(fingerprint.isin(list(heavy)), heavy_rows, task_rows, complete)

@@ -1,6 +1,8 @@
-"""The waiting messages merged into tables built from the raw ones, showing what changed."""
+"""The waiting messages merged into tables built from the raw ones, showing what changed.
+
+Each query merges one kind of table. `jobs.merges.refresh` keeps all tables of a lake up to date.
+"""
 
-from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +25,8 @@ from feederlake.sources.tables import VersionedTable
 
 def _new_load(grid: Grid, feed: Feed) -> DataFrame:
     """The feed's waiting messages as raw rows that are newer than all stored ones."""
-    stored = grid.raw_events if feed is EVENTS else grid.raw_readings
-    after_stored = stored.agg(F.max("_ingest_timestamp") + F.expr("INTERVAL 1 SECOND")).scalar()
-    loaded_at = F.greatest(F.lit(datetime.now(UTC)), after_stored)
+    last_load = grid.raw(feed).agg(F.max("_ingest_timestamp")).scalar()
+    loaded_at = F.greatest(F.current_timestamp(), last_load + F.expr("INTERVAL 1 SECOND"))
     return materialize(with_load_lineage(decode(grid.topic(feed).snapshot(), feed), loaded_at, 0))
 
 

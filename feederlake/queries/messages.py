@@ -8,17 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feederlake.grid import Grid
+from feederlake.jobs.publishing import publish_alarms, publish_records
 from feederlake.jobs.screening import Screening
 from feederlake.jobs.stages import side_by_side
 from feederlake.operators.profiles import stack
-from feederlake.plans import events as event_plans
-from feederlake.plans.raw import newest_rows
 from feederlake.reports import controls
 from feederlake.reports import raw as raw_reports
 from feederlake.schemas import ALARMS, EVENTS, READINGS, Feed
+from feederlake.session import new_workspace
 from feederlake.sources import codec
 from feederlake.sources.lake import Lake
-from feederlake.sources.topics import SERVERS_VARIABLE, Broker, KafkaTopic, Topic
+from feederlake.sources.topics import (
+    SERVERS_VARIABLE,
+    TOPIC_NAMES,
+    Broker,
+    FileTopic,
+    KafkaTopic,
+    Topic,
+)
 from feederlake.streaming.ingest import RawLoad, following
 from feederlake.streaming.running import supervise
 
@@ -83,13 +90,16 @@ def validate_messages(spark: SparkSession, folder: str) -> DataFrame:
     return quarantined.select("kind", "msg_partition", "msg_offset", "record_id", "reason")
 
 
+def _new_topic(spark: SparkSession, feed: Feed) -> FileTopic:
+    return FileTopic(spark, f"{new_workspace(spark, 'outbox')}/{TOPIC_NAMES[feed]}")
+
+
 def publish_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the newest row of each event and reading as keyed JSON, and read it back as text."""
-    outbox = Grid(spark, Lake.empty(spark).root.path)
 
     def published(feed: Feed, raw: DataFrame) -> tuple[str, DataFrame]:
-        topic = outbox.topic(feed)
-        topic.publish(codec.encode(newest_rows(raw, feed), feed))
+        topic = _new_topic(spark, feed)
+        publish_records(raw, feed, topic)
         record_id = F.from_json("msg_value", f"{feed.id_field} string")[feed.id_field]
         messages = codec.as_text(topic.snapshot())
         return feed.kind, messages.select(record_id.alias("record_id"), "msg_key", "msg_value")
@@ -100,9 +110,8 @@ def publish_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def derive_alarms(spark: SparkSession, folder: str) -> DataFrame:
     """Publish a protection alarm for each critical or high-severity event, and read them back."""
-    events = newest_rows(Grid(spark, folder).raw_events, EVENTS)
-    topic = Grid(spark, Lake.empty(spark).root.path).topic(ALARMS)
-    topic.publish(codec.encode(event_plans.derive_alarms(events), ALARMS))
+    topic = _new_topic(spark, ALARMS)
+    publish_alarms(Grid(spark, folder).raw_events, topic)
     set_apart = ("evento_id_origem", "timestamp_ingestao", "fonte_sistema")
     details = [name for name in ALARMS.fields if name not in set_apart]
     return codec.parse(topic.snapshot(), ALARMS).select("evento_id_origem", *details)

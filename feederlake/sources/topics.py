@@ -114,7 +114,7 @@ class KafkaTopic:
     spark: SparkSession
     broker: Broker
     name: str
-    batch_messages: int
+    batch_messages: int = 5_000
     task_messages: int = 500_000
 
     @classmethod

@@ -16,17 +16,21 @@ METERS = ["M1", "M2", "M3", "M4"]
 
 
 def write_awkward_folder(folder, seed):
+    for name, rows in awkward_tables(seed).items():
+        add_file(folder, name, rows)
+
+
+def awkward_tables(seed, ids=600):
+    """The rows of every input table. The fewer `ids`, the more records repeat."""
     dice = random.Random(seed)
-    tables = {
-        "grid_events": [_event(dice, _time(dice)) for _ in range(500)],
-        "meter_readings": [_reading(dice, _time(dice)) for _ in range(500)],
-        "event_messages": _messages(dice, _event, 120),
-        "reading_messages": _messages(dice, _reading, 60),
-        "alarm_messages": _messages(dice, _alarm, 120),
+    return {
+        "grid_events": [_event(dice, ids, _time(dice)) for _ in range(500)],
+        "meter_readings": [_reading(dice, ids, _time(dice)) for _ in range(500)],
+        "event_messages": _messages(dice, ids, _event, 120),
+        "reading_messages": _messages(dice, ids, _reading, 60),
+        "alarm_messages": _messages(dice, ids, _alarm, 120),
         **_registers(),
     }
-    for name, rows in tables.items():
-        add_file(folder, name, rows)
 
 
 def _time(dice):
@@ -52,9 +56,9 @@ def _id(dice, prefix, count):
     return None if dice.random() < 0.03 else f"{prefix}{dice.randrange(count)}"
 
 
-def _event(dice, time):
+def _event(dice, ids, time):
     return event(
-        _id(dice, "E", 600),
+        _id(dice, "E", ids),
         dice.choice([*[OUTAGE_START, OUTAGE_END, FAULT] * 4, *EVENT_TYPES, "falha", None]),
         dice.choice([time] * 12 + [None]),
         severidade=dice.choice([*SEVERITIES, "ALTO ", None]),
@@ -67,9 +71,9 @@ def _event(dice, time):
     )
 
 
-def _reading(dice, time):
+def _reading(dice, ids, time):
     return reading(
-        _id(dice, "R", 600),
+        _id(dice, "R", ids),
         dice.choice([None, -1.0, *(round(dice.uniform(0, 9) ** 3, 3) for _ in range(9))]),
         dice.choice([time] * 12 + [None]),
         medidor_id=dice.choice([METERS[0], *METERS[:-1], "M9", None]),
@@ -86,15 +90,15 @@ def _reading(dice, time):
     )
 
 
-def _alarm(dice, _time):
-    return {"alarme_id": _id(dice, "A", 150), "evento_id_origem": _id(dice, "E", 600)}
+def _alarm(dice, ids, _time):
+    return {"alarme_id": _id(dice, "A", ids), "evento_id_origem": _id(dice, "E", ids)}
 
 
-def _messages(dice, payload, count):
+def _messages(dice, ids, payload, count):
     times = [_time(dice) for _ in range(count)]
     sound = [
-        message(payload(dice, time), dice.choice([time, time, _time(dice)]), dice.randrange(2))
-        for time in times
+        message(payload(dice, ids, t), dice.choice([t, t, _time(dice)]), dice.randrange(2))
+        for t in times
     ]
     return sound + [message(value) for value in (None, b"", b"[1]", b'{"cut": "of', b"\xff{}")]
 

@@ -1,9 +1,12 @@
 """The command line."""
 
 import json
+import re
 
 from feederlake.cli import main
+from feederlake.grid import Grid
 from feederlake.queries import catalog
+from feederlake.schemas import ALARMS
 from tests.builders import add_file, event, message, reading
 
 
@@ -20,19 +23,33 @@ def test_a_folder_is_built_and_then_queried(spark, tmp_path, capsys):
     add_file(folder, "event_messages", [message(outage)])
     add_file(folder, "reading_messages", [message(reading("r"))])
     add_file(folder, "substations", [])
+    (tmp_path / "policy.json").write_text('{"dec_limits": {"URBANA": 20}}')
 
-    assert main(["run", folder]) == 0
+    assert main(["run", folder, "--policy", str(tmp_path / "policy.json")]) == 0
     summary = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
     assert [stage["status"] for stage in summary] == ["succeeded"] * 7
 
     main(["query", folder, "dec_violations", "--output", str(tmp_path / "result")])
-    assert spark.read.parquet(str(tmp_path / "result")).first().dec_horas == 30.0
+    assert spark.read.parquet(str(tmp_path / "result")).first().pct_limite_dec == 150.0
     main(["sql", folder, "SELECT semaforo_dec FROM kpi_dec_fec_mensal"])
     assert "VERMELHO" in capsys.readouterr().out
     main(["monitor", folder, "event_totals", "--once"])
     assert "FALHA_EQUIPAMENTO" in capsys.readouterr().out
 
 
+def test_published_alarms_can_be_screened_and_loaded(spark, tmp_path, capsys):
+    folder = str(tmp_path / "data")
+    grave = [event("sound", severidade="ALTO"), event("untimed", time=None, severidade="ALTO")]
+    add_file(folder, "grid_events", [*grave, event("mild")])
+
+    main(["publish", folder, "alarm", f"{folder}/alarm_messages.parquet"])
+    main(["screen", folder, "alarm"])
+    assert re.search(r"missing_field\| +1\|", capsys.readouterr().out)
+    main(["follow", folder, "--feeds", "alarm", "--once"])
+    loaded = Grid(spark, folder).raw(ALARMS).collect()
+    assert sorted(alarm.evento_id_origem for alarm in loaded) == ["sound", "untimed"]
+
+
 def test_a_failed_run_prints_its_summary_and_exits_with_an_error(spark, tmp_path, capsys):
     assert main(["run", str(tmp_path), "--layers", "gold"]) == 1
     summary = [json.loads(line) for line in capsys.readouterr().out.splitlines()]

@@ -154,6 +154,14 @@ def test_clipping_stops_when_settled_or_out_of_passes(spark, either_way):
     assert found == {group: pytest.approx(clip(values, 3)) for group, values in groups.items()}
 
 
+def test_clipping_is_whole_when_heavy_groups_are_too_many_to_name(spark, tiny_tasks, monkeypatch):
+    monkeypatch.setattr("feederlake.operators.skew._MOST_GROUPS", 1)
+    rows = [(group, x) for group in "abc" for x in [4.0] * 20 + [90.0]]
+    source = frame(spark, {"peers": "string", "x": "double"}, rows)
+    kept = by_key(clipped_baselines(source, "x", ["peers"]), "peers", "kept")
+    assert kept == dict.fromkeys("abc", 20)
+
+
 def test_components_of_long_chains_across_tiles(spark, settings):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     dice = random.Random(4)

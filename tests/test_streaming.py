@@ -4,13 +4,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from feederlake.grid import Grid
+from feederlake.plans.events import derive_alarms
+from feederlake.queries import live_sql
 from feederlake.schemas import ALARMS, EVENTS, FAULT, OUTAGE_END, OUTAGE_START, READINGS
+from feederlake.sources.codec import decode
 from feederlake.sources.tables import VersionedTable
 from feederlake.streaming.ingest import RawLoad, following
 from feederlake.streaming.monitors import AlarmMatcher, OutageTracker, VoltageMonitor
 from feederlake.streaming.running import run_until_drained, supervise
 from feederlake.streaming.totals import EventTotals
+from tests.awkward import awkward_tables
 from tests.builders import add_file, at, by_key, collected, event, message, reading
+from tests.compare import assert_matches_sql
 
 
 @pytest.fixture(autouse=True)
@@ -158,3 +163,31 @@ def test_alarms_find_their_events_across_restarts_and_midnight(grid, lake):
         ("matched", "e2", "early"),
         ("no_event", None, "tardy"),
     ]
+
+
+@pytest.mark.parametrize(
+    ("monitor", "feeds", "statement"),
+    [
+        (EventTotals, [EVENTS], live_sql.EVENT_TOTALS),
+        (OutageTracker, [EVENTS], live_sql.TRACKED_OUTAGES),
+        (VoltageMonitor, [READINGS], live_sql.FEEDER_VOLTAGE_SLOTS),
+        (AlarmMatcher, [EVENTS, ALARMS], live_sql.MATCHED_ALARMS),
+    ],
+    ids=["totals", "outages", "voltage", "alarms"],
+)
+def test_batches_in_random_order_give_the_result_of_one(grid, lake, monitor, feeds, statement):
+    tables = awkward_tables(seed=5, ids=60)
+    for feed in feeds:
+        for batch in range(3):
+            send(grid, feed, *tables[f"{feed.kind}_messages"][batch::3])
+    topics = [grid.topic(feed, files_per_batch=1) for feed in feeds]
+    assert_matches_sql(caught_up(monitor(lake, *topics)), statement, grid.folder)
+
+
+def test_alarms_can_be_derived_from_a_stream(spark, grid, tmp_path):
+    send(grid, EVENTS, message(event("grave", severidade="CRITICO")), message(event("mild")))
+    alarms = derive_alarms(decode(grid.topic(EVENTS).stream(), EVENTS))
+    paths = {name: str(tmp_path / name) for name in ("path", "checkpointLocation")}
+    run_until_drained(alarms.writeStream.format("parquet").options(**paths))
+    raised = by_key(spark.read.parquet(paths["path"]), "evento_id_origem", "tipo_alarme")
+    assert raised == {"grave": "ALARME_FALHA_EQUIPAMENTO"}
