@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feederlake.functions.times import HOUR_SECONDS
 from feederlake.jobs.stages import side_by_side
 from feederlake.operators.joins import having_key
 from feederlake.plans.continuity import monthly_continuity
@@ -15,7 +16,6 @@ from feederlake.plans.readings import PEER_KEY
 from feederlake.plans.revisions import revised_events, revised_readings, touched_feeders
 from feederlake.policy import DEFAULT_POLICY, Policy
 from feederlake.schemas import EVENTS, READINGS
-from feederlake.session import materialize
 from feederlake.sources.lake import Lake
 from feederlake.sources.tables import AppendTable, Version, VersionedTable
 
@@ -81,13 +81,12 @@ def merge_load(
     a repeat after a failure needs that to restate the feeder that lost the row.
     """
     stored_events, stored_readings = lake.events.read(), lake.readings.read()
-    feeders = touched_feeders(stored_events, event_load, stored_readings, reading_load)
     event_draft, reading_draft, feeders = side_by_side(
         lake.spark,
         [
             partial(draft_events, lake, event_load, substations, policy),
             partial(draft_readings, lake, reading_load),
-            partial(materialize, feeders),
+            partial(touched_feeders, stored_events, event_load, stored_readings, reading_load),
         ],
     )
     events, readings = lake.events.read(event_draft), lake.readings.read(reading_draft)
@@ -104,14 +103,23 @@ def merge_load(
     lake.readings.publish(reading_draft)
 
 
-def refresh(lake: Lake, substations: DataFrame, policy: Policy = DEFAULT_POLICY) -> None:
-    """Merge what the lake's raw tables have received since its curated tables were written."""
-    event_load = _recent_rows(lake.raw(EVENTS), lake.events)
-    reading_load = _recent_rows(lake.raw(READINGS), lake.readings)
+def refresh(
+    lake: Lake,
+    substations: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
+    overlap_seconds: int = HOUR_SECONDS,
+) -> None:
+    """Merge what the lake's raw tables have received since its curated tables were written.
+
+    The last `overlap_seconds` of curated loads are merged again, because a load may still have been
+    writing them at the time.
+    """
+    event_load = _recent_rows(lake.raw(EVENTS), lake.events, overlap_seconds)
+    reading_load = _recent_rows(lake.raw(READINGS), lake.readings, overlap_seconds)
     merge_load(lake, event_load, reading_load, substations, policy)
 
 
-def _recent_rows(raw: AppendTable, curated: VersionedTable) -> DataFrame:
-    """The last curated load is included, since it may have been resumed after it was curated."""
-    since = curated.read().agg(F.max(F.unix_micros("_ingest_timestamp"))).first()[0] or 0
-    return raw.read().where(F.col("_ingest_timestamp") >= F.timestamp_micros(F.lit(since)))
+def _recent_rows(raw: AppendTable, curated: VersionedTable, overlap_seconds: int) -> DataFrame:
+    last_load = curated.read().agg(F.unix_seconds(F.max("_ingest_timestamp"))).first()[0] or 0
+    since = F.timestamp_seconds(F.lit(last_load - overlap_seconds))
+    return raw.read().where(F.col("_ingest_timestamp") >= since)

@@ -10,6 +10,7 @@ from feederlake.functions.times import utc_date, year_and_month
 from feederlake.operators.joins import join_in_force
 from feederlake.policy import AREA_OUTLETS, DEFAULT_POLICY, OTHER_AREA, TRAFFIC_LIGHTS, Policy
 from feederlake.schemas import FEEDER_MONTH_KEY, LAYOUT_VERSION
+from feederlake.session import materialize
 
 CONTINUITY_COLUMNS = (
     *FEEDER_MONTH_KEY,
@@ -121,7 +122,7 @@ def continuity_on_served_customers(
     for every month in which the network had an outage, with zeros if it had none itself.
     """
     outages = _monthly_outages(events).where(F.isnotnull("ts_evento"))
-    totals = outages.groupBy("alimentador_id", "ano", "mes").agg(*_impact())
+    totals = materialize(outages.groupBy("alimentador_id", "ano", "mes").agg(*_impact()))
     months = totals.agg(F.collect_set(F.struct("ano", "mes"))).scalar()
     register = feeders.selectExpr("id AS alimentador_id", "tipo_area", "num_clientes")
     calendar = register.withColumn("months", months).select(*register.columns, F.inline("months"))

@@ -87,9 +87,9 @@ def touched_feeders(
     events: DataFrame, event_load: DataFrame, readings: DataFrame, reading_load: DataFrame
 ) -> DataFrame:
     """The feeders whose indicators the loads can change, given the rows stored before them."""
-    contested = contested_rows(readings, reading_load, READINGS)
-    metered = _groups_of_meters(readings, contested, _FEEDER)
-    return keys_of(_FEEDER, contested_rows(events, event_load, EVENTS), metered)
+    contested = contested_rows(readings, reading_load, READINGS).select(*_FEEDER, *_METER)
+    metered = _groups_of_meters(readings, materialize(contested.distinct()), _FEEDER)
+    return materialize(keys_of(_FEEDER, contested_rows(events, event_load, EVENTS), metered))
 
 
 def _groups_of_meters(stored: DataFrame, contested: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -85,7 +85,7 @@ def _with_new_loads(grid: Grid, lake: Lake) -> tuple[Restatement, DataFrame, Dat
     events, readings = grid.raw_events, grid.raw_readings
     loads = [partial(_new_load, grid, feed) for feed in (EVENTS, READINGS)]
     event_load, reading_load = side_by_side(grid.spark, loads)
-    feeders = materialize(touched_feeders(events, event_load, readings, reading_load))
+    feeders = touched_feeders(events, event_load, readings, reading_load)
     restatement = Restatement(lake, feeders)
     return restatement, events.unionByName(event_load), readings.unionByName(reading_load)
 

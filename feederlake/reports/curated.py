@@ -22,12 +22,13 @@ def class_counts(events: DataFrame, readings: DataFrame) -> DataFrame:
         "periodo_dia",
     )
     reading_fields = ("classe_tensao_aneel", "faixa_anomalia", "nivel_suspeita")
-    subjects = {
-        "events": value_counts(events, event_fields),
-        "outages": value_counts(events.where(is_outage()), ["classe_aneel"]),
-        "readings": value_counts(readings, reading_fields),
-    }
-    return stack("subject", subjects)
+    subjects = F.when(is_outage(), F.lit(["events", "outages"])).otherwise(F.lit(["events"]))
+    labelled = events.withColumn("subject", F.explode(subjects))
+    event_counts = value_counts(labelled, event_fields, by=["subject"]).where(
+        (F.col("subject") == "events") | (F.col("field_name") == "classe_aneel")
+    )
+    reading_counts = stack("subject", {"readings": value_counts(readings, reading_fields)})
+    return event_counts.union(reading_counts)
 
 
 def criticality_by_region(events: DataFrame) -> DataFrame:

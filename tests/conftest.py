@@ -9,6 +9,7 @@ import pytest
 from feederlake.operators.skew import GROUP_ROWS_SETTING
 from feederlake.session import build_session
 from feederlake.sources.lake import Lake
+from tests.awkward import write_awkward_folder
 
 # Tests run many short jobs, for which the JVM's optimising compiler costs more than it gains.
 _QUICK_START_JVM = (
@@ -52,6 +53,13 @@ def folder(data_root, request):
     return str(data_root / request.config.getoption("--tables"))
 
 
+@pytest.fixture(scope="session")
+def awkward_folder(tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("awkward"))
+    write_awkward_folder(path, seed=1)
+    return path
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))

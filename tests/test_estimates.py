@@ -16,6 +16,7 @@ from feederlake.models.outage_duration import predict_durations
 from feederlake.plans.events import timed_events
 from feederlake.plans.readings import differenced_readings
 from feederlake.queries import events_sql, forecasts, quality, readings, readings_sql
+from feederlake.schemas import OUTAGE_END, OUTAGE_START
 from tests.builders import (
     NOON,
     at,
@@ -36,6 +37,11 @@ def large_folder(data_root):
     return str(data_root / "sf0.1")
 
 
+@pytest.fixture(params=["large_folder", "awkward_folder"])
+def any_folder(request):
+    return request.getfixturevalue(request.param)
+
+
 def concordance(outcomes):
     """The share of (positive, negative) pairs that the risk puts in order, ties counting half."""
     positives = [risk for outcome, risk in outcomes if outcome]
@@ -43,7 +49,7 @@ def concordance(outcomes):
     return statistics.fmean((p > n) + (p == n) / 2 for p in positives for n in negatives)
 
 
-def test_customer_estimates_are_within_five_percent(spark, large_folder):
+def test_customer_estimates_are_within_five_percent(spark, any_folder):
     tiers = {
         "feeder": "alimentador_id",
         "substation": "subestacao_id",
@@ -57,17 +63,17 @@ def test_customer_estimates_are_within_five_percent(spark, large_folder):
     )
     expected = {
         (tier, node): (rows, pytest.approx(customers, rel=0.05, abs=2))
-        for tier, node, rows, customers in run_sql(statement, large_folder)[1]
+        for tier, node, rows, customers in run_sql(statement, any_folder)[1]
     }
-    estimates = quality.approx_customer_base(spark, large_folder).collect()
+    estimates = quality.approx_customer_base(spark, any_folder).collect()
     assert {row[:2]: row[2:] for row in estimates} == expected
 
 
-def test_voltage_percentiles_are_own_values_at_nearly_the_right_rank(spark, large_folder):
+def test_voltage_percentiles_are_own_values_at_nearly_the_right_rank(spark, any_folder):
     statement = f"""SELECT alimentador_id, list_sort(list(tensao_v / tensao_nominal_v))
                     FROM ({readings_sql.CURATED_READINGS}) WHERE tensao_v IS NOT NULL GROUP BY 1"""
-    exact = dict(run_sql(statement, large_folder)[1])
-    for row in readings.approx_voltage_percentiles(spark, large_folder).collect():
+    exact = dict(run_sql(statement, any_folder)[1])
+    for row in readings.approx_voltage_percentiles(spark, any_folder).collect():
         values = exact.pop(row.alimentador_id)
         assert (row.readings, row.lowest, row.highest) == (len(values), values[0], values[-1])
         slack = 0.001 * len(values) + 1
@@ -144,16 +150,24 @@ def test_held_out_verdicts_change_no_fraud_risk(spark):
     assert found["held out"][1] > found["cleared"][1]
 
 
-def test_held_out_durations_change_no_prediction(spark, folder):
-    grid, test_from = Grid(spark, folder), forecasts.FIRST_TEST_OUTAGE
-    timed = timed_events(grid.raw_events)
-    stretch = F.when(F.col("ts_evento") >= test_from, 9).otherwise(1)
-    altered = timed.withColumn("duracao_real_min", F.col("duracao_real_min") * stretch)
-    before, after = (
-        by_key(predict_durations(e, grid.table("feeders"), test_from), "evento_id", "predicted_min")
-        for e in (timed, altered)
-    )
-    assert before == after
+def test_held_out_durations_change_no_prediction(spark):
+    def outage(name, day, estimate, minutes):
+        start = event(name, OUTAGE_START, at(days=day), duracao_estimada_min=estimate)
+        return [start, event(f"{name} end", OUTAGE_END, at(days=day, minutes=minutes))]
+
+    def predicted(held_out_minutes):
+        history = [row for d in range(1, 60) for row in outage(f"past{d}", -d, d, 3 * d)]
+        odd = event(None, OUTAGE_START, None, duracao_estimada_min=None, clientes_afetados=-1)
+        rows = [*history, *outage("held out", 0, 30, held_out_minutes), odd]
+        timed = timed_events(raw_events(spark, rows))
+        durations = predict_durations(timed, table(spark, "feeders"), NOON)
+        return by_key(durations, "evento_id", "data_split", "predicted_min")
+
+    found = predicted(5)
+    assert found == predicted(300)
+    assert found["held out"] == ("test", pytest.approx(90, rel=0.1))
+    assert found[None][0] == "unpaired"
+    assert found["past1"][1] < found[None][1] < found["past59"][1]
 
 
 @pytest.mark.parametrize(("labels", "rate"), [([], 0.5), ([True, True], 0.75), ([False], 1 / 3)])

@@ -14,6 +14,7 @@ from feederlake.plans.readings import curate_readings
 from feederlake.plans.revisions import revised_events, revised_readings
 from feederlake.schemas import EVENTS, OUTAGE_END, OUTAGE_START, READINGS
 from feederlake.session import materialize
+from tests.awkward import awkward_tables
 from tests.builders import at, by_key, event, raw_events, raw_readings, reading, table
 from tests.compare import assert_same_frames
 
@@ -93,15 +94,37 @@ def test_only_the_peer_groups_of_changed_meters_are_revised(spark):
     assert by_key(revised, "leitura_id", "delta_kwh") == {"late": 2.0, "next": 7.0, "peer": 5.0}
 
 
-def test_a_refresh_after_a_failed_one_equals_a_full_rebuild(spark, lake, monkeypatch):
-    def receive(events, readings):
-        lake.raw(EVENTS).append(raw_events(spark, events), piece="_batch_id")
-        lake.raw(READINGS).append(raw_readings(spark, readings), piece="_batch_id")
+def receive(lake, events, readings):
+    lake.raw(EVENTS).append(raw_events(lake.spark, events), piece="_batch_id")
+    lake.raw(READINGS).append(raw_readings(lake.spark, readings), piece="_batch_id")
+
+
+def assert_equal_to_a_rebuild(build):
+    lake = build.lake
+    tables = (lake.events, lake.readings, lake.continuity, lake.health, lake.losses)
+    merged = [stored.read() for stored in tables]
+    build.run(["silver", "gold"])
+    for rows, rebuilt in zip(merged, tables):
+        assert_same_frames(rows, rebuilt.read())
 
+
+def test_a_refresh_with_awkward_rows_equals_a_full_rebuild(spark, lake):
+    tables = awkward_tables(seed=7, ids=300)
+    feeds = (tables["grid_events"], tables["meter_readings"])
+    build = LayerBuild(lake, substations=table(spark, "substations", tables["substations"]))
+    receive(lake, *(rows[30:] for rows in feeds))
+    build.run(["silver", "gold"])
+    receive(lake, *([row | LATER for row in rows[:30]] for rows in feeds))
+    refresh(lake, build.substations, overlap_seconds=0)
+    assert_equal_to_a_rebuild(build)
+
+
+def test_a_refresh_after_a_failed_one_equals_a_full_rebuild(spark, lake, monkeypatch):
     calm = {"alimentador_id": "S2-AL06", "subestacao_id": "S2", "regional": "Sul"}
     earliest = {"_ingest_timestamp": at(days=-1)}
     moved = {"alimentador_id": "S1-AL04", **LATER}
     receive(
+        lake,
         [event("moves", clientes_afetados=9, **earliest), event("stays", **calm)],
         [
             reading("moves", 4.0, **earliest),
@@ -113,15 +136,10 @@ def test_a_refresh_after_a_failed_one_equals_a_full_rebuild(spark, lake, monkeyp
     build = LayerBuild(lake, substations=substations)
     build.run(["silver", "gold"])
 
-    receive([event("moves", **moved)], [reading("moves", 5.0, medidor_id="M3", **moved)])
+    receive(lake, [event("moves", **moved)], [reading("moves", 5.0, medidor_id="M3", **moved)])
     with monkeypatch.context() as broken:
         broken.setattr(Restatement, "merge_continuity", Mock(side_effect=OSError))
         with pytest.raises(OSError):
             refresh(lake, substations)
     refresh(lake, substations)
-
-    tables = (lake.events, lake.readings, lake.continuity, lake.health, lake.losses)
-    merged = [stored.read() for stored in tables]
-    build.run(["silver", "gold"])
-    for rows, rebuilt in zip(merged, tables):
-        assert_same_frames(rows, rebuilt.read())
+    assert_equal_to_a_rebuild(build)

@@ -73,7 +73,9 @@ def test_publishing_and_decoding_gives_back_every_value(spark, tmp_path):
     assert decoded.select("_kafka_partition", "_kafka_offset").distinct().count() == 4
 
 
-def test_published_messages_hold_the_newest_payloads_in_field_order(spark, folder):
+@pytest.mark.parametrize("tables", ["folder", "awkward_folder"])
+def test_published_messages_hold_the_newest_payloads_in_field_order(spark, request, tables):
+    folder = request.getfixturevalue(tables)
     published = publish_messages(spark, folder).collect()
     found = {
         (row.kind, row.record_id): (row.msg_key, list(json.loads(row.msg_value).items()))
