@@ -12,8 +12,10 @@ from feederlake.policy import Scale
 
 def first_match(cases: Iterable[tuple[Column, object]], default: object = None) -> Column:
     """The result of the first case whose condition is true; a null condition is not true."""
-    first, *others = cases
-    return reduce(lambda chain, case: chain.when(*case), others, F.when(*first)).otherwise(default)
+    chain = None
+    for condition, result in cases:
+        chain = F.when(condition, result) if chain is None else chain.when(condition, result)
+    return F.lit(default) if chain is None else chain.otherwise(default)
 
 
 def any_of(conditions: Iterable[Column]) -> Column:

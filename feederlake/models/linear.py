@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from feederlake.functions.basics import or_else
 
-# A fit adds floats in the order in which tasks finish. Weights are rounded far above that noise,
-# so that a second run learns the same model.
+# Features and fits add floats in the order in which tasks finish. Rounding far above that noise
+# makes a second run give the same results.
 _WEIGHT_PLACES = 6
+_PROBABILITY_PLACES = 8
 _LARGEST_FEATURE = 1e9
 
 
@@ -33,7 +34,7 @@ class LinearModel:
 
     def probability(self) -> Column:
         """The score as a probability, for a model from `fit_logistic`."""
-        return 1 / (1 + F.exp(-self.score()))
+        return F.round(1 / (1 + F.exp(-self.score())), _PROBABILITY_PLACES)
 
 
 def one_hot(name: str, labels: Sequence[str]) -> dict[str, Column]:

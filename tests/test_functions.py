@@ -1,10 +1,13 @@
 """Column rules at their boundaries."""
 
 from datetime import datetime
+from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import functions as F
 
 from feederlake.functions import events, meters, numeric, times
+from feederlake.policy import Policy
 from tests.builders import at, frame
 
 
@@ -101,6 +104,13 @@ def test_fraud_score_adds_only_known_signs(spark):
     check(spark, ["double", "double", "boolean", "boolean", "double"], meters.fraud_score, cases)
 
 
+def test_meter_types_without_a_tariff_pay_the_mean(spark):
+    cases = [("RURAL", Decimal("0.55")), ("rural", Decimal("0.65")), (None, Decimal("0.65"))]
+    check(spark, ["string"], meters.tariff, cases)
+    flat = Policy(tariffs={}, mean_tariff=0.7)
+    check(spark, ["string"], partial(meters.tariff, policy=flat), [("RURAL", Decimal("0.7"))])
+
+
 def test_a_mean_on_a_rounding_boundary_goes_up(spark):
     # In floating point, these two have the mean 0.44999999999999996.
     values = frame(spark, {"x": "double"}, [(0.7,), (0.2,), (None,)])
