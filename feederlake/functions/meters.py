@@ -8,6 +8,10 @@ from feederlake.functions.basics import first_match, lookup
 from feederlake.functions.numeric import exact_constant
 from feederlake.policy import DEFAULT_POLICY, Policy
 
+# The relative error allowed for a floating-point mean. Without this margin, the order of summing
+# would decide whether a value exactly on a threshold counts as below it.
+_MEAN_NOISE = 1e-13
+
 
 def nominal_voltage(meter_type: Column) -> Column:
     """The voltage that a meter of this type should be supplied with."""
@@ -54,8 +58,9 @@ def fraud_score(
     consumption: Column, peer_mean: Column, ran_backwards: Column, flagged: Column, anomaly: Column
 ) -> Column:
     """The points of all the signs of tampering that a reading shows; unknown signs add none."""
+    low_use = peer_mean * (rules.LOW_USE_SHARE * (1 - _MEAN_NOISE))
     signs = [
-        (consumption < peer_mean * rules.LOW_USE_SHARE, rules.LOW_USE_POINTS),
+        (consumption < low_use, rules.LOW_USE_POINTS),
         (ran_backwards, rules.NEGATIVE_DELTA_POINTS),
         (flagged, rules.METER_FLAG_POINTS),
         (anomaly >= rules.ANOMALY_BANDS.bounds["ALTA"], rules.HIGH_ANOMALY_POINTS),

@@ -47,6 +47,7 @@ WINDOW meter AS ({_METER})
 
 
 def _scored(differenced: str, peers: str) -> str:
+    kwh = decimal("delta_kwh_ajustado")
     distance = "abs(delta_kwh_ajustado - media_kwh_alim) / nullif(stddev_kwh_alim, 0)"
     return f"""
     SELECT *, if(stddev_kwh_alim > 0, {half_up(distance, 2)}, 0) AS z_score_consumo,
@@ -54,11 +55,12 @@ def _scored(differenced: str, peers: str) -> str:
                AS score_anomalia,
            CASE WHEN score_anomalia >= 80 THEN 'ALTA' WHEN score_anomalia >= 50 THEN 'MEDIA'
                 WHEN score_anomalia >= 20 THEN 'BAIXA' ELSE 'NORMAL' END AS faixa_anomalia,
-           if(delta_kwh_ajustado < media_kwh_alim * 0.3, 40, 0) + if(is_delta_negativo, 30, 0)
+           if(is_low_use, 40, 0) + if(is_delta_negativo, 30, 0)
                + if(is_possivel_fraude, 20, 0) + if(score_anomalia >= 80, 10, 0) AS score_fraude,
            score_fraude >= 50 AS is_suspeita_fraude
     FROM (SELECT *, avg(delta_kwh_ajustado) OVER peers AS media_kwh_alim,
-                 stddev_samp(delta_kwh_ajustado) OVER peers AS stddev_kwh_alim
+                 stddev_samp(delta_kwh_ajustado) OVER peers AS stddev_kwh_alim,
+                 {kwh} * count({kwh}) OVER peers < sum({kwh}) OVER peers * 0.3 AS is_low_use
           FROM ({differenced}) WINDOW peers AS (PARTITION BY {peers}))"""
 
 
@@ -78,7 +80,7 @@ FROM ({_SCORED})
 
 CURATED_READINGS = f"""
 SELECT * EXCLUDE (kwh_ativo_anterior, media_kwh_alim, stddev_kwh_alim, z_score_consumo,
-                  score_anomalia, faixa_anomalia, score_fraude, is_suspeita_fraude),
+                  is_low_use, score_anomalia, faixa_anomalia, score_fraude, is_suspeita_fraude),
        {VOLTAGE_COLUMNS}, score_anomalia, faixa_anomalia, score_fraude, is_suspeita_fraude,
        CASE WHEN score_fraude >= 70 THEN 'ALTO' WHEN score_fraude >= 50 THEN 'MEDIO'
             WHEN score_fraude >= 20 THEN 'BAIXO' ELSE 'NORMAL' END AS nivel_suspeita,

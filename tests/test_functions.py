@@ -1,5 +1,6 @@
 """Column rules at their boundaries."""
 
+import math
 from datetime import datetime
 from decimal import Decimal
 from functools import partial
@@ -104,6 +105,14 @@ def test_fraud_score_adds_only_known_signs(spark):
     check(spark, ["double", "double", "boolean", "boolean", "double"], meters.fraud_score, cases)
 
 
+def test_use_exactly_on_the_threshold_is_not_low_however_the_mean_was_summed(spark):
+    mean = 1.33 / 3
+    means = [math.nextafter(mean, toward, steps=4) for toward in (0, 1)]
+    cases = [(0.133, noisy, False, False, 0.0, 0) for noisy in means]
+    cases += [(0.1329, noisy, False, False, 0.0, 40) for noisy in means]
+    check(spark, ["double", "double", "boolean", "boolean", "double"], meters.fraud_score, cases)
+
+
 def test_meter_types_without_a_tariff_pay_the_mean(spark):
     cases = [("RURAL", Decimal("0.55")), ("rural", Decimal("0.65")), (None, Decimal("0.65"))]
     check(spark, ["string"], meters.tariff, cases)
