@@ -41,12 +41,16 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        """Create a UTF-8 file, as `create` does."""
+        self.create(text.encode())
+
+    def create(self, content: bytes) -> None:
         """Create a file that appears whole or not at all; fail if it exists."""
         file_system, path = self._resolve()
         draft = path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = file_system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if file_system.exists(path) or not file_system.rename(draft, path):
