@@ -47,8 +47,10 @@ class Route:
         return packets
 
     def deliver(self, packets: DataFrame) -> DataFrame:
-        """The packets, with those of each shard alone in a partition."""
-        return self.relay(packets).repartitionById(self.shards, F.col("target"))
+        """One partition for each shard, with its packets and a null one, so that none is empty."""
+        everyone = packets.sparkSession.range(self.shards, numPartitions=1)
+        nulls = everyone.select(F.col("id").cast("int"), F.lit(None).cast("binary"))
+        return self.relay(packets).union(nulls).repartitionById(self.shards, F.col("target"))
 
     def _spans(self) -> list[int]:
         """How many shards a target stands for, in each shuffle."""
@@ -103,9 +105,9 @@ def unpack(packets: Iterable[bytes]) -> Columns:
     return [np.concatenate(column) for column in zip(*pieces)]
 
 
-def received(batches: Batches) -> Iterator[tuple[int, Columns]]:
-    """The shard that a partition was delivered, with all its rows; nothing if it has none."""
+def received(batches: Batches, width: int) -> Iterator[tuple[int, Columns]]:
+    """The shard that was delivered to this partition, with all its rows of `width` columns."""
     for group in groups(batches, "target"):
         parts = list(group)
-        packets = (packet for part in parts for packet in objects(part["packet"]))
-        yield parts[0]["target"][0].as_py(), unpack(packets)
+        packets = (packet for part in parts for packet in objects(part["packet"].drop_null()))
+        yield parts[0]["target"][0].as_py(), unpack(packets) or [np.zeros(0, np.uint8)] * width

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feederlake.llm.arrays import (
@@ -159,15 +159,23 @@ def train_classifier(
     )
 
 
-def score_documents(documents: DataFrame, classifier: Classifier, column: str = "score") -> DataFrame:
-    """Add the chance of label 1 to every row as `column`, replacing a column of that name.
+def score_documents(documents: DataFrame, classifier: Classifier) -> DataFrame:
+    """Add the chance of label 1 to every row as `score`, replacing a column of that name.
 
     A null text scores as the empty one. Repeated rows and null ids pass through; no rows give no
-    rows. Averaging commutes with the output layer, so executors need only one number per bucket.
+    rows.
     """
-    ship_library(documents.sparkSession)
+    return documents.withColumn("score", quality_score(documents.sparkSession, classifier))
+
+
+def quality_score(spark: SparkSession, classifier: Classifier) -> Column:
+    """The chance that `text` has label 1.
+
+    Averaging commutes with the output layer, so executors need only one number per bucket.
+    """
+    ship_library(spark)
     log_odds = classifier.embeddings @ (classifier.output[:, 1] - classifier.output[:, 0])
-    shared = documents.sparkSession.sparkContext.broadcast(log_odds.astype(np.float64))
+    shared = spark.sparkContext.broadcast(log_odds.astype(np.float64))
     bucket_bits = len(log_odds).bit_length() - 1
 
     @F.arrow_udf("double")
@@ -177,7 +185,7 @@ def score_documents(documents: DataFrame, classifier: Classifier, column: str =
                 margins = _Features.of(texts[rows], bucket_bits).means(shared.value)
                 yield pa.array(0.5 + 0.5 * np.tanh(margins / 2))
 
-    return documents.withColumn(column, score(text_bytes()))
+    return score(text_bytes())
 
 
 def _within_bounds(batches: Batches, training: Training) -> Iterator[tuple]:

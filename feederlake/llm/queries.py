@@ -5,12 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feederlake.llm import packing, pii, quality, secret_scan, tokenization
+from feederlake.llm import (
+    kneser_ney,
+    minhash_dedup,
+    neighbours,
+    packing,
+    pii,
+    quality,
+    secret_scan,
+    suffix_dedup,
+    tokenization,
+)
 from feederlake.llm.spans import listing, of_kinds
 
 MIN_QUALITY = 0.3
 _FOLDS = 5
 _QUALITY_FOLD = 0
+_LANGUAGE_FOLD = 1
+_QUERY_STRIDE = 50
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -18,6 +30,17 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def removed_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document lies in passages of 400 bytes that repeat, and a digest of the rest."""
+    return suffix_dedup.remove_repeats(read_table(spark, sf_dir, "documents")).select(
+        "doc_id",
+        (F.length("kept") + F.col("n_removed")).alias("n_bytes"),
+        "n_removed",
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def token_round_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
     encoded = tokenization.encode(read_table(spark, sf_dir, "documents")).select(
@@ -70,6 +93,33 @@ def piece_manifest(pieces: DataFrame) -> DataFrame:
     )
 
 
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document with the smallest id among its exact and near copies."""
+    return minhash_dedup.duplicate_classes(read_table(spark, sf_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is under a trigram model of all that are not `held_out`."""
+    documents = read_table(spark, sf_dir, "documents")
+    model = kneser_ney.train_language_model(documents.where(~_in_fold(_LANGUAGE_FOLD)))
+    return kneser_ney.score_texts(documents, model).select(
+        "doc_id",
+        _in_fold(_LANGUAGE_FOLD).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest of all embeddings, for every one whose id is a multiple of 50."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % _QUERY_STRIDE == 0))
+
+
 def secret_ownership(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The credentials in each document, with a verdict on each.
 
