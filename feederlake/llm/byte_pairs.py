@@ -1,49 +1,26 @@
-"""Byte-level byte-pair encoding in linear time, by backtracking over longest matches.
-
-A sequence of tokens is the one that merging would produce exactly if every two neighbours are
-compatible, that is, if their joined bytes alone encode to those two tokens. So the encoder takes
-the longest token at each position, tries shorter ones if it clashes with its predecessor, and
-steps back if none fits. A position that was given up is never entered again.
-"""
+"""Byte-level BPE tokenizers, as the JSON files of the `tokenizers` library define them."""
 
 import json
 import re
-from collections.abc import Callable, Hashable
+from itertools import islice
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers.pre_tokenizers import ByteLevel
 
-from feederlake.llm.arrays import cut, flatten, objects
+from feederlake.llm.arrays import cut, flatten, objects, offsets_of
+from feederlake.llm.backtracking import Merger
 
 ID_TYPE = np.dtype("<u4")
 _REMEMBERED_CHUNKS = 400_000
-_REMEMBERED_PAIRS = 300_000
 
 # Vocabulary files write printable bytes as themselves, and the others as U+0100 and up.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _ESCAPED = {0x100 + n: byte for n, byte in enumerate(sorted(set(range(256)) - set(_PRINTABLE)))}
 
 # A chunk that is certainly a single piece: Latin letters, after at most one space.
-_LATIN_WORD = re.compile(rb" ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
-
-
-class _Memo(dict):
-    """Remembers the results of a function, up to a limit.
-
-    Frequent keys turn up early, so it is the newer half that goes when the limit is reached.
-    """
-
-    def __init__(self, compute: Callable, limit: int):
-        self._compute, self._limit = compute, limit
-
-    def __missing__(self, key: Hashable):
-        if len(self) >= self._limit:
-            for _ in range(self._limit // 2):
-                self.popitem()
-        value = self[key] = self._compute(key)
-        return value
+_LATIN_WORD = r"^ ?(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])*$"
 
 
 def check_definition(definition: dict) -> None:
@@ -67,121 +44,94 @@ def check_definition(definition: dict) -> None:
         raise ValueError("Only plain byte-level BPE tokenizers are supported.")
 
 
-def _raw(token: str) -> str:
-    """A vocabulary entry as its bytes, one character for each."""
-    return token.translate(_ESCAPED)
+def _raw(token: str) -> bytes:
+    """The bytes that a vocabulary entry stands for."""
+    return token.translate(_ESCAPED).encode("latin-1")
 
 
 class Encoder:
-    """Turns texts into ids. Internally tokens go by rank: the 256 bytes, then each merge."""
+    """Turns texts into ids."""
 
     def __init__(self, definition_json: bytes):
         definition = json.loads(definition_json)
-        self._parts: list[tuple[int, int]] = [(byte, byte) for byte in range(256)]
-        self._merged: dict[tuple[int, int], int] = {}
-        ranks = {chr(byte): byte for byte in range(256)}
-        for merge in definition["model"]["merges"]:
-            left, right = map(_raw, merge.split(" ") if isinstance(merge, str) else merge)
-            pair = ranks.get(left), ranks.get(right)
-            # A merge whose parts can never stand side by side never happens.
-            if None not in pair and self._stay_apart(pair):
-                ranks[left + right] = self._merged[pair] = len(self._parts)
-                self._parts.append(pair)
-
+        merges = (m.split(" ") if isinstance(m, str) else m for m in definition["model"]["merges"])
+        self._merger = Merger((_raw(left), _raw(right)) for left, right in merges)
         vocabulary = {_raw(token): id_ for token, id_ in definition["model"]["vocab"].items()}
-        self._ids = [vocabulary[token].to_bytes(4, "little") for token in ranks]
-        self._lengths = [len(token) for token in ranks]
-        self._shorter = [
-            next((ranks[token[:n]] for n in range(len(token) - 1, 0, -1) if token[:n] in ranks), None)
-            for token in ranks
-        ]
-        self._automaton = ahocorasick.Automaton()
-        for token, rank in ranks.items():
-            self._automaton.add_word(token, (len(token) - 1, rank))
-        self._automaton.make_automaton()
+        self._ids = np.array([vocabulary[token] for token in self._merger.tokens], ID_TYPE)
 
         self._added = {
-            token["content"].encode(): token["id"].to_bytes(4, "little")
+            token["content"].encode(): token["id"].to_bytes(ID_TYPE.itemsize, "little")
             for token in definition["added_tokens"]
         }
-        longest_first = sorted(self._added, key=len, reverse=True)
-        self._added_pattern = re.compile(b"(%s)" % (b"|".join(map(re.escape, longest_first)) or b"(?!)"))
+        alternatives = b"|".join(map(re.escape, sorted(self._added, key=len, reverse=True)))
+        self._added_pattern = re.compile(b"(%s)" % (alternatives or b"(?!)"))
         self._splitter = ByteLevel(add_prefix_space=False)
-        self._compatible = _Memo(self._stay_apart, _REMEMBERED_PAIRS)
-        self._chunks = _Memo(self._encode_chunk, _REMEMBERED_CHUNKS)
+        self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all the UTF-8 texts, and the offsets of each text's ids."""
         content, offsets = flatten(texts)
         cuts = self._safe_cuts(content, offsets)
         chunks = cut(content, cuts).dictionary_encode()
-        distinct = list(map(self._chunks.__getitem__, objects(chunks.dictionary)))
-        ids, id_offsets = flatten(pa.array(distinct, pa.large_binary()).take(chunks.indices))
+        ids, id_offsets = flatten(self._recall(chunks.dictionary).take(chunks.indices))
         return ids.view(ID_TYPE), id_offsets[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
 
     def _safe_cuts(self, content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Places where the tokenizer's split pattern is certain to split, found without running it.
 
-        They lie before the space or line break that precedes a word, and between a letter and
-        punctuation. The chunks between them repeat so often that few need to be encoded.
+        They lie before the space that precedes a word, around such a line break, and between a
+        letter and punctuation. The chunks between them repeat so often that few need encoding.
         """
         here, after = content[:-1], content[1:]
         # Wider white space starts with 0xC2 or 0xE1 to 0xE3.
         solid = (after > ord(" ")) & (after != 0xC2) & ((after < 0xE1) | (after > 0xE3))
+        line_break = (here == ord("\n")) & solid
         letter = (here >= ord("a")) & (here <= ord("z"))
         cuts = np.zeros(len(content) + 1, bool)
-        cuts[:-2] = ((here == ord(" ")) | (here == ord("\n"))) & solid
-        cuts[1:-1] |= letter & (after >= ord("!")) & (after <= ord("@"))
+        cuts[:-2] = line_break | (here == ord(" ")) & solid
+        cuts[1:-1] |= line_break | letter & (after >= ord("!")) & (after <= ord("@"))
         for added in self._added_pattern.finditer(content.data):
             cuts[max(added.start() - 1, 0) : added.end()] = False
         cuts[offsets] = True
         return np.flatnonzero(cuts)
 
-    def _encode_chunk(self, chunk: bytes) -> bytes:
-        if not self._added_pattern.search(chunk) and _LATIN_WORD.fullmatch(chunk):
-            return self._encode_piece(chunk.decode("latin-1"))
-        ids = []
+    def _recall(self, chunks: pa.Array) -> pa.Array:
+        """The packed ids of each chunk, encoding only those that are not remembered.
+
+        Frequent chunks turn up early, so it is the newer half that goes when the memory is full.
+        """
+        known = pa.array(list(map(self._known.get, objects(chunks))), pa.large_binary())
+        missing = chunks.filter(known.is_null())
+        encoded = self._encode_chunks(missing)
+        self._known.update(zip(objects(missing), objects(encoded)))
+        if len(self._known) > _REMEMBERED_CHUNKS:
+            self._known = dict(islice(self._known.items(), _REMEMBERED_CHUNKS // 2))
+        return pc.replace_with_mask(known, known.is_null(), encoded)
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        """A plain word is a single piece; any other chunk is split first."""
+        mixed = pc.invert(pc.match_substring_regex(chunks, _LATIN_WORD))
+        for added in filter(re.compile(_LATIN_WORD.encode()).match, self._added):
+            mixed = pc.or_(mixed, pc.match_substring(chunks, added))
+        split = list(map(self._pieces, objects(chunks.filter(mixed))))
+        pieces = [piece for own in split for piece in own]
+        both = pa.concat_arrays([chunks, pa.array(pieces, pa.large_binary())])
+        tokens, offsets = self._merger.encode(*flatten(both))
+        packed = cut(self._ids[tokens], offsets)
+        of_pieces = map(self._added.get, pieces, objects(packed[len(chunks) :]))
+        joined = pa.array([b"".join(islice(of_pieces, len(own))) for own in split], pa.large_binary())
+        return pc.replace_with_mask(packed[: len(chunks)], mixed, joined)
+
+    def _pieces(self, chunk: bytes) -> list[bytes]:
+        """The added tokens in a chunk, and what the split pattern makes of the rest."""
+        pieces = []
         for part in self._added_pattern.split(chunk):
             if part in self._added:
-                ids.append(self._added[part])
-            elif part:
-                pieces = self._splitter.pre_tokenize_str(part.decode(errors="replace"))
-                ids += [self._encode_piece(_raw(piece)) for piece, _ in pieces]
-        return b"".join(ids)
-
-    def _encode_piece(self, piece: str) -> bytes:
-        lengths, shorter, compatible = self._lengths, self._shorter, self._compatible
-        longest = {end - back: token for end, (back, token) in self._automaton.iter(piece)}
-        tokens, given_up = [], set()
-        position, token, size = 0, longest[0], len(piece)
-        while True:
-            end = position + lengths[token]
-            if end not in given_up and (not tokens or compatible[tokens[-1], token]):
-                tokens.append(token)
-                if end == size:
-                    return b"".join(map(self._ids.__getitem__, tokens))
-                position, token = end, longest[end]
-            elif (token := shorter[token]) is None:
-                given_up.add(position)
-                token = tokens.pop()
-                position -= lengths[token]
-
-    def _stay_apart(self, pair: tuple[int, int]) -> bool:
-        """Whether no merge ever crosses the border between two tokens.
-
-        The merges that built them are undone, latest first. The tokens that touch at the border
-        must each time lack a merge that would have come earlier; of equal ones the left is first.
-        """
-        left, right = pair
-        limit = len(self._parts)
-        while self._merged.get((left, right), limit) >= limit:
-            if left < 256 and right < 256:
-                return True
-            if left > right:
-                limit, left = left, self._parts[left][1]
+                pieces.append(part)
             else:
-                limit, right = right + 1, self._parts[right][0]
-        return False
+                found = self._splitter.pre_tokenize_str(part.decode(errors="replace"))
+                pieces += [_raw(piece) for piece, _ in found]
+        return pieces
 
 
 class Decoder:
@@ -190,7 +140,7 @@ class Decoder:
     def __init__(self, definition_json: bytes):
         definition = json.loads(definition_json)
         vocabulary = definition["model"]["vocab"]
-        tokens = {id_: _raw(token).encode("latin-1") for token, id_ in vocabulary.items()}
+        tokens = {id_: _raw(token) for token, id_ in vocabulary.items()}
         tokens |= {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
         entries = [tokens.get(id_, b"") for id_ in range(max(tokens) + 2)]
         self.table = pa.array(entries, pa.large_binary())
