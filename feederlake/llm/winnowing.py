@@ -17,9 +17,8 @@ from feederlake.llm.expressions import let, text
 GRAM_WORDS = 4
 WINDOW = 6
 
-# Thai, Lao, kana and ideographs are written without spaces, so each character counts as a word.
-_UNSPACED = r"฀-໿぀-ヿ㐀-鿿"
-_WORD = rf"[^\s{_UNSPACED}]++|\S"
+# Kana and ideographs are written without spaces, so each of them counts as a word.
+_UNSPACED = r"[\x{3040}-\x{9FFF}]"
 _STRETCH = 32
 
 
@@ -37,7 +36,7 @@ def fingerprint_documents(
 def winnow(content: Column, k: int = GRAM_WORDS, window: int = WINDOW) -> Column:
     """The chosen k-grams of a text in order: `position` of the first word, from 0, and `hash`.
 
-    Case and the kind and amount of white space are ignored. A text of fewer than `k` words is one
+    The kind and amount of white space are ignored. A text of fewer than `k` words is one
     k-gram, and fewer than `window` k-grams are one window.
     """
     if not 0 < k < 64 or window < 1:
@@ -57,23 +56,36 @@ def winnow(content: Column, k: int = GRAM_WORDS, window: int = WINDOW) -> Column
 
 def word_hashes(content: Column) -> Column:
     """A 64-bit hash of each word of a text."""
-    words = F.regexp_extract_all(F.lower(content), F.lit(_WORD), 0)
-    return F.transform(words, lambda word: F.xxhash64(word))
+    spaced = F.regexp_replace(F.regexp_replace(content, r"[\t-\r]", " "), _UNSPACED, " $0 ")
+    hashes = F.transform(F.split(spaced, " "), lambda word: F.xxhash64(word))
+    return F.array_remove(hashes, F.xxhash64(F.lit("")))
 
 
 def rolling_hashes(words: Column, k: int) -> Column:
-    """The cyclic polynomial hash of each k-gram; a step takes one word out and one in."""
+    """The cyclic polynomial hash of each k-gram, or of all the words if there are fewer.
 
-    def from_scratch(start: Column) -> Column:
-        gram = F.sequence(start, F.least(start + k, F.size(words)) - 1)
-        zero = F.lit(0).cast("long")
-        return F.aggregate(gram, zero, lambda value, i: _rotated(value, 1).bitwiseXOR(words[i]))
+    It obeys the rolling rule `h[i] = rot(h[i-1], 1) ^ rot(w[i-1], k) ^ w[i+k-1]`. Spark has no cheap
+    scan along an array, so the same values are built from overlapping halves, in log k passes.
+    """
+
+    def joined(heads: Column, head_words: int, tails: Column, tail_words: int) -> Column:
+        count = F.size(tails) - head_words
+        return F.zip_with(
+            F.slice(heads, 1, count),
+            F.slice(tails, head_words + 1, count),
+            lambda head, tail: _rotated(head, tail_words).bitwiseXOR(tail),
+        )
 
-    def roll(hashes: Column, start: Column) -> Column:
-        kept = _rotated(F.element_at(hashes, -1), 1).bitwiseXOR(_rotated(words[start - 1], k))
-        return F.concat(hashes, F.array(kept.bitwiseXOR(words[start + (k - 1)])))
+    def grams(padded: Column, length: int) -> Column:
+        if length == 1:
+            return padded
+        if length % 2:
+            return joined(grams(padded, length - 1), length - 1, padded, 1)
+        half = length // 2
+        return let(grams(padded, half), lambda halves: joined(halves, half, halves, half))
 
-    return _scan(F.lit(0), F.greatest(F.size(words) - k, F.lit(0)), from_scratch, roll)
+    padding = F.array_repeat(F.lit(0).cast("long"), k - F.size(words))
+    return let(F.concat(padding, words), lambda padded: grams(padded, k))
 
 
 def _window_minima(hashes: Column, window: int) -> Column:
