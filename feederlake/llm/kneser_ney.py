@@ -156,7 +156,7 @@ def _store_grams(table: HashArrays, n: int, batches: Batches) -> Iterator[tuple]
         table.write(shard, hash_rows(*gram), columns[n:])
         if n > 1:
             below = _gram_route(n - 1, table.shards)
-            *ending, extensions = _summed(gram[1:], [np.ones(len(count), np.uint8)])
+            *ending, extensions = _summed(gram[1:], [count > 0])
             nothing = np.zeros(len(extensions), np.uint8)
             yield below.pack([*ending, extensions, *[nothing] * (_STATISTICS - 1)])
             followers = [count, count == 1, count == 2, count > 2]
