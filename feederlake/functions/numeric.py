@@ -2,19 +2,22 @@
 
 Published figures are rounded and then compared with limits. A floating-point sum depends on the
 order of its terms, so a figure on a rounding boundary could change from run to run. These
-aggregates add decimals instead, and round half up once, at the end.
+aggregates add decimals instead, and round half up once, at the end. A group with a value that no
+decimal holds (NaN, an infinity, 1e16 or more) is added as doubles, so that nothing is left out.
 """
 
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_DECIMAL = "decimal(28,12)"
+
 
 def exact(value: Column | str) -> Column:
-    """A measurement as a decimal. NaN, infinities and values from 1e16 up count as missing."""
-    column = F.col(value) if isinstance(value, str) else value
-    return column.try_cast("decimal(28,12)")
+    """A count or duration as a decimal. For measurements, which may not fit, use `from_sum`."""
+    return _column(value).cast(_DECIMAL)
 
 
 def exact_constant(value: float) -> Column:
@@ -22,37 +25,47 @@ def exact_constant(value: float) -> Column:
     return F.lit(Decimal(str(value)))
 
 
+def from_sum(
+    value: Column | str, finish: Callable[[Column], Column], price: Column | None = None
+) -> Column:
+    """`finish` of the sum of the non-null values, each times its `price`, as a double."""
+    value = _column(value)
+    terms = value.try_cast(_DECIMAL), value.cast("double")
+    decimals, doubles = (F.try_sum(term if price is None else term * price) for term in terms)
+    all_fit = F.count(terms[0]) == F.count(value)
+    return F.coalesce(F.when(all_fit, finish(decimals).cast("double")), finish(doubles))
+
+
 def exact_sum(value: Column | str) -> Column:
-    """The decimal sum of the non-null values; null without any."""
-    return F.sum(exact(value))
+    """The double nearest to the true sum of the non-null values; null without any."""
+    return from_sum(value, lambda total: total)
 
 
 def exact_mean(value: Column | str) -> Column:
     """The double nearest to the true mean of the non-null values; null without any."""
-    total = exact_sum(value).try_cast("decimal(38,18)")
-    return F.try_divide(total, F.count(exact(value))).cast("double")
-
-
-def rounded(value: Column, places: int) -> Column:
-    """`value` rounded half up, as a double."""
-    return F.round(value, places).cast("double")
+    mean = from_sum(value, lambda total: F.try_divide(total.try_cast("decimal(38,18)"), F.count(value)))
+    return F.coalesce(mean, F.avg(value))
 
 
 def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column:
-    """The quotient rounded half up; null if the denominator is zero."""
-    return rounded(F.try_divide(numerator, denominator), places)
+    """The quotient rounded half up, as a double; null if the denominator is zero."""
+    return F.round(F.try_divide(numerator, denominator), places).cast("double")
 
 
 def rounded_sum(value: Column | str, places: int) -> Column:
     """The exact sum, rounded half up."""
-    return rounded(exact_sum(value), places)
+    return from_sum(value, lambda total: F.round(total, places))
 
 
 def rounded_mean(value: Column | str, places: int) -> Column:
     """The exact mean, rounded half up."""
-    return rounded_ratio(exact_sum(value), F.count(exact(value)), places)
+    return from_sum(value, lambda total: rounded_ratio(total, F.count(value), places))
 
 
 def percent(part: Column, whole: Column) -> Column:
     """`part` as an unrounded percentage of `whole`; null if that is zero."""
     return F.try_divide(part, whole) * 100
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value

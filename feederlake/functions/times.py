@@ -11,6 +11,7 @@ HOUR_SECONDS = 3600
 DAY_SECONDS = 24 * HOUR_SECONDS
 
 _DATE = r"\d{4}-\d\d-\d\d"
+_BASIC_TIME = r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)"
 _FULL_TIME = rf"^{_DATE}T\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
 _ANY_TIME = rf"^({_DATE}(?:\z|[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?))(?:Z|([+-]\d\d(?::?\d\d)?))?\z"
 
@@ -19,10 +20,11 @@ def parse_time(text: Column) -> Column:
     """ISO-8601 text as a timestamp, UTC if it names no zone; null for anything else.
 
     The patterns keep out what Spark's cast would also take, such as a bare year or a time of day,
-    which it dates today.
+    which it dates today. Week dates and ordinal dates are not read.
     """
-    clock = F.regexp_extract(text, _ANY_TIME, 1).try_cast("timestamp_ntz").cast("string")
-    completed = F.concat(clock, F.lit("UTC"), F.regexp_extract(text, _ANY_TIME, 2))
+    extended = F.regexp_replace(F.translate(text, ",", "."), _BASIC_TIME, "$1-$2-$3T$4:$5:$6")
+    clock = F.regexp_extract(extended, _ANY_TIME, 1).try_cast("timestamp_ntz").cast("string")
+    completed = F.concat(clock, F.lit("UTC"), F.regexp_extract(extended, _ANY_TIME, 2))
     return F.when(text.rlike(_FULL_TIME), text).otherwise(completed).try_cast("timestamp")
 
 

@@ -21,7 +21,7 @@ def daily_peaks(readings: DataFrame) -> DataFrame:
         .groupBy("alimentador_id", "slot", "medidor_id")
         .agg(F.max("kw_demanda").alias("meter_kw"))
         .groupBy("alimentador_id", "slot")
-        .agg(exact_sum("meter_kw").cast("double").alias("kw"))
+        .agg(exact_sum("meter_kw").alias("kw"))
     )
     return slots.groupBy("alimentador_id", utc_date(F.col("slot")).alias("day")).agg(
         F.count("*").alias("slots"),

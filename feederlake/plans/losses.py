@@ -11,8 +11,9 @@ from feederlake.functions.numeric import (
     exact_constant,
     exact_mean,
     exact_sum,
-    rounded,
+    from_sum,
     rounded_ratio,
+    rounded_sum,
 )
 from feederlake.functions.times import utc_date, utc_hour
 from feederlake.operators.joins import join_in_force
@@ -45,19 +46,22 @@ def feeder_losses(
 
 def fraud_losses(readings: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Energy diverted and revenue lost at the suspect readings of each feeder and place."""
-    suspect, kwh = F.col("is_suspeita_fraude"), exact("delta_kwh_ajustado")
+    suspect, kwh = F.col("is_suspeita_fraude"), F.col("delta_kwh_ajustado")
     suspects = F.count_if(suspect & F.isnotnull("medidor_id"))
-    suspect_kwh = or_else(F.sum(F.when(suspect, kwh)), 0)
-    suspect_value = or_else(F.sum(F.when(suspect, kwh * tariff(F.col("tipo_medidor"), policy))), 0)
-    diverted = suspect_kwh * exact_constant(policy.diverted_factor)
-    unbilled = suspect_value * exact_constant(policy.unbilled_factor)
+
+    def of_suspects(factor: float, price: Column | None = None) -> Column:
+        share = exact_constant(factor)
+        return or_else(from_sum(F.when(suspect, kwh), lambda total: F.round(total * share, 2), price), 0)
+
+    diverted = of_suspects(policy.diverted_factor)
+    unbilled = of_suspects(policy.unbilled_factor, tariff(F.col("tipo_medidor"), policy))
     return readings.groupBy(*FEEDER_KEY).agg(
         F.count("*").alias("total_leituras"),
         suspects.alias("leituras_suspeitas"),
         rounded_ratio(exact(suspects * 100), F.count("*"), 1).alias("pct_suspeitas"),
-        rounded(F.sum(kwh), 2).alias("kwh_total_reportado"),
-        rounded(diverted, 2).alias("kwh_estimado_desviado"),
-        rounded(unbilled, 2).alias("receita_perdida_fraude_rs"),
+        rounded_sum(kwh, 2).alias("kwh_total_reportado"),
+        diverted.alias("kwh_estimado_desviado"),
+        unbilled.alias("receita_perdida_fraude_rs"),
         F.avg("score_fraude").alias("score_fraude_medio"),
     )
 
@@ -121,7 +125,7 @@ def fraud_losses_at_dated_tariffs(
         .groupBy("alimentador_id", "tipo_medidor", utc_date(F.col("ts_leitura")).alias("day"))
         .agg(
             F.count("*").alias("suspects"),
-            exact_sum("delta_kwh_ajustado").cast("double").alias("kwh"),
+            exact_sum("delta_kwh_ajustado").alias("kwh"),
         )
     )
     priced = join_in_force(days, tariffs, "tipo_medidor", at=F.col("day"), since="vigente_desde")

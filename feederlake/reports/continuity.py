@@ -58,7 +58,7 @@ def compliance_matrix(continuity: DataFrame) -> DataFrame:
 
 def dec_by_substation(continuity: DataFrame) -> DataFrame:
     """The plain sum of DEC over each substation's feeders and months."""
-    total = exact_sum("dec_horas").cast("double")
+    total = exact_sum("dec_horas")
     return continuity.groupBy("subestacao_id", "regional").agg(total.alias("dec_acumulado"))
 
 

@@ -31,7 +31,7 @@ def _row_count() -> Column:
 
 
 def _control_total(table: str) -> Column:
-    return or_else(exact_sum(CONTROL_COLUMNS[table]), 0).cast("double").alias("control_total")
+    return or_else(exact_sum(CONTROL_COLUMNS[table]), 0).alias("control_total")
 
 
 def table_totals(lake: Lake) -> DataFrame:

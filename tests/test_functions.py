@@ -29,6 +29,8 @@ def test_iso_times_are_read_as_utc_unless_they_name_a_zone(spark):
         ("2026-01-02 02:36-0300", datetime(2026, 1, 2, 5, 36)),
         ("2026-01-02T02:36Z", datetime(2026, 1, 2, 2, 36)),
         ("2026-01-02", datetime(2026, 1, 2)),
+        ("20260102T023639Z", datetime(2026, 1, 2, 2, 36, 39)),
+        ("2026-01-02T02:36:39,5-03:00", datetime(2026, 1, 2, 5, 36, 39, 500000)),
     ]
     check(spark, ["string"], times.parse_time, cases)
 
@@ -126,6 +128,8 @@ def test_a_mean_on_a_rounding_boundary_goes_up(spark):
     assert values.agg(numeric.rounded_mean("x", 1)).first()[0] == 0.5
 
 
-def test_values_that_no_decimal_holds_count_as_missing(spark):
-    values = frame(spark, {"x": "double"}, [(2.0,), (float("nan"),), (float("inf"),), (1e300,)])
-    assert values.agg(numeric.exact_mean("x")).first()[0] == 2.0
+def test_values_that_no_decimal_holds_still_count(spark):
+    rows = [(repr(x), value) for x in (2e16, 1e300, float("-inf"), float("nan")) for value in (1.0, x, None)]
+    figures = numeric.exact_sum("x"), numeric.rounded_sum("x", 2), numeric.exact_mean("x") * 2, numeric.rounded_mean("x", 2) * 2
+    for group, *found in frame(spark, {"group": "string", "x": "double"}, rows).groupBy("group").agg(*figures).collect():
+        assert list(map(repr, found)) == [group] * 4
