@@ -1,5 +1,7 @@
 """Messages to rows and back. Values are UTF-8 JSON objects; keys are UTF-8 text."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "misfit",
 }
+# A field name that no message can know, and so cannot forge.
+_SEAL = f"seal_{uuid.uuid4().hex}"
 
 
 def parse(messages: DataFrame, feed: Feed) -> DataFrame:
@@ -21,20 +25,24 @@ def parse(messages: DataFrame, feed: Feed) -> DataFrame:
     are null. `has_wrong_type` says that a field was left null because its value did not fit.
     """
     # Spark's parser stops at the first closing brace and may keep fields read before an error.
-    # With the value inside a frame, reaching `closed` proves in the same pass that all was sound.
+    # So the value goes into a list before a seal. If the list then holds just those two, the same
+    # pass has proved that the value is sound and has neither opened nor closed anything around it.
     text = F.try_validate_utf8(F.col("msg_value").cast("string"))
-    framed = F.concat(F.lit('{"objects":['), text, F.lit('],"closed":true}'))
-    schema = f"objects array<struct<{ddl(feed.fields)}>>, closed boolean, misfit string"
+    framed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}],"closed":true}}'))
+    entry = ddl({**feed.fields, _SEAL: "boolean"})
+    schema = f"{_SEAL} array<struct<{entry}>>, closed boolean, misfit string"
     parsed = messages.withColumn("_frame", F.from_json(framed, schema, _STRICT_JSON))
 
     frame = F.col("_frame")
-    payload = F.when(frame.closed & (F.size(frame.objects) == 1), F.get(frame.objects, 0))
+    objects = frame[_SEAL]
+    sealed = frame.closed & (F.size(objects) == 2) & F.get(objects, 1)[_SEAL]
+    payload = F.when(sealed, F.get(objects, 0))
     readable = payload.isNotNull()
     mistyped = readable & frame.misfit.isNotNull()
     verdict = record(_payload=payload, is_readable=readable, has_wrong_type=mistyped)
     # Filters are not pushed through a generator, so they cannot make Spark parse a second time.
     judged = parsed.select(*messages.columns, F.inline(F.array(verdict)))
-    return judged.select("*", "_payload.*").drop("_payload")
+    return judged.select("*", "_payload.*").drop("_payload", _SEAL)
 
 
 def with_broker_lineage(parsed: DataFrame, feed: Feed) -> DataFrame:
@@ -65,8 +73,14 @@ def with_load_lineage(decoded: DataFrame, loaded_at: Column, batch_id: int) -> D
 
 
 def encode(rows: DataFrame, feed: Feed) -> DataFrame:
-    """One keyed message per row, holding all payload fields in order, nulls included."""
+    """One keyed message per row, holding all payload fields in order, nulls included.
+
+    An infinity is written as a number too large for a double. JSON has no number for NaN, which is
+    written as text and so decodes to null.
+    """
+    numbers = "|".join(name for name, kind in feed.fields.items() if kind == "double")
     payload = F.to_json(F.struct(*feed.fields), {"ignoreNullFields": "false"})
+    payload = F.regexp_replace(payload, f'"(-?)Infinity"(?<="(?:{numbers})":"-?Infinity")', "$1\\1e999")
     return rows.select(
         F.col(feed.key_field).cast("binary").alias("msg_key"),
         payload.cast("binary").alias("msg_value"),

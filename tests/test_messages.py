@@ -24,6 +24,9 @@ UNREADABLE = [
     b'{"evento_id": "a"}, {"evento_id": "b"}',
     b'{"evento_id": "a"}, "more": 1',
     b'{"evento_id": "a", "status": {"x": tru}}',
+    b'{"evento_id":"a"}],"closed":true}',
+    b'{"evento_id":"b"}],"x":[1',
+    b'{"evento_id":"c"},{}],"closed":true,"x":[1',
     b"{'evento_id': 'a'}",
     b'{"evento_id": "a", "tensao_kv": NaN}',
     b'{"evento_id": "\xff"}',
@@ -92,6 +95,12 @@ def test_published_messages_hold_the_newest_payloads_in_field_order(spark, reque
     assert not any("\\u00e" in row.msg_value for row in published)
 
 
+def test_infinities_survive_encoding_and_texts_that_name_them_stay_texts(spark):
+    odd = {"corrente_a": float("inf"), "tensao_kv": float("-inf"), "status": "Infinity", "municipio": '"tensao_kv":"Infinity"'}
+    encoded = codec.encode(raw_events(spark, [event("a", **odd)]), EVENTS)
+    assert codec.parse(encoded, EVENTS).select(*odd).first().asDict() == odd
+
+
 def test_screening_gives_the_first_reason_and_keeps_the_bytes(spark, lake):
     values = [
         event("sound", extra="ignored"),
