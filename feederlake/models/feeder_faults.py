@@ -15,7 +15,6 @@ from feederlake.session import materialize
 
 HORIZON_DAYS = 14
 TRAINING_PERIODS = 4
-HISTORY_PERIODS = 26
 
 
 def fault_risk(
@@ -24,23 +23,25 @@ def fault_risk(
     equipment: DataFrame,
     substations: DataFrame,
     cutoff: datetime,
+    training_periods: int = TRAINING_PERIODS,
 ) -> DataFrame:
     """Each registered feeder's `risk` of a fault within two weeks of `cutoff`.
 
     Only rows that reached the broker before the cutoff are used, so later corrections cannot leak
-    in. The examples are the same forecast made at the start of each of the periods before.
+    in. The examples are the same forecast made at the start of each of the last `training_periods`
+    fortnights, which bounds them at that many per feeder. Every forecast draws on all history.
     """
     known = kept_events(raw_events.where(F.col("_kafka_timestamp") < cutoff))
     activity = materialize(_activity(known, cutoff))
     first_period = activity.agg(F.min("first_heard")).first()[0] or 0
-    origins = [period for period in range(-TRAINING_PERIODS, 0) if period > first_period] + [0]
+    origins = [period for period in range(-training_periods, 0) if period > first_period] + [0]
 
     forecasts = (
         _register_features(feeders, equipment, substations, cutoff.year)
         .withColumn("origin", F.explode(F.lit(origins)))
         .join(_history(activity, origins), ["alimentador_id", "origin"], "left")
     )
-    observed = F.greatest(F.least(F.col("origin") - first_period, F.lit(HISTORY_PERIODS)), F.lit(1))
+    observed = F.greatest(F.col("origin") - first_period, F.lit(1))
     rates = {n: F.log((or_else(n, 0) + 1) / observed) for n in ("events", "failures", "faults")}
     recent = {"recent_failures": log_size(or_else("recent_failures", 0))}
     forecasts = materialize(forecasts.withColumns(rates | recent))
@@ -80,16 +81,16 @@ def _history(activity: DataFrame, origins: list[int]) -> DataFrame:
     """What each feeder had shown by the start of each origin period, and its faults within it."""
     age = F.col("origin") - F.col("period")
 
-    def total(count: str, youngest: int, oldest: int) -> Column:
-        return F.sum(F.when(age.between(youngest, oldest), F.col(count)))
+    def total(count: str, periods: Column) -> Column:
+        return F.sum(F.when(periods, F.col(count)))
 
     return (
         activity.withColumn("origin", F.explode(F.lit(origins)))
         .groupBy("alimentador_id", "origin")
         .agg(
-            *(total(n, 1, HISTORY_PERIODS).alias(n) for n in ("events", "failures", "faults")),
-            total("failures", 1, 2).alias("recent_failures"),
-            total("faults", 0, 0).alias("coming_faults"),
+            *(total(n, age > 0).alias(n) for n in ("events", "failures", "faults")),
+            total("failures", age.between(1, 2)).alias("recent_failures"),
+            total("faults", age == 0).alias("coming_faults"),
         )
     )
 

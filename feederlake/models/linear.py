@@ -16,6 +16,7 @@ from feederlake.functions.basics import or_else
 # makes a second run give the same results.
 _WEIGHT_PLACES = 6
 _PROBABILITY_PLACES = 8
+# Features are rates, ages and logarithms. One this large, or NaN, is corrupt and counts as a gap.
 _LARGEST_FEATURE = 1e9
 
 

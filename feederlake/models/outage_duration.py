@@ -19,6 +19,7 @@ def predict_durations(
 
     Closed outages from `test_from` on are held out. The model is linear in the logarithm of the
     duration, so it predicts a typical outage rather than a mean that the longest ones pull up.
+    No measured outage exceeds the policy's pairing limit, so predictions stay within that too.
     """
     lines = feeders.selectExpr("id AS alimentador_id", "tipo_area", "extensao_km", "ano_instalacao")
     features = _features(policy)
