@@ -3,16 +3,15 @@
 import argparse
 import inspect
 import json
-import logging
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from feederlake.grid import Grid
 from feederlake.jobs.layers import STAGE_TIME_LIMIT_SECONDS, LayerBuild
-from feederlake.jobs.merges import refresh
+from feederlake.jobs.merges import LayerRefresh
 from feederlake.jobs.publishing import publish_alarms, publish_records
 from feederlake.jobs.screening import Screening
 from feederlake.jobs.stages import RunFailed
@@ -20,12 +19,11 @@ from feederlake.policy import DEFAULT_POLICY, Policy
 from feederlake.queries import catalog
 from feederlake.schemas import ALARMS, EVENTS, READINGS, Feed
 from feederlake.session import build_session
-from feederlake.sources.lake import LAYERS, Lake
+from feederlake.sources.lake import DEFAULT_SCHEMAS, LAYERS, Lake
 from feederlake.sources.topics import Broker, FileTopic, KafkaTopic, Topic
-from feederlake.streaming.ingest import following
+from feederlake.streaming.ingest import RawLoad, following
 from feederlake.streaming.monitors import AlarmMatcher, OutageTracker, VoltageMonitor
-from feederlake.streaming.periods import PeriodMonitor
-from feederlake.streaming.running import TRIGGER_SECONDS, running, supervise
+from feederlake.streaming.running import TRIGGER_SECONDS, run_until_drained, running, supervise
 from feederlake.streaming.totals import EventTotals, ReadingTotals
 
 _FEEDS = {feed.kind: feed for feed in (EVENTS, READINGS, ALARMS)}
@@ -46,8 +44,6 @@ _MONITORS = {
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = _parser().parse_args(arguments)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("feederlake").setLevel(logging.INFO)
     return options.command(options) or 0
 
 
@@ -63,52 +59,59 @@ def _query(options: argparse.Namespace) -> None:
 
 
 def _sql(options: argparse.Namespace) -> None:
-    """Run Spark SQL over the stored tables."""
-    lake = _grid(options).lake
-    lake.register_views()
+    """Run Spark SQL over the stored tables, such as gold.kpi_dec_fec_mensal."""
+    lake = _lake(options)
+    lake.register()
     _deliver(lake.spark.sql(options.statement), options)
 
 
 def _run(options: argparse.Namespace) -> int:
     """Drain the topics and rebuild the curated and indicator tables."""
-    grid, lake = _grid(options), _lake(options)
-    own_raw_tables = "bronze" in options.layers or lake.raw(EVENTS).exists()
-    curating = "silver" in options.layers
-    build = LayerBuild(
-        lake,
+    return _build(LayerBuild, options)
+
+
+def _refresh(options: argparse.Namespace) -> int:
+    """Merge the raw batches that they lack into the curated and indicator tables."""
+    return _build(LayerRefresh, options)
+
+
+def _build(job: type[LayerBuild], options: argparse.Namespace) -> int:
+    grid = _grid(options)
+    build = job(
+        _lake(options),
         topics=_topics(options, _feeds(options)),
-        substations=grid.table("substations") if curating else None,
-        raw_tables=grid.raw_tables if curating and not own_raw_tables else None,
+        substations=grid.table("substations") if "silver" in options.layers else None,
+        exports=grid.exports,
         policy=options.policy,
         time_limit=options.time_limit,
     )
     try:
-        summary, status = build.run(options.layers), 0
-    except RunFailed as failure:
-        summary, status = failure.summary, 1
-    for stage in summary:
-        print(json.dumps(asdict(stage)))
-    return status
-
-
-def _refresh(options: argparse.Namespace) -> None:
-    """Merge the raw rows loaded since the last build into the curated and indicator tables."""
-    refresh(_lake(options), _grid(options).table("substations"), options.policy)
+        build.run(options.layers)
+    except RunFailed:
+        return 1
+    return 0
 
 
 def _follow(options: argparse.Namespace) -> None:
     """Keep loading the topics into the raw tables."""
-    with following(_lake(options), _topics(options, _feeds(options)), options.every) as loads:
-        supervise(loads, options.once)
+    lake, topics = _lake(options), _topics(options, _feeds(options))
+    if options.once:
+        for feed, topic in topics.items():
+            RawLoad(lake, feed, topic).drain()
+    else:
+        with following(lake, topics, options.every) as loads:
+            supervise(loads)
 
 
 def _monitor(options: argparse.Namespace) -> None:
     """Keep a live table up to date."""
     kind, feeds = _MONITORS[options.name]
-    bounds = {"forget_after": options.forget_after} if issubclass(kind, PeriodMonitor) else {}
-    monitor = kind(_lake(options), *_topics(options, feeds).values(), **bounds)
-    with running(monitor.writer(), options.every) as query:
-        supervise([query], options.once)
+    monitor = kind(_lake(options), *_topics(options, feeds).values())
+    if options.once:
+        run_until_drained(monitor.writer())
+    else:
+        with running(monitor.writer(), options.every) as query:
+            supervise([query])
     _deliver(monitor.read(), options)
 
 
@@ -124,7 +127,7 @@ def _publish(options: argparse.Namespace) -> None:
     """Send the stored events or readings, or the alarms that the events raise, to a topic."""
     grid, feed = _grid(options), _FEEDS[options.feed]
     if options.kafka:
-        topic = KafkaTopic(grid.spark, Broker.from_environment(), options.destination)
+        topic = KafkaTopic(grid.spark, _broker(options), options.destination)
     else:
         topic = FileTopic(grid.spark, options.destination)
     if feed is ALARMS:
@@ -141,20 +144,30 @@ def _feeds(options: argparse.Namespace) -> list[Feed]:
     return [_FEEDS[kind] for kind in options.feeds]
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _grid(options: argparse.Namespace) -> Grid:
-    return Grid(build_session(), options.folder)
+    return Grid(build_session(), options.folder, lake=_lake(options))
 
 
 def _lake(options: argparse.Namespace) -> Lake:
-    return Lake(build_session(), options.target or options.folder)
+    schemas = DEFAULT_SCHEMAS | dict(options.schema)
+    return Lake(build_session(), options.target or options.folder, options.format, schemas)
+
+
+def _broker(options: argparse.Namespace) -> Broker:
+    settings = {"topic_names": dict(options.topic), "extra_options": dict(options.broker_option)}
+    return replace(Broker.from_environment(), **settings)
 
 
 def _topics(options: argparse.Namespace, feeds: Sequence[Feed]) -> dict[Feed, Topic]:
     grid = _grid(options)
     if not options.kafka:
         return {feed: grid.topic(feed, options.batch_size) for feed in feeds}
-    broker = Broker.from_environment()
-    return {feed: KafkaTopic.of(grid.spark, broker, feed, options.batch_size) for feed in feeds}
+    return {feed: _broker(options).topic(grid.spark, feed, options.batch_size) for feed in feeds}
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
@@ -170,14 +183,19 @@ def _parser() -> argparse.ArgumentParser:
     )
     folder.add_argument("folder", help="the data folder")
     target.add_argument("--target", help="where tables are stored (default: the data folder)")
-    source.add_argument("--kafka", action="store_true", help="read a broker instead of files")
+    target.add_argument("--format", default="parquet", help="the file format of new tables")
+    pairs = {"type": _setting, "action": "append", "default": []}
+    target.add_argument("--schema", metavar="LAYER=NAME", help="a layer's catalog schema", **pairs)
+    source.add_argument("--kafka", action="store_true", help="use a broker instead of files")
+    source.add_argument("--topic", metavar="FEED=NAME", help="a feed's topic", **pairs)
+    source.add_argument("--broker-option", metavar="NAME=VALUE", help="for Spark's Kafka source", **pairs)
     source.add_argument("--batch-size", type=int, help="messages per batch; without --kafka, files")
     feeds.add_argument("--feeds", nargs="+", choices=_FEEDS, default=[EVENTS.kind, READINGS.kind])
     policy.add_argument(
         "--policy", type=_policy, default=DEFAULT_POLICY, help="a JSON file with fields of Policy"
     )
     live.add_argument("--every", type=int, default=TRIGGER_SECONDS, help="seconds between batches")
-    live.add_argument("--once", action="store_true", help="stop after the first batch")
+    live.add_argument("--once", action="store_true", help="stop when the backlog is done")
     result.add_argument("--output", help="write the whole result to this new Parquet folder")
     result.add_argument("--show", type=int, default=20, help="rows to print without --output")
 
@@ -189,22 +207,20 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    run = add("run", _run, folder, target, source, feeds, policy)
-    run.add_argument("--layers", nargs="+", choices=LAYERS, default=LAYERS)
-    run.add_argument(
-        "--time-limit", type=float, default=STAGE_TIME_LIMIT_SECONDS, help="seconds per attempt"
-    )
-    add("refresh", _refresh, folder, target, policy)
+    for name, command, layers in (("run", _run, LAYERS), ("refresh", _refresh, LAYERS[1:])):
+        build = add(name, command, folder, target, source, feeds, policy)
+        build.add_argument("--layers", nargs="+", choices=LAYERS, default=layers)
+        build.add_argument(
+            "--time-limit", type=float, default=STAGE_TIME_LIMIT_SECONDS, help="seconds per attempt"
+        )
     add("follow", _follow, folder, target, source, feeds, live)
     monitor = add("monitor", _monitor, folder, target, source, live, result)
     monitor.add_argument("name", choices=_MONITORS)
-    monitor.add_argument("--forget-after", help='how long ids are remembered, as in "30 days"')
     add("screen", _screen, folder, target, source).add_argument("feed", choices=_FEEDS)
-    publish = add("publish", _publish, folder)
+    publish = add("publish", _publish, folder, target, source)
     publish.add_argument("feed", choices=_FEEDS)
     publish.add_argument("destination", help="a folder; with --kafka, a topic")
-    publish.add_argument("--kafka", action="store_true", help="send to a broker")
     add("list", _list)
     add("query", _query, folder, result).add_argument("name", choices=catalog(), metavar="name")
-    add("sql", _sql, folder, result).add_argument("statement")
+    add("sql", _sql, folder, target, result).add_argument("statement")
     return parser

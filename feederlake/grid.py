@@ -12,10 +12,14 @@ from feederlake.plans.health import feeder_health
 from feederlake.plans.losses import feeder_losses
 from feederlake.policy import DEFAULT_POLICY, Policy
 from feederlake.schemas import EVENTS, INPUT_TABLES, READINGS, Feed, ddl
+from feederlake.session import materialize
+from feederlake.sources.files import Location
 from feederlake.sources.lake import Lake
-from feederlake.sources.tables import AppendTable, VersionedTable
+from feederlake.sources.tables import DerivedTable
 from feederlake.sources.topics import FileTopic
 
+_EXPORTS = {EVENTS: "grid_events", READINGS: "meter_readings"}
+
 
 class Grid:
     """A data folder, holding input tables as `<name>.parquet` and any stored layers.
@@ -25,22 +29,26 @@ class Grid:
     everything taken from one `Grid` sees the same version of it.
 
     Curation has several steps, and the attributes for the earlier ones spare a bare export the
-    shuffles of the later ones. On a lake they all are the curated table.
+    shuffles of the later ones. On a lake they all are the curated table. Raw rows are always
+    those of the export and of the bronze layer together.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY):
+    def __init__(
+        self, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY, lake: Lake | None = None
+    ):
         self.spark, self.folder, self.policy = spark, folder, policy
-        self.lake = Lake(spark, folder)
+        self.lake = lake or Lake(spark, folder)
 
     def table(self, name: str) -> DataFrame:
         """One of `schemas.INPUT_TABLES`."""
-        location = self.lake.root / f"{name}.parquet"
-        return self.spark.read.schema(ddl(INPUT_TABLES[name])).parquet(location.path)
+        return self.spark.read.schema(ddl(INPUT_TABLES[name])).parquet(self._input(name).path)
 
     def topic(self, feed: Feed, files_per_batch: int | None = None) -> FileTopic:
         """The feed's waiting messages, such as `event_messages.parquet`."""
-        location = self.lake.root / f"{feed.kind}_messages.parquet"
-        return FileTopic(self.spark, location.path, files_per_batch)
+        return FileTopic(self.spark, self._input(f"{feed.kind}_messages").path, files_per_batch)
+
+    def _input(self, name: str) -> Location:
+        return Location(self.spark, self.folder) / f"{name}.parquet"
 
     @property
     def topics(self) -> dict[Feed, FileTopic]:
@@ -52,21 +60,37 @@ class Grid:
         """The raw events and readings."""
         return {feed: self.raw(feed) for feed in (EVENTS, READINGS)}
 
+    @cached_property
+    def exports(self) -> dict[Feed, DataFrame]:
+        """The raw rows that were exported into the folder, for the feeds that have any."""
+        return {feed: self.table(name) for feed, name in _EXPORTS.items() if self._input(name).exists()}
+
     def raw(self, feed: Feed) -> DataFrame:
-        """The raw rows of a feed."""
-        if feed is EVENTS:
-            return self.raw_events
-        return self.raw_readings if feed is READINGS else self.lake.raw(feed).read()
+        """Every row of a feed that was exported or loaded, repeats included."""
+        loaded = self.lake.raw(feed)
+        if feed in _EXPORTS and not loaded.exists():
+            return self.table(_EXPORTS[feed])
+        return loaded.read().union(self.exports[feed]) if feed in self.exports else loaded.read()
 
     @cached_property
     def raw_events(self) -> DataFrame:
-        """Every event row that was loaded, repeats included."""
-        return _stored_or(self.lake.raw(EVENTS), lambda: self.table("grid_events"))
+        """The raw events."""
+        return self.raw(EVENTS)
 
     @cached_property
     def raw_readings(self) -> DataFrame:
-        """Every reading row that was loaded, repeats included."""
-        return _stored_or(self.lake.raw(READINGS), lambda: self.table("meter_readings"))
+        """The raw readings."""
+        return self.raw(READINGS)
+
+    def curated_once(self) -> "Grid":
+        """This grid, for a report that takes several indicators from it.
+
+        A bare export is curated a single time, into the shared folder, and not once for each.
+        """
+        if not self.lake.events.exists():
+            self.events = self.timed_events = materialize(self.events.select(*event_plans.INDICATOR_FIELDS))
+        self.kept_readings = self.readings
+        return self
 
     @cached_property
     def kept_events(self) -> DataFrame:
@@ -77,8 +101,7 @@ class Grid:
     def timed_events(self) -> DataFrame:
         """`kept_events` with durations."""
         return _stored_or(
-            self.lake.events,
-            lambda: event_plans.with_durations(self.kept_events, self.policy, self.raw_events),
+            self.lake.events, lambda: event_plans.with_durations(self.kept_events, self.policy)
         )
 
     @cached_property
@@ -110,8 +133,8 @@ class Grid:
 
     @cached_property
     def readings(self) -> DataFrame:
-        """The curated readings."""
-        return self._readings(reading_plans.curate_readings)
+        """The curated readings; of a bare export, only the columns that are analysed."""
+        return self._readings(reading_plans.scored_readings)
 
     def _readings(self, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
         return _stored_or(self.lake.readings, lambda: derive(self.raw_readings))
@@ -137,5 +160,5 @@ class Grid:
         )
 
 
-def _stored_or(table: AppendTable | VersionedTable, derive: Callable[[], DataFrame]) -> DataFrame:
+def _stored_or(table: DerivedTable, derive: Callable[[], DataFrame]) -> DataFrame:
     return table.read() if table.exists() else derive()

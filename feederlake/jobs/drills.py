@@ -3,8 +3,10 @@
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from feederlake.jobs.merges import LayerRefresh
+from feederlake.jobs.stages import RunFailed
 from feederlake.schemas import Feed
-from feederlake.sources.lake import Lake
+from feederlake.sources.lake import LOSSES, Lake
 from feederlake.sources.topics import FileTopic, Topic
 from feederlake.streaming.ingest import RawLoad
 
@@ -20,6 +22,25 @@ class _InterruptedLoad(RawLoad):
         raise InterruptedError("The recovery drill stops the load here on purpose.")
 
 
+class _InterruptedRefresh(LayerRefresh):
+    """Merges every table but the last."""
+
+    def build_indicator(self, name: str) -> None:
+        if name == LOSSES:
+            raise InterruptedError("The recovery drill stops the refresh here on purpose.")
+        super().build_indicator(name)
+
+
+def fail_and_finish(refresh: LayerRefresh) -> None:
+    """Let a refresh fail between its tables, then run it again on what it has stored."""
+    try:
+        _InterruptedRefresh(**vars(refresh)).run(["silver", "gold"])
+    except RunFailed as failure:
+        if [stage.name for stage in failure.summary if stage.status != "succeeded"] != [LOSSES]:
+            raise
+    refresh.run(["silver", "gold"])
+
+
 def stop_and_resume(lake: Lake, feed: Feed, topic: Topic) -> None:
     """Load a topic in batches: interrupt the first run, resume it, then find nothing new."""
     batched = _in_two_batches(lake, topic)

@@ -4,34 +4,40 @@ Stages share nothing but stored tables, and each is safe to repeat, so a failed
 started again.
 """
 
-import logging
-from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, field
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feederlake.jobs.stages import Stage, StageResult, run_stages
 from feederlake.plans.continuity import monthly_continuity
 from feederlake.plans.events import curate_events
 from feederlake.plans.health import feeder_health
 from feederlake.plans.losses import feeder_losses
+from feederlake.plans.raw import batches_of
 from feederlake.plans.readings import curate_readings
 from feederlake.policy import DEFAULT_POLICY, Policy
 from feederlake.schemas import EVENTS, READINGS, Feed
 from feederlake.sources import lake as names
 from feederlake.sources.lake import LAYERS, Lake
-from feederlake.sources.tables import VersionedTable
+from feederlake.sources.tables import DerivedTable, absorbed_batches
 from feederlake.sources.topics import Topic
 from feederlake.streaming.ingest import RawLoad
 
-log = logging.getLogger(__name__)
-
 LOAD_RETRIES = 2
 BUILD_RETRIES = 1
 STAGE_TIME_LIMIT_SECONDS = 12 * 3600
 
+# How each indicator table follows from the curated events and readings.
+INDICATORS: Mapping[str, Callable[[DataFrame, DataFrame, Policy], DataFrame]] = {
+    names.CONTINUITY: monthly_continuity,
+    names.HEALTH: lambda events, _readings, _policy: feeder_health(events),
+    names.LOSSES: feeder_losses,
+}
+
 
 class Curation(NamedTuple):
     """The raw rows that were read, kept, and removed as repeats."""
@@ -41,13 +47,19 @@ class Curation(NamedTuple):
     removed: int
 
 
-def store_curated(table: VersionedTable, raw: DataFrame, curated: DataFrame) -> Curation:
-    """Replace a curated table, and report what became of the raw rows."""
-    table.replace(curated)
-    read, kept = raw.count(), table.read().count()
-    curation = Curation(read, kept, removed=read - kept)
-    log.info("%s: %d rows read, %d kept, %d removed as repeats", table.folder.path, *curation)
-    return curation
+class Curated(NamedTuple):
+    """The stored curated tables at one moment, and the raw batches that they stand for."""
+
+    events: DataFrame
+    readings: DataFrame
+    batches: DataFrame
+
+    @classmethod
+    def of(cls, lake: Lake) -> "Curated":
+        """The lake's curated tables as they are now."""
+        events, readings = lake.events.current(), lake.readings.current()
+        batches = absorbed_batches(events).read().union(absorbed_batches(readings).read())
+        return cls(events.read(), readings.read(), batches)
 
 
 @dataclass(frozen=True)
@@ -58,7 +70,7 @@ class LayerBuild:
         lake: The target.
         topics: What the raw layer loads.
         substations: The register that curated events draw on.
-        raw_tables: Raw tables kept elsewhere, to curate in place of the lake's own.
+        exports: Raw rows kept elsewhere, which are curated together with the lake's own.
         policy: The figures to compute with.
         time_limit: The seconds that one attempt of a stage may take.
     """
@@ -66,7 +78,7 @@ class LayerBuild:
     lake: Lake
     topics: Mapping[Feed, Topic] | None = None
     substations: DataFrame | None = None
-    raw_tables: Mapping[Feed, DataFrame] | None = None
+    exports: Mapping[Feed, DataFrame] = field(default_factory=dict)
     policy: Policy = DEFAULT_POLICY
     time_limit: float | None = STAGE_TIME_LIMIT_SECONDS
 
@@ -77,52 +89,44 @@ class LayerBuild:
         steps = [step for layer in LAYERS if layer in layers for step in self._steps(layer)]
         return run_stages(self.lake.spark, steps)
 
+    def raw(self, feed: Feed) -> DataFrame:
+        """All raw rows of a feed that are there now."""
+        own = self.lake.raw(feed).read()
+        return own.unionByName(self.exports[feed]) if feed in self.exports else own
+
     def load(self, feed: Feed) -> None:
         """Drain a feed's topic into its raw table."""
         RawLoad(self.lake, feed, self.topics[feed]).drain(self.time_limit)
 
-    def build_events(self) -> Curation:
+    def build_events(self) -> Curation | None:
         """Replace the curated events."""
-        raw = self._raw(EVENTS)
+        raw = self.raw(EVENTS)
         curated = curate_events(raw, self.substations, self.policy)
-        return store_curated(self.lake.events, raw, curated)
+        return _store_curated(self.lake.events, curated, batches_of(raw, EVENTS))
 
-    def build_readings(self) -> Curation:
+    def build_readings(self) -> Curation | None:
         """Replace the curated readings."""
-        raw = self._raw(READINGS)
-        return store_curated(self.lake.readings, raw, curate_readings(raw))
+        raw = self.raw(READINGS)
+        return _store_curated(self.lake.readings, curate_readings(raw), batches_of(raw, READINGS))
 
-    def build_continuity(self) -> None:
-        """Replace the monthly continuity table."""
-        events, readings = self.lake.events.read(), self.lake.readings.read()
-        self.lake.continuity.replace(monthly_continuity(events, readings, self.policy))
-
-    def build_health(self) -> None:
-        """Replace the health table."""
-        self.lake.health.replace(feeder_health(self.lake.events.read()))
-
-    def build_losses(self) -> None:
-        """Replace the loss table."""
-        events, readings = self.lake.events.read(), self.lake.readings.read()
-        self.lake.losses.replace(feeder_losses(events, readings, self.policy))
+    def build_indicator(self, name: str) -> None:
+        """Replace one of the `INDICATORS`."""
+        events, readings, batches = Curated.of(self.lake)
+        self.lake.derived[name].replace(INDICATORS[name](events, readings, self.policy), batches)
 
     def _steps(self, layer: str) -> list[list[Stage]]:
         """A layer's stages; those in one list run side by side."""
         retries = LOAD_RETRIES if layer == "bronze" else BUILD_RETRIES
         stage = partial(Stage, retries=retries, time_limit=self.time_limit)
         if layer == "bronze":
-            loads = {names.RAW_TABLES[feed]: partial(self.load, feed) for feed in self.topics}
-            return [[stage(name, action) for name, action in loads.items()]]
+            return [[stage(names.RAW_TABLES[feed], partial(self.load, feed)) for feed in self.topics]]
         if layer == "silver":
-            events = stage(names.CURATED_EVENTS, self.build_events)
-            return [[events, stage(names.CURATED_READINGS, self.build_readings)]]
-        return [
-            [stage(names.CONTINUITY, self.build_continuity)],
-            [stage(names.HEALTH, self.build_health), stage(names.LOSSES, self.build_losses)],
-        ]
-
-    def _raw(self, feed: Feed) -> DataFrame:
-        return self.raw_tables[feed] if self.raw_tables else self.lake.raw(feed).read()
+            return [
+                [stage(names.CURATED_EVENTS, self.build_events)],
+                [stage(names.CURATED_READINGS, self.build_readings)],
+            ]
+        continuity, *others = (stage(name, partial(self.build_indicator, name)) for name in INDICATORS)
+        return [[continuity], others]
 
     def _check(self, layers: Collection[str]) -> None:
         if unknown := set(layers) - set(LAYERS):
@@ -131,3 +135,12 @@ class LayerBuild:
             raise ValueError("The bronze layer needs topics to load.")
         if "silver" in layers and self.substations is None:
             raise ValueError("The silver layer needs the substation register.")
+
+
+def _store_curated(table: DerivedTable, curated: DataFrame, batches: DataFrame) -> Curation:
+    """Replace a curated table, and report what became of the raw rows."""
+    table.replace(curated, batches)
+    stored = table.current()
+    read = absorbed_batches(stored).read().agg(F.sum("size")).first()[0] or 0
+    kept = stored.read().count()
+    return Curation(read, kept, removed=read - kept)

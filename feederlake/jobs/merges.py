@@ -1,125 +1,84 @@
-"""The incremental build: merging a new load into tables that are already stored."""
+"""The incremental build: merging new raw batches into tables that are already stored.
+
+Every derived table is stored together with the list of raw batches that it stands for. A refresh
+merges just those that a table lacks, so it is exact whatever their stamps are, and whichever tables
+an earlier run did or did not reach.
+"""
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from feederlake.functions.times import HOUR_SECONDS
-from feederlake.jobs.stages import side_by_side
-from feederlake.operators.joins import having_key
-from feederlake.plans.continuity import monthly_continuity
-from feederlake.plans.health import feeder_health
-from feederlake.plans.losses import feeder_losses
+from feederlake.jobs.layers import INDICATORS, Curated, Curation, LayerBuild
+from feederlake.operators.joins import having_key, lacking_key
+from feederlake.plans.raw import batches_of, rows_of_batches
 from feederlake.plans.readings import PEER_KEY
 from feederlake.plans.revisions import revised_events, revised_readings, touched_feeders
-from feederlake.policy import DEFAULT_POLICY, Policy
-from feederlake.schemas import EVENTS, READINGS
-from feederlake.sources.lake import Lake
-from feederlake.sources.tables import AppendTable, Version, VersionedTable
+from feederlake.schemas import EVENTS, READINGS, Feed
+from feederlake.session import materialize
+from feederlake.sources.tables import DerivedTable, absorbed_batches
 
 _FEEDER = ["alimentador_id"]
 
 
-def draft_events(
-    lake: Lake, load: DataFrame, substations: DataFrame, policy: Policy = DEFAULT_POLICY
-) -> Version:
-    """Write the curated events as they stand with a load of raw rows, ready to be published."""
-    revised = revised_events(lake.events.read(), load, substations, policy)
-    return lake.events.draft_merge(revised, [EVENTS.id_field])
-
-
-def draft_readings(lake: Lake, load: DataFrame) -> Version:
-    """Write the curated readings as they stand with a load of raw rows, ready to be published."""
-    groups, revised = revised_readings(lake.readings.read(), load)
-    return lake.readings.draft_merge(revised, PEER_KEY, scope=groups)
-
-
 @dataclass(frozen=True)
-class Restatement:
-    """Recomputes the indicators of some feeders from curated rows that include a new load.
-
-    All stored rows of those feeders give way to the new ones, which updates, inserts and deletes.
-    """
-
-    lake: Lake
-    feeders: DataFrame
-    policy: Policy = DEFAULT_POLICY
-
-    def merge_continuity(self, events: DataFrame, readings: DataFrame) -> None:
-        """Restate the monthly continuity table."""
-        rows = monthly_continuity(self._own(events), self._own(readings), self.policy)
-        self._merge(self.lake.continuity, rows)
-
-    def merge_health(self, events: DataFrame) -> None:
-        """Restate the health table."""
-        self._merge(self.lake.health, feeder_health(self._own(events)))
+class LayerRefresh(LayerBuild):
+    """Brings the tables of a lake to where a `LayerBuild` would, recomputing only what changes.
 
-    def merge_losses(self, events: DataFrame, readings: DataFrame) -> None:
-        """Restate the loss table."""
-        rows = feeder_losses(self._own(events), self._own(readings), self.policy)
-        self._merge(self.lake.losses, rows)
-
-    def _own(self, curated: DataFrame) -> DataFrame:
-        return having_key(curated, self.feeders, _FEEDER)
-
-    def _merge(self, table: VersionedTable, rows: DataFrame) -> None:
-        table.merge(rows, _FEEDER, scope=self.feeders)
-
-
-def merge_load(
-    lake: Lake,
-    event_load: DataFrame,
-    reading_load: DataFrame,
-    substations: DataFrame,
-    policy: Policy = DEFAULT_POLICY,
-) -> None:
-    """Bring all five derived tables up to date with new raw rows. Safe to repeat.
-
-    The curated tables are published last. They record which feeder a corrected row came from, and
-    a repeat after a failure needs that to restate the feeder that lost the row.
+    A table that does not exist yet is built, and one that lacks nothing is left alone. A new policy
+    or register needs a full build.
     """
-    stored_events, stored_readings = lake.events.read(), lake.readings.read()
-    event_draft, reading_draft, feeders = side_by_side(
-        lake.spark,
-        [
-            partial(draft_events, lake, event_load, substations, policy),
-            partial(draft_readings, lake, reading_load),
-            partial(touched_feeders, stored_events, event_load, stored_readings, reading_load),
-        ],
-    )
-    events, readings = lake.events.read(event_draft), lake.readings.read(reading_draft)
-    restatement = Restatement(lake, feeders, policy)
-    side_by_side(
-        lake.spark,
-        [
-            partial(restatement.merge_continuity, events, readings),
-            partial(restatement.merge_health, events),
-            partial(restatement.merge_losses, events, readings),
-        ],
-    )
-    lake.events.publish(event_draft)
-    lake.readings.publish(reading_draft)
-
-
-def refresh(
-    lake: Lake,
-    substations: DataFrame,
-    policy: Policy = DEFAULT_POLICY,
-    overlap_seconds: int = HOUR_SECONDS,
-) -> None:
-    """Merge what the lake's raw tables have received since its curated tables were written.
-
-    The last `overlap_seconds` of curated loads are merged again, because a load may still have been
-    writing them at the time.
-    """
-    event_load = _recent_rows(lake.raw(EVENTS), lake.events, overlap_seconds)
-    reading_load = _recent_rows(lake.raw(READINGS), lake.readings, overlap_seconds)
-    merge_load(lake, event_load, reading_load, substations, policy)
-
 
-def _recent_rows(raw: AppendTable, curated: VersionedTable, overlap_seconds: int) -> DataFrame:
-    last_load = curated.read().agg(F.unix_seconds(F.max("_ingest_timestamp"))).first()[0] or 0
-    since = F.timestamp_seconds(F.lit(last_load - overlap_seconds))
-    return raw.read().where(F.col("_ingest_timestamp") >= since)
+    def build_events(self) -> Curation | None:
+        """Upsert the events of new batches, and the starts whose duration those change."""
+        table = self.lake.events
+        if not table.exists():
+            return super().build_events()
+        if news := self._news(table, EVENTS):
+            load, batches = news
+            revised = revised_events(table.read(), load, self.substations, self.policy)
+            table.merge(revised, [EVENTS.id_field], batches=batches)
+        return None
+
+    def build_readings(self) -> Curation | None:
+        """Replace the peer groups that new batches reach."""
+        table = self.lake.readings
+        if not table.exists():
+            return super().build_readings()
+        if news := self._news(table, READINGS):
+            load, batches = news
+            groups, revised = revised_readings(table.read(), load)
+            table.merge(revised, PEER_KEY, groups, batches)
+        return None
+
+    def build_indicator(self, name: str) -> None:
+        """Restate the feeders that the batches touch which only the curated tables have so far.
+
+        All stored rows of those feeders give way to the new ones: updates, inserts and deletes.
+        """
+        table = self.lake.derived[name]
+        if not table.exists():
+            super().build_indicator(name)
+            return
+        curated = Curated.of(self.lake)
+        missing = _missing(table, curated.batches)
+        if missing.isEmpty():
+            return
+        events, readings = self.raw(EVENTS), self.raw(READINGS)
+        feeders = touched_feeders(
+            events, rows_of_batches(events, EVENTS, missing), readings, rows_of_batches(readings, READINGS, missing)
+        )
+        events, readings = (having_key(rows, feeders, _FEEDER) for rows in curated[:2])
+        table.merge(INDICATORS[name](events, readings, self.policy), _FEEDER, feeders, curated.batches)
+
+    def _news(self, table: DerivedTable, feed: Feed) -> tuple[DataFrame, DataFrame] | None:
+        """The raw rows that a curated table lacks, if any, and the list of all raw batches."""
+        raw = self.raw(feed)
+        batches = materialize(batches_of(raw, feed))
+        missing = _missing(table, batches)
+        return None if missing.isEmpty() else (materialize(rows_of_batches(raw, feed, missing)), batches)
+
+
+def _missing(table: DerivedTable, batches: DataFrame) -> DataFrame:
+    """A batch that was still being stored when the table took it has another size, and so counts."""
+    return lacking_key(batches, absorbed_batches(table.current()).read(), batches.columns)

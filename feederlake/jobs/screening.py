@@ -9,7 +9,7 @@ from feederlake.plans.validation import with_rejection_reason
 from feederlake.schemas import MESSAGE_FIELDS, Feed
 from feederlake.sources.codec import with_broker_lineage
 from feederlake.sources.lake import Lake
-from feederlake.sources.tables import VersionedTable
+from feederlake.sources.tables import DerivedTable
 
 
 @dataclass(frozen=True)
@@ -24,9 +24,9 @@ class Screening:
     feed: Feed
 
     @property
-    def _table(self) -> VersionedTable:
+    def _table(self) -> DerivedTable:
         folder = self.lake.root / "screened" / self.feed.kind
-        return VersionedTable(folder, ["verdict"], gather=False)
+        return DerivedTable(folder, ["verdict"], self.lake.file_format, gather=False)
 
     def run(self, messages: DataFrame) -> None:
         """Check the messages and store the outcome in place of an earlier one."""
@@ -40,9 +40,9 @@ class Screening:
 
     def accepted(self) -> DataFrame:
         """The sound messages, decoded."""
-        return with_broker_lineage(self._table.read(partitions=["accepted"]), self.feed)
+        return with_broker_lineage(self._table.read().where("verdict = 'accepted'"), self.feed)
 
     def quarantine(self) -> DataFrame:
         """The rejected messages with their original bytes, `record_id` and `reason`."""
-        rejected = self._table.read(partitions=["quarantine"])
+        rejected = self._table.read().where("verdict = 'quarantine'")
         return rejected.selectExpr(*MESSAGE_FIELDS, f"{self.feed.id_field} AS record_id", "reason")

@@ -1,11 +1,13 @@
 """Retries, time limits and a summary for the stages of a run."""
 
+import json
 import logging
+import sys
 import time
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor, wait
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from typing import TypeVar
 
@@ -30,13 +32,17 @@ class Stage:
 
 @dataclass(frozen=True)
 class StageResult:
-    """How a stage ended: "succeeded", "failed" or "skipped". `error` is the last one met."""
+    """How a stage ended: "succeeded", "failed" or "skipped".
+
+    `error` is the last one met, and `outcome` what the stage had to report, such as row counts.
+    """
 
     name: str
     status: str
     attempts: int = 0
     seconds: float = 0.0
     error: str | None = None
+    outcome: str | None = None
 
 
 class RunFailed(RuntimeError):
@@ -56,42 +62,50 @@ def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> lis
 
 
 def run_stages(spark: SparkSession, steps: Sequence[Sequence[Stage]]) -> list[StageResult]:
-    """Run the steps in order, and the stages of a step side by side. A failure ends the run."""
+    """Run the steps in order, and the stages of a step side by side. A failure ends the run.
+
+    The summary is returned, and also written to standard error, one JSON line for each stage.
+    """
     summary: list[StageResult] = []
-    for number, step in enumerate(steps, start=1):
-        summary += side_by_side(spark, [partial(_run_stage, spark, stage) for stage in step])
-        if any(result.status == "failed" for result in summary):
-            later = (stage for rest in steps[number:] for stage in rest)
-            raise RunFailed(summary + [StageResult(stage.name, "skipped") for stage in later])
+    failed = False
+    for step in steps:
+        if failed:
+            results = [StageResult(stage.name, "skipped") for stage in step]
+        else:
+            results = side_by_side(spark, [partial(_run_stage, spark, stage) for stage in step])
+            failed = any(result.status == "failed" for result in results)
+        for result in results:
+            print(json.dumps(asdict(result)), file=sys.stderr)
+        summary += results
+    if failed:
+        raise RunFailed(summary)
     return summary
 
 
 def _run_stage(spark: SparkSession, stage: Stage) -> StageResult:
     started = time.monotonic()
-    status, attempts, error = "failed", 0, None
+    status, attempts, error, outcome = "failed", 0, None, None
     while status == "failed" and attempts <= stage.retries:
         attempts += 1
         try:
-            _attempt(spark, stage)
-            status = "succeeded"
+            outcome, status = _attempt(spark, stage), "succeeded"
         except Exception as failure:
             error = f"{type(failure).__name__}: {failure}"
             log.warning("Attempt %d of %s failed", attempts, stage.name, exc_info=True)
-    result = StageResult(stage.name, status, attempts, round(time.monotonic() - started, 3), error)
-    log.info("%s", result)
-    return result
+    seconds = round(time.monotonic() - started, 3)
+    return StageResult(stage.name, status, attempts, seconds, error, None if outcome is None else str(outcome))
 
 
-def _attempt(spark: SparkSession, stage: Stage) -> None:
+def _attempt(spark: SparkSession, stage: Stage) -> object:
     """Run the action once. One that overruns has its Spark jobs cancelled until it gives up, so
     that a retry never works beside it.
     """
     tag = f"{stage.name}-{uuid.uuid4().hex}"
 
     @inheritable_thread_target(spark)
-    def tagged() -> None:
+    def tagged() -> object:
         spark.sparkContext.addJobTag(tag)
-        stage.action()
+        return stage.action()
 
     with ThreadPoolExecutor(1) as pool:
         attempt = pool.submit(tagged)

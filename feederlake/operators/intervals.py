@@ -1,11 +1,11 @@
 """Matching rows by time without a range join, whose work grows with all pairs of a key."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feederlake.functions.basics import or_else, record
-from feederlake.functions.times import seconds_between
-from feederlake.operators.ordered import Series, with_last_before, with_total_before
+from feederlake.functions.times import seconds_between, slot_number
+from feederlake.operators.ordered import Series, with_total_before
 
 
 def with_next_end(
@@ -18,25 +18,31 @@ def with_next_end(
     is_start: Column,
     is_end: Column,
     max_seconds: int,
-    census: DataFrame | None = None,
 ) -> DataFrame:
     """Give each start the first end of its key at or after it: a forward as-of join.
 
     The new column is a struct of the end's `time` and `row_id`. It is null on other rows, for a
     null key or time, and when that end is more than `max_seconds` away. Ends at one instant go by
     the smallest id, and one end may close several starts. `row_id` must be unique.
+
+    Time is cut into slots of `max_seconds`, and each end is also lent to the slot before its own.
+    A start then finds its end within one slot, so a busy key is spread over many tasks.
     """
-    takes_part = or_else((is_start | is_end) & F.col(key).isNotNull(), False)
-    ahead = Series(
-        # Every other row is a series of its own, which spreads those rows evenly.
-        key=[F.when(takes_part, F.col(key)), F.when(~takes_part, F.col(row_id))],
-        order=[time, is_end, row_id],
-        census=census,
-        backwards=True,
+    takes_part = or_else((is_start | is_end) & F.isnotnull(key) & F.isnotnull(time), False)
+    shifts = F.when(takes_part & is_end, F.lit([0, 1])).otherwise(F.lit([0]))
+    slot = slot_number(F.col(time), max(max_seconds, 1)) - F.col("_lent")
+    # Every other row is a group of its own, which spreads those rows evenly.
+    group = F.when(takes_part, F.col(key)), F.when(takes_part, slot), F.when(~takes_part, F.col(row_id))
+    ahead = (
+        Window.partitionBy(F.xxhash64(*group), *group)
+        .orderBy(F.desc(time), F.desc(is_end), F.desc(row_id))
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    scanned = with_last_before(rows, name, F.when(is_end, F.struct(time, row_id)), ahead)
+    next_end = F.last(F.when(is_end, F.struct(time, row_id)), ignorenulls=True).over(ahead)
+    scanned = rows.withColumn("_lent", F.explode(shifts)).withColumn(name, next_end)
     in_time = seconds_between(F.col(time), F.col(name)[time]) <= max_seconds
-    return scanned.withColumn(name, F.when(is_start & in_time, F.col(name)))
+    own = scanned.where(F.col("_lent") == 0).drop("_lent")
+    return own.withColumn(name, F.when(is_start & in_time, F.col(name)))
 
 
 def with_covering_count(
@@ -45,16 +51,15 @@ def with_covering_count(
     name: str,
     *,
     key: str,
-    row_id: str,
     at: Column,
     start: Column,
     end: Column,
-    census: DataFrame | None = None,
+    stretch: int,
 ) -> DataFrame:
     """Count for each point the spans of its key with `start <= at <= end`.
 
     Spans become +1 and -1 steps on a line per key, and a point reads the running total. A null key
-    or position matches nothing.
+    or position matches nothing. One task scans a `stretch` of positions at a time.
     """
     opens, probes, closes = range(3)
     opening = record(_position=start, _turn=opens, _change=1)
@@ -67,6 +72,6 @@ def with_covering_count(
     )
     placed = points.withColumns({"_position": at, "_turn": F.lit(probes)})
     marks = placed.unionByName(steps, allowMissingColumns=True)
-    line = Series([key], ["_position", "_turn", F.xxhash64("_position", row_id)], census)
+    line = Series([key], ["_position", "_turn"], F.floor(F.col("_position") / stretch))
     counted = with_total_before(marks, name, F.col("_change"), line)
     return counted.where(F.col("_turn") == probes).select(*points.columns, name)

@@ -1,9 +1,8 @@
-"""Looking back along ordered series: the previous value and the running total.
+"""Looking back along ordered series: the previous value, the running total and the median.
 
-A window sends all rows of a key to one task. That is the cheapest plan for ordinary keys, and a
-straggler for a meter or feeder that holds a large part of the table. Such a series is cut into
-ranges. A first pass aggregates each range to one summary; then every range is scanned by its own
-task, starting from what the summaries of the earlier ranges carry into it.
+A window by key would send all rows of a busy meter or feeder to one task. So every series is cut
+into stretches, such as hours. Each stretch is scanned on its own and the result is stored. Then a
+second, small window over one summary per stretch finds what the earlier ones carry into it.
 """
 
 from collections.abc import Callable, Sequence
@@ -13,114 +12,79 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from feederlake.functions.basics import or_else
-from feederlake.operators.skew import HeavyGroups, heavy_groups
+from feederlake.operators.joins import join_on
 from feederlake.session import materialize
 
-# Cuts fall at random, so ranges are made this many times smaller than a task can take.
-_RANGES_PER_TASK = 8
-_MOST_CUTS = 65_536
-
 
 @dataclass(frozen=True)
 class Series:
     """How rows form ordered series.
 
     Attributes:
-        key: What tells one series from another; null is a value.
-        order: The order within a series, ascending with nulls first. Its last column identifies
-            the row.
-        census: Where to count the rows of each key, when that is cheaper than counting the rows
-            themselves: typically the stored table that they are derived from.
-        backwards: Whether to reverse the whole order, so that "before" looks ahead.
+        key: The columns that tell one series from another; null is a value.
+        order: The order within a series, ascending with nulls first.
+        stretch: A number that never falls along that order, such as the hour.
     """
 
-    key: Sequence[Column | str]
+    key: Sequence[str]
     order: Sequence[Column | str]
-    census: DataFrame | None = None
-    backwards: bool = False
+    stretch: Column
 
-    def earlier(self, key: Sequence[Column | str], order: Sequence[Column | str]) -> WindowSpec:
-        """The rows before the current one, in the direction of the series."""
-        direction = F.desc if self.backwards else F.asc
-        window = Window.partitionBy(*key).orderBy(*map(direction, order))
-        return window.rowsBetween(Window.unboundedPreceding, -1)
+    @property
+    def stretch_key(self) -> list[str]:
+        """The columns that name a stretch among scanned rows."""
+        return [*self.key, "_stretch"]
 
 
-@dataclass(frozen=True)
-class _Fold:
-    """How values accumulate.
+def with_previous(rows: DataFrame, name: str, value: Column, series: Series) -> DataFrame:
+    """Add the `value` of the row just before in the series. It must be a struct, and not null."""
+    scanned = _scan_stretches(rows, name, F.last(value), series)
+    summary = F.max_by(value, F.struct(*series.order))
+    carries = _carries(scanned, summary, F.last, series).withColumnRenamed("_carry", name)
+    openers = join_on(scanned.where(F.isnull(name)).drop(name), carries, series.stretch_key)
+    return scanned.where(F.isnotnull(name)).unionByName(materialize(openers)).drop("_stretch")
 
-    Attributes:
-        value: What each row contributes.
-        running: The aggregate over a window of ordered values.
-        summary: The same aggregate over all rows of a range, which come in no order.
-        combine: The result for an earlier and a later stretch together; either may be null.
-    """
 
-    value: Column
-    running: Callable[[Column], Column]
-    summary: Column
-    combine: Callable[[Column, Column], Column]
+def with_total_before(rows: DataFrame, name: str, value: Column, series: Series) -> DataFrame:
+    """Add the sum of `value` over the earlier rows of each row's series, zero without any."""
+    scanned = _scan_stretches(rows, name, F.sum(value), series)
+    carried = join_on(scanned, _carries(scanned, F.sum(value), F.sum, series), series.stretch_key)
+    return carried.withColumn(name, or_else("_carry", 0) + or_else(name, 0)).drop("_stretch", "_carry")
+
 
+def medians(rows: DataFrame, value: str, key: Sequence[str], stretches: int = 64) -> DataFrame:
+    """The exact `median` of each key's non-null values; of two middle ones, their mean.
 
-def with_last_before(rows: DataFrame, name: str, value: Column, series: Series) -> DataFrame:
-    """Add the last non-null `value` among the earlier rows of each row's series."""
-    last_by = F.min_by if series.backwards else F.max_by
-    fold = _Fold(
-        value,
-        running=lambda values: F.last(values, ignorenulls=True),
-        summary=last_by(value, F.when(value.isNotNull(), F.struct(*series.order))),
-        combine=lambda earlier, later: F.coalesce(later, earlier),
+    Spark's own median gathers a whole group in one task. Here a sketch of each group's quantiles
+    cuts it into `stretches`, which are ranked in parallel. `rows` are read twice.
+    """
+    values = rows.select(*key, F.col(value).alias("value")).dropna(subset="value")
+    shares = [number / stretches for number in range(1, stretches)]
+    sketches = values.groupBy(*key).agg(
+        F.percentile_approx("value", shares, 10 * stretches).alias("cuts"), F.count("*").alias("size")
     )
-    return _scan(rows, name, series, fold)
+    placed = join_on(values.groupBy(*key, "value").count(), materialize(sketches), key)
+    below = F.size(F.filter("cuts", lambda cut: cut < F.col("value")))
+    series = Series(key, ["value"], F.col("below"))
+    ranked = with_total_before(placed.withColumn("below", below).drop("cuts"), "before", F.col("count"), series)
+    is_middle = (F.col("size") / 2).between(F.col("before"), F.col("before") + F.col("count"))
+    return ranked.where(is_middle).groupBy(*key).agg(F.avg("value").alias("median"))
 
 
-def with_total_before(rows: DataFrame, name: str, value: Column, series: Series) -> DataFrame:
-    """Add the sum of `value` over the earlier rows of each row's series, zero without any."""
-    fold = _Fold(
-        value,
-        running=F.sum,
-        summary=F.sum(value),
-        combine=lambda earlier, later: or_else(earlier, 0) + or_else(later, 0),
-    )
-    return _scan(rows, name, series, fold)
+def _earlier(key: Sequence[Column | str], order: Sequence[Column | str]) -> WindowSpec:
+    window = Window.partitionBy(F.xxhash64(*key), *key).orderBy(*order)
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _scan(rows: DataFrame, name: str, series: Series, fold: _Fold) -> DataFrame:
-    heavy = heavy_groups(rows if series.census is None else series.census, series.key)
-    if heavy is None:
-        whole = fold.running(fold.value).over(series.earlier(series.key, series.order))
-        return rows.withColumn(name, fold.combine(F.lit(None), whole))
+def _scan_stretches(rows: DataFrame, name: str, aggregate: Column, series: Series) -> DataFrame:
+    within = aggregate.over(_earlier(series.stretch_key, series.order))
+    return materialize(rows.withColumn("_stretch", series.stretch).withColumn(name, within))
 
-    place = F.struct(
-        F.struct(*series.key).alias("series"), _range_number(rows, series, heavy).alias("number")
-    )
-    ranged = rows.withColumn("_range", F.when(heavy.members, place))
-    summaries = ranged.where(heavy.members).groupBy("_range").agg(fold.summary.alias("summary"))
-    earlier_ranges = series.earlier(["_range.series"], ["_range.number"])
-    carry = fold.running(F.col("summary")).over(earlier_ranges)
-    carries = materialize(summaries.select("_range", carry.alias("_carry")))
-
-    # One carry per cut and per heavy series, and both have a fixed bound: safe to broadcast.
-    within = fold.running(fold.value).over(series.earlier([*series.key, "_range"], series.order))
-    scanned = ranged.withColumn(name, within).join(F.broadcast(carries), "_range", "left")
-    finished = scanned.withColumn(name, fold.combine(F.col("_carry"), F.col(name)))
-    return finished.drop("_range", "_carry")
-
-
-def _range_number(rows: DataFrame, series: Series, heavy: HeavyGroups) -> Column:
-    """How many cuts lie at or before a row, by bisection. The cuts are a sample of heavy rows."""
-    position = F.struct(*series.key, *series.order)
-    range_rows = max(heavy.task_rows // _RANGES_PER_TASK, heavy.rows // _MOST_CUTS) + 1
-    # A sample by row id, unlike a random one, can be taken ahead of a deduplication by that id.
-    is_cut = heavy.members & (F.xxhash64(series.order[-1]) % range_rows == 0)
-    cuts = rows.where(is_cut).select(position.alias("cut")).distinct().limit(_MOST_CUTS)
-    listed = cuts.agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
-    text, count = listed.select(F.to_json("cuts"), F.size("cuts")).first()
-    constant = F.from_json(F.lit(text), listed.schema["cuts"].dataType)
-
-    def advance(passed: Column, step: Column) -> Column:
-        return passed + F.when(F.get(constant, passed + step - 1) <= position, step).otherwise(0)
-
-    steps = [2**power for power in range(count.bit_length(), -1, -1)]
-    return F.aggregate(F.lit(steps), F.lit(0), advance)
+
+def _carries(
+    scanned: DataFrame, summary: Column, aggregate: Callable[[str], Column], series: Series
+) -> DataFrame:
+    """For each stretch, the `aggregate` of the summaries of the stretches before it."""
+    summaries = scanned.groupBy(*series.stretch_key).agg(summary.alias("summary"))
+    carry = aggregate("summary").over(_earlier(series.key, ["_stretch"]))
+    return summaries.select(*series.stretch_key, carry.alias("_carry"))

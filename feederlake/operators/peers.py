@@ -1,141 +1,68 @@
-"""Comparing a value with those of its peer group."""
+"""Comparing a value with those of its peer group.
+
+Groups are only ever aggregated and joined back, so none has to fit into a task.
+"""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feederlake.functions.basics import or_else, record
+from feederlake.functions.basics import or_else
 from feederlake.operators.joins import join_on
-from feederlake.operators.skew import heavy_groups
 from feederlake.session import materialize
 
 
-def with_peer_zscore(
-    rows: DataFrame, value: str, peers: Sequence[str], census: DataFrame | None = None
-) -> DataFrame:
+def with_peer_zscore(rows: DataFrame, value: str, peers: Sequence[str]) -> DataFrame:
     """Add `peer_mean`, the sample deviation `peer_stddev` and the absolute `z_score` of `value`.
 
-    The score has two decimals, and is zero in a group without spread. If every group fits a task,
-    one window does it. Otherwise the groups are aggregated in a first pass and joined back, which
-    keeps no group together. Group sizes are judged from `census` if it is given.
+    The score has two decimals, and is zero in a group without spread. `rows` are read twice, so
+    they should be stored ones.
     """
     moments = {"peer_mean": F.avg(value), "peer_stddev": F.stddev_samp(value)}
-    if heavy_groups(rows if census is None else census, peers) is None:
-        group = Window.partitionBy(*peers)
-        compared = rows.withColumns({name: moment.over(group) for name, moment in moments.items()})
-    else:
-        baselines = rows.groupBy(*peers).agg(*(m.alias(name) for name, m in moments.items()))
-        compared = join_on(rows.drop(*moments), materialize(baselines), peers)
+    baselines = rows.groupBy(*peers).agg(*(moment.alias(name) for name, moment in moments.items()))
     spread = F.col("peer_stddev")
     distance = F.abs(F.col(value) - F.col("peer_mean"))
     z_score = F.when(spread > 0, F.round(distance / spread, 2)).otherwise(0.0)
-    return compared.withColumn("z_score", z_score)
+    return join_on(rows.drop(*moments), materialize(baselines), peers).withColumn("z_score", z_score)
 
 
 def clipped_baselines(
-    rows: DataFrame,
-    value: str,
-    peers: Sequence[str],
-    deviations: float = 3.0,
-    max_passes: int = 10,
-    census: DataFrame | None = None,
+    rows: DataFrame, value: str, peers: Sequence[str], deviations: float = 3.0, max_passes: int = 10
 ) -> DataFrame:
     """Each group's `mean` and `stddev` after repeatedly removing its outliers (sigma clipping).
 
     A pass removes for good the values more than `deviations` sample deviations from the mean of
     those that remain. `size` and `kept` count the values before and after; `passes` counts the
-    passes that removed something. Group sizes are judged from `census` if it is given.
+    passes that removed something.
+
+    What remains of a group is always an interval, so its two ends stand for all earlier passes and
+    tell whether another is needed. Each pass aggregates only the groups that need it.
     """
     values = rows.select(*peers, F.col(value).alias("value")).dropna(subset="value")
-    heavy = heavy_groups(values if census is None else census, peers)
-    if heavy is None:
-        return _clip_in_place(values, peers, deviations, max_passes)
-    if not heavy.complete:
-        return _clip_by_scans(values, peers, deviations, max_passes)
-    values = materialize(values)
-    ordinary = _clip_in_place(values.where(~heavy.members), peers, deviations, max_passes)
-    large = _clip_by_scans(values.where(heavy.members), peers, deviations, max_passes)
-    return ordinary.unionByName(large)
-
-
-def _is_normal(value: Column, mean: Column, stddev: Column, deviations: float) -> Column:
-    outlier = (stddev > 0) & (F.abs(value - mean) > stddev * deviations)
-    return ~or_else(outlier, False)
-
-
-def _moments(values: Column) -> Column:
-    """The `mean` and sample `stddev` of an array, by Welford's one-pass method."""
-
-    def add(sums: Column, value: Column) -> Column:
-        offset = value - sums.mean
-        shift = offset / (sums.n + 1)
-        squares = sums.squares + offset * (offset - shift)
-        return record(n=sums.n + 1, mean=sums.mean + shift, squares=squares)
-
-    def finish(sums: Column) -> Column:
-        return record(mean=sums.mean, stddev=F.sqrt(F.try_divide(sums.squares, sums.n - 1)))
-
-    return F.aggregate(values, record(n=0, mean=0.0, squares=0.0), add, finish)
 
+    def is_normal(name: str) -> Column:
+        spread = F.col("stddev")
+        return ~or_else((spread > 0) & (F.abs(F.col(name) - F.col("mean")) > spread * deviations), False)
 
-def _clip_in_place(
-    values: DataFrame, peers: Sequence[str], deviations: float, max_passes: int
-) -> DataFrame:
-    """All passes on one array per group, for the groups that are known to fit a task."""
-
-    def clip(state: Column, number: Column) -> Column:
-        mean, stddev = state.moments.mean, state.moments.stddev
-        kept = F.filter(state.kept, lambda value: _is_normal(value, mean, stddev, deviations))
-        passes = state.passes + (F.size(kept) < F.size(state.kept)).cast("int")
-        clipped = record(kept=kept, moments=_moments(kept), passes=passes)
-        return F.when(state.passes == number, clipped).otherwise(state)
-
-    whole = F.col("whole")
-    start = record(kept=whole, moments=_moments(whole), passes=0)
-    return (
-        values.groupBy(*peers)
-        .agg(F.sort_array(F.collect_list("value")).alias("whole"))
-        .withColumn("final", F.aggregate(F.lit(list(range(max_passes))), start, clip))
-        .select(
-            *peers,
-            F.size(whole).cast("bigint").alias("size"),
-            F.size("final.kept").cast("bigint").alias("kept"),
-            "final.passes",
-            "final.moments.*",
-        )
-    )
-
-
-def _clip_by_scans(
-    values: DataFrame, peers: Sequence[str], deviations: float, max_passes: int
-) -> DataFrame:
-    """One parallel aggregation per pass, for the few groups that do not fit a task.
-
-    What remains of a group is always an interval, so its two ends stand for all earlier passes.
-    """
-    value, count = F.col("value"), F.count("*")
-
-    def measured(remaining: DataFrame, size: Column, passes: Column) -> DataFrame:
+    def measured(remaining: DataFrame, size: Column, passes: int) -> DataFrame:
         baselines = remaining.groupBy(*peers).agg(
             size.alias("size"),
-            count.alias("kept"),
-            passes.alias("passes"),
-            F.avg(value).alias("mean"),
-            F.stddev_samp(value).alias("stddev"),
-            F.min(value).alias("low"),
-            F.max(value).alias("high"),
+            F.count("*").alias("kept"),
+            F.lit(passes).alias("passes"),
+            F.avg("value").alias("mean"),
+            F.stddev_samp("value").alias("stddev"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
         )
         return materialize(baselines)
 
-    values = materialize(values)
-    state = measured(values, size=count, passes=F.lit(0))
-    remains = value.between(F.col("low"), F.col("high"))
-    normal = _is_normal(value, F.col("mean"), F.col("stddev"), deviations)
-    shrank = (count < F.max("kept")).cast("int")
-    for number in range(1, max_passes + 1):
-        remaining = join_on(values, state, peers, "inner").where(remains & normal)
-        state = measured(remaining, size=F.max("size"), passes=F.max("passes") + shrank)
-        if state.where(F.col("passes") == number).isEmpty():
-            break
-    return state.drop("low", "high")
+    is_settled = is_normal("low") & is_normal("high")
+    remains = F.col("value").between(F.col("low"), F.col("high")) & is_normal("value")
+    state, settled = measured(values, F.count("*"), 0), []
+    while len(settled) < max_passes and not state.where(~is_settled).isEmpty():
+        settled.append(state.where(is_settled))
+        remaining = join_on(values, state.where(~is_settled), peers, "inner").where(remains)
+        state = measured(remaining, F.max("size"), len(settled))
+    return reduce(DataFrame.union, settled, state).drop("low", "high")

@@ -7,9 +7,10 @@ from feederlake.functions.basics import any_of, band_from, first_match, lookup,
 from feederlake.functions.events import is_outage
 from feederlake.functions.numeric import exact, exact_mean, rounded_ratio
 from feederlake.functions.times import utc_date, year_and_month
-from feederlake.operators.joins import join_in_force
+from feederlake.operators.joins import join_in_force, join_on
+from feederlake.plans.events import timed_events
 from feederlake.policy import AREA_OUTLETS, DEFAULT_POLICY, OTHER_AREA, TRAFFIC_LIGHTS, Policy
-from feederlake.schemas import FEEDER_MONTH_KEY, LAYOUT_VERSION
+from feederlake.schemas import FEEDER_KEY, FEEDER_MONTH_KEY, LAYOUT_VERSION, OUTAGE_END
 from feederlake.session import materialize
 
 CONTINUITY_COLUMNS = (
@@ -139,6 +140,48 @@ def continuity_on_served_customers(
     return limited.withColumns(_violations())
 
 
+def trace_continuity(
+    raw_events: DataFrame, readings: DataFrame, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Every outage behind `monthly_continuity`, with its share of DEC and FEC, for an audit.
+
+    Each row names the broker message that counted, how many raw rows had its id, and the message of
+    the end that measured its duration. A month's shares add up to its figures before rounding.
+    """
+    events = timed_events(raw_events, policy)
+    needed = (*FEEDER_KEY, "evento_id", "tipo_evento", "ts_evento", "clientes_afetados", "id_fim", "ts_fim")
+    events = materialize(events.select(*needed, "duracao_interrupcao_min", "_kafka_partition", "_kafka_offset"))
+    ends = events.where(F.col("tipo_evento") == OUTAGE_END).selectExpr(
+        "evento_id AS id_fim", "ts_evento AS ts_fim", "_kafka_partition AS end_partition", "_kafka_offset AS end_offset"
+    )
+    copies = raw_events.groupBy("evento_id").agg(F.count("*").alias("raw_rows"))
+    outages = _monthly_outages(events)
+    closed = join_on(outages.where(F.isnotnull("ts_fim")), ends, ["id_fim", "ts_fim"])
+    outages = closed.unionByName(outages.where(F.isnull("ts_fim")), allowMissingColumns=True)
+
+    source = (
+        F.when(F.isnotnull("ts_fim"), "measured").when(F.isnotnull("hours"), "estimated").otherwise("none")
+    )
+    affected, base = F.col("clientes_afetados"), or_else("total_clientes_conjunto", policy.unmetered_customers)
+    return (
+        join_on(outages, copies, ["evento_id"])
+        .join(customer_base(readings), "alimentador_id", "left")
+        .select(
+            "evento_id",
+            *FEEDER_MONTH_KEY,
+            F.col("_kafka_partition").alias("source_partition"),
+            F.col("_kafka_offset").alias("source_offset"),
+            "raw_rows",
+            source.alias("duration_source"),
+            "id_fim",
+            "end_partition",
+            "end_offset",
+            F.try_divide(affected * F.col("hours"), base).alias("dec_share"),
+            F.try_divide(affected, base).alias("fec_share"),
+        )
+    )
+
+
 def major_event_days(events: DataFrame, feeders: DataFrame, deviations: float = 2.5) -> DataFrame:
     """The network's outage minutes per served customer by day, marking the exceptional days.
 

@@ -9,7 +9,7 @@ from feederlake.functions.times import calendar_features, minutes_between, parse
 from feederlake.operators.intervals import with_next_end
 from feederlake.plans.raw import newest_rows
 from feederlake.policy import CRITICALITY_BANDS, DEFAULT_POLICY, Policy
-from feederlake.schemas import ALARMS, EVENTS, LAYOUT_VERSION, OUTAGE_END, OUTAGE_START
+from feederlake.schemas import ALARMS, EVENTS, FEEDER_KEY, LAYOUT_VERSION, OUTAGE_END, OUTAGE_START
 
 CURATED_COLUMNS = (
     *EVENTS.raw_fields,
@@ -31,6 +31,19 @@ CURATED_COLUMNS = (
     "silver_processado_em",
     "versao_silver",
 )
+# The curated columns that the indicator tables draw on.
+INDICATOR_FIELDS = (
+    *FEEDER_KEY,
+    "tipo_evento",
+    "severidade",
+    "clientes_afetados",
+    "se_capacidade_mva",
+    "se_idade_anos",
+    "ts_evento",
+    "duracao_interrupcao_min",
+    "is_evento_climatico",
+    "score_criticidade",
+)
 
 
 def curate_events(
@@ -47,16 +60,14 @@ def kept_events(raw: DataFrame) -> DataFrame:
 
 def timed_events(raw: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """`kept_events` with their durations."""
-    return with_durations(kept_events(raw), policy, census=raw)
+    return with_durations(kept_events(raw), policy)
 
 
-def with_durations(
-    events: DataFrame, policy: Policy = DEFAULT_POLICY, census: DataFrame | None = None
-) -> DataFrame:
+def with_durations(events: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Add `duracao_interrupcao_min`: measured if an end closed the outage, else as estimated.
 
     No id links the two, so a start is closed by the next end on its feeder. `id_fim`, `ts_fim` and
-    `duracao_real_min` describe that end. `census` is as in `operators.ordered.Series`.
+    `duracao_real_min` describe that end.
     """
     event_type = F.col("tipo_evento")
     paired = with_next_end(
@@ -68,7 +79,6 @@ def with_durations(
         is_start=(event_type == OUTAGE_START) & F.isnotnull("evento_id"),
         is_end=event_type == OUTAGE_END,
         max_seconds=policy.max_outage_seconds,
-        census=census,
     )
     measured = minutes_between(F.col("ts_evento"), F.col("_end.ts_evento"))
     return paired.withColumns(
@@ -120,8 +130,9 @@ def classify_events(
     return classified.withColumn("faixa_criticidade", band).selectExpr(*CURATED_COLUMNS)
 
 
-def outage_pairs(timed: DataFrame) -> DataFrame:
-    """Each outage start of `timed_events` beside the end that closed it."""
+def outage_pairs(kept: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Each outage start of `kept_events` beside the end that closed it."""
+    timed = with_durations(kept.where(F.col("tipo_evento").isin(OUTAGE_START, OUTAGE_END)), policy)
     return timed.where(F.col("tipo_evento") == OUTAGE_START).select(
         "evento_id",
         "alimentador_id",

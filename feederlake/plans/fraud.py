@@ -23,14 +23,13 @@ def true_consumption() -> Column:
     )
 
 
-def interval_aware_scores(differenced: DataFrame, census: DataFrame | None = None) -> DataFrame:
+def interval_aware_scores(differenced: DataFrame) -> DataFrame:
     """Fraud scores on `true_consumption` against peers in the same period of the day.
 
     The standard score differences every meter, so one that sends interval energy looks tampered
     with whenever its use falls. `was_suspect` keeps the standard verdict for comparison.
     """
-    census = differenced if census is None else census
-    standard = with_scores(differenced, census=census).withColumns(
+    standard = with_scores(differenced).withColumns(
         {
             "was_suspect": F.col("is_suspeita_fraude"),
             "consumption_kwh": true_consumption(),
@@ -38,9 +37,7 @@ def interval_aware_scores(differenced: DataFrame, census: DataFrame | None = Non
         }
     )
     corrected = standard.withColumns(clamp_delta(F.col("consumption_kwh")))
-    # No period holds more of a group than the whole day does.
-    whole_days = census.withColumn("periodo_dia", F.lit(None))
-    return with_scores(corrected, [*PEER_KEY, "periodo_dia"], whole_days).select(
+    return with_scores(corrected, [*PEER_KEY, "periodo_dia"]).select(
         "leitura_id",
         "medidor_id",
         "consumption_kwh",
@@ -51,17 +48,17 @@ def interval_aware_scores(differenced: DataFrame, census: DataFrame | None = Non
     )
 
 
-def suspect_meters(
-    readings: DataFrame, policy: Policy = DEFAULT_POLICY, census: DataFrame | None = None
-) -> DataFrame:
+def suspect_meters(readings: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The meters that have a suspect reading, with the evidence against each."""
     suspect = F.col("is_suspeita_fraude")
     price = tariff(F.col("tipo_medidor"), policy).cast("double")
     unbilled = F.col("delta_kwh_ajustado") * policy.unbilled_factor * price
 
     # Suspect readings in a row have the same number of clean readings before them.
-    metered = readings.where(F.isnotnull("medidor_id"))
-    numbered = with_total_before(metered, "run", (~suspect).cast("int"), meter_series(census))
+    metered = readings.where(F.isnotnull("medidor_id")).select(
+        "medidor_id", "cliente_id", *METER_ORDER, *PEER_KEY, suspect, "score_fraude", "delta_kwh_ajustado"
+    )
+    numbered = with_total_before(metered, "run", (~suspect).cast("int"), meter_series())
     runs = numbered.groupBy("medidor_id", F.when(suspect, F.col("run"))).agg(
         F.max(F.struct(*METER_ORDER, "alimentador_id", "cliente_id")).alias("latest"),
         F.count("*").alias("rows"),
@@ -83,9 +80,9 @@ def suspect_meters(
     return meters.where(F.col("suspect_readings") > 0)
 
 
-def clipped_peer_baselines(differenced: DataFrame, census: DataFrame | None = None) -> DataFrame:
+def clipped_peer_baselines(differenced: DataFrame) -> DataFrame:
     """Each peer group's normal consumption, without outliers such as opening registers."""
-    baselines = clipped_baselines(differenced, "delta_kwh_ajustado", PEER_KEY, census=census)
+    baselines = clipped_baselines(differenced, "delta_kwh_ajustado", PEER_KEY)
     return baselines.withColumnsRenamed(
         {"size": "readings", "passes": "rounds", "mean": "mean_kwh", "stddev": "stddev_kwh"}
     )

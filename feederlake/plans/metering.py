@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from feederlake.functions.basics import or_else
 from feederlake.functions.events import is_outage
 from feederlake.functions.meters import voltage_ok
-from feederlake.functions.times import MICROS_PER_SECOND, slot_number, slot_start
+from feederlake.functions.times import HOUR_SECONDS, MICROS_PER_SECOND, slot_number, slot_start
 from feederlake.operators.intervals import with_covering_count
 from feederlake.policy import CRITICAL_LIMIT_PCT, PRECARIOUS_LIMIT_PCT, READING_SLOT_SECONDS
 
@@ -75,15 +75,13 @@ def meter_completeness(readings: DataFrame, meters: DataFrame) -> DataFrame:
     return register.join(series, "medidor_id", "left").fillna(0)
 
 
-def outage_confirmation(
-    readings: DataFrame, events: DataFrame, census: DataFrame | None = None
-) -> DataFrame:
+def outage_confirmation(readings: DataFrame, events: DataFrame) -> DataFrame:
     """For each reading that reports an interruption, the recorded outages that can explain it.
 
     A reading covers the slot before it, so an outage shows in the readings taken from its start
-    until one slot after its end. `census` comes from `confirmation_census`.
+    until one slot after its end.
     """
-    reports = _interrupted(readings)
+    reports = readings.where(F.col("num_interrupcoes") > 0)
     start = F.unix_micros("ts_evento")
     seconds = F.greatest("duracao_interrupcao_min", F.lit(0.0)) * 60 + READING_SLOT_SECONDS
     counted = with_covering_count(
@@ -91,20 +89,9 @@ def outage_confirmation(
         events.where(is_outage()),
         "matching_outages",
         key="alimentador_id",
-        row_id="leitura_id",
         at=F.unix_micros("ts_leitura"),
         start=start,
         end=start + F.rint(seconds * MICROS_PER_SECOND).cast("bigint"),
-        census=census,
+        stretch=HOUR_SECONDS * MICROS_PER_SECOND,
     )
     return counted.withColumn("confirmed", F.col("matching_outages") > 0)
-
-
-def confirmation_census(raw_readings: DataFrame, raw_events: DataFrame) -> DataFrame:
-    """The feeder of every raw row that takes part in `outage_confirmation`, to find hot ones."""
-    outages = raw_events.where(is_outage()).select("alimentador_id")
-    return _interrupted(raw_readings).select("alimentador_id").union(outages)
-
-
-def _interrupted(readings: DataFrame) -> DataFrame:
-    return readings.where(F.col("num_interrupcoes") > 0)

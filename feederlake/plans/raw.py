@@ -1,11 +1,27 @@
-"""From raw rows, which may repeat, to one row per record."""
+"""Raw rows: the batches that they came in, and the one row that counts for each record."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feederlake.operators.dedup import latest_per_key
 from feederlake.schemas import LOAD_ORDER, Feed
 
+_BATCH = ["_ingest_timestamp", "_batch_id"]
+
 
 def newest_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     """The row of each id that was loaded last. Rows without an id count as one record."""
     return latest_per_key(raw, [feed.id_field], LOAD_ORDER)
+
+
+def batches_of(raw: DataFrame, feed: Feed) -> DataFrame:
+    """The feed's `kind` and the `size` of each batch among its raw rows."""
+    return raw.groupBy(F.lit(feed.kind).alias("kind"), *_BATCH).agg(F.count("*").alias("size"))
+
+
+def rows_of_batches(raw: DataFrame, feed: Feed, batches: DataFrame) -> DataFrame:
+    """The raw rows of some batches. Files that were loaded before all of them are skipped."""
+    own = batches.where(F.col("kind") == feed.kind)
+    earliest = own.agg(F.unix_micros(F.min("_ingest_timestamp"))).first()[0]
+    recent = raw.where(F.col("_ingest_timestamp") >= F.timestamp_micros(F.lit(earliest)))
+    return recent.join(own, _BATCH, "left_semi").select(*raw.columns)

@@ -8,22 +8,46 @@ from pyspark.sql import functions as F
 from feederlake import policy as rules
 from feederlake.functions import meters
 from feederlake.functions.basics import band_from
-from feederlake.functions.times import calendar_features, minutes_between, parse_time, utc_date
-from feederlake.operators.ordered import Series, with_last_before
+from feederlake.functions.times import (
+    HOUR_SECONDS,
+    calendar_features,
+    minutes_between,
+    parse_time,
+    slot_number,
+    utc_date,
+)
+from feederlake.operators.ordered import Series, with_previous
 from feederlake.operators.peers import with_peer_zscore
 from feederlake.plans.raw import newest_rows
-from feederlake.schemas import LAYOUT_VERSION, READINGS
+from feederlake.schemas import FEEDER_KEY, LAYOUT_VERSION, READINGS
 
 METER_ORDER = ("ts_leitura", "leitura_id")
 PEER_KEY = ("alimentador_id", "tipo_medidor")
 
+# How much of one meter's series a task scans at a time.
+STRETCH_SECONDS = 3 * HOUR_SECONDS
+
+# The columns of `kept_readings` that indicators, reports and models draw on.
+ANALYSED_FIELDS = (
+    "leitura_id",
+    "medidor_id",
+    "cliente_id",
+    "tipo_medidor",
+    *FEEDER_KEY,
+    "kwh_ativo",
+    "kw_demanda",
+    "tensao_v",
+    "fator_potencia",
+    "is_anomalia_consumo",
+    "is_possivel_fraude",
+    "ts_leitura",
+    "fonte_sistema",
+)
+DELTA_COLUMNS = ("intervalo_real_min", "delta_kwh", "is_delta_negativo", "delta_kwh_ajustado")
 CURATED_COLUMNS = (
     *READINGS.raw_fields,
     "ts_leitura",
-    "intervalo_real_min",
-    "delta_kwh",
-    "is_delta_negativo",
-    "delta_kwh_ajustado",
+    *DELTA_COLUMNS,
     "tensao_nominal_v",
     "classe_tensao_aneel",
     "desvio_tensao_pct",
@@ -44,7 +68,7 @@ CURATED_COLUMNS = (
 
 def curate_readings(raw: DataFrame) -> DataFrame:
     """One row per reading, with its consumption, supply quality, anomaly and fraud scores."""
-    return as_curated(with_scores(differenced_readings(raw), census=raw))
+    return as_curated(with_scores(with_deltas(kept_readings(raw))))
 
 
 def as_curated(scored: DataFrame) -> DataFrame:
@@ -84,22 +108,28 @@ def with_supply_quality(readings: DataFrame) -> DataFrame:
 
 
 def differenced_readings(raw: DataFrame) -> DataFrame:
-    """`kept_readings` with their consumption."""
-    return with_deltas(kept_readings(raw), census=raw)
+    """The `ANALYSED_FIELDS` of `kept_readings`, with their consumption."""
+    return with_deltas(kept_readings(raw).select(*ANALYSED_FIELDS))
+
+
+def scored_readings(raw: DataFrame) -> DataFrame:
+    """`differenced_readings` with everything else that curation works out."""
+    return with_calendar(with_supply_quality(with_scores(differenced_readings(raw))))
 
 
-def meter_series(census: DataFrame | None = None) -> Series:
+def meter_series() -> Series:
     """Each meter's readings in the order in which they were taken."""
-    return Series(["medidor_id"], METER_ORDER, census)
+    return Series(["medidor_id"], METER_ORDER, slot_number(F.col("ts_leitura"), STRETCH_SECONDS))
 
 
-def with_deltas(readings: DataFrame, census: DataFrame | None = None) -> DataFrame:
+def with_deltas(readings: DataFrame) -> DataFrame:
     """Add the energy and minutes since the meter's previous reading.
 
     Without a previous value, `kwh_ativo_anterior` is null and the register itself is the delta.
+    The rows are computed once, into the shared folder, however often the result is read.
     """
     state = F.struct("kwh_ativo", "ts_leitura")
-    lagged = with_last_before(readings, "_previous", state, meter_series(census))
+    lagged = with_previous(readings, "_previous", state, meter_series())
     kwh, before = F.col("kwh_ativo"), F.col("_previous")
     difference = F.round(kwh - before.kwh_ativo, 4)
     differenced = lagged.withColumns(
@@ -112,11 +142,9 @@ def with_deltas(readings: DataFrame, census: DataFrame | None = None) -> DataFra
     return differenced.withColumns(meters.clamp_delta(F.col("delta_kwh"))).drop("_previous")
 
 
-def with_scores(
-    differenced: DataFrame, peers: Sequence[str] = PEER_KEY, census: DataFrame | None = None
-) -> DataFrame:
+def with_scores(differenced: DataFrame, peers: Sequence[str] = PEER_KEY) -> DataFrame:
     """Add anomaly and fraud scores, judging consumption against that of `peers` at any time."""
-    compared = with_peer_zscore(differenced, "delta_kwh_ajustado", peers, census)
+    compared = with_peer_zscore(differenced, "delta_kwh_ajustado", peers)
     anomaly, fraud = F.col("score_anomalia"), F.col("score_fraude")
     signs = meters.fraud_score(
         consumption=F.col("delta_kwh_ajustado"),

@@ -2,7 +2,8 @@
 
 A load holds new, late and corrected raw rows. Its effect reaches beyond its own ids: an outage end
 times the starts before it, and a reading changes the next delta and its peers' baseline. These
-plans recompute just that reach, with the same outcome as a full rebuild.
+plans find that reach from a few columns of the stored table, read the rows in it once, and
+recompute them with the same outcome as a full rebuild.
 """
 
 from collections.abc import Sequence
@@ -11,45 +12,81 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feederlake.functions.basics import record
-from feederlake.functions.times import parse_time, slot_number
-from feederlake.operators.joins import having_key, keys_of, lacking_key
+from feederlake.functions.times import slot_number
+from feederlake.operators.joins import having_key, join_on, keys_of, lacking_key
 from feederlake.plans import events as event_plans
 from feederlake.plans import readings as reading_plans
 from feederlake.plans.readings import PEER_KEY
 from feederlake.policy import DEFAULT_POLICY, Policy
-from feederlake.schemas import EVENTS, OUTAGE_END, OUTAGE_START, READINGS, Feed
+from feederlake.schemas import EVENTS, LOAD_ORDER, OUTAGE_END, OUTAGE_START, READINGS, Feed
 from feederlake.session import materialize
 
 _FEEDER = ["alimentador_id"]
 _METER = ["medidor_id"]
 
 
-def contested_rows(stored: DataFrame, load: DataFrame, feed: Feed) -> DataFrame:
-    """The raw columns of a load and of the stored rows, raw or curated, that share its ids."""
-    rivals = having_key(stored, load, [feed.id_field])
-    return rivals.selectExpr(*feed.raw_fields).union(load.selectExpr(*feed.raw_fields))
-
-
 def revised_events(
     curated: DataFrame, load: DataFrame, substations: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """The curated rows to upsert: the load's ids, and stored starts whose duration it changes."""
-    contested = materialize(contested_rows(curated, load, EVENTS))
-    winners = event_plans.kept_events(contested)
-    nearby = lacking_key(_nearby_starts_and_ends(curated, contested, policy), load, ["evento_id"])
+    """The curated rows to upsert: the load's winners, and stored starts whose duration changes."""
+    place = ["alimentador_id", "tipo_evento", "ts_evento"]
+    winners, places = _contest(curated, event_plans.kept_events(load), EVENTS, place)
+    nearby = lacking_key(_nearby_starts_and_ends(curated, places, policy), winners, ["evento_id"])
     duration = F.struct("duracao_interrupcao_min")
     candidates = winners.unionByName(
         nearby.select(*winners.columns, duration.alias("stored")), allowMissingColumns=True
     )
-    census = curated.unionByName(contested, allowMissingColumns=True)
-    timed = event_plans.with_durations(candidates, policy, census)
+    timed = event_plans.with_durations(candidates, policy)
     changed = timed.where(~F.col("stored").eqNullSafe(duration))
-    return event_plans.classify_events(changed, substations, policy)
+    return materialize(event_plans.classify_events(changed, substations, policy))
+
+
+def revised_readings(curated: DataFrame, load: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The peer groups in which a meter's series changes, and all their curated rows from now on."""
+    place = [*_METER, *PEER_KEY]
+    winners, places = _contest(curated, reading_plans.kept_readings(load), READINGS, place)
+    groups = materialize(keys_of(PEER_KEY, places, having_key(curated, places, _METER)))
+    members = lacking_key(having_key(curated, groups, PEER_KEY), winners, ["leitura_id"])
+    members = materialize(members.select(*winners.columns, *reading_plans.DELTA_COLUMNS))
+
+    series = having_key(members, places, _METER).select(*winners.columns).union(winners)
+    differenced = reading_plans.with_deltas(series).select(*members.columns)
+    scored = reading_plans.with_scores(lacking_key(members, places, _METER).union(differenced))
+    return groups, reading_plans.as_curated(scored)
+
+
+def touched_feeders(
+    raw_events: DataFrame, event_load: DataFrame, raw_readings: DataFrame, reading_load: DataFrame
+) -> DataFrame:
+    """The feeders whose indicators the loads can change, given all raw rows, those included.
+
+    Raw rows, unlike curated ones, still show the feeder that a corrected record has left.
+    """
+    events = having_key(raw_events, event_load, ["evento_id"])
+    readings = having_key(raw_readings, reading_load, ["leitura_id"])
+    meters = materialize(readings.select(*_METER).distinct())
+    return materialize(keys_of(_FEEDER, events, having_key(raw_readings, meters, _METER)))
+
 
+def _contest(
+    curated: DataFrame, newest: DataFrame, feed: Feed, place: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of a load that win against the stored row of their id, if there is one.
 
-def _nearby_starts_and_ends(curated: DataFrame, contested: DataFrame, policy: Policy) -> DataFrame:
-    """The stored starts that a contested end may close, and every end that they or a contested
-    start may meet. Slots are as long as the longest outage, so a pair spans two at most.
+    Also the `place` columns of those winners and of the rows that they displace.
+    """
+    key, loaded = [feed.id_field], F.struct(*LOAD_ORDER)
+    rival = record(loaded=loaded, place=F.struct(*place)).alias("rival")
+    rivals = having_key(curated.select(*key, rival), newest, key)
+    contests = join_on(newest, rivals, key)
+    won = materialize(contests.where(F.isnull("rival") | (loaded > F.col("rival.loaded"))))
+    places = F.array_compact(F.array(F.struct(*place), "rival.place"))
+    return won.drop("rival"), won.select(F.inline(places))
+
+
+def _nearby_starts_and_ends(curated: DataFrame, places: DataFrame, policy: Policy) -> DataFrame:
+    """The stored starts that a changed end may close, and every end that they or a changed start
+    may meet. Slots are as long as the longest outage, so a pair spans two at most.
     """
     is_start_or_end = F.col("tipo_evento").isin(OUTAGE_START, OUTAGE_END)
     slot = slot_number(F.col("ts_evento"), policy.max_outage_seconds)
@@ -58,40 +95,6 @@ def _nearby_starts_and_ends(curated: DataFrame, contested: DataFrame, policy: Po
         for event_type, shifts in ((OUTAGE_START, (-1, 0)), (OUTAGE_END, (-1, 0, 1)))
         for shift in shifts
     ]
-    wanted = (
-        contested.where(is_start_or_end)
-        .withColumn("ts_evento", parse_time(F.col("timestamp_evento")))
-        .select("alimentador_id", F.inline(F.array(*reach)))
-    )
+    wanted = places.where(is_start_or_end).select("alimentador_id", F.inline(F.array(*reach)))
     stored = curated.where(is_start_or_end).withColumn("slot", slot)
     return having_key(stored, wanted.dropna(), wanted.columns)
-
-
-def revised_readings(curated: DataFrame, load: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The peer groups in which a meter's series changes, and all their curated rows from now on."""
-    contested = materialize(contested_rows(curated, load, READINGS))
-    groups = materialize(_groups_of_meters(curated, contested, PEER_KEY))
-    census = curated.unionByName(contested, allowMissingColumns=True)
-
-    winners = reading_plans.kept_readings(contested)
-    earlier = lacking_key(having_key(curated, contested, _METER), load, ["leitura_id"])
-    series = earlier.selectExpr(*winners.columns).union(winners)
-    differenced = reading_plans.with_deltas(series, census).drop("kwh_ativo_anterior")
-
-    peers = lacking_key(having_key(curated, groups, PEER_KEY), contested, _METER)
-    members = peers.selectExpr(*differenced.columns).union(differenced)
-    return groups, reading_plans.as_curated(reading_plans.with_scores(members, census=census))
-
-
-def touched_feeders(
-    events: DataFrame, event_load: DataFrame, readings: DataFrame, reading_load: DataFrame
-) -> DataFrame:
-    """The feeders whose indicators the loads can change, given the rows stored before them."""
-    contested = contested_rows(readings, reading_load, READINGS).select(*_FEEDER, *_METER)
-    metered = _groups_of_meters(readings, materialize(contested.distinct()), _FEEDER)
-    return materialize(keys_of(_FEEDER, contested_rows(events, event_load, EVENTS), metered))
-
-
-def _groups_of_meters(stored: DataFrame, contested: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Every `key` under which a meter of the contested readings has reported."""
-    return keys_of(key, contested, having_key(stored, contested, _METER))

@@ -10,7 +10,7 @@ from feederlake.sources.lake import Lake
 
 def monthly_continuity(spark: SparkSession, folder: str) -> DataFrame:
     """Store each feeder's monthly outage hours (DEC) and outages (FEC) per customer."""
-    grid, table = Grid(spark, folder), Lake.empty(spark).continuity
+    grid, table = Grid(spark, folder), Lake(spark).continuity
     table.replace(plans.monthly_continuity(grid.events, grid.kept_readings))
     return table.read()
 
@@ -22,6 +22,12 @@ def continuity_on_served_customers(spark: SparkSession, folder: str) -> DataFram
     return plans.continuity_on_served_customers(grid.timed_events, feeders, limits)
 
 
+def trace_continuity_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """Every monthly DEC and FEC figure traced to the outages and broker messages behind it."""
+    grid = Grid(spark, folder)
+    return plans.trace_continuity(grid.raw_events, grid.kept_readings)
+
+
 def major_event_days(spark: SparkSession, folder: str) -> DataFrame:
     """The network's daily outage minutes per customer, marking days as exceptional as a storm."""
     grid = Grid(spark, folder)

@@ -11,7 +11,7 @@ from feederlake.queries.common_sql import (
     ranked,
     ratio,
 )
-from feederlake.queries.events_sql import CURATED_EVENTS
+from feederlake.queries.events_sql import CURATED_EVENTS, KEPT_EVENTS, OUTAGE_PAIRS
 
 _OUTAGES = f"""
 SELECT *, year(ts_evento)::INTEGER AS ano, month(ts_evento)::INTEGER AS mes,
@@ -142,3 +142,20 @@ DEC_VIOLATIONS = f"""
 SELECT {PLACE}, ano, mes, dec_horas, limite_dec_horas, pct_limite_dec
 FROM ({MONTHLY_CONTINUITY}) WHERE violacao_dec ORDER BY pct_limite_dec DESC
 """
+
+TRACED_OUTAGES = f"""
+SELECT o.evento_id, o.alimentador_id, o.subestacao_id, o.regional, o.municipio, ano, mes,
+       o._kafka_partition AS source_partition, o._kafka_offset AS source_offset,
+       (SELECT count(*) FROM grid_events r WHERE r.evento_id IS NOT DISTINCT FROM o.evento_id)
+           AS raw_rows,
+       CASE WHEN ts_fim IS NOT NULL THEN 'measured'
+            WHEN o.duracao_estimada_min IS NOT NULL THEN 'estimated'
+            ELSE 'none' END AS duration_source,
+       id_fim, e._kafka_partition AS end_partition, e._kafka_offset AS end_offset,
+       o.clientes_afetados * horas / nullif(coalesce(customers, 1000), 0) AS dec_share,
+       o.clientes_afetados / nullif(coalesce(customers, 1000), 0) AS fec_share
+FROM ({_OUTAGES}) o
+LEFT JOIN ({OUTAGE_PAIRS}) p ON p.evento_id = o.evento_id
+LEFT JOIN ({KEPT_EVENTS}) e ON e.evento_id IS NOT DISTINCT FROM id_fim AND e.ts_evento = ts_fim
+LEFT JOIN ({CUSTOMER_BASE}) b ON b.alimentador_id = o.alimentador_id
+"""

@@ -13,15 +13,15 @@ from feederlake.sources.lake import Lake
 
 def curate_events(spark: SparkSession, folder: str) -> DataFrame:
     """Store one row per event, with its substation, duration, regulatory class and criticality."""
-    grid, lake = Grid(spark, folder), Lake.empty(spark)
-    raw_tables = {EVENTS: grid.raw_events}
-    LayerBuild(lake, substations=grid.table("substations"), raw_tables=raw_tables).build_events()
+    grid, lake = Grid(spark, folder), Lake(spark)
+    exports = {EVENTS: grid.raw_events}
+    LayerBuild(lake, substations=grid.table("substations"), exports=exports).build_events()
     return lake.events.read()
 
 
 def pair_outages(spark: SparkSession, folder: str) -> DataFrame:
     """Each outage start with the end that closed it, which gives its real duration."""
-    return plans.outage_pairs(plans.timed_events(Grid(spark, folder).raw_events))
+    return plans.outage_pairs(Grid(spark, folder).kept_events)
 
 
 def outage_incidents(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,7 +10,7 @@ from feederlake.sources.lake import Lake
 
 def feeder_health(spark: SparkSession, folder: str) -> DataFrame:
     """Store each feeder's health index, 0 to 100, with its maintenance action and deadline."""
-    table = Lake.empty(spark).health
+    table = Lake(spark).health
     table.replace(plans.feeder_health(Grid(spark, folder).events))
     return table.read()
 

@@ -5,38 +5,38 @@ from pyspark.sql import DataFrame, SparkSession
 from feederlake.grid import Grid
 from feederlake.schemas import ALARMS, EVENTS, READINGS
 from feederlake.sources.lake import Lake
+from feederlake.streaming.cells import CellMonitor
 from feederlake.streaming.monitors import AlarmMatcher, OutageTracker, VoltageMonitor
-from feederlake.streaming.periods import PeriodMonitor
 from feederlake.streaming.running import run_until_drained
 from feederlake.streaming.totals import EventTotals, LiveTotals, ReadingTotals
 
 
-def _caught_up(monitor: LiveTotals | PeriodMonitor) -> DataFrame:
+def _caught_up(monitor: LiveTotals | CellMonitor) -> DataFrame:
     run_until_drained(monitor.writer())
     return monitor.read()
 
 
 def stream_event_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Live totals of events, alarms and affected customers, with the latest event."""
-    return _caught_up(EventTotals(Lake.empty(spark), Grid(spark, folder).topic(EVENTS)))
+    return _caught_up(EventTotals(Lake(spark), Grid(spark, folder).topic(EVENTS)))
 
 
 def stream_reading_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Live totals of readings and of the flags that meters raise."""
-    return _caught_up(ReadingTotals(Lake.empty(spark), Grid(spark, folder).topic(READINGS)))
+    return _caught_up(ReadingTotals(Lake(spark), Grid(spark, folder).topic(READINGS)))
 
 
 def stream_outage_tracker(spark: SparkSession, folder: str) -> DataFrame:
     """Outages as their ends arrive: closed, still open, or past the six-hour limit."""
-    return _caught_up(OutageTracker(Lake.empty(spark), Grid(spark, folder).topic(EVENTS)))
+    return _caught_up(OutageTracker(Lake(spark), Grid(spark, folder).topic(EVENTS)))
 
 
 def stream_feeder_voltage(spark: SparkSession, folder: str) -> DataFrame:
     """Each feeder's voltage quality by quarter of an hour, despite repeated and late readings."""
-    return _caught_up(VoltageMonitor(Lake.empty(spark), Grid(spark, folder).topic(READINGS)))
+    return _caught_up(VoltageMonitor(Lake(spark), Grid(spark, folder).topic(READINGS)))
 
 
 def stream_alarm_matching(spark: SparkSession, folder: str) -> DataFrame:
     """Grave events without a timely alarm, alarms without a cause, and those that match."""
     grid = Grid(spark, folder)
-    return _caught_up(AlarmMatcher(Lake.empty(spark), grid.topic(EVENTS), grid.topic(ALARMS)))
+    return _caught_up(AlarmMatcher(Lake(spark), grid.topic(EVENTS), grid.topic(ALARMS)))

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feederlake.grid import Grid
+from feederlake.plans import balance
 from feederlake.plans import losses as plans
+from feederlake.plans.readings import scored_readings
 from feederlake.reports import losses as reports
 from feederlake.sources.lake import Lake
 
 
 def feeder_losses(spark: SparkSession, folder: str) -> DataFrame:
     """Store the revenue that each feeder loses to suspected fraud and to energy not supplied."""
-    grid, table = Grid(spark, folder), Lake.empty(spark).losses
+    grid, table = Grid(spark, folder), Lake(spark).losses
     table.replace(plans.feeder_losses(grid.timed_events, grid.readings))
     return table.read()
 
@@ -27,6 +29,12 @@ def unsupplied_energy_from_demand(spark: SparkSession, folder: str) -> DataFrame
     return plans.unsupplied_energy_from_demand(grid.timed_events, grid.kept_readings)
 
 
+def feeder_energy_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """The energy fed into each feeder minus that metered on it, beside the estimated loss."""
+    grid = Grid(spark, folder)
+    return balance.feeder_energy_balance(grid.table("feeder_head_energy"), scored_readings(grid.raw_readings))
+
+
 def losses_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Each region's revenue lost to fraud and to outages."""
     return reports.by_region(Grid(spark, folder).losses)
@@ -44,5 +52,5 @@ def top_losses(spark: SparkSession, folder: str) -> DataFrame:
 
 def losses_vs_health(spark: SparkSession, folder: str) -> DataFrame:
     """The 15 costliest high-risk feeders beside their health, to choose repair or inspection."""
-    grid = Grid(spark, folder)
+    grid = Grid(spark, folder).curated_once()
     return reports.versus_health(grid.losses, grid.health)

@@ -11,7 +11,7 @@ from feederlake.queries.common_sql import (
 )
 from feederlake.queries.events_sql import CURATED_EVENTS
 from feederlake.queries.health_sql import FEEDER_HEALTH
-from feederlake.queries.readings_sql import CURATED_READINGS, TARIFF
+from feederlake.queries.readings_sql import CURATED_READINGS, SCORED_READINGS, TARIFF
 
 
 def _total(column: str) -> str:
@@ -123,3 +123,25 @@ SELECT ranking, {PLACE}, nivel_risco_perda,
        indice_saude, classificacao_saude
 FROM ({_AT_RISK}) LEFT JOIN health USING (alimentador_id) ORDER BY ranking
 """
+
+ENERGY_BALANCE = f"""
+WITH fed AS (
+    SELECT alimentador_id, epoch_us(ts_medicao) // 900000000 AS slot, sum(kwh_injetado) AS kwh
+    FROM (FROM feeder_head_energy
+          QUALIFY medicao_id = max(medicao_id) OVER (PARTITION BY ponto_id, ts_medicao))
+    WHERE alimentador_id IS NOT NULL AND kwh_injetado >= 0 GROUP BY ALL),
+metered AS (
+    SELECT fed.alimentador_id, count(DISTINCT medidor_id) AS meters,
+           sum(greatest(0, CASE WHEN fonte_sistema = 'MEDICAO-INTERVALO' THEN kwh_ativo
+                                WHEN kwh_ativo_anterior >= 0 THEN delta_kwh END)) AS used,
+           sum(delta_kwh_ajustado * 1.5) FILTER (is_suspeita_fraude) AS diverted
+    FROM ({SCORED_READINGS}) r JOIN fed
+      ON fed.alimentador_id = r.alimentador_id AND slot = epoch_us(ts_leitura) // 900000000
+    WHERE medidor_id IS NOT NULL GROUP BY ALL)
+SELECT alimentador_id, slots, coalesce(meters, 0) AS meters, injected_kwh,
+       coalesce(used, 0) AS metered_kwh, injected_kwh - metered_kwh AS loss_kwh,
+       loss_kwh / nullif(injected_kwh, 0) * 100 AS loss_pct,
+       coalesce(diverted, 0) AS estimated_loss_kwh
+FROM (SELECT alimentador_id, count(*) AS slots, sum(kwh) AS injected_kwh FROM fed GROUP BY ALL)
+LEFT JOIN metered USING (alimentador_id)
+"""

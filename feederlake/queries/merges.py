@@ -1,48 +1,33 @@
-"""The waiting messages merged into tables built from the raw ones, showing what changed.
-
-Each query merges one kind of table. `jobs.merges.refresh` keeps all tables of a lake up to date.
-"""
+"""The waiting messages merged into tables built from the raw ones, showing what changed."""
 
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feederlake.grid import Grid
-from feederlake.jobs.merges import Restatement, draft_events, draft_readings
+from feederlake.jobs import drills
+from feederlake.jobs.layers import LayerBuild
+from feederlake.jobs.merges import LayerRefresh
 from feederlake.jobs.stages import side_by_side
 from feederlake.operators.profiles import stack
-from feederlake.plans.events import curate_events
-from feederlake.plans.readings import curate_readings, kept_readings
-from feederlake.plans.revisions import touched_feeders
 from feederlake.reports import controls
 from feederlake.schemas import EVENTS, READINGS, Feed
 from feederlake.session import materialize
 from feederlake.sources.codec import decode, with_load_lineage
-from feederlake.sources.lake import HEALTH, LOSSES, Lake
-from feederlake.sources.tables import VersionedTable
-
-
-def _new_load(grid: Grid, feed: Feed) -> DataFrame:
-    """The feed's waiting messages as raw rows that are newer than all stored ones."""
-    last_load = grid.raw(feed).agg(F.max("_ingest_timestamp")).scalar()
-    loaded_at = F.greatest(F.current_timestamp(), last_load + F.expr("INTERVAL 1 SECOND"))
-    return materialize(with_load_lineage(decode(grid.topic(feed).snapshot(), feed), loaded_at, 0))
-
-
-def _stored(table: VersionedTable, rows: DataFrame) -> DataFrame:
-    """Store a starting table, and return that version of it."""
-    table.replace(rows)
-    return table.read()
+from feederlake.sources.lake import CONTINUITY, HEALTH, LOSSES, Lake
+from feederlake.sources.topics import Broker, Topic
 
 
 def upsert_curated_events(spark: SparkSession, folder: str) -> DataFrame:
     """Merge new, late and corrected events into the curated table, with each row's outcome."""
-    grid, lake = Grid(spark, folder), Lake.empty(spark)
-    start = partial(_stored, lake.events, grid.events)
-    before, load = side_by_side(spark, [start, partial(_new_load, grid, EVENTS)])
-    lake.events.publish(draft_events(lake, load, grid.table("substations")))
-    return controls.event_merge_outcomes(before, lake.events.read(), load).select(
+    grid, lake = Grid(spark, folder), Lake(spark)
+    build = LayerBuild(lake, substations=grid.table("substations"), exports={EVENTS: grid.raw_events})
+    _, loads = side_by_side(spark, [build.build_events, partial(_new_loads, build, grid.topics)])
+    before = lake.events.read()
+    _refresh(build, loads).build_events()
+    return controls.event_merge_outcomes(before, lake.events.read(), loads[EVENTS]).select(
         "evento_id",
         "outcome",
         "tipo_evento",
@@ -61,11 +46,12 @@ def upsert_curated_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_curated_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Merge new, late and corrected readings, repairing the deltas and scores that they affect."""
-    grid, lake = Grid(spark, folder), Lake.empty(spark)
-    start = partial(_stored, lake.readings, grid.readings)
-    before, load = side_by_side(spark, [start, partial(_new_load, grid, READINGS)])
-    lake.readings.publish(draft_readings(lake, load))
-    return controls.merge_outcomes(before, lake.readings.read(), load, READINGS).select(
+    grid, lake = Grid(spark, folder), Lake(spark)
+    build = LayerBuild(lake, exports={READINGS: grid.raw_readings})
+    _, loads = side_by_side(spark, [build.build_readings, partial(_new_loads, build, grid.topics)])
+    before = lake.readings.read()
+    _refresh(build, loads).build_readings()
+    return controls.merge_outcomes(before, lake.readings.read(), loads[READINGS], READINGS).select(
         "leitura_id",
         "outcome",
         "medidor_id",
@@ -80,43 +66,64 @@ def upsert_curated_readings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _with_new_loads(grid: Grid, lake: Lake) -> tuple[Restatement, DataFrame, DataFrame]:
-    """What the waiting messages restate, and the raw events and readings that include them."""
-    events, readings = grid.raw_events, grid.raw_readings
-    loads = [partial(_new_load, grid, feed) for feed in (EVENTS, READINGS)]
-    event_load, reading_load = side_by_side(grid.spark, loads)
-    feeders = touched_feeders(events, event_load, readings, reading_load)
-    restatement = Restatement(lake, feeders)
-    return restatement, events.unionByName(event_load), readings.unionByName(reading_load)
-
-
 def upsert_monthly_continuity(spark: SparkSession, folder: str) -> DataFrame:
     """Merge a new load into the continuity table, beside the figures that it restates."""
-    grid, lake = Grid(spark, folder), Lake.empty(spark)
-    start = partial(_stored, lake.continuity, grid.continuity)
-    before, loaded = side_by_side(spark, [start, partial(_with_new_loads, grid, lake)])
-    restatement, raw_events, raw_readings = loaded
-    events = curate_events(raw_events, grid.table("substations"))
-    restatement.merge_continuity(events, kept_readings(raw_readings))
-    return controls.restated_continuity(before, lake.continuity.read())
+    [tables] = _restated(Grid(spark, folder), [CONTINUITY])
+    return controls.restated_continuity(*tables)
 
 
 def upsert_health_and_losses(spark: SparkSession, folder: str) -> DataFrame:
     """Merge a new load into the health and loss tables, beside each feeder's earlier class."""
-    grid, lake = Grid(spark, folder), Lake.empty(spark)
-    restatement, raw_events, raw_readings = _with_new_loads(grid, lake)
-    events = curate_events(raw_events, grid.table("substations"))
-
-    def health() -> DataFrame:
-        before = _stored(lake.health, grid.health)
-        restatement.merge_health(events)
-        shown = ("indice_saude", "classificacao_saude")
-        return controls.reclassified_feeders(before, lake.health.read(), *shown)
-
-    def losses() -> DataFrame:
-        before = _stored(lake.losses, grid.losses)
-        restatement.merge_losses(events, curate_readings(raw_readings))
-        shown = ("total_perda_estimada_rs", "nivel_risco_perda")
-        return controls.reclassified_feeders(before, lake.losses.read(), *shown)
-
-    return stack("table_name", dict(zip((HEALTH, LOSSES), side_by_side(spark, [health, losses]))))
+    health, losses = _restated(Grid(spark, folder), [HEALTH, LOSSES])
+    compared = {
+        HEALTH: controls.reclassified_feeders(*health, "indice_saude", "classificacao_saude"),
+        LOSSES: controls.reclassified_feeders(*losses, "total_perda_estimada_rs", "nivel_risco_perda"),
+    }
+    return stack("table_name", compared)
+
+
+def refresh_all_layers(
+    spark: SparkSession, folder: str, target: str | None = None, broker: Broker | None = None
+) -> DataFrame:
+    """Merge one load into all five derived tables, recovering from a failure between them.
+
+    The load is what waits on `broker`, or else in the folder. Each table's totals are set beside
+    those from before. `python -m feederlake refresh` runs the same job without the failure.
+    """
+    grid, lake = Grid(spark, folder), Lake(spark, target)
+    build = LayerBuild(lake, substations=grid.table("substations"), exports=grid.raw_tables)
+    topics = {feed: broker.topic(spark, feed) for feed in grid.topics} if broker else grid.topics
+    _, loads = side_by_side(spark, [partial(build.run, ["silver", "gold"]), partial(_new_loads, build, topics)])
+    before = {name: table.read() for name, table in lake.derived.items()}
+    drills.fail_and_finish(_refresh(build, loads))
+    return controls.refresh_totals(before, lake)
+
+
+def _new_loads(build: LayerBuild, topics: Mapping[Feed, Topic]) -> dict[Feed, DataFrame]:
+    """The waiting messages of the build's feeds, as raw rows that are newer than all it has."""
+
+    def loaded(feed: Feed) -> DataFrame:
+        last_load = build.raw(feed).agg(F.max("_ingest_timestamp")).scalar()
+        loaded_at = F.greatest(F.current_timestamp(), last_load + F.expr("INTERVAL 1 SECOND"))
+        return materialize(with_load_lineage(decode(topics[feed].snapshot(), feed), loaded_at, 0))
+
+    return {feed: loaded(feed) for feed in build.exports}
+
+
+def _refresh(build: LayerBuild, loads: Mapping[Feed, DataFrame]) -> LayerRefresh:
+    exports = {feed: build.exports[feed].unionByName(load) for feed, load in loads.items()}
+    return LayerRefresh(build.lake, substations=build.substations, exports=exports)
+
+
+def _restated(grid: Grid, indicators: Sequence[str]) -> list[tuple[DataFrame, DataFrame]]:
+    """Indicator tables before and after a load that comes through the stored curated tables."""
+    spark, lake = grid.spark, Lake(grid.spark)
+
+    def stored_by(job: LayerBuild) -> list[DataFrame]:
+        side_by_side(spark, [job.build_events, job.build_readings])
+        side_by_side(spark, [partial(job.build_indicator, name) for name in indicators])
+        return [lake.derived[name].read() for name in indicators]
+
+    build = LayerBuild(lake, substations=grid.table("substations"), exports=grid.raw_tables)
+    before, loads = side_by_side(spark, [partial(stored_by, build), partial(_new_loads, build, grid.topics)])
+    return list(zip(before, stored_by(_refresh(build, loads))))

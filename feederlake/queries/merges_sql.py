@@ -9,14 +9,14 @@ from feederlake.queries.readings_sql import CURATED_READINGS
 from feederlake.queries.runs_sql import EVENT_LOAD, READING_LOAD
 
 
-def _compared(table: str, key: str) -> str:
+def _compared(table: str, key: str, join: str = "LEFT") -> str:
     """The table rebuilt with the new loads as `n`, beside the table without them as `o`."""
     return f"""
     (WITH all_events AS MATERIALIZED (FROM grid_events UNION ALL BY NAME {EVENT_LOAD}),
           all_readings AS MATERIALIZED (FROM meter_readings UNION ALL BY NAME {READING_LOAD})
      FROM (WITH grid_events AS (FROM all_events), meter_readings AS (FROM all_readings)
-           FROM ({table}))) n
-    LEFT JOIN (SELECT *, true AS was_stored FROM ({table})) o ON {same_key("n", "o", key)}"""
+           SELECT *, true AS is_stored FROM ({table}))) n
+    {join} JOIN (SELECT *, true AS was_stored FROM ({table})) o ON {same_key("n", "o", key)}"""
 
 
 def _loaded(load: str, key: str) -> str:
@@ -32,6 +32,17 @@ def _reclassified(name: str, table: str, figure: str, band: str) -> str:
     FROM {_compared(table, PLACE)}"""
 
 
+def _refreshed(name: str, table: str, key: str, control: str) -> str:
+    return f"""
+    SELECT '{name}' AS table_name, count(is_stored) AS row_count,
+           coalesce(sum(n.{control}), 0)::DOUBLE AS control_total,
+           count(was_stored) AS previous_row_count,
+           coalesce(sum(o.{control}), 0)::DOUBLE AS previous_control_total,
+           count(*) - count(was_stored) AS inserted_rows,
+           count(*) - count(is_stored) AS deleted_rows
+    FROM {_compared(table, key, "FULL")}"""
+
+
 MERGED_EVENTS = f"""
 SELECT n.evento_id,
        CASE WHEN was_stored IS NULL THEN 'inserted' WHEN loaded THEN 'replaced'
@@ -69,3 +80,13 @@ _LOSSES = (
 )
 
 RECLASSIFIED_FEEDERS = f"{_reclassified(*_HEALTH)} UNION ALL {_reclassified(*_LOSSES)}"
+
+REFRESH_TOTALS = " UNION ALL ".join(
+    [
+        _refreshed("eventos_rede_enriquecido", CURATED_EVENTS, "evento_id", "score_criticidade"),
+        _refreshed("leituras_medidor_norm", CURATED_READINGS, "leitura_id", "score_fraude"),
+        _refreshed("kpi_dec_fec_mensal", MONTHLY_CONTINUITY, f"{PLACE}, ano, mes", "dec_horas"),
+        _refreshed("saude_ativo_alimentador", FEEDER_HEALTH, PLACE, "indice_saude"),
+        _refreshed("perdas_comerciais_regional", FEEDER_LOSSES, PLACE, "total_perda_estimada_rs"),
+    ]
+)

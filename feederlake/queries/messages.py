@@ -1,7 +1,7 @@
 """Loading, checking and publishing messages."""
 
-import logging
 import os
+import sys
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,22 +18,13 @@ from feederlake.schemas import ALARMS, EVENTS, READINGS, Feed
 from feederlake.session import new_workspace
 from feederlake.sources import codec
 from feederlake.sources.lake import Lake
-from feederlake.sources.topics import (
-    SERVERS_VARIABLE,
-    TOPIC_NAMES,
-    Broker,
-    FileTopic,
-    KafkaTopic,
-    Topic,
-)
+from feederlake.sources.topics import SERVERS_VARIABLE, TOPIC_NAMES, Broker, FileTopic, Topic
 from feederlake.streaming.ingest import RawLoad, following
 from feederlake.streaming.running import supervise
 
-log = logging.getLogger(__name__)
-
 
 def _ingest(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
-    load = RawLoad(Lake.empty(spark), feed, Grid(spark, folder).topic(feed))
+    load = RawLoad(Lake(spark), feed, Grid(spark, folder).topic(feed))
     load.drain()
     return load.table.read().drop("_ingest_timestamp", "_batch_id")
 
@@ -53,32 +44,46 @@ def ingest_alarms(spark: SparkSession, folder: str) -> DataFrame:
     return _ingest(spark, folder, ALARMS)
 
 
-def follow_live_broker(spark: SparkSession, folder: str) -> DataFrame:
-    """Run one cycle of the 30-second live load, and count what each raw partition received.
+def follow_live_broker(
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    broker: Broker | None = None,
+    seconds: float = 0,
+    batch_size: int | None = None,
+) -> DataFrame:
+    """Load both topics live, and count what each raw partition has received.
 
-    It reads the broker that the environment names, and without one the folder's messages.
-    `python -m feederlake follow` keeps the same load running.
+    All that waits at the start is stored, in however many batches. Then the load goes on every 30
+    seconds for `seconds`, one trigger at least. A later call with the same `target` resumes it.
+    Without a `broker`, it reads the one that the environment names, or else the folder's messages.
     """
-    topics, lake = Grid(spark, folder).topics, Lake.empty(spark)
-    if os.environ.get(SERVERS_VARIABLE):
-        topics = {feed: KafkaTopic.of(spark, Broker.from_environment(), feed) for feed in topics}
+    grid, lake = Grid(spark, folder), Lake(spark, target)
+    if broker is None and os.environ.get(SERVERS_VARIABLE):
+        broker = Broker.from_environment()
+    topic_of = partial(broker.topic, spark) if broker else grid.topic
+    topics = {feed: topic_of(feed, batch_size) for feed in (EVENTS, READINGS)}
+    side_by_side(spark, [RawLoad(lake, feed, topic).drain for feed, topic in topics.items()])
     with following(lake, topics) as loads:
-        supervise(loads, once=True)
+        supervise(loads, seconds)
     return controls.raw_partition_counts(lake)
 
 
 def topic_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Each topic partition's backlog and lost offsets; logs three event messages as a preview."""
+    """Each topic partition's backlog and lost offsets.
+
+    Three event messages are written to standard error as a preview.
+    """
     grid = Grid(spark, folder)
     snapshots = {feed: grid.topic(feed).snapshot() for feed in (EVENTS, READINGS, ALARMS)}
     for message in raw_reports.preview(snapshots[EVENTS]).collect():
-        log.info("Event message with key %s: %s", message.msg_key, message.msg_value)
+        print(f"Event message with key {message.msg_key}: {message.msg_value}", file=sys.stderr)
     return raw_reports.backlog(reduce(DataFrame.union, snapshots.values()))
 
 
 def validate_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the event and reading messages that break their schema, and list the reasons."""
-    lake = Lake.empty(spark)
+    lake = Lake(spark)
 
     def rejected(feed: Feed, topic: Topic) -> tuple[str, DataFrame]:
         screening = Screening(lake, feed)

@@ -28,11 +28,11 @@ def curated_value_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def region_status_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each region's continuity lights, health classes and loss-risk levels."""
-    grid = Grid(spark, folder)
+    grid = Grid(spark, folder).curated_once()
     return overview.region_status_counts(grid.continuity, grid.health, grid.losses)
 
 
 def feeder_leaderboards(spark: SparkSession, folder: str) -> DataFrame:
     """The top five feeders by customers, failures, shortest MTBF, fraud and unsupplied energy."""
-    grid = Grid(spark, folder)
+    grid = Grid(spark, folder).curated_once()
     return overview.leaderboards(grid.events, grid.readings)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feederlake.grid import Grid
 from feederlake.jobs.layers import LayerBuild
-from feederlake.plans import demand, fraud, metering
+from feederlake.plans import balance, demand, fraud, metering
 from feederlake.plans import readings as plans
 from feederlake.reports import curated as reports
 from feederlake.schemas import READINGS
@@ -14,8 +14,8 @@ from feederlake.sources.lake import Lake
 
 def curate_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Store one row per reading, with its consumption, supply quality, anomaly and fraud scores."""
-    lake = Lake.empty(spark)
-    LayerBuild(lake, raw_tables={READINGS: Grid(spark, folder).raw_readings}).build_readings()
+    lake = Lake(spark)
+    LayerBuild(lake, exports={READINGS: Grid(spark, folder).raw_readings}).build_readings()
     return lake.readings.read()
 
 
@@ -37,7 +37,7 @@ def consumption_deltas(spark: SparkSession, folder: str) -> DataFrame:
 def peer_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How far each reading lies from like meters on its feeder, with the baseline used."""
     grid = Grid(spark, folder)
-    return plans.with_scores(grid.differenced_readings, census=grid.raw_readings).select(
+    return plans.with_scores(grid.differenced_readings).select(
         "leitura_id",
         *plans.PEER_KEY,
         "delta_kwh_ajustado",
@@ -52,19 +52,25 @@ def peer_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
 def clipped_peer_baselines(spark: SparkSession, folder: str) -> DataFrame:
     """Each peer group's normal consumption once its outliers are removed."""
     grid = Grid(spark, folder)
-    return fraud.clipped_peer_baselines(grid.differenced_readings, census=grid.raw_readings)
+    return fraud.clipped_peer_baselines(grid.differenced_readings)
 
 
 def interval_aware_fraud_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Fraud scores without the false alarms of meters that send interval energy."""
     raw = Grid(spark, folder).raw_readings
-    return fraud.interval_aware_scores(plans.differenced_readings(raw), census=raw)
+    return fraud.interval_aware_scores(plans.differenced_readings(raw))
 
 
 def suspect_meters(spark: SparkSession, folder: str) -> DataFrame:
     """The meters to inspect, with the evidence against each."""
     grid = Grid(spark, folder)
-    return fraud.suspect_meters(grid.readings, census=grid.raw_readings)
+    return fraud.suspect_meters(grid.readings)
+
+
+def lasting_consumption_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """When each meter's consumption fell against its own past, and whether it stayed low."""
+    grid = Grid(spark, folder)
+    return balance.lasting_consumption_drops(grid.table("meter_history"), grid.table("meters"))
 
 
 def reading_signal_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,5 +127,4 @@ def meter_completeness(spark: SparkSession, folder: str) -> DataFrame:
 def meter_outage_confirmation(spark: SparkSession, folder: str) -> DataFrame:
     """Whether a recorded outage explains each interruption that a meter reports."""
     grid = Grid(spark, folder)
-    census = metering.confirmation_census(grid.raw_readings, grid.raw_events)
-    return metering.outage_confirmation(grid.kept_readings, grid.timed_events, census)
+    return metering.outage_confirmation(grid.kept_readings, grid.timed_events)

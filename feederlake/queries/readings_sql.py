@@ -11,6 +11,7 @@ from feederlake.queries.common_sql import (
     mean,
     newest,
     ranked,
+    utc,
     whole_seconds,
 )
 from feederlake.queries.events_sql import CURATED_EVENTS
@@ -64,7 +65,7 @@ def _scored(differenced: str, peers: str) -> str:
           FROM ({differenced}) WINDOW peers AS (PARTITION BY {peers}))"""
 
 
-_SCORED = _scored(_DIFFERENCED, _PEERS)
+SCORED_READINGS = _scored(_DIFFERENCED, _PEERS)
 
 CONSUMPTION_DELTAS = f"""
 SELECT leitura_id, medidor_id, ts_leitura, kwh_ativo, kwh_ativo_anterior, intervalo_real_min,
@@ -75,7 +76,7 @@ FROM ({_DIFFERENCED})
 PEER_ANOMALY_SCORES = f"""
 SELECT leitura_id, {_PEERS}, delta_kwh_ajustado, media_kwh_alim, stddev_kwh_alim, z_score_consumo,
        score_anomalia, faixa_anomalia
-FROM ({_SCORED})
+FROM ({SCORED_READINGS})
 """
 
 CURATED_READINGS = f"""
@@ -89,7 +90,7 @@ SELECT * EXCLUDE (kwh_ativo_anterior, media_kwh_alim, stddev_kwh_alim, z_score_c
        CASE WHEN fator_potencia >= 0.95 THEN 'EXCELENTE' WHEN fator_potencia >= 0.92 THEN 'BOM'
             WHEN fator_potencia >= 0.85 THEN 'REGULAR' ELSE 'RUIM' END AS classe_fp,
        _ingest_timestamp AS silver_processado_em, '1.0.0' AS versao_silver
-FROM ({_SCORED})
+FROM ({SCORED_READINGS})
 """
 
 CLIPPED_PEER_BASELINES = f"""
@@ -117,7 +118,7 @@ FROM (SELECT leitura_id, medidor_id, {_PEERS}, {day_period("ts_leitura")} AS per
              is_possivel_fraude, is_suspeita_fraude AS was_suspect,
              CASE WHEN fonte_sistema = 'MEDICAO-INTERVALO' THEN kwh_ativo
                   WHEN kwh_ativo_anterior IS NOT NULL THEN delta_kwh END AS consumption_kwh
-      FROM ({_SCORED}))
+      FROM ({SCORED_READINGS}))
 """
 
 INTERVAL_AWARE_FRAUD_SCORES = f"""
@@ -128,7 +129,7 @@ FROM ({_scored(_TRUE_CONSUMPTION, f"{_PEERS}, periodo_dia")})
 
 SUSPECT_METERS = f"""
 WITH numbered AS (
-    SELECT *, row_number() OVER ({_METER}) AS place FROM ({_SCORED}) WHERE medidor_id IS NOT NULL),
+    SELECT *, row_number() OVER ({_METER}) AS place FROM ({SCORED_READINGS}) WHERE medidor_id IS NOT NULL),
 runs AS (
     SELECT *, place - max(if(is_suspeita_fraude, 0, place)) OVER ({_METER}) AS run FROM numbered)
 SELECT medidor_id, last(alimentador_id ORDER BY place) AS alimentador_id,
@@ -145,13 +146,13 @@ SELECT count(*) AS readings, {count_where("is_delta_negativo")} AS negative_delt
        {count_where("is_suspeita_fraude")} AS suspects,
        negative_deltas / nullif(readings, 0) * 100 AS negative_pct,
        suspects / nullif(readings, 0) * 100 AS suspect_pct
-FROM ({_SCORED})
+FROM ({SCORED_READINGS})
 """
 
 TOP_FRAUD_FEEDERS = ranked(
     f"""SELECT alimentador_id, regional, municipio, count(*) AS suspeitas,
                {mean("score_fraude", 1)} AS score_medio
-        FROM ({_SCORED}) WHERE is_suspeita_fraude GROUP BY ALL""",
+        FROM ({SCORED_READINGS}) WHERE is_suspeita_fraude GROUP BY ALL""",
     first="suspeitas DESC",
     ties="alimentador_id, regional, municipio",
     limit=5,
@@ -236,3 +237,26 @@ LEFT JOIN outages
   ON feeder = alimentador_id AND began <= ts_leitura AND ended >= ts_leitura - INTERVAL 15 MINUTE
 GROUP BY ALL
 """
+
+LASTING_DROPS = f"""
+WITH days AS (
+    SELECT medidor_id, {utc("ts_leitura")}::DATE AS day, avg(kwh_intervalo) AS use
+    FROM (FROM meter_history WHERE medidor_id IS NOT NULL
+          QUALIFY registro_id = max(registro_id) OVER (PARTITION BY medidor_id, ts_leitura))
+    WHERE kwh_intervalo >= 0 AND is_leitura_estimada IS NOT TRUE
+    GROUP BY ALL HAVING count(*) >= 48),
+levels AS (
+    SELECT medidor_id, day, use / nullif(median(use) OVER (PARTITION BY tipo, day), 0) AS level
+    FROM days LEFT JOIN meters USING (medidor_id) QUALIFY level IS NOT NULL),
+aged AS (SELECT *, rank() OVER (PARTITION BY medidor_id ORDER BY day DESC) AS age FROM levels),
+candidates AS (
+    SELECT medidor_id, c.day AS change_day, avg(d.level) FILTER (d.day < c.day) AS baseline,
+           avg(d.level) FILTER (d.day >= c.day) / baseline AS ratio,
+           avg(d.level) FILTER (d.age <= 7) / baseline AS recent_ratio
+    FROM levels c JOIN aged d USING (medidor_id) GROUP BY medidor_id, c.day
+    HAVING baseline > 0 AND {count_where("d.day < c.day")} >= 7
+       AND {count_where("d.day >= c.day")} >= 7)
+SELECT * EXCLUDE (baseline), ratio <= 0.6 AND recent_ratio <= 0.6 AS lasting_drop
+FROM (FROM candidates QUALIFY ratio <= min(ratio) OVER (PARTITION BY medidor_id) + 1e-9)
+QUALIFY change_day = min(change_day) OVER (PARTITION BY medidor_id)
+"""

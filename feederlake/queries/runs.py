@@ -1,51 +1,69 @@
-"""Whole layers built into an empty lake, and recovery drills, each with its control totals."""
+"""Whole layers built into a lake, and recovery drills, each with its control totals.
+
+Without a `target`, the lake is a new one in the shared folder. Every run writes its summary to
+standard error.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feederlake.grid import Grid
 from feederlake.jobs import drills
 from feederlake.jobs.layers import LayerBuild
-from feederlake.reports import controls
+from feederlake.reports import controls, overview
 from feederlake.schemas import EVENTS, READINGS
-from feederlake.sources.lake import Lake
+from feederlake.sources.lake import DEFAULT_SCHEMAS, Lake
 
 
-def run_all_layers(spark: SparkSession, folder: str) -> DataFrame:
+def run_all_layers(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Take both topics through raw and curated tables to the three indicator tables."""
-    grid, lake = Grid(spark, folder), Lake.empty(spark)
+    grid, lake = Grid(spark, folder), Lake(spark, target)
     LayerBuild(lake, grid.topics, grid.table("substations")).run()
     return controls.table_totals(lake)
 
 
-def run_bronze_layer(spark: SparkSession, folder: str) -> DataFrame:
+def run_bronze_layer(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Drain both topics into their raw tables, and count what each partition received."""
-    lake = Lake.empty(spark)
+    lake = Lake(spark, target)
     LayerBuild(lake, Grid(spark, folder).topics).run(["bronze"])
     return controls.raw_partition_counts(lake)
 
 
-def _from_raw_tables(grid: Grid) -> LayerBuild:
-    lake = Lake.empty(grid.spark)
-    return LayerBuild(lake, substations=grid.table("substations"), raw_tables=grid.raw_tables)
+def _from_raw_tables(grid: Grid, lake: Lake) -> LayerBuild:
+    return LayerBuild(lake, substations=grid.table("substations"), exports=grid.raw_tables)
 
 
-def run_silver_layer(spark: SparkSession, folder: str) -> DataFrame:
+def run_silver_layer(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Rebuild both curated tables, and account for every raw row by partition."""
-    build = _from_raw_tables(Grid(spark, folder))
+    build = _from_raw_tables(Grid(spark, folder), Lake(spark, target))
     build.run(["silver"])
-    return controls.curated_partition_totals(build.lake, build.raw_tables)
+    return controls.curated_partition_totals(build.lake, {feed: build.raw(feed) for feed in build.exports})
 
 
-def run_gold_layer(spark: SparkSession, folder: str) -> DataFrame:
+def run_gold_layer(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Rebuild the indicator tables from one stored copy of the curated ones, totalled by region."""
-    build = _from_raw_tables(Grid(spark, folder))
+    build = _from_raw_tables(Grid(spark, folder), Lake(spark, target))
     build.run(["silver", "gold"])
     return controls.indicator_region_totals(build.lake)
 
 
+def publish_named_tables(
+    spark: SparkSession,
+    folder: str,
+    target: str | None = None,
+    schemas: Mapping[str, str] = DEFAULT_SCHEMAS,
+    file_format: str = "parquet",
+) -> DataFrame:
+    """Publish the five derived tables in Spark's catalog, and sum up each substation from there."""
+    lake = Lake(spark, target, file_format, schemas)
+    _from_raw_tables(Grid(spark, folder), lake).run(["silver", "gold"])
+    return overview.substation_overview(*(spark.table(table.name) for table in lake.derived.values()))
+
+
 def resume_ingest_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Interrupt and resume the reading load, and show that each message is stored once."""
-    lake = Lake.empty(spark)
+    lake = Lake(spark)
     drills.stop_and_resume(lake, READINGS, Grid(spark, folder).topic(READINGS))
     shown = ["leitura_id", "medidor_id", "kwh_ativo"]
     return controls.copies_per_position(lake.raw(READINGS).read(), shown)
@@ -53,7 +71,7 @@ def resume_ingest_after_stop(spark: SparkSession, folder: str) -> DataFrame:
 
 def replay_after_lost_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
     """Load the event topic twice, and show that the curated events are those of a single load."""
-    grid, lake = Grid(spark, folder), Lake.empty(spark)
+    grid, lake = Grid(spark, folder), Lake(spark)
     drills.load_and_replay(lake, EVENTS, grid.topic(EVENTS))
     LayerBuild(lake, substations=grid.table("substations")).build_events()
     return controls.with_raw_copies(lake.events.read(), lake.raw(EVENTS).read(), EVENTS).select(

@@ -76,3 +76,15 @@ SELECT evento_id, 2 * raw_copies AS raw_copies, _kafka_partition, _kafka_offset,
        duracao_interrupcao_min, classe_aneel, score_criticidade
 FROM {_with_copies(CURATED_EVENTS, "grid_events", "evento_id")}
 """
+
+SUBSTATION_OVERVIEW = f"""
+SELECT regional, subestacao_id, count(classe_aneel) AS events, count(score_fraude) AS readings,
+       {count_where("is_suspeita_fraude")} AS suspect_readings, count(tipo_area) AS feeder_months,
+       {count_where("violacao_alguma")} AS violations,
+       {count_where("classificacao_saude = 'CRITICO'")} AS critical_feeders,
+       min(indice_saude) AS worst_health, coalesce(sum(total_perda_estimada_rs), 0) AS total_loss
+FROM (FROM ({CURATED_EVENTS}) UNION ALL BY NAME FROM ({CURATED_READINGS})
+      UNION ALL BY NAME FROM ({MONTHLY_CONTINUITY}) UNION ALL BY NAME FROM ({FEEDER_HEALTH})
+      UNION ALL BY NAME FROM ({FEEDER_LOSSES}))
+GROUP BY ALL
+"""

@@ -12,7 +12,7 @@ from feederlake.operators.profiles import stack
 from feederlake.schemas import EVENTS, FEEDER_KEY, FEEDER_MONTH_KEY, READINGS, Feed
 from feederlake.sources import lake as names
 from feederlake.sources.lake import RAW_PARTITIONS, RAW_TABLES, Lake
-from feederlake.sources.tables import VersionedTable
+from feederlake.sources.tables import DerivedTable
 
 # The column that is summed as each table's control total.
 CONTROL_COLUMNS = {
@@ -24,6 +24,14 @@ CONTROL_COLUMNS = {
     names.HEALTH: "indice_saude",
     names.LOSSES: "total_perda_estimada_rs",
 }
+# The columns that identify a row of each derived table.
+TABLE_KEYS = {
+    names.CURATED_EVENTS: [EVENTS.id_field],
+    names.CURATED_READINGS: [READINGS.id_field],
+    names.CONTINUITY: FEEDER_MONTH_KEY,
+    names.HEALTH: FEEDER_KEY,
+    names.LOSSES: FEEDER_KEY,
+}
 
 
 def _row_count() -> Column:
@@ -41,6 +49,25 @@ def table_totals(lake: Lake) -> DataFrame:
     return stack("table_name", totals)
 
 
+def refresh_totals(before: Mapping[str, DataFrame], lake: Lake) -> DataFrame:
+    """Each derived table's totals beside those from before, and how many keys came and went."""
+
+    def compared(name: str) -> DataFrame:
+        key, control = TABLE_KEYS[name], F.col(CONTROL_COLUMNS[name])
+        new = lake.derived[name].read().select(*key, F.lit(1).alias("new"), control.alias("new_value"))
+        old = before[name].select(*key, F.lit(1).alias("old"), control.alias("old_value"))
+        return join_on(new, old, key, "full").agg(
+            F.count("new").alias("row_count"),
+            or_else(exact_sum("new_value"), 0).alias("control_total"),
+            F.count("old").alias("previous_row_count"),
+            or_else(exact_sum("old_value"), 0).alias("previous_control_total"),
+            F.count_if(F.isnull("old")).alias("inserted_rows"),
+            F.count_if(F.isnull("new")).alias("deleted_rows"),
+        )
+
+    return stack("table_name", {name: compared(name) for name in before})
+
+
 def raw_partition_counts(lake: Lake, feeds: Sequence[Feed] = (EVENTS, READINGS)) -> DataFrame:
     """What each partition of the raw tables has received."""
 
@@ -67,7 +94,7 @@ def with_raw_copies(curated: DataFrame, raw: DataFrame, feed: Feed) -> DataFrame
 def curated_partition_totals(lake: Lake, raw_tables: Mapping[Feed, DataFrame]) -> DataFrame:
     """The rows of each curated partition, with the raw rows that they stand for."""
 
-    def totals(name: str, table: VersionedTable, feed: Feed) -> DataFrame:
+    def totals(name: str, table: DerivedTable, feed: Feed) -> DataFrame:
         *period, place = table.partition_by
         return (
             with_raw_copies(table.read(), raw_tables[feed], feed)

@@ -1,8 +1,12 @@
 """Reports across the three indicator tables."""
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feederlake.functions.basics import or_else
+from feederlake.functions.numeric import exact_sum
 from feederlake.operators.profiles import stack, value_counts
 from feederlake.operators.ranking import top_k
 from feederlake.plans.continuity import customer_base
@@ -21,6 +25,31 @@ def region_status_counts(continuity: DataFrame, health: DataFrame, losses: DataF
     )
 
 
+def substation_overview(
+    events: DataFrame, readings: DataFrame, continuity: DataFrame, health: DataFrame, losses: DataFrame
+) -> DataFrame:
+    """What the five derived tables hold about each substation of each region."""
+    place, one = ("regional", "subestacao_id"), F.lit(1)
+    parts = [
+        events.select(*place, one.alias("event")),
+        readings.select(*place, one.alias("reading"), "is_suspeita_fraude"),
+        continuity.select(*place, one.alias("month"), "violacao_alguma"),
+        health.select(*place, "classificacao_saude", "indice_saude"),
+        losses.select(*place, "total_perda_estimada_rs"),
+    ]
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return rows.groupBy(*place).agg(
+        F.count("event").alias("events"),
+        F.count("reading").alias("readings"),
+        F.count_if("is_suspeita_fraude").alias("suspect_readings"),
+        F.count("month").alias("feeder_months"),
+        F.count_if("violacao_alguma").alias("violations"),
+        F.count_if(F.col("classificacao_saude") == "CRITICO").alias("critical_feeders"),
+        F.min("indice_saude").alias("worst_health"),
+        or_else(exact_sum("total_perda_estimada_rs"), 0).alias("total_loss"),
+    )
+
+
 def leaderboards(
     events: DataFrame, readings: DataFrame, limit: int = 5, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:

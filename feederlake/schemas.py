@@ -272,6 +272,23 @@ INPUT_TABLES: Mapping[str, Fields] = {
         "data_inspecao": "date",
         "fraude_confirmada": "boolean",
     },
+    "feeder_head_energy": {
+        "medicao_id": "bigint",
+        "ponto_id": "bigint",
+        "alimentador_id": "string",
+        "ts_medicao": "timestamp",
+        "kwh_injetado": "double",
+    },
+    "meter_history": {
+        "registro_id": "bigint",
+        "medidor_id": "string",
+        "tipo_medidor": "string",
+        "ts_leitura": "timestamp",
+        "kwh_intervalo": "double",
+        "tensao_v": "double",
+        "duracao_interrupcao_min": "int",
+        "is_leitura_estimada": "boolean",
+    },
     "tariffs": {"tipo_medidor": "string", "vigente_desde": "date", "tarifa_rs_kwh": "double"},
     "continuity_limits": {
         "tipo_area": "string",

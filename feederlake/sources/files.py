@@ -17,35 +17,43 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
-
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         file_system, path = self._resolve()
         return file_system.exists(path)
 
+    def holds(self, pattern: str) -> bool:
+        """Whether anything in this folder matches a glob pattern."""
+        file_system, path = (self / pattern)._resolve()
+        return bool(file_system.globStatus(path))
+
+    def address(self) -> str:
+        """The absolute address, with its scheme."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toString()
+
     def make_folder(self) -> None:
         """Create the folder and its parents, unless they exist."""
         file_system, path = self._resolve()
         file_system.mkdirs(path)
 
-    def read_text(self) -> str:
-        """The content of a small UTF-8 file."""
+    def read_json(self) -> dict | None:
+        """The content of a small JSON file, or None if there is none."""
         file_system, path = self._resolve()
+        if not file_system.exists(path):
+            return None
         stream = file_system.open(path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Create a UTF-8 file, as `create` does."""
-        self.create(text.encode())
+    def write_json(self, content: dict) -> None:
+        """Set the content of a small JSON file, as `write` does."""
+        self.write(json.dumps(content).encode())
 
-    def create(self, content: bytes) -> None:
-        """Create a file that appears whole or not at all; fail if it exists."""
+    def write(self, content: bytes) -> None:
+        """Set the content of a small file. Readers see all of the old content or all of the new."""
         file_system, path = self._resolve()
         draft = path.suffix(f".{uuid.uuid4().hex}.draft")
         stream = file_system.create(draft, False)
@@ -53,36 +61,17 @@ class Location:
             stream.write(content)
         finally:
             stream.close()
-        if file_system.exists(path) or not file_system.rename(draft, path):
-            raise FileExistsError(f"{self.path} was written by another job in the meantime")
-
+        if file_system.getUri().getScheme() == "file" and file_system.rename(draft, path):
+            return
+        option = self._hadoop("Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        context = self._hadoop("FileContext").getFileContext(file_system.getUri(), file_system.getConf())
+        context.rename(draft, path, options)
 
-@dataclass(frozen=True)
-class Journal:
-    """JSON entries numbered from 1 without gaps, one file each. Entries never change."""
-
-    folder: Location
-
-    def _file(self, number: int) -> Location:
-        return self.folder / f"{number:09d}.json"
-
-    def length(self) -> int:
-        """The number of entries, found by bisection so that a long journal is never listed."""
-        present, absent = 0, 1
-        while self._file(absent).exists():
-            present, absent = absent, absent * 2
-        while absent - present > 1:
-            middle = (present + absent) // 2
-            if self._file(middle).exists():
-                present = middle
-            else:
-                absent = middle
-        return present
+    def _hadoop(self, name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
 
-    def read(self, number: int) -> dict:
-        """The entry with this number."""
-        return json.loads(self._file(number).read_text())
-
-    def write(self, number: int, entry: dict) -> None:
-        """Add an entry; fail if its number is taken."""
-        self._file(number).create_text(json.dumps(entry))
+    def _resolve(self):
+        path = self._hadoop("Path")(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -1,13 +1,17 @@
 """The three stored layers: raw (bronze), curated (silver) and indicators (gold)."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 from feederlake.schemas import ALARMS, EVENTS, READINGS, Feed
 from feederlake.session import new_workspace
 from feederlake.sources.files import Location
-from feederlake.sources.tables import AppendTable, VersionedTable
+from feederlake.sources.tables import DerivedTable, FileTable
 
 LAYERS = ("bronze", "silver", "gold")
+# The catalog schema of each layer, unless others are chosen.
+DEFAULT_SCHEMAS = {layer: layer for layer in LAYERS}
 
 # Stored table names.
 RAW_TABLES = {EVENTS: "eventos_rede_raw", READINGS: "leituras_medidor_raw", ALARMS: "alarmes_raw"}
@@ -18,53 +22,67 @@ HEALTH = "saude_ativo_alimentador"
 LOSSES = "perdas_comerciais_regional"
 
 RAW_PARTITIONS = ("_ano", "_mes", "_dia", "subestacao_id")
+# Each derived table's layer and partitions.
+_DERIVED = {
+    CURATED_EVENTS: ("silver", ("_ano", "_mes", "regional")),
+    CURATED_READINGS: ("silver", ("_ano", "_mes", "subestacao_id")),
+    CONTINUITY: ("gold", ("ano", "mes", "regional")),
+    HEALTH: ("gold", ("regional", "classificacao_saude")),
+    LOSSES: ("gold", ("regional", "nivel_risco_perda")),
+}
 
 
 class Lake:
     """The stored tables of one network, under one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = Location(spark, root)
-        silver, gold = self.root / "silver", self.root / "gold"
-        self.events = VersionedTable(silver / CURATED_EVENTS, ("_ano", "_mes", "regional"))
-        self.readings = VersionedTable(silver / CURATED_READINGS, ("_ano", "_mes", "subestacao_id"))
-        self.continuity = VersionedTable(gold / CONTINUITY, ("ano", "mes", "regional"))
-        self.health = VersionedTable(gold / HEALTH, ("regional", "classificacao_saude"))
-        self.losses = VersionedTable(gold / LOSSES, ("regional", "nivel_risco_perda"))
-
-    @classmethod
-    def empty(cls, spark: SparkSession) -> "Lake":
-        """A new lake in the session's shared folder."""
-        return cls(spark, new_workspace(spark, "lake"))
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        file_format: str = "parquet",
+        schemas: Mapping[str, str] | None = None,
+    ):
+        """Open the lake at `root`, or else a new one in the session's shared folder.
+
+        `schemas` names a catalog schema for each layer whose tables should be entered there.
+        """
+        self.spark, self.file_format, self.schemas = spark, file_format, schemas or {}
+        self.root = Location(spark, root or new_workspace(spark, "lake"))
+        self.derived = {
+            name: DerivedTable(self.root / layer / name, partitions, file_format, self._named(layer, name))
+            for name, (layer, partitions) in _DERIVED.items()
+        }
+        self.events, self.readings, self.continuity, self.health, self.losses = self.derived.values()
 
     def ensure_layers(self) -> list[str]:
-        """Create the layers that are missing, and list the folders of all three."""
+        """Create the layers' folders and schemas where missing, and list the folders."""
+        for schema in self.schemas.values():
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
         folders = [self.root / layer for layer in LAYERS]
         for folder in folders:
             folder.make_folder()
         return [folder.path for folder in folders]
 
-    def raw(self, feed: Feed) -> AppendTable:
+    def raw(self, feed: Feed) -> FileTable:
         """The table that holds every message of a feed, decoded and with its lineage."""
-        return AppendTable(self.root / "bronze" / RAW_TABLES[feed], feed.raw_fields, RAW_PARTITIONS)
+        folder = self.root / "bronze" / RAW_TABLES[feed]
+        return FileTable(folder, feed.raw_fields, RAW_PARTITIONS, self.file_format)
 
-    def tables(self) -> dict[str, AppendTable | VersionedTable]:
+    def tables(self) -> dict[str, FileTable | DerivedTable]:
         """All tables of the three layers by name, whether or not they exist yet."""
-        return {
-            **{name: self.raw(feed) for feed, name in RAW_TABLES.items()},
-            CURATED_EVENTS: self.events,
-            CURATED_READINGS: self.readings,
-            CONTINUITY: self.continuity,
-            HEALTH: self.health,
-            LOSSES: self.losses,
-        }
+        return {name: self.raw(feed) for feed, name in RAW_TABLES.items()} | self.derived
+
+    def register(self, *names: str) -> None:
+        """Enter these tables, or all, in the catalog as they are now.
 
-    def register_views(self) -> None:
-        """Make the tables that exist available to `spark.sql` under their names."""
-        for name, table in self.tables().items():
-            if table.exists():
-                table.read().createOrReplaceTempView(name)
+        Derived tables do that whenever they change. It is needed for the new partitions of a raw
+        table, and for a catalog that does not outlive its session.
+        """
+        self.ensure_layers()
+        for name in names or self.tables():
+            layer, _ = _DERIVED.get(name, ("bronze", RAW_PARTITIONS))
+            if layer in self.schemas and self.tables()[name].exists():
+                self.tables()[name].register(self._named(layer, name))
 
     def progress(self, name: str) -> Location:
         """Where the stream of this name records how far it has come."""
@@ -73,3 +91,6 @@ class Lake:
     def live(self, name: str) -> Location:
         """Where the monitor of this name keeps its tables."""
         return self.root / "live" / name
+
+    def _named(self, layer: str, table: str) -> str | None:
+        return f"{self.schemas[layer]}.{table}" if layer in self.schemas else None

@@ -1,232 +1,191 @@
-"""Partitioned Parquet tables: append-only for raw rows, versioned for derived ones.
+"""Partitioned tables in any of Spark's file formats: appended to, or replaced as a whole.
 
-No stored file is ever changed or deleted here, so a failed job cannot damage a table.
+No data file is ever changed or deleted here, so a failed job cannot damage a table.
 """
 
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feederlake.functions.basics import or_else
-from feederlake.operators.joins import having_key, lacking_key
-from feederlake.operators.skew import fits_one_task
+from feederlake.operators.joins import lacking_key
 from feederlake.schemas import Fields, ddl
-from feederlake.sources.files import Journal, Location
+from feederlake.sources.files import Location
 
-_WRITE = "_write"
-_FIT_FOR_FOLDER = r"^[\p{L}\p{N}][\p{L}\p{N} _.-]{0,49}\z"
-
-
-def _over_all_cores(rows: DataFrame, *key: Column | str) -> DataFrame:
-    """For small writes, whose cost is opening files: Spark would leave them all to one task."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
+# A folder name cannot hold every text: an empty one comes back as null, and a long one fails the
+# write. Such values share one folder, and are kept in a column of their own inside its files.
+_UNFIT = "__UNFIT_TEXT__"
+_FIT = r"^(?!__)\P{Cntrl}{1,50}\z"
 
 
 @dataclass(frozen=True)
-class _Layout:
-    """How a table's rows map to partition folders.
-
-    A folder name cannot hold every text: an empty one comes back as null and a long one fails the
-    write. So the files keep each text partition value as well, and unfit ones get a hashed folder.
-    """
-
-    fields: Fields
-    partition_by: Sequence[str]
-
-    @property
-    def _copies(self) -> dict[str, str]:
-        return {n: f"_exact_{n}" for n in self.partition_by if self.fields[n] == "string"}
-
-    def _folder_value(self, name: str) -> Column:
-        value = F.col(name)
-        if name not in self._copies:
-            return value
-        return F.when(value.rlike(_FIT_FOR_FOLDER), value).otherwise(F.md5(value))
-
-    def partition_name(self) -> Column:
-        """The folder values joined by slashes; the same before and after storage."""
-        values = (self._folder_value(name).cast("string") for name in self.partition_by)
-        return F.concat_ws("/", *(or_else(value, "") for value in values))
-
-    def append(self, rows: DataFrame, folder: Location, **options: str) -> None:
-        """Write one file for each task and partition."""
-        columns = {copy: F.col(name) for name, copy in self._copies.items()}
-        columns |= {name: self._folder_value(name) for name in self._copies}
-        writer = rows.withColumns(columns).write.options(**options)
-        writer.parquet(folder.path, mode="append", partitionBy=list(self.partition_by))
-
-    def read(self, base: Location, folders: Iterable[Location], where: Column | None) -> DataFrame:
-        """Read the partitions that satisfy `where`, with text values as they were written."""
-        stored = {**self.fields, **dict.fromkeys([*self._copies.values(), _WRITE], "string")}
-        reader = base.spark.read.schema(ddl(stored)).option("basePath", base.path)
-        rows = reader.parquet(*(folder.path for folder in folders))
-        if where is not None:
-            rows = rows.where(where)
-        return rows.selectExpr(*(f"{self._copies.get(n, n)} AS {n}" for n in self.fields))
-
-
-@dataclass(frozen=True)
-class AppendTable:
-    """A table with declared columns that only grows. Any Parquet reader can read its folder."""
+class FileTable:
+    """A folder of partitioned files with declared columns, which any Spark job can read."""
 
     folder: Location
     fields: Fields
     partition_by: Sequence[str]
+    file_format: str = "parquet"
 
     def exists(self) -> bool:
-        """Whether anything was ever appended."""
+        """Whether anything was ever written."""
         return self.folder.exists()
 
     def append(self, rows: DataFrame, piece: Column | str) -> None:
-        """Add the rows. Each value of `piece` gets its own file, which splits a hot partition."""
-        key = (*self.partition_by, piece)
-        grouped = _over_all_cores(rows, *key) if fits_one_task(rows) else rows.repartition(*key)
+        """Add the rows. Each value of `piece` may get its own file, which splits a hot partition."""
+        tasks = int(self.folder.spark.conf.get("spark.sql.shuffle.partitions"))
+        self.write(rows.repartition(tasks, *self.partition_by, piece))
+
+    def write(self, rows: DataFrame) -> None:
+        """Add the rows as they lie, one file for each task and partition."""
+        unfit = {name: ~F.col(name).rlike(_FIT) for name in self._texts}
+        columns = {f"_unfit_{name}": F.when(unfit[name], F.col(name)) for name in unfit}
+        columns |= {name: F.when(unfit[name], _UNFIT).otherwise(F.col(name)) for name in unfit}
         # An attempt number of its own keeps this write from adopting the files that a killed one
         # left in the table's staging folder.
         attempt = {"mapreduce.job.application.attempt.id": str(uuid.uuid4().int % 2**31)}
-        layout = _Layout(self.fields, self.partition_by)
-        layout.append(grouped.selectExpr(*self.fields), self.folder, **attempt)
+        writer = rows.select(*self.fields).withColumns(columns).write.options(**attempt)
+        writer.save(self.folder.path, self.file_format, "append", list(self.partition_by))
 
-    def read(self, partitions: Column | None = None) -> DataFrame:
-        """All rows, or those of the partitions that satisfy a predicate."""
-        if not self.exists():
-            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.fields.items())
-            return self.folder.spark.range(0).selectExpr(*nulls)
-        return _Layout(self.fields, self.partition_by).read(self.folder, [self.folder], partitions)
+    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+        """The rows that are there now. A filter on a partition column prunes folders.
 
+        With `partitions`, values of the first partition column, no other folder is even listed.
+        """
+        spark, folders = self.folder.spark, [self.folder]
+        if partitions is not None:
+            folders = [self.folder / f"{self.partition_by[0]}={value}" for value in partitions]
+        if not (paths := [folder.path for folder in folders if folder.exists()]):
+            nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.fields.items())
+            return spark.range(1).selectExpr(*nulls).limit(0)
+        rows = spark.read.load(paths, self.file_format, ddl(self._stored_fields), basePath=self.folder.path)
+        parts = [rows.where(where).selectExpr(*columns) for where, columns in self._selections()]
+        return reduce(DataFrame.union, parts)
 
-@dataclass(frozen=True)
-class Version:
-    """One state of a table: a full write, and the later writes that replaced partitions of it."""
+    def register(self, name: str) -> None:
+        """Enter the table in Spark's catalog, in place of what had that name.
 
-    number: int
-    fields: Fields
-    base: str
-    patches: Mapping[str, str]
+        It is an external table. If it holds a text that is unfit for a folder, it is a view over
+        such a table, which puts the text back and still prunes.
+        """
+        spark, selections = self.folder.spark, self._selections()
+        ready = f"{name}_{uuid.uuid4().hex}"
+        spark.sql(
+            f"CREATE TABLE {ready} ({ddl(self._stored_fields if selections[1:] else self.fields)}) "
+            f"USING {self.file_format} PARTITIONED BY ({', '.join(self.partition_by)}) "
+            f"LOCATION {self.folder.address()!r}"
+        )
+        spark.catalog.recoverPartitions(ready)
+        for earlier in filter(spark.catalog.tableExists, (name, f"{name}_files")):
+            kind = spark.catalog.getTable(earlier).tableType
+            if kind == "MANAGED":
+                raise FileExistsError(f"Replacing the managed table {earlier} would delete its data")
+            spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {earlier}")
+        spark.sql(f"ALTER TABLE {ready} RENAME TO {name}{'_files' if selections[1:] else ''}")
+        if selections[1:]:
+            parts = (f"SELECT {', '.join(own)} FROM {name}_files WHERE {where}" for where, own in selections)
+            spark.sql(f"CREATE VIEW {name} AS {' UNION ALL '.join(parts)}")
 
     @property
-    def writes(self) -> set[str]:
-        """The writes whose files this version uses."""
-        return {self.base, *self.patches.values()}
+    def _texts(self) -> list[str]:
+        return [name for name in self.partition_by if self.fields[name] == "string"]
 
-    def patched(self, partitions: Sequence[str], write: str) -> "Version":
-        """The next version, in which `write` holds the named partitions."""
-        patches = {**self.patches, **dict.fromkeys(partitions, write)}
-        return replace(self, number=self.number + 1, patches=patches)
+    @property
+    def _stored_fields(self) -> Fields:
+        return {**self.fields, **{f"_unfit_{name}": "string" for name in self._texts}}
+
+    def _selections(self) -> list[tuple[str, list[str]]]:
+        """A filter and columns for the ordinary folders, and for those of unfit text if any."""
+        patterns = ("*/" * self.partition_by.index(name) + f"{name}={_UNFIT}" for name in self._texts)
+        if not any(map(self.folder.holds, patterns)):
+            return [("true", list(self.fields))]
+        unfit = " OR ".join(f"{name} <=> '{_UNFIT}'" for name in self._texts)
+        restored = {name: f"coalesce(_unfit_{name}, {name}) AS {name}" for name in self._texts}
+        return [
+            (f"NOT ({unfit})", list(self.fields)),
+            (unfit, [restored.get(name, name) for name in self.fields]),
+        ]
 
 
 @dataclass(frozen=True)
-class VersionedTable:
-    """A table that is replaced or merged into in one step.
+class DerivedTable:
+    """A table that is computed from raw batches, and changes in one step.
 
-    Each change writes a new folder and then publishes a small file that names the folders in use.
-    Until that file appears, readers see the earlier version. Rows are shuffled by partition first,
-    unless `gather` is off because the partitions are very few.
+    Each change writes a new folder and then switches the one small file that names the current
+    folder. If the table has a `name`, its entry in Spark's catalog is switched too. Rows are
+    shuffled by partition first, unless `gather` is off because the partitions are very few.
     """
 
     folder: Location
-    partition_by: Sequence[str] = ()
+    partition_by: Sequence[str]
+    file_format: str = "parquet"
+    name: str | None = None
     gather: bool = True
 
-    @property
-    def _journal(self) -> Journal:
-        return Journal(self.folder / "_versions")
-
-    def _write_folder(self, write: str) -> Location:
-        return self.folder / f"{_WRITE}={write}"
-
-    def _write(self, rows: DataFrame, write: str | None = None) -> str:
-        """Add rows to an unpublished write, by default a new one, and return its name."""
-        write = write or f"w{uuid.uuid4().hex}"
-        layout = _Layout(dict(rows.dtypes), self.partition_by)
-        layout.append(self._grouped(rows), self._write_folder(write))
-        return write
-
-    def _grouped(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows for few, large files; a rebalance splits hot ones."""
-        if not (self.gather and self.partition_by):
-            return rows
-        if fits_one_task(rows):
-            return _over_all_cores(rows, *self.partition_by)
-        return rows.hint("rebalance", *self.partition_by)
-
     def exists(self) -> bool:
-        """Whether a version was ever published."""
-        return self._journal.length() > 0
+        """Whether the table was ever built."""
+        return self._pointer.exists()
 
-    def version(self, number: int | None = None) -> Version:
-        """The latest published version, or an earlier one by its number, which starts at 1."""
-        number = number or self._journal.length()
-        if not number:
+    def current(self) -> FileTable:
+        """The folder that holds the table now. It never changes, whatever happens to the table."""
+        pointer = self._pointer.read_json()
+        if pointer is None:
             raise FileNotFoundError(f"The table {self.folder.path} has not been built yet")
-        return Version(**self._journal.read(number))
-
-    def read(
-        self, version: Version | None = None, partitions: Sequence[str] | None = None
-    ) -> DataFrame:
-        """The rows of the latest or the given version.
-
-        `partitions` narrows the read to those named, as in "2026/3/SE01".
-        """
-        version = version or self.version()
-        layout = _Layout(version.fields, self.partition_by)
-        write, name = F.col(_WRITE), layout.partition_name()
-        live = write == version.base
-        if version.patches:
-            patches = [owner + partition for partition, owner in version.patches.items()]
-            live = (live & ~name.isin(*version.patches)) | F.concat(write, name).isin(patches)
-        if partitions is not None:
-            live &= name.isin(list(partitions))
-        return layout.read(self.folder, map(self._write_folder, sorted(version.writes)), live)
-
-    def publish(self, version: Version) -> None:
-        """Make a draft the latest version; fail if another job has changed the table since."""
-        self._journal.write(version.number, asdict(version))
-
-    def replace(self, rows: DataFrame) -> None:
-        """Replace all rows and the schema."""
-        number = self._journal.length() + 1
-        self.publish(Version(number, dict(rows.dtypes), self._write(rows), {}))
-
-    def replace_partitions(self, rows: DataFrame, partitions: Sequence[str]) -> None:
-        """Make `rows` the whole content of the named partitions, and leave the others alone."""
-        if self.exists():
-            self.publish(self.version().patched(partitions, self._write(rows)))
-        else:
-            self.replace(rows)
-
-    def draft_merge(
-        self, rows: DataFrame, key: Sequence[str], scope: DataFrame | None = None
-    ) -> Version:
-        """Write, without publishing, the version that `merge` describes."""
-        current = self.version()
-        write = self._write(rows.selectExpr(*current.fields))
-        arriving = self.read(replace(current, base=write, patches={}))
-        scope = arriving if scope is None else scope
-
-        changing = having_key(self.read(current), scope, key).union(arriving)
-        name = _Layout(current.fields, self.partition_by).partition_name()
-        touched = [row[0] for row in changing.select(name).distinct().collect()]
-        self._write(lacking_key(self.read(current, touched), scope, key), write)
-        return current.patched(touched, write)
-
-    def merge(self, rows: DataFrame, key: Sequence[str], scope: DataFrame | None = None) -> None:
+        return self._files(**pointer)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.current().read()
+
+    def register(self, name: str) -> None:
+        """Enter the current rows in Spark's catalog."""
+        self.current().register(name)
+
+    def replace(self, rows: DataFrame, batches: DataFrame | None = None) -> None:
+        """Replace all rows and the schema. `batches` records which raw rows they stand for."""
+        self._switch(self._gathered(rows), batches)
+
+    def merge(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        scope: DataFrame | None = None,
+        batches: DataFrame | None = None,
+    ) -> None:
         """Put `rows` in place of the stored rows whose key occurs in `scope`, null matching null.
 
-        The default scope is `rows`, which makes this an upsert; a wider one also deletes. Only the
-        partitions that gain or lose a row are rewritten.
+        The default scope is `rows`, which makes this an upsert; a wider one also deletes. The other
+        stored rows are copied as they lie.
         """
-        self.publish(self.draft_merge(rows, key, scope))
+        kept = lacking_key(self.read(), rows if scope is None else scope, key)
+        self._switch(kept.unionByName(self._gathered(rows)), batches)
+
+    @property
+    def _pointer(self) -> Location:
+        return self.folder / "_current.json"
 
-    def compact(self) -> None:
-        """Rewrite the table as one write, after many merges have scattered it."""
-        self.replace(self.read())
+    def _files(self, location: str, fields: Fields) -> FileTable:
+        return FileTable(self.folder / location, fields, self.partition_by, self.file_format)
 
-    def superseded_folders(self) -> list[str]:
-        """The folders that only earlier versions use, which their owner may expire."""
-        latest = self.version()
-        earlier = {w for number in range(1, latest.number) for w in self.version(number).writes}
-        return [self._write_folder(write).path for write in sorted(earlier - latest.writes)]
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Gather each partition's rows for few, large files; a rebalance splits hot ones."""
+        return rows.hint("rebalance", *self.partition_by) if self.gather else rows
+
+    def _switch(self, rows: DataFrame, batches: DataFrame | None) -> None:
+        pointer = {"location": uuid.uuid4().hex, "fields": dict(rows.dtypes)}
+        files = self._files(**pointer)
+        files.write(rows)
+        if batches is not None:
+            absorbed_batches(files).write(batches)
+        if self.name:
+            files.register(self.name)
+        self._pointer.write_json(pointer)
+
+
+def absorbed_batches(table: FileTable) -> FileTable:
+    """The list of raw batches behind a derived table. It lies in its folder, hidden from readers."""
+    fields = {"kind": "string", "_ingest_timestamp": "timestamp", "_batch_id": "bigint", "size": "bigint"}
+    return FileTable(table.folder / "_batches" / "list", fields, ())

@@ -75,11 +75,19 @@ class FileTopic:
 
 @dataclass(frozen=True)
 class Broker:
-    """How to reach Kafka: in plain text, or over SASL_SSL when there are credentials."""
+    """How to reach Kafka: in plain text, or over SASL_SSL when there are credentials.
+
+    Attributes:
+        topic_names: The topic of each kind of feed, where it is not the usual one.
+        extra_options: Further options for Spark's Kafka source and sink, such as
+            `kafka.request.timeout.ms`. They override those that are set here.
+    """
 
     servers: str
     username: str | None = None
     password: str | None = field(default=None, repr=False)
+    topic_names: Mapping[str, str] = field(default_factory=dict)
+    extra_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
         if bool(self.username) != bool(self.password):
@@ -93,17 +101,23 @@ class Broker:
             raise ValueError(f"Set {SERVERS_VARIABLE} to the broker's host:port list.")
         return cls(servers, environment.get(USERNAME_VARIABLE), environment.get(PASSWORD_VARIABLE))
 
+    def topic(self, spark: SparkSession, feed: Feed, batch_messages: int | None = None) -> "KafkaTopic":
+        """The topic of a feed."""
+        name = self.topic_names.get(feed.kind, TOPIC_NAMES[feed])
+        return KafkaTopic(spark, self, name, batch_messages or BATCH_MESSAGES[feed])
+
     def options(self) -> dict[str, str]:
         """The connection options of Spark's Kafka source and sink."""
         options = {"kafka.bootstrap.servers": self.servers}
         if not self.username:
-            return options
+            return {**options, **self.extra_options}
         user, secret = (re.sub(r'([\\"])', r"\\\1", s) for s in (self.username, self.password))
         module = "org.apache.kafka.common.security.plain.PlainLoginModule"
         return options | {
             "kafka.security.protocol": "SASL_SSL",
             "kafka.sasl.mechanism": "PLAIN",
             "kafka.sasl.jaas.config": f'{module} required username="{user}" password="{secret}";',
+            **self.extra_options,
         }
 
 
@@ -117,20 +131,14 @@ class KafkaTopic:
     batch_messages: int = 5_000
     task_messages: int = 500_000
 
-    @classmethod
-    def of(
-        cls, spark: SparkSession, broker: Broker, feed: Feed, batch_messages: int | None = None
-    ) -> "KafkaTopic":
-        """The usual topic of a feed."""
-        return cls(spark, broker, TOPIC_NAMES[feed], batch_messages or BATCH_MESSAGES[feed])
-
     def read_options(self) -> dict[str, str]:
         """Start at the earliest message, skip expired offsets, and split busy partitions."""
-        return self.broker.options() | {
+        return {
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
             "maxRecordsPerPartition": str(self.task_messages),
+            **self.broker.options(),
         }
 
     def stream(self) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feederlake.schemas import Feed
 from feederlake.sources.codec import decode, with_load_lineage
-from feederlake.sources.files import Journal
 from feederlake.sources.lake import RAW_TABLES, Lake
 from feederlake.sources.topics import Topic
 from feederlake.streaming.running import TRIGGER_SECONDS, run_until_drained, running
@@ -35,15 +34,15 @@ class _Notes:
 class RawLoad:
     """Appends one topic's messages to a raw table, decoded and with lineage, dropping nothing.
 
-    Spark repeats a batch that was stored but not recorded. So each batch is noted in a journal
-    inside the checkpoint before it is stored, and one that comes again skips the rows it has left.
+    Spark repeats a batch that was stored but not recorded. So each batch is noted inside the
+    checkpoint before it is stored, and one that comes again skips the rows it has left.
     """
 
     def __init__(self, lake: Lake, feed: Feed, topic: Topic, progress_name: str | None = None):
         self.lake, self.feed, self.topic = lake, feed, topic
         self.table = lake.raw(feed)
         self.progress = lake.progress(progress_name or RAW_TABLES[feed])
-        self._journal = Journal(self.progress / "journal")
+        self._notes_file = self.progress / "notes.json"
 
     def drain(self, time_limit: float | None = None) -> None:
         """Load the backlog and stop.
@@ -57,6 +56,7 @@ class RawLoad:
         self._note(replace(notes, drain_started=started))
         run_until_drained(self._writer(F.timestamp_micros(F.lit(started))), time_limit)
         self._note(replace(self._notes(), drain_started=None))
+        self.lake.register(RAW_TABLES[self.feed])
 
     @contextmanager
     def following(self, every_seconds: int = TRIGGER_SECONDS) -> Iterator[StreamingQuery]:
@@ -75,11 +75,11 @@ class RawLoad:
         self.table.append(rows, piece=F.floor(F.col("_kafka_offset") / _OFFSETS_PER_FILE))
 
     def _notes(self) -> _Notes:
-        entries = self._journal.length()
-        return _Notes(**self._journal.read(entries)) if entries else _Notes(_now_micros())
+        noted = self._notes_file.read_json()
+        return _Notes(**noted) if noted else _Notes(_now_micros())
 
     def _note(self, notes: _Notes) -> None:
-        self._journal.write(self._journal.length() + 1, asdict(notes))
+        self._notes_file.write_json(asdict(notes))
 
     def _writer(self, loaded_at: Column) -> DataStreamWriter:
         def store_batch(decoded: DataFrame, batch_id: int) -> None:
@@ -92,8 +92,9 @@ class RawLoad:
         """Earlier progress records used the same batch numbers, but before `since_micros`."""
         day = F.make_date("_ano", "_mes", "_dia")
         first_day = rows.agg(F.min(day)).first()[0]
-        stored = self.table.read(partitions=day >= first_day).where(
-            (F.col("_batch_id") == batch_id)
+        stored = self.table.read().where(
+            (day >= first_day)
+            & (F.col("_batch_id") == batch_id)
             & (F.col("_ingest_timestamp") >= F.timestamp_micros(F.lit(since_micros)))
         )
         return rows.join(stored, ["_kafka_partition", "_kafka_offset"], "left_anti")

@@ -21,7 +21,7 @@ from feederlake.schemas import ALARMS, BROKER_ORDER, EVENTS, OUTAGE_START, READI
 from feederlake.sources.codec import decode
 from feederlake.sources.lake import Lake
 from feederlake.sources.topics import Topic
-from feederlake.streaming.periods import PeriodMonitor
+from feederlake.streaming.cells import CELL, CellMonitor
 
 
 def timely(decoded: DataFrame, feed: Feed, time: str, max_delay_seconds: int) -> DataFrame:
@@ -31,7 +31,7 @@ def timely(decoded: DataFrame, feed: Feed, time: str, max_delay_seconds: int) ->
     return timed.dropna(subset=[feed.id_field, "alimentador_id"]).where(on_time)
 
 
-class OutageTracker(PeriodMonitor):
+class OutageTracker(CellMonitor):
     """Which outages are closed, still open, or expired because no end came in time."""
 
     name = "outage_tracker"
@@ -45,15 +45,12 @@ class OutageTracker(PeriodMonitor):
         events: Topic,
         policy: Policy = DEFAULT_POLICY,
         max_delay_seconds: int = DAY_SECONDS,
-        period_seconds: int = DAY_SECONDS,
-        forget_after: str | None = None,
     ):
         self._policy = policy
-        self.period_seconds = max(period_seconds, policy.max_outage_seconds)
         counted = timely(decode(events.stream(), EVENTS), EVENTS, self.time, max_delay_seconds)
         details = ("tipo_evento", "alimentador_id", "clientes_afetados", "duracao_estimada_min")
         messages = counted.select(*self.identity, self.time, *details, *BROKER_ORDER)
-        super().__init__(lake, messages, forget_after)
+        super().__init__(lake, messages, F.col("alimentador_id"), self.time, policy.max_outage_seconds)
 
     def results(self, counted: DataFrame) -> Mapping[str, DataFrame]:
         starts = with_durations(counted, self._policy).where(F.col("tipo_evento") == OUTAGE_START)
@@ -64,9 +61,9 @@ class OutageTracker(PeriodMonitor):
             "ts_fim",
             "duracao_interrupcao_min",
             "clientes_afetados",
-            "period",
+            *CELL,
         )
-        clock = counted.groupBy("period").agg(F.max("ts_evento").alias("latest"))
+        clock = counted.groupBy(*CELL).agg(F.max("ts_evento").alias("latest"))
         return {"outages": outages, "clock": clock}
 
     def read(self) -> DataFrame:
@@ -77,31 +74,24 @@ class OutageTracker(PeriodMonitor):
         return self.stored("outages").withColumn("outage_state", state)
 
 
-class VoltageMonitor(PeriodMonitor):
+class VoltageMonitor(CellMonitor):
     """Each feeder's voltage quality by quarter of an hour."""
 
     name = "feeder_voltage"
     identity = ("leitura_id",)
     time = "ts_leitura"
-    period_seconds = READING_SLOT_SECONDS
 
-    def __init__(
-        self,
-        lake: Lake,
-        readings: Topic,
-        max_delay_seconds: int = HOUR_SECONDS,
-        forget_after: str | None = None,
-    ):
+    def __init__(self, lake: Lake, readings: Topic, max_delay_seconds: int = HOUR_SECONDS):
         decoded = decode(readings.stream(), READINGS)
         counted = with_supply_quality(timely(decoded, READINGS, self.time, max_delay_seconds))
         details = ("alimentador_id", "classe_tensao_aneel", "desvio_tensao_pct")
         messages = counted.select(*self.identity, self.time, *details, *BROKER_ORDER)
-        super().__init__(lake, messages, forget_after)
+        super().__init__(lake, messages, F.col("alimentador_id"), self.time, READING_SLOT_SECONDS)
 
     def results(self, counted: DataFrame) -> Mapping[str, DataFrame]:
-        start = slot_start(slot_number(F.col(self.time), self.period_seconds), self.period_seconds)
+        start = slot_start(F.col("period"), READING_SLOT_SECONDS)
         quality = F.col("classe_tensao_aneel")
-        slots = counted.groupBy("alimentador_id", start.alias("slot_start"), "period").agg(
+        slots = counted.groupBy("alimentador_id", start.alias("slot_start"), *CELL).agg(
             F.count("*").alias("readings"),
             F.count_if(quality == "CRITICA").alias("critical_readings"),
             F.count_if(quality == "PRECARIA").alias("precarious_readings"),
@@ -113,7 +103,7 @@ class VoltageMonitor(PeriodMonitor):
         return self.stored("slots")
 
 
-class AlarmMatcher(PeriodMonitor):
+class AlarmMatcher(CellMonitor):
     """Grave events beside their alarms, showing silent relays and alarms without a cause."""
 
     name = "alarm_matching"
@@ -127,14 +117,14 @@ class AlarmMatcher(PeriodMonitor):
         events: Topic,
         alarms: Topic,
         max_apart_seconds: int = 600,
-        period_seconds: int = DAY_SECONDS,
-        forget_after: str | None = None,
+        period_seconds: int = 6 * HOUR_SECONDS,
     ):
         self._max_apart_seconds = max_apart_seconds
         self.period_seconds = max(period_seconds, max_apart_seconds)
         grave = self._side(decode(events.stream(), EVENTS).where(is_grave()), EVENTS, "evento_id")
         raised = self._side(decode(alarms.stream(), ALARMS), ALARMS, "evento_id_origem")
-        super().__init__(lake, grave.union(raised), forget_after)
+        subject = F.coalesce("cause", "record_id")
+        super().__init__(lake, grave.union(raised), subject, self.time, self.period_seconds)
 
     @staticmethod
     def _side(decoded: DataFrame, feed: Feed, cause: str) -> DataFrame:
@@ -164,8 +154,9 @@ class AlarmMatcher(PeriodMonitor):
             .otherwise("matched")
         )
         period = slot_number(F.coalesce(*times), self.period_seconds)
+        subject = F.coalesce("evento_id", "cause", "alarme_id")
         matches = explained.unionByName(silent, allowMissingColumns=True).select(
-            "evento_id", "alarme_id", outcome.alias("outcome"), *times, period.alias("period")
+            "evento_id", "alarme_id", outcome.alias("outcome"), *times, subject.alias("subject"), period.alias("period")
         )
         return {"matches": matches}
 

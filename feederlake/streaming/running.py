@@ -1,5 +1,6 @@
 """Starting, awaiting and stopping streaming queries."""
 
+import math
 import time
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -32,15 +33,20 @@ def running(
         query.stop()
 
 
-def supervise(queries: Sequence[StreamingQuery], once: bool = False) -> None:
+def supervise(queries: Sequence[StreamingQuery], seconds: float = math.inf) -> None:
     """Wait until a query ends, and raise its error if it failed.
 
-    With `once`, return as soon as every query has completed a trigger.
+    After `seconds`, return as soon as every query has completed a trigger and waits for the next.
     """
+    deadline = time.monotonic() + seconds
     while all(query.isActive for query in queries):
-        if once and all(query.lastProgress is not None for query in queries):
+        if time.monotonic() >= deadline and all(map(_between_triggers, queries)):
             return
         time.sleep(_POLL_SECONDS)
     for query in queries:
         if error := query.exception():
             raise error
+
+
+def _between_triggers(query: StreamingQuery) -> bool:
+    return query.lastProgress is not None and not query.status["isTriggerActive"]

@@ -1,5 +1,6 @@
 """Live totals of the event and reading streams, as a control room would display them."""
 
+import json
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
@@ -11,19 +12,18 @@ from feederlake.functions.events import is_grave
 from feederlake.schemas import BROKER_ORDER, EVENTS, READINGS, Feed
 from feederlake.sources.codec import decode
 from feederlake.sources.lake import Lake
-from feederlake.sources.tables import VersionedTable
 from feederlake.sources.topics import Topic
 
 
 class LiveTotals(ABC):
-    """A one-row table that every batch refreshes from a checkpointed streaming aggregate."""
+    """One row of totals, in a JSON file that every batch refreshes from a streaming aggregate."""
 
     name: str
     feed: Feed
 
     def __init__(self, lake: Lake, topic: Topic):
         self._lake, self._topic = lake, topic
-        self._table = VersionedTable(lake.live(self.name))
+        self._file = lake.live(self.name) / "totals.json"
 
     @abstractmethod
     def totals(self, decoded: DataFrame) -> DataFrame:
@@ -35,14 +35,15 @@ class LiveTotals(ABC):
             self.totals(decode(self._topic.stream(), self.feed))
             .writeStream.outputMode("complete")
             .option("checkpointLocation", self._lake.progress(self.name).path)
-            .foreachBatch(lambda totals, _batch_id: self._table.replace(totals))
+            .foreachBatch(lambda totals, _batch_id: self._file.write_json(totals.collect()[0].asDict()))
         )
 
     def read(self) -> DataFrame:
         """The totals so far, which are zero before the first batch."""
-        if self._table.exists():
-            return self._table.read()
-        return self.totals(decode(self._topic.snapshot().limit(0), self.feed))
+        zeros = self.totals(decode(self._topic.snapshot().limit(0), self.feed))
+        if (stored := self._file.read_json()) is None:
+            return zeros
+        return self._lake.spark.range(1).select(F.inline(F.array(F.from_json(F.lit(json.dumps(stored)), zeros.schema))))
 
 
 class EventTotals(LiveTotals):

@@ -6,7 +6,6 @@ from pathlib import Path
 
 import pytest
 
-from feederlake.operators.skew import GROUP_ROWS_SETTING
 from feederlake.session import build_session
 from feederlake.sources.lake import Lake
 from tests.awkward import write_awkward_folder
@@ -35,6 +34,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Sao_Paulo",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": _QUICK_START_JVM,
     }
@@ -81,9 +81,3 @@ def settings(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
-
-
-@pytest.fixture
-def tiny_tasks(settings):
-    """Makes groups of more than ten rows count as too large for one task."""
-    settings({GROUP_ROWS_SETTING: "10", "spark.sql.adaptive.coalescePartitions.enabled": "false"})

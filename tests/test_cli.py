@@ -10,6 +10,10 @@ from feederlake.schemas import ALARMS
 from tests.builders import add_file, event, message, reading
 
 
+def summary_of(capsys):
+    return [json.loads(line) for line in capsys.readouterr().err.splitlines() if line[:1] == "{"]
+
+
 def test_list_describes_every_query(capsys):
     assert main(["list"]) == 0
     lines = capsys.readouterr().out.splitlines()
@@ -23,15 +27,18 @@ def test_a_folder_is_built_and_then_queried(spark, tmp_path, capsys):
     add_file(folder, "event_messages", [message(outage)])
     add_file(folder, "reading_messages", [message(reading("r"))])
     add_file(folder, "substations", [])
+    add_file(folder, "meter_readings", [reading("exported"), reading("r")])
     (tmp_path / "policy.json").write_text('{"dec_limits": {"URBANA": 20}}')
 
     assert main(["run", folder, "--policy", str(tmp_path / "policy.json")]) == 0
-    summary = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+    summary = summary_of(capsys)
     assert [stage["status"] for stage in summary] == ["succeeded"] * 7
+    assert summary[3]["outcome"] == "Curation(read=3, kept=2, removed=1)"
+    assert Grid(spark, folder).raw_readings.count() == 3
 
     main(["query", folder, "dec_violations", "--output", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).first().pct_limite_dec == 150.0
-    main(["sql", folder, "SELECT semaforo_dec FROM kpi_dec_fec_mensal"])
+    main(["sql", folder, "SELECT semaforo_dec FROM gold.kpi_dec_fec_mensal"])
     assert "VERMELHO" in capsys.readouterr().out
     main(["monitor", folder, "event_totals", "--once"])
     assert "FALHA_EQUIPAMENTO" in capsys.readouterr().out
@@ -52,5 +59,5 @@ def test_published_alarms_can_be_screened_and_loaded(spark, tmp_path, capsys):
 
 def test_a_failed_run_prints_its_summary_and_exits_with_an_error(spark, tmp_path, capsys):
     assert main(["run", str(tmp_path), "--layers", "gold"]) == 1
-    summary = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+    summary = summary_of(capsys)
     assert [stage["status"] for stage in summary] == ["failed", "skipped", "skipped"]

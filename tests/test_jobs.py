@@ -6,8 +6,9 @@ from unittest.mock import Mock
 
 import pytest
 
+from feederlake.jobs import drills
 from feederlake.jobs.layers import LayerBuild
-from feederlake.jobs.merges import Restatement, refresh
+from feederlake.jobs.merges import LayerRefresh
 from feederlake.jobs.stages import RunFailed, Stage, run_stages
 from feederlake.plans.events import curate_events
 from feederlake.plans.readings import curate_readings
@@ -19,6 +20,7 @@ from tests.builders import at, by_key, event, raw_events, raw_readings, reading,
 from tests.compare import assert_same_frames
 
 LATER = {"_ingest_timestamp": at(days=30), "_mes": 2}
+DERIVED = ["silver", "gold"]
 
 
 def test_a_stage_is_retried(spark):
@@ -61,7 +63,20 @@ def test_a_run_without_its_inputs_is_refused(lake, layers):
 
 def test_curation_reports_the_repeats_it_removed(spark, lake):
     raw = raw_readings(spark, [reading(name) for name in ("a", "a", "b", None, None)])
-    assert LayerBuild(lake, raw_tables={READINGS: raw}).build_readings() == (5, 3, 2)
+    assert LayerBuild(lake, exports={READINGS: raw}).build_readings() == (5, 3, 2)
+
+
+def test_readings_are_not_curated_once_the_events_have_failed(spark, lake):
+    with pytest.raises(RunFailed) as failure:
+        LayerBuild(lake, substations=table(spark, "feeders")).run(["silver"])
+    assert [stage.status for stage in failure.value.summary] == ["failed", "skipped"]
+    assert not lake.readings.exists()
+
+
+def test_a_lake_without_raw_rows_builds_empty_tables(spark, lake):
+    summary = LayerBuild(lake, substations=table(spark, "substations")).run(DERIVED)
+    assert summary[0].outcome == "Curation(read=0, kept=0, removed=0)"
+    assert all(stored.read().isEmpty() for stored in lake.derived.values())
 
 
 def test_only_starts_whose_duration_changes_are_revised(spark):
@@ -99,11 +114,15 @@ def receive(lake, events, readings):
     lake.raw(READINGS).append(raw_readings(lake.spark, readings), piece="_batch_id")
 
 
+def refresh_of(build):
+    return LayerRefresh(**vars(build))
+
+
 def assert_equal_to_a_rebuild(build):
     lake = build.lake
     tables = (lake.events, lake.readings, lake.continuity, lake.health, lake.losses)
     merged = [stored.read() for stored in tables]
-    build.run(["silver", "gold"])
+    build.run(DERIVED)
     for rows, rebuilt in zip(merged, tables):
         assert_same_frames(rows, rebuilt.read())
 
@@ -113,13 +132,13 @@ def test_a_refresh_with_awkward_rows_equals_a_full_rebuild(spark, lake):
     feeds = (tables["grid_events"], tables["meter_readings"])
     build = LayerBuild(lake, substations=table(spark, "substations", tables["substations"]))
     receive(lake, *(rows[30:] for rows in feeds))
-    build.run(["silver", "gold"])
+    build.run(DERIVED)
     receive(lake, *([row | LATER for row in rows[:30]] for rows in feeds))
-    refresh(lake, build.substations, overlap_seconds=0)
+    refresh_of(build).run(DERIVED)
     assert_equal_to_a_rebuild(build)
 
 
-def test_a_refresh_after_a_failed_one_equals_a_full_rebuild(spark, lake, monkeypatch):
+def test_a_refresh_after_a_failed_one_equals_a_full_rebuild(spark, lake):
     calm = {"alimentador_id": "S2-AL06", "subestacao_id": "S2", "regional": "Sul"}
     earliest = {"_ingest_timestamp": at(days=-1)}
     moved = {"alimentador_id": "S1-AL04", **LATER}
@@ -134,12 +153,28 @@ def test_a_refresh_after_a_failed_one_equals_a_full_rebuild(spark, lake, monkeyp
     )
     substations = table(spark, "substations")
     build = LayerBuild(lake, substations=substations)
-    build.run(["silver", "gold"])
+    build.run(DERIVED)
 
     receive(lake, [event("moves", **moved)], [reading("moves", 5.0, medidor_id="M3", **moved)])
-    with monkeypatch.context() as broken:
-        broken.setattr(Restatement, "merge_continuity", Mock(side_effect=OSError))
-        with pytest.raises(OSError):
-            refresh(lake, substations)
-    refresh(lake, substations)
+    drills.fail_and_finish(refresh_of(build))
     assert_equal_to_a_rebuild(build)
+
+
+def test_a_refresh_finds_old_stamps_and_what_only_silver_has_taken(spark, lake):
+    def receive_feeder(name, **lineage):
+        fields = {"alimentador_id": name, **lineage}
+        receive(lake, [event(name, **fields)], [reading(name, medidor_id=name, **fields)])
+
+    build = LayerBuild(lake, substations=table(spark, "substations"))
+    receive_feeder("first")
+    refresh_of(build).run(DERIVED)
+    receive_feeder("in silver only", **LATER)
+    build.run(["silver"])
+    receive_feeder("stamped long ago", _ingest_timestamp=at(days=-400))
+    receive_feeder("rest of the first batch")
+    refresh_of(build).run(DERIVED)
+    assert [stored.read().count() for stored in lake.derived.values()] == [4] * 5
+
+    folders = [stored.current().folder.path for stored in lake.derived.values()]
+    refresh_of(build).run(DERIVED)
+    assert [stored.current().folder.path for stored in lake.derived.values()] == folders

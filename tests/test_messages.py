@@ -9,7 +9,7 @@ from feederlake.queries.common_sql import newest
 from feederlake.queries.messages import publish_messages
 from feederlake.schemas import EVENTS, MESSAGE_FIELDS, READINGS
 from feederlake.sources import codec
-from feederlake.sources.topics import Broker, FileTopic, KafkaTopic, from_kafka_records
+from feederlake.sources.topics import Broker, FileTopic, from_kafka_records
 from tests.builders import NOON, at, by_key, event, frame, message, raw_events
 from tests.compare import assert_same_frames, run_sql
 
@@ -121,13 +121,21 @@ def test_screening_gives_the_first_reason_and_keeps_the_bytes(spark, lake):
 
 def test_a_plain_broker_is_read_from_the_start_and_may_lose_offsets(spark):
     broker = Broker.from_environment({"KAFKA_BOOTSTRAP_SERVERS": "broker.example:9092"})
-    topic = KafkaTopic.of(spark, broker, READINGS)
+    topic = broker.topic(spark, READINGS)
     options = topic.read_options()
     assert topic.batch_messages == 10_000
     assert (options["startingOffsets"], options["failOnDataLoss"]) == ("earliest", "false")
     assert "kafka.security.protocol" not in options
 
 
+def test_topic_names_and_extra_options_reach_the_reader(spark):
+    extra = {"kafka.request.timeout.ms": "5000", "startingOffsets": "latest"}
+    broker = Broker("broker.example:9092", topic_names={"event": "scada"}, extra_options=extra)
+    events, readings = (broker.topic(spark, feed).read_options() for feed in (EVENTS, READINGS))
+    assert events.items() >= {"subscribe": "scada", **extra}.items()
+    assert readings["subscribe"] == "rede.leituras"
+
+
 def test_credentials_are_escaped_and_never_printed():
     # These credentials are made up for the test.
     broker = Broker("broker.example:9092", "someone", 'made"up')

@@ -1,28 +1,22 @@
-"""General operators against brute-force Python, with and without splitting heavy groups."""
+"""General operators against brute-force Python."""
 
 import random
 import statistics
 
 import pytest
+from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from feederlake.operators.components import connected_components
 from feederlake.operators.dedup import latest_per_key
 from feederlake.operators.intervals import with_covering_count, with_next_end
 from feederlake.operators.joins import having_key, join_in_force, lacking_key
-from feederlake.operators.ordered import Series, with_last_before, with_total_before
+from feederlake.operators.ordered import Series, medians, with_previous, with_total_before
 from feederlake.operators.peers import clipped_baselines, with_peer_zscore
 from feederlake.operators.ranking import top_k
-from feederlake.operators.skew import GROUP_ROWS_SETTING, heavy_groups
 from tests.builders import at, by_key, frame
 
 
-@pytest.fixture(params=["whole groups", "split groups"])
-def either_way(request):
-    if request.param == "split groups":
-        request.getfixturevalue("tiny_tasks")
-
-
 def skewed_key(dice):
     return dice.choice(["hot", "hot", None, f"cold{dice.randrange(40)}"])
 
@@ -34,39 +28,41 @@ def test_latest_per_key_treats_null_as_one_key(spark):
     assert by_key(latest, "key", "load", "offset") == {"a": (2, 1), None: (1, 2)}
 
 
-def test_only_the_heavy_groups_are_named(spark, settings):
-    settings({GROUP_ROWS_SETTING: "5000"})
-    rows = spark.range(60_000).selectExpr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id END AS key")
-    named = rows.where(heavy_groups(rows, ["key"]).members).distinct()
-    assert {row.key for row in named.collect()} == {-1, None}
-    assert heavy_groups(rows.where("key >= 0"), ["key"]) is None
-
-
-def test_looking_back_along_a_series(spark, either_way):
+def test_looking_back_along_a_series(spark):
     dice = random.Random(1)
-    rows = [(n, skewed_key(dice), dice.choice([None] * 12 + [n - 99])) for n in range(300)]
+    rows = [(n, skewed_key(dice), dice.choice([None, n - 99, n])) for n in range(300)]
     expected = {}
     for number, key, _ in rows:
-        earlier = [value for _, other, value in rows[:number] if other == key and value is not None]
-        expected[number] = (earlier[-1] if earlier else None, sum(earlier))
+        earlier = [value for _, other, value in rows[:number] if other == key]
+        expected[number] = ((earlier[-1],) if earlier else None, sum(filter(None, earlier)))
 
-    series = Series(["key"], ["number"])
+    series = Series(["key"], ["number"], F.floor(F.col("number") / 7))
     shuffled = dice.sample(rows, len(rows))
     source = frame(spark, {"number": "int", "key": "string", "value": "int"}, shuffled)
-    scanned = with_last_before(source, "last", F.col("value"), series)
+    scanned = with_previous(source, "last", F.struct("value"), series)
     scanned = with_total_before(scanned, "total", F.col("value"), series)
     assert by_key(scanned, "number", "last", "total") == expected
 
 
-def test_a_heavy_series_is_spread_over_tasks(spark, tiny_tasks):
+def test_a_heavy_series_is_spread_over_tasks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(8000).withColumn("key", F.floor(F.col("id") / 9000))
-    totals = with_total_before(rows, "before", F.lit(1), Series(["key"], ["id"]))
-    tasks = totals.groupBy(F.spark_partition_id()).agg(F.count_if(F.expr("before = id"))).collect()
-    assert sum(correct for _, correct in tasks) == 8000
-    assert max(correct for _, correct in tasks) < 4500
+    series = Series(["key"], ["id"], F.floor(F.col("id") / 100))
+    totals = with_total_before(rows, "before", F.lit(1), series)
+    assert totals.where("before = id").count() == 8000
+    by_task = [parquet.read_metadata(name).num_rows for name in totals.inputFiles()]
+    assert sum(by_task) == 8000 and max(by_task) < 2500
+
 
+def test_medians_are_exact(spark):
+    dice = random.Random(5)
+    rows = [(skewed_key(dice), dice.choice([None, 3.0, dice.uniform(0, 9), dice.uniform(0, 9)])) for _ in range(900)]
+    groups = {key: [x for other, x in rows if other == key and x is not None] for key, _ in rows}
+    found = medians(frame(spark, {"key": "string", "x": "double"}, rows), "x", ["key"], stretches=8)
+    assert by_key(found, "key", "median") == {key: statistics.median(xs) for key, xs in groups.items() if xs}
 
-def test_next_end_equals_a_range_join(spark, either_way):
+
+def test_next_end_equals_a_range_join(spark):
     dice = random.Random(2)
     rows = [
         (number, skewed_key(dice), dice.choice("SSEX"), dice.choice([None, *range(60)]))
@@ -94,7 +90,7 @@ def test_next_end_equals_a_range_join(spark, either_way):
     assert by_key(paired, "number", "end.number") == expected
 
 
-def test_covering_count_equals_a_range_join(spark, either_way):
+def test_covering_count_equals_a_range_join(spark):
     dice = random.Random(3)
     positions = [None, *range(20)]
     points = [(number, skewed_key(dice), dice.choice(positions)) for number in range(200)]
@@ -109,7 +105,7 @@ def test_covering_count_equals_a_range_join(spark, either_way):
         frame(spark, {"key": "string", "low": "int", "high": "int"}, spans),
         "covering",
         key="key",
-        row_id="number",
+        stretch=3,
         at=F.col("x"),
         start=F.col("low"),
         end=F.col("high"),
@@ -117,7 +113,7 @@ def test_covering_count_equals_a_range_join(spark, either_way):
     assert by_key(counted, "number", "covering") == expected
 
 
-def test_peer_zscore(spark, either_way):
+def test_peer_zscore(spark):
     groups = {None: [1.0, 2.0, 3.0, None], "alone": [5.0], "equal": [0.1] * 30}
     rows = [(f"{group}{i}", group, x) for group, xs in groups.items() for i, x in enumerate(xs)]
     source = frame(spark, {"id": "string", "peers": "string", "x": "double"}, rows)
@@ -138,7 +134,7 @@ def clip(values, max_passes):
     return size, len(values), passes, statistics.mean(values), spread
 
 
-def test_clipping_stops_when_settled_or_out_of_passes(spark, either_way):
+def test_clipping_stops_when_settled_or_out_of_passes(spark):
     calm = [1.0, 2.0, 3.0] * 10
     groups = {
         "calm": calm,
@@ -154,14 +150,6 @@ def test_clipping_stops_when_settled_or_out_of_passes(spark, either_way):
     assert found == {group: pytest.approx(clip(values, 3)) for group, values in groups.items()}
 
 
-def test_clipping_is_whole_when_heavy_groups_are_too_many_to_name(spark, tiny_tasks, monkeypatch):
-    monkeypatch.setattr("feederlake.operators.skew._MOST_GROUPS", 1)
-    rows = [(group, x) for group in "abc" for x in [4.0] * 20 + [90.0]]
-    source = frame(spark, {"peers": "string", "x": "double"}, rows)
-    kept = by_key(clipped_baselines(source, "x", ["peers"]), "peers", "kept")
-    assert kept == dict.fromkeys("abc", 20)
-
-
 def test_components_of_long_chains_across_tiles(spark, settings):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     dice = random.Random(4)

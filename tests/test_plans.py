@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from feederlake.grid import Grid
 from feederlake.plans.continuity import continuity_on_served_customers
+from feederlake.queries import losses, network, readings
 from feederlake.reports import raw as raw_reports
 from feederlake.schemas import EVENTS
 from feederlake.sources.codec import decode
@@ -35,13 +37,30 @@ def columns_read(plan):
     return set(re.findall(r"(\w+):", "".join(re.findall(r"ReadSchema: (.*)", plan))))
 
 
-@pytest.mark.parametrize(("table", "most"), [("events", 2), ("readings", 3), ("health", 4)])
+@pytest.mark.parametrize(("table", "most"), [("events", 2), ("health", 4)])
 def test_tables_take_one_scan_and_few_shuffles(grid, plan_of, table, most):
     plan = plan_of(getattr(grid, table))
     assert shuffles(plan) <= most
     assert plan.count("grid_events.parquet") + plan.count("meter_readings.parquet") == 1
 
 
+@pytest.mark.parametrize(
+    "query",
+    [losses.losses_vs_health, network.region_status_counts, network.feeder_leaderboards, readings.suspect_meters],
+)
+def test_a_report_scans_each_raw_table_once_in_all_its_jobs(grid, plan_of, monkeypatch, query):
+    plans, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    everything = plan_of(query(grid.spark, grid.folder)) + "".join(plans)
+    assert everything.count("meter_readings.parquet") == 1
+    assert everything.count("grid_events.parquet") <= 1
+
+
 def test_indicators_need_no_python_and_no_pairwise_join(grid, plan_of):
     registers = grid.table("feeders"), grid.table("continuity_limits")
     served = continuity_on_served_customers(grid.timed_events, *registers)

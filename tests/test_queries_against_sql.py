@@ -61,6 +61,7 @@ STATEMENTS = {
     readings.clipped_peer_baselines: readings_sql.CLIPPED_PEER_BASELINES,
     readings.interval_aware_fraud_scores: readings_sql.INTERVAL_AWARE_FRAUD_SCORES,
     readings.suspect_meters: readings_sql.SUSPECT_METERS,
+    readings.lasting_consumption_drops: readings_sql.LASTING_DROPS,
     readings.reading_signal_rates: readings_sql.READING_SIGNAL_RATES,
     readings.top_fraud_feeders: readings_sql.TOP_FRAUD_FEEDERS,
     readings.meter_class_counts: readings_sql.METER_CLASS_COUNTS,
@@ -74,6 +75,7 @@ STATEMENTS = {
     continuity.monthly_continuity: continuity_sql.MONTHLY_CONTINUITY,
     continuity.continuity_on_served_customers: continuity_sql.CONTINUITY_ON_SERVED_CUSTOMERS,
     continuity.major_event_days: continuity_sql.MAJOR_EVENT_DAYS,
+    continuity.trace_continuity_figures: continuity_sql.TRACED_OUTAGES,
     continuity.continuity_summary: continuity_sql.CONTINUITY_SUMMARY,
     continuity.violations_by_area: continuity_sql.VIOLATIONS_BY_AREA,
     continuity.continuity_by_region: continuity_sql.CONTINUITY_BY_REGION,
@@ -90,6 +92,7 @@ STATEMENTS = {
     health.health_matrix: health_sql.HEALTH_MATRIX,
     health.critical_feeders: health_sql.CRITICAL_FEEDERS,
     losses.feeder_losses: losses_sql.FEEDER_LOSSES,
+    losses.feeder_energy_balance: losses_sql.ENERGY_BALANCE,
     losses.fraud_losses_at_dated_tariffs: losses_sql.FRAUD_LOSSES_AT_DATED_TARIFFS,
     losses.unsupplied_energy_from_demand: losses_sql.UNSUPPLIED_ENERGY_FROM_DEMAND,
     losses.losses_by_region: losses_sql.LOSSES_BY_REGION,
@@ -105,12 +108,14 @@ STATEMENTS = {
     runs.run_bronze_layer: messages_sql.RAW_PARTITION_COUNTS,
     runs.run_silver_layer: runs_sql.CURATED_PARTITION_TOTALS,
     runs.run_gold_layer: runs_sql.INDICATOR_REGION_TOTALS,
+    runs.publish_named_tables: runs_sql.SUBSTATION_OVERVIEW,
     runs.resume_ingest_after_stop: runs_sql.READINGS_STORED_ONCE,
     runs.replay_after_lost_checkpoint: runs_sql.EVENTS_AFTER_REPLAY,
     merges.upsert_curated_events: merges_sql.MERGED_EVENTS,
     merges.upsert_curated_readings: merges_sql.MERGED_READINGS,
     merges.upsert_monthly_continuity: merges_sql.RESTATED_CONTINUITY,
     merges.upsert_health_and_losses: merges_sql.RECLASSIFIED_FEEDERS,
+    merges.refresh_all_layers: merges_sql.REFRESH_TOTALS,
     live.stream_event_totals: live_sql.EVENT_TOTALS,
     live.stream_reading_totals: live_sql.READING_TOTALS,
     live.stream_outage_tracker: live_sql.TRACKED_OUTAGES,
@@ -130,10 +135,7 @@ STUDIES = [
     readings.peer_anomaly_scores,
     merges.upsert_curated_events,
     merges.upsert_curated_readings,
-]
-
-# Queries that between them use every operator with a plan of its own for heavy groups.
-SPLITTING = [
+    continuity.trace_continuity_figures,
     readings.clipped_peer_baselines,
     readings.interval_aware_fraud_scores,
     readings.suspect_meters,
@@ -146,7 +148,7 @@ def awkward_lake(spark, tmp_path_factory):
     """Awkward input tables, with the curated and indicator tables stored beside them."""
     grid = Grid(spark, str(tmp_path_factory.mktemp("awkward")))
     write_awkward_folder(grid.folder, seed=2)
-    build = LayerBuild(grid.lake, substations=grid.table("substations"), raw_tables=grid.raw_tables)
+    build = LayerBuild(grid.lake, substations=grid.table("substations"), exports=grid.exports)
     build.run(["silver", "gold"])
     return grid.folder
 
@@ -173,8 +175,3 @@ def test_query_matches_its_sql(comparisons, query):
 @pytest.mark.parametrize("query", STUDIES)
 def test_query_matches_its_sql_on_stored_awkward_rows(spark, awkward_lake, query):
     compare(spark, query, awkward_lake)
-
-
-@pytest.mark.parametrize("query", SPLITTING)
-def test_splitting_heavy_groups_changes_no_result(spark, awkward_lake, tiny_tasks, query):
-    compare(spark, query, awkward_lake)

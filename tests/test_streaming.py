@@ -1,18 +1,22 @@
 """Loads and monitors across batches, restarts and out-of-order arrival."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from feederlake.grid import Grid
 from feederlake.plans.events import derive_alarms
 from feederlake.queries import live_sql
+from feederlake.queries.messages import follow_live_broker
 from feederlake.schemas import ALARMS, EVENTS, FAULT, OUTAGE_END, OUTAGE_START, READINGS
 from feederlake.sources.codec import decode
-from feederlake.sources.tables import VersionedTable
+from feederlake.sources.tables import FileTable
+from feederlake.streaming.cells import CellMonitor
 from feederlake.streaming.ingest import RawLoad, following
 from feederlake.streaming.monitors import AlarmMatcher, OutageTracker, VoltageMonitor
 from feederlake.streaming.running import run_until_drained, supervise
-from feederlake.streaming.totals import EventTotals
+from feederlake.streaming.totals import EventTotals, ReadingTotals
 from tests.awkward import awkward_tables
 from tests.builders import add_file, at, by_key, collected, event, message, reading
 from tests.compare import assert_matches_sql
@@ -70,7 +74,7 @@ def test_an_interrupted_replay_is_not_suppressed_by_the_earlier_load(grid, lake)
 def test_following_loads_messages_as_they_come(grid, lake):
     send(grid, EVENTS, message(event("a")))
     with following(lake, {EVENTS: grid.topic(EVENTS)}, every_seconds=1) as loads:
-        supervise(loads, once=True)
+        supervise(loads, seconds=0)
         send(grid, EVENTS, message(event("b")))
         loads[0].processAllAvailable()
     assert not loads[0].isActive
@@ -78,6 +82,19 @@ def test_following_loads_messages_as_they_come(grid, lake):
     assert loaded_at["a"] < loaded_at["b"]
 
 
+def test_the_live_load_stores_a_backlog_of_several_batches_and_resumes(grid, lake):
+    def stored():
+        counts = follow_live_broker(grid.spark, grid.folder, lake.root.path, batch_size=1)
+        return by_key(counts, "table_name", "row_count")
+
+    for batch in range(4):
+        send(grid, EVENTS, message(event(f"a{batch}")), message(event(f"b{batch}")))
+    send(grid, READINGS, message(reading("r")))
+    assert stored() == {"eventos_rede_raw": 8, "leituras_medidor_raw": 1}
+    send(grid, READINGS, message(reading("next")))
+    assert stored() == {"eventos_rede_raw": 8, "leituras_medidor_raw": 2}
+
+
 def test_supervising_raises_the_error_of_a_failed_load(grid, lake):
     send(grid, EVENTS, message(event("a")))
     with HalfStoredLoad(lake, EVENTS, grid.topic(EVENTS)).following() as load:
@@ -96,6 +113,17 @@ def test_totals_resume_without_recounting(grid, lake):
     assert totals() == (3, 2, 1, 7, FAULT, "ALTO", None, "S1-AL01")
 
 
+def test_reading_totals_resume_without_recounting(grid, lake):
+    def totals():
+        return caught_up(ReadingTotals(lake, grid.topic(READINGS))).first()
+
+    flags = {"is_anomalia_consumo": True, "is_tensao_critica": True}
+    send(grid, READINGS, message(reading("a", **flags)), message(reading(None, **flags)))
+    assert totals() == totals() == (2, 1, 1, 1, 0)
+    send(grid, READINGS, message(reading("a", is_possivel_fraude=True, is_tensao_critica=True)))
+    assert totals() == (3, 2, 1, 2, 1)
+
+
 def test_outages_open_close_and_expire_across_restarts(grid, lake):
     def states(*arrivals):
         sent = (message(event(n, kind, t, alimentador_id=n[0]), t) for n, kind, t in arrivals)
@@ -127,20 +155,34 @@ def test_an_earlier_message_that_arrives_later_revokes_the_counted_one(grid, lak
 
     send(grid, READINGS, message(reading("r", tensao_v=231.0), at(minutes=1)))
     with monkeypatch.context() as broken:
-        broken.delattr(VersionedTable, "publish")
+        broken.delattr(CellMonitor, "_revise")
         with pytest.raises(StreamingQueryException):
             slots()
     assert slots() == {collected(at()): (1, 5.0)}
 
 
-def test_forgetting_bounds_the_state_and_still_absorbs_retries(grid, lake):
-    for name, day in (("old", 0), ("old", 0), ("new", 9)):
-        send(grid, READINGS, message(reading(name, time=at(days=day)), at(days=day)))
-    monitor = VoltageMonitor(lake, grid.topic(READINGS), forget_after="1 day")
-    query = monitor.writer().trigger(availableNow=True).start()
-    query.awaitTermination()
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 1
-    assert [row.readings for row in monitor.read().collect()] == [1, 1]
+def test_a_batch_works_only_on_its_own_cells_however_long_the_history(grid, lake, monkeypatch):
+    def sent(feeder, slot, name=""):
+        time = at(minutes=15 * slot)
+        return message(reading(f"{feeder}{slot}{name}", time=time, alimentador_id=feeder), time)
+
+    monitor, read, files = partial(VoltageMonitor, lake, grid.topic(READINGS)), FileTable.read, []
+
+    def watched(table, partitions):
+        rows = read(table, partitions)
+        files.extend(rows.inputFiles())
+        return rows
+
+    send(grid, READINGS, *(sent(feeder, slot) for feeder in "ab" for slot in range(200)))
+    run_until_drained(monitor().writer())
+    send(grid, READINGS, sent("a", 7, "late"))
+    with monkeypatch.context() as watching:
+        watching.setattr(FileTable, "read", watched)
+        run_until_drained(monitor().writer())
+    revised = grid.spark.read.parquet((lake.live(VoltageMonitor.name) / "slots").path)
+    assert len(files) == 2
+    assert by_key(revised.where("revision[0] = 1 AND present"), "subject", "readings") == {"a": 2}
+    assert monitor().read().count() == 400
 
 
 def test_alarms_find_their_events_across_restarts_and_midnight(grid, lake):

@@ -7,100 +7,99 @@ import pytest
 from pyspark.sql import functions as F
 
 from feederlake.session import materialize, shared_folder
-from feederlake.sources.files import Journal, Location
-from feederlake.sources.tables import AppendTable, VersionedTable
+from feederlake.sources.files import Location
+from feederlake.sources.tables import DerivedTable, FileTable
 from tests.builders import by_key, frame
 
 FIELDS = {"id": "int", "place": "string", "value": "string"}
 
 
 @pytest.fixture
-def versioned(spark, tmp_path):
-    return VersionedTable(Location(spark, str(tmp_path / "table")), ["place"])
+def derived(spark, tmp_path):
+    return DerivedTable(Location(spark, str(tmp_path / "table")), ["place"], name="default.places")
 
 
 def content(table):
-    return by_key(table.read(), "id", "place", "value")
+    """The rows, which must be the same through the library and through the catalog."""
+    rows = by_key(table.read(), "id", "place", "value")
+    assert by_key(table.folder.spark.newSession().table(table.name), "id", "place", "value") == rows
+    return rows
 
 
-def test_any_partition_text_survives_storage_and_merging(spark, versioned):
-    odd = [None, "", " ", "a ", "A", "São/Tomé=1%", "007", "__HIVE_DEFAULT_PARTITION__", "x" * 999]
-    versioned.replace(frame(spark, FIELDS, [(i, place, "old") for i, place in enumerate(odd * 2)]))
-    changes = frame(spark, FIELDS, [(i, place, "new") for i, place in enumerate(odd)])
-    versioned.merge(changes, ["id"])
+def test_any_partition_text_survives_storage_and_merging(spark, derived):
+    odd = [None, "", " ", "a ", "A", "a", "São/Tomé=1%", "007", "__HIVE_DEFAULT_PARTITION__", "x" * 999]
+    derived.replace(frame(spark, FIELDS, [(i, place, "old") for i, place in enumerate(odd * 2)]))
+    derived.merge(frame(spark, FIELDS, [(i, place, "new") for i, place in enumerate(odd)]), ["id"])
     expected = [(place, age) for age in ("new", "old") for place in odd]
-    assert content(versioned) == dict(enumerate(expected))
+    assert content(derived) == dict(enumerate(expected))
 
 
-def test_replace_leaves_no_old_partition_or_column(spark, versioned):
-    versioned.replace(frame(spark, FIELDS, [(1, "north", "old")]))
-    versioned.replace(frame(spark, {"place": "string", "size": "int"}, [("south", 5)]))
-    assert [row.asDict() for row in versioned.read().collect()] == [{"place": "south", "size": 5}]
-    assert versioned.read(versioned.version(1)).collect() == [(1, "north", "old")]
-    [superseded] = versioned.superseded_folders()
-    assert superseded.endswith(versioned.version(1).base)
+@pytest.mark.parametrize("third_place", ["west", ""])
+def test_a_filter_by_place_opens_no_other_folder(spark, derived, tmp_path, third_place):
+    derived.replace(frame(spark, FIELDS, [(1, "São ", "x"), (2, "south", "x"), (3, third_place, "x")]))
+    [other] = tmp_path.glob("table/*/place=south/*.parquet")
+    other.write_bytes(b"corrupted on purpose for the test")
+    for rows in (derived.read(), spark.table(derived.name)):
+        assert [row.id for row in rows.where("place = 'São '").collect()] == [1]
 
 
-def test_merge_moves_rows_and_rewrites_only_the_touched_partitions(spark, versioned, tmp_path):
-    versioned.replace(frame(spark, FIELDS, [(1, "a", "x"), (None, "b", "x"), (3, "calm", "x")]))
+def test_replace_leaves_no_old_partition_or_column(spark, derived):
+    derived.replace(frame(spark, FIELDS, [(1, "", "old")]))
+    derived.replace(frame(spark, {"place": "string", "size": "int"}, [("south", 5)]))
+    for rows in (derived.read(), spark.table(derived.name)):
+        assert [row.asDict() for row in rows.collect()] == [{"place": "south", "size": 5}]
+
+
+def test_merge_moves_rows_between_partitions_in_another_format_too(spark, tmp_path):
+    table = DerivedTable(Location(spark, str(tmp_path)), ["place"], "orc", "default.places")
+    table.replace(frame(spark, FIELDS, [(1, "a", "x"), (None, "b", "x"), (3, "calm", "x")]))
     changes = frame(spark, FIELDS, [(1, "b", "moved"), (None, "b", "same key"), (4, "c", "added")])
     for _ in range(2):
-        versioned.merge(changes, ["id"])
-        assert content(versioned) == {3: ("calm", "x"), **by_key(changes, "id", "place", "value")}
-    assert len(list(tmp_path.glob("table/*/place=calm"))) == 1
-
-    merged = content(versioned)
-    versioned.compact()
-    assert (content(versioned), len(versioned.version().writes)) == (merged, 1)
+        table.merge(changes, ["id"])
+        assert content(table) == {3: ("calm", "x"), **by_key(changes, "id", "place", "value")}
+    assert all(name.endswith(".orc") for name in table.read().inputFiles())
 
 
-def test_a_wider_scope_deletes(spark, versioned):
-    versioned.replace(frame(spark, FIELDS, [(1, "a", "x"), (2, "a", "x"), (3, "b", "x")]))
+def test_a_wider_scope_deletes(spark, derived):
+    derived.replace(frame(spark, FIELDS, [(1, "a", "x"), (2, "a", "x"), (3, "b", "x")]))
     scope = frame(spark, {"id": "int"}, [(1,), (3,)])
-    versioned.merge(frame(spark, FIELDS, []), ["id"], scope)
-    assert content(versioned) == {2: ("a", "x")}
+    derived.merge(frame(spark, FIELDS, []), ["id"], scope)
+    assert content(derived) == {2: ("a", "x")}
 
 
-def test_a_failed_write_leaves_the_earlier_version(spark, versioned):
+def test_a_failed_write_leaves_the_earlier_rows(spark, derived):
     rows = frame(spark, FIELDS, [(1, "a", "x")])
-    versioned.replace(rows)
+    derived.replace(rows)
     failing = materialize(rows).withColumn("value", F.raise_error(F.lit("lost")).cast("string"))
-    for change in (versioned.replace, lambda rows: versioned.merge(rows, ["id"])):
+    for change in (derived.replace, lambda rows: derived.merge(rows, ["id"])):
         with pytest.raises(Exception, match="lost"):
             change(failing)
-        assert content(versioned) == {1: ("a", "x")}
-
-
-def test_a_draft_cannot_overwrite_a_newer_version(spark, versioned):
-    versioned.replace(frame(spark, FIELDS, [(1, "a", "first")]))
-    draft = versioned.draft_merge(frame(spark, FIELDS, [(1, "a", "slow")]), ["id"])
-    versioned.replace(frame(spark, FIELDS, [(1, "a", "quick")]))
-    with pytest.raises(FileExistsError):
-        versioned.publish(draft)
-    assert content(versioned) == {1: ("a", "quick")}
+        assert content(derived) == {1: ("a", "x")}
 
 
-def test_reading_a_table_that_was_never_built_says_so(versioned):
+def test_reading_a_table_that_was_never_built_says_so(derived):
     with pytest.raises(FileNotFoundError, match="not been built"):
-        versioned.read()
+        derived.read()
 
 
 def test_append_ignores_what_a_killed_write_left_behind(spark, tmp_path):
     path = tmp_path / "table"
-    table = AppendTable(Location(spark, str(path)), FIELDS, ["place"])
+    table = FileTable(Location(spark, str(path)), FIELDS, ["place"])
     assert table.read().isEmpty()
     table.append(frame(spark, FIELDS, [(1, "a", "x")]), piece=F.col("id"))
     shutil.copytree(path / "place=a", path / "_temporary/0/task_202601010000_0001_m_000000/place=b")
     table.append(frame(spark, FIELDS, [(2, "", "y")]), piece=F.col("id"))
-    assert content(table) == {1: ("a", "x"), 2: ("", "y")}
+    assert by_key(table.read(), "id", "place", "value") == {1: ("a", "x"), 2: ("", "y")}
 
 
-def test_journal_counts_its_entries(spark, tmp_path):
-    journal = Journal(Location(spark, str(tmp_path / "journal")))
-    for number in range(10):
-        assert journal.length() == number
-        journal.write(number + 1, {"after": number})
-    assert journal.read(10) == {"after": 9}
+def test_a_small_file_is_rewritten_also_in_a_store_that_only_hadoop_reaches(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.store.link./in", tmp_path.as_uri())
+    for folder in (f"{tmp_path}/plain", "viewfs://store/in/mounted"):
+        file = Location(spark, folder) / "notes.json"
+        assert file.read_json() is None
+        for number in range(2):
+            file.write_json({"number": number})
+            assert file.read_json() == {"number": number}
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark):
