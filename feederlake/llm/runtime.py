@@ -35,7 +35,7 @@ def ship_library(spark: SparkSession) -> None:
             for source in _PACKAGE.rglob("*.py"):
                 archive.writestr(str(source.relative_to(_PACKAGE.parent)), source.read_bytes())
         target = Location(spark, new_workspace(spark, "code")) / _ARCHIVE
-        target.create(content.getvalue())
+        target.write(content.getvalue())
         context.addPyFile(target.path)
 
 
