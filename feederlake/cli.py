@@ -188,7 +188,9 @@ def _parser() -> argparse.ArgumentParser:
     target.add_argument("--schema", metavar="LAYER=NAME", help="a layer's catalog schema", **pairs)
     source.add_argument("--kafka", action="store_true", help="use a broker instead of files")
     source.add_argument("--topic", metavar="FEED=NAME", help="a feed's topic", **pairs)
-    source.add_argument("--broker-option", metavar="NAME=VALUE", help="for Spark's Kafka source", **pairs)
+    source.add_argument(
+        "--broker-option", metavar="NAME=VALUE", help="for Spark's Kafka source", **pairs
+    )
     source.add_argument("--batch-size", type=int, help="messages per batch; without --kafka, files")
     feeds.add_argument("--feeds", nargs="+", choices=_FEEDS, default=[EVENTS.kind, READINGS.kind])
     policy.add_argument(

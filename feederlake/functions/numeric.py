@@ -43,7 +43,9 @@ def exact_sum(value: Column | str) -> Column:
 
 def exact_mean(value: Column | str) -> Column:
     """The double nearest to the true mean of the non-null values; null without any."""
-    mean = from_sum(value, lambda total: F.try_divide(total.try_cast("decimal(38,18)"), F.count(value)))
+    mean = from_sum(
+        value, lambda total: F.try_divide(total.try_cast("decimal(38,18)"), F.count(value))
+    )
     return F.coalesce(mean, F.avg(value))
 
 

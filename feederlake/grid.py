@@ -34,7 +34,11 @@ class Grid:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, policy: Policy = DEFAULT_POLICY, lake: Lake | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        policy: Policy = DEFAULT_POLICY,
+        lake: Lake | None = None
     ):
         self.spark, self.folder, self.policy = spark, folder, policy
         self.lake = lake or Lake(spark, folder)
@@ -63,7 +67,9 @@ class Grid:
     @cached_property
     def exports(self) -> dict[Feed, DataFrame]:
         """The raw rows that were exported into the folder, for the feeds that have any."""
-        return {feed: self.table(name) for feed, name in _EXPORTS.items() if self._input(name).exists()}
+        return {
+            feed: self.table(name) for feed, name in _EXPORTS.items() if self._input(name).exists()
+        }
 
     def raw(self, feed: Feed) -> DataFrame:
         """Every row of a feed that was exported or loaded, repeats included."""
@@ -88,7 +94,9 @@ class Grid:
         A bare export is curated a single time, into the shared folder, and not once for each.
         """
         if not self.lake.events.exists():
-            self.events = self.timed_events = materialize(self.events.select(*event_plans.INDICATOR_FIELDS))
+            self.events = self.timed_events = materialize(
+                self.events.select(*event_plans.INDICATOR_FIELDS)
+            )
         self.kept_readings = self.readings
         return self
 

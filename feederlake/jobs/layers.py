@@ -119,13 +119,17 @@ class LayerBuild:
         retries = LOAD_RETRIES if layer == "bronze" else BUILD_RETRIES
         stage = partial(Stage, retries=retries, time_limit=self.time_limit)
         if layer == "bronze":
-            return [[stage(names.RAW_TABLES[feed], partial(self.load, feed)) for feed in self.topics]]
+            return [
+                [stage(names.RAW_TABLES[feed], partial(self.load, feed)) for feed in self.topics]
+            ]
         if layer == "silver":
             return [
                 [stage(names.CURATED_EVENTS, self.build_events)],
                 [stage(names.CURATED_READINGS, self.build_readings)],
             ]
-        continuity, *others = (stage(name, partial(self.build_indicator, name)) for name in INDICATORS)
+        continuity, *others = (
+            stage(name, partial(self.build_indicator, name)) for name in INDICATORS
+        )
         return [[continuity], others]
 
     def _check(self, layers: Collection[str]) -> None:

@@ -66,19 +66,28 @@ class LayerRefresh(LayerBuild):
             return
         events, readings = self.raw(EVENTS), self.raw(READINGS)
         feeders = touched_feeders(
-            events, rows_of_batches(events, EVENTS, missing), readings, rows_of_batches(readings, READINGS, missing)
+            events,
+            rows_of_batches(events, EVENTS, missing),
+            readings,
+            rows_of_batches(readings, READINGS, missing)
         )
         events, readings = (having_key(rows, feeders, _FEEDER) for rows in curated[:2])
-        table.merge(INDICATORS[name](events, readings, self.policy), _FEEDER, feeders, curated.batches)
+        table.merge(
+            INDICATORS[name](events, readings, self.policy), _FEEDER, feeders, curated.batches
+        )
 
     def _news(self, table: DerivedTable, feed: Feed) -> tuple[DataFrame, DataFrame] | None:
         """The raw rows that a curated table lacks, if any, and the list of all raw batches."""
         raw = self.raw(feed)
         batches = materialize(batches_of(raw, feed))
         missing = _missing(table, batches)
-        return None if missing.isEmpty() else (materialize(rows_of_batches(raw, feed, missing)), batches)
+        return (
+            None
+            if missing.isEmpty()
+            else (materialize(rows_of_batches(raw, feed, missing)), batches)
+        )
 
 
 def _missing(table: DerivedTable, batches: DataFrame) -> DataFrame:
-    """A batch that was still being stored when the table took it has another size, and so counts."""
+    """The batches that a table lacks. One that it took half stored has another size by now."""
     return lacking_key(batches, absorbed_batches(table.current()).read(), batches.columns)

@@ -93,7 +93,9 @@ def _run_stage(spark: SparkSession, stage: Stage) -> StageResult:
             error = f"{type(failure).__name__}: {failure}"
             log.warning("Attempt %d of %s failed", attempts, stage.name, exc_info=True)
     seconds = round(time.monotonic() - started, 3)
-    return StageResult(stage.name, status, attempts, seconds, error, None if outcome is None else str(outcome))
+    return StageResult(
+        stage.name, status, attempts, seconds, error, None if outcome is None else str(outcome)
+    )
 
 
 def _attempt(spark: SparkSession, stage: Stage) -> object:

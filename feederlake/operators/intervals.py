@@ -32,7 +32,9 @@ def with_next_end(
     shifts = F.when(takes_part & is_end, F.lit([0, 1])).otherwise(F.lit([0]))
     slot = slot_number(F.col(time), max(max_seconds, 1)) - F.col("_lent")
     # Every other row is a group of its own, which spreads those rows evenly.
-    group = F.when(takes_part, F.col(key)), F.when(takes_part, slot), F.when(~takes_part, F.col(row_id))
+    group = F.when(takes_part, F.col(key)), F.when(takes_part, slot), F.when(
+        ~takes_part, F.col(row_id)
+    )
     ahead = (
         Window.partitionBy(F.xxhash64(*group), *group)
         .orderBy(F.desc(time), F.desc(is_end), F.desc(row_id))

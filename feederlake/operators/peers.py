@@ -25,7 +25,9 @@ def with_peer_zscore(rows: DataFrame, value: str, peers: Sequence[str]) -> DataF
     spread = F.col("peer_stddev")
     distance = F.abs(F.col(value) - F.col("peer_mean"))
     z_score = F.when(spread > 0, F.round(distance / spread, 2)).otherwise(0.0)
-    return join_on(rows.drop(*moments), materialize(baselines), peers).withColumn("z_score", z_score)
+    return join_on(
+        rows.drop(*moments), materialize(baselines), peers
+    ).withColumn("z_score", z_score)
 
 
 def clipped_baselines(
@@ -44,7 +46,9 @@ def clipped_baselines(
 
     def is_normal(name: str) -> Column:
         spread = F.col("stddev")
-        return ~or_else((spread > 0) & (F.abs(F.col(name) - F.col("mean")) > spread * deviations), False)
+        return ~or_else(
+            (spread > 0) & (F.abs(F.col(name) - F.col("mean")) > spread * deviations), False
+        )
 
     def measured(remaining: DataFrame, size: Column, passes: int) -> DataFrame:
         baselines = remaining.groupBy(*peers).agg(

@@ -29,13 +29,17 @@ def feeder_energy_balance(
     fed = (
         latest_per_key(head_energy, ["ponto_id", "ts_medicao"], ["medicao_id"])
         .where(F.isnotnull("alimentador_id") & (F.col("kwh_injetado") >= 0))
-        .groupBy("alimentador_id", slot_number(F.col("ts_medicao"), READING_SLOT_SECONDS).alias("slot"))
+        .groupBy(
+            "alimentador_id", slot_number(F.col("ts_medicao"), READING_SLOT_SECONDS).alias("slot")
+        )
         .agg(F.sum("kwh_injetado").alias("kwh"))
     )
     fed = materialize(fed)
     differenced = ~F.col("fonte_sistema").eqNullSafe(INTERVAL_SOURCE)
     is_sound = (true_consumption() >= 0) & ~(differenced & (F.col("kwh_ativo_anterior") < 0))
-    diverted = F.when(F.col("is_suspeita_fraude"), F.col("delta_kwh_ajustado") * policy.diverted_factor)
+    diverted = F.when(
+        F.col("is_suspeita_fraude"), F.col("delta_kwh_ajustado") * policy.diverted_factor
+    )
     metered = (
         readings.where(F.isnotnull("medidor_id"))
         .withColumn("slot", slot_number(F.col("ts_leitura"), READING_SLOT_SECONDS))
@@ -91,7 +95,12 @@ def lasting_consumption_drops(
     candidates = (
         splits.withColumn("recent", recent)
         .where((F.least("days_before", "days_left") >= min_days) & (F.col("baseline") > 0))
-        .selectExpr("medidor_id", "day AS change_day", "rest / baseline AS ratio", "recent / baseline AS recent_ratio")
+        .selectExpr(
+            "medidor_id",
+            "day AS change_day",
+            "rest / baseline AS ratio",
+            "recent / baseline AS recent_ratio",
+        )
         .withColumn("least", F.min("ratio").over(meter))
     )
     lowest = candidates.where(F.col("ratio") <= F.col("least") + _TIE).drop("least")

@@ -149,10 +149,23 @@ def trace_continuity(
     the end that measured its duration. A month's shares add up to its figures before rounding.
     """
     events = timed_events(raw_events, policy)
-    needed = (*FEEDER_KEY, "evento_id", "tipo_evento", "ts_evento", "clientes_afetados", "id_fim", "ts_fim")
-    events = materialize(events.select(*needed, "duracao_interrupcao_min", "_kafka_partition", "_kafka_offset"))
+    needed = (
+        *FEEDER_KEY,
+        "evento_id",
+        "tipo_evento",
+        "ts_evento",
+        "clientes_afetados",
+        "id_fim",
+        "ts_fim",
+    )
+    events = materialize(
+        events.select(*needed, "duracao_interrupcao_min", "_kafka_partition", "_kafka_offset")
+    )
     ends = events.where(F.col("tipo_evento") == OUTAGE_END).selectExpr(
-        "evento_id AS id_fim", "ts_evento AS ts_fim", "_kafka_partition AS end_partition", "_kafka_offset AS end_offset"
+        "evento_id AS id_fim",
+        "ts_evento AS ts_fim",
+        "_kafka_partition AS end_partition",
+        "_kafka_offset AS end_offset"
     )
     copies = raw_events.groupBy("evento_id").agg(F.count("*").alias("raw_rows"))
     outages = _monthly_outages(events)
@@ -160,9 +173,13 @@ def trace_continuity(
     outages = closed.unionByName(outages.where(F.isnull("ts_fim")), allowMissingColumns=True)
 
     source = (
-        F.when(F.isnotnull("ts_fim"), "measured").when(F.isnotnull("hours"), "estimated").otherwise("none")
+        F.when(F.isnotnull("ts_fim"), "measured")
+        .when(F.isnotnull("hours"), "estimated")
+        .otherwise("none")
+    )
+    affected, base = F.col("clientes_afetados"), or_else(
+        "total_clientes_conjunto", policy.unmetered_customers
     )
-    affected, base = F.col("clientes_afetados"), or_else("total_clientes_conjunto", policy.unmetered_customers)
     return (
         join_on(outages, copies, ["evento_id"])
         .join(customer_base(readings), "alimentador_id", "left")

@@ -56,7 +56,13 @@ def suspect_meters(readings: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
 
     # Suspect readings in a row have the same number of clean readings before them.
     metered = readings.where(F.isnotnull("medidor_id")).select(
-        "medidor_id", "cliente_id", *METER_ORDER, *PEER_KEY, suspect, "score_fraude", "delta_kwh_ajustado"
+        "medidor_id",
+        "cliente_id",
+        *METER_ORDER,
+        *PEER_KEY,
+        suspect,
+        "score_fraude",
+        "delta_kwh_ajustado"
     )
     numbered = with_total_before(metered, "run", (~suspect).cast("int"), meter_series())
     runs = numbered.groupBy("medidor_id", F.when(suspect, F.col("run"))).agg(

@@ -51,7 +51,9 @@ def fraud_losses(readings: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFr
 
     def of_suspects(factor: float, price: Column | None = None) -> Column:
         share = exact_constant(factor)
-        return or_else(from_sum(F.when(suspect, kwh), lambda total: F.round(total * share, 2), price), 0)
+        return or_else(
+            from_sum(F.when(suspect, kwh), lambda total: F.round(total * share, 2), price), 0
+        )
 
     diverted = of_suspects(policy.diverted_factor)
     unbilled = of_suspects(policy.unbilled_factor, tariff(F.col("tipo_medidor"), policy))

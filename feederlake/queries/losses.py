@@ -32,7 +32,9 @@ def unsupplied_energy_from_demand(spark: SparkSession, folder: str) -> DataFrame
 def feeder_energy_balance(spark: SparkSession, folder: str) -> DataFrame:
     """The energy fed into each feeder minus that metered on it, beside the estimated loss."""
     grid = Grid(spark, folder)
-    return balance.feeder_energy_balance(grid.table("feeder_head_energy"), scored_readings(grid.raw_readings))
+    return balance.feeder_energy_balance(
+        grid.table("feeder_head_energy"), scored_readings(grid.raw_readings)
+    )
 
 
 def losses_by_region(spark: SparkSession, folder: str) -> DataFrame:

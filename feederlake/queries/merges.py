@@ -23,7 +23,9 @@ from feederlake.sources.topics import Broker, Topic
 def upsert_curated_events(spark: SparkSession, folder: str) -> DataFrame:
     """Merge new, late and corrected events into the curated table, with each row's outcome."""
     grid, lake = Grid(spark, folder), Lake(spark)
-    build = LayerBuild(lake, substations=grid.table("substations"), exports={EVENTS: grid.raw_events})
+    build = LayerBuild(
+        lake, substations=grid.table("substations"), exports={EVENTS: grid.raw_events}
+    )
     _, loads = side_by_side(spark, [build.build_events, partial(_new_loads, build, grid.topics)])
     before = lake.events.read()
     _refresh(build, loads).build_events()
@@ -77,7 +79,9 @@ def upsert_health_and_losses(spark: SparkSession, folder: str) -> DataFrame:
     health, losses = _restated(Grid(spark, folder), [HEALTH, LOSSES])
     compared = {
         HEALTH: controls.reclassified_feeders(*health, "indice_saude", "classificacao_saude"),
-        LOSSES: controls.reclassified_feeders(*losses, "total_perda_estimada_rs", "nivel_risco_perda"),
+        LOSSES: controls.reclassified_feeders(
+            *losses, "total_perda_estimada_rs", "nivel_risco_perda"
+        ),
     }
     return stack("table_name", compared)
 
@@ -93,7 +97,9 @@ def refresh_all_layers(
     grid, lake = Grid(spark, folder), Lake(spark, target)
     build = LayerBuild(lake, substations=grid.table("substations"), exports=grid.raw_tables)
     topics = {feed: broker.topic(spark, feed) for feed in grid.topics} if broker else grid.topics
-    _, loads = side_by_side(spark, [partial(build.run, ["silver", "gold"]), partial(_new_loads, build, topics)])
+    _, loads = side_by_side(
+        spark, [partial(build.run, ["silver", "gold"]), partial(_new_loads, build, topics)]
+    )
     before = {name: table.read() for name, table in lake.derived.items()}
     drills.fail_and_finish(_refresh(build, loads))
     return controls.refresh_totals(before, lake)
@@ -125,5 +131,7 @@ def _restated(grid: Grid, indicators: Sequence[str]) -> list[tuple[DataFrame, Da
         return [lake.derived[name].read() for name in indicators]
 
     build = LayerBuild(lake, substations=grid.table("substations"), exports=grid.raw_tables)
-    before, loads = side_by_side(spark, [partial(stored_by, build), partial(_new_loads, build, grid.topics)])
+    before, loads = side_by_side(
+        spark, [partial(stored_by, build), partial(_new_loads, build, grid.topics)]
+    )
     return list(zip(before, stored_by(_refresh(build, loads))))

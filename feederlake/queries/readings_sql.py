@@ -129,7 +129,8 @@ FROM ({_scored(_TRUE_CONSUMPTION, f"{_PEERS}, periodo_dia")})
 
 SUSPECT_METERS = f"""
 WITH numbered AS (
-    SELECT *, row_number() OVER ({_METER}) AS place FROM ({SCORED_READINGS}) WHERE medidor_id IS NOT NULL),
+    SELECT *, row_number() OVER ({_METER}) AS place
+    FROM ({SCORED_READINGS}) WHERE medidor_id IS NOT NULL),
 runs AS (
     SELECT *, place - max(if(is_suspeita_fraude, 0, place)) OVER ({_METER}) AS run FROM numbered)
 SELECT medidor_id, last(alimentador_id ORDER BY place) AS alimentador_id,

@@ -38,7 +38,9 @@ def run_silver_layer(spark: SparkSession, folder: str, target: str | None = None
     """Rebuild both curated tables, and account for every raw row by partition."""
     build = _from_raw_tables(Grid(spark, folder), Lake(spark, target))
     build.run(["silver"])
-    return controls.curated_partition_totals(build.lake, {feed: build.raw(feed) for feed in build.exports})
+    return controls.curated_partition_totals(
+        build.lake, {feed: build.raw(feed) for feed in build.exports}
+    )
 
 
 def run_gold_layer(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -58,7 +60,9 @@ def publish_named_tables(
     """Publish the five derived tables in Spark's catalog, and sum up each substation from there."""
     lake = Lake(spark, target, file_format, schemas)
     _from_raw_tables(Grid(spark, folder), lake).run(["silver", "gold"])
-    return overview.substation_overview(*(spark.table(table.name) for table in lake.derived.values()))
+    return overview.substation_overview(
+        *(spark.table(table.name) for table in lake.derived.values())
+    )
 
 
 def resume_ingest_after_stop(spark: SparkSession, folder: str) -> DataFrame:

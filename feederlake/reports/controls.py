@@ -54,7 +54,9 @@ def refresh_totals(before: Mapping[str, DataFrame], lake: Lake) -> DataFrame:
 
     def compared(name: str) -> DataFrame:
         key, control = TABLE_KEYS[name], F.col(CONTROL_COLUMNS[name])
-        new = lake.derived[name].read().select(*key, F.lit(1).alias("new"), control.alias("new_value"))
+        new = lake.derived[name].read().select(
+            *key, F.lit(1).alias("new"), control.alias("new_value")
+        )
         old = before[name].select(*key, F.lit(1).alias("old"), control.alias("old_value"))
         return join_on(new, old, key, "full").agg(
             F.count("new").alias("row_count"),

@@ -26,7 +26,11 @@ def region_status_counts(continuity: DataFrame, health: DataFrame, losses: DataF
 
 
 def substation_overview(
-    events: DataFrame, readings: DataFrame, continuity: DataFrame, health: DataFrame, losses: DataFrame
+    events: DataFrame,
+    readings: DataFrame,
+    continuity: DataFrame,
+    health: DataFrame,
+    losses: DataFrame
 ) -> DataFrame:
     """What the five derived tables hold about each substation of each region."""
     place, one = ("regional", "subestacao_id"), F.lit(1)

@@ -80,7 +80,9 @@ def encode(rows: DataFrame, feed: Feed) -> DataFrame:
     """
     numbers = "|".join(name for name, kind in feed.fields.items() if kind == "double")
     payload = F.to_json(F.struct(*feed.fields), {"ignoreNullFields": "false"})
-    payload = F.regexp_replace(payload, f'"(-?)Infinity"(?<="(?:{numbers})":"-?Infinity")', "$1\\1e999")
+    payload = F.regexp_replace(
+        payload, f'"(-?)Infinity"(?<="(?:{numbers})":"-?Infinity")', "$1\\1e999"
+    )
     return rows.select(
         F.col(feed.key_field).cast("binary").alias("msg_key"),
         payload.cast("binary").alias("msg_value"),

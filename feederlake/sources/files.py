@@ -66,7 +66,9 @@ class Location:
         option = self._hadoop("Options$Rename")
         options = self.spark.sparkContext._gateway.new_array(option, 1)
         options[0] = option.OVERWRITE
-        context = self._hadoop("FileContext").getFileContext(file_system.getUri(), file_system.getConf())
+        context = self._hadoop("FileContext").getFileContext(
+            file_system.getUri(), file_system.getConf()
+        )
         context.rename(draft, path, options)
 
     def _hadoop(self, name: str):

@@ -49,10 +49,14 @@ class Lake:
         self.spark, self.file_format, self.schemas = spark, file_format, schemas or {}
         self.root = Location(spark, root or new_workspace(spark, "lake"))
         self.derived = {
-            name: DerivedTable(self.root / layer / name, partitions, file_format, self._named(layer, name))
+            name: DerivedTable(
+                self.root / layer / name, partitions, file_format, self._named(layer, name)
+            )
             for name, (layer, partitions) in _DERIVED.items()
         }
-        self.events, self.readings, self.continuity, self.health, self.losses = self.derived.values()
+        self.events, self.readings = self.derived[CURATED_EVENTS], self.derived[CURATED_READINGS]
+        self.continuity = self.derived[CONTINUITY]
+        self.health, self.losses = self.derived[HEALTH], self.derived[LOSSES]
 
     def ensure_layers(self) -> list[str]:
         """Create the layers' folders and schemas where missing, and list the folders."""

@@ -35,7 +35,7 @@ class FileTable:
         return self.folder.exists()
 
     def append(self, rows: DataFrame, piece: Column | str) -> None:
-        """Add the rows. Each value of `piece` may get its own file, which splits a hot partition."""
+        """Add the rows. A hot partition is split into files by the value of `piece`."""
         tasks = int(self.folder.spark.conf.get("spark.sql.shuffle.partitions"))
         self.write(rows.repartition(tasks, *self.partition_by, piece))
 
@@ -61,7 +61,9 @@ class FileTable:
         if not (paths := [folder.path for folder in folders if folder.exists()]):
             nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.fields.items())
             return spark.range(1).selectExpr(*nulls).limit(0)
-        rows = spark.read.load(paths, self.file_format, ddl(self._stored_fields), basePath=self.folder.path)
+        rows = spark.read.load(
+            paths, self.file_format, ddl(self._stored_fields), basePath=self.folder.path
+        )
         parts = [rows.where(where).selectExpr(*columns) for where, columns in self._selections()]
         return reduce(DataFrame.union, parts)
 
@@ -82,11 +84,16 @@ class FileTable:
         for earlier in filter(spark.catalog.tableExists, (name, f"{name}_files")):
             kind = spark.catalog.getTable(earlier).tableType
             if kind == "MANAGED":
-                raise FileExistsError(f"Replacing the managed table {earlier} would delete its data")
+                raise FileExistsError(
+                    f"Replacing the managed table {earlier} would delete its data"
+                )
             spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {earlier}")
         spark.sql(f"ALTER TABLE {ready} RENAME TO {name}{'_files' if selections[1:] else ''}")
         if selections[1:]:
-            parts = (f"SELECT {', '.join(own)} FROM {name}_files WHERE {where}" for where, own in selections)
+            parts = (
+                f"SELECT {', '.join(own)} FROM {name}_files WHERE {where}"
+                for where, own in selections
+            )
             spark.sql(f"CREATE VIEW {name} AS {' UNION ALL '.join(parts)}")
 
     @property
@@ -99,7 +106,9 @@ class FileTable:
 
     def _selections(self) -> list[tuple[str, list[str]]]:
         """A filter and columns for the ordinary folders, and for those of unfit text if any."""
-        patterns = ("*/" * self.partition_by.index(name) + f"{name}={_UNFIT}" for name in self._texts)
+        patterns = (
+            "*/" * self.partition_by.index(name) + f"{name}={_UNFIT}" for name in self._texts
+        )
         if not any(map(self.folder.holds, patterns)):
             return [("true", list(self.fields))]
         unfit = " OR ".join(f"{name} <=> '{_UNFIT}'" for name in self._texts)
@@ -186,6 +195,8 @@ class DerivedTable:
 
 
 def absorbed_batches(table: FileTable) -> FileTable:
-    """The list of raw batches behind a derived table. It lies in its folder, hidden from readers."""
-    fields = {"kind": "string", "_ingest_timestamp": "timestamp", "_batch_id": "bigint", "size": "bigint"}
+    """The raw batches behind a derived table, listed in its folder but hidden from readers."""
+    fields = {
+        "kind": "string", "_ingest_timestamp": "timestamp", "_batch_id": "bigint", "size": "bigint"
+    }
     return FileTable(table.folder / "_batches" / "list", fields, ())

@@ -101,7 +101,9 @@ class Broker:
             raise ValueError(f"Set {SERVERS_VARIABLE} to the broker's host:port list.")
         return cls(servers, environment.get(USERNAME_VARIABLE), environment.get(PASSWORD_VARIABLE))
 
-    def topic(self, spark: SparkSession, feed: Feed, batch_messages: int | None = None) -> "KafkaTopic":
+    def topic(
+        self, spark: SparkSession, feed: Feed, batch_messages: int | None = None
+    ) -> "KafkaTopic":
         """The topic of a feed."""
         name = self.topic_names.get(feed.kind, TOPIC_NAMES[feed])
         return KafkaTopic(spark, self, name, batch_messages or BATCH_MESSAGES[feed])

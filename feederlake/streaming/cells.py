@@ -43,8 +43,10 @@ class CellMonitor(ABC):
     identity: tuple[str, ...]
     depends_on: tuple[int, ...] = (0,)
 
-    def __init__(self, lake: Lake, messages: DataFrame, subject: Column, at: str, period_seconds: int):
-        """Watch a stream that has the `BROKER_ORDER` columns, and neither `subject` nor `at` null."""
+    def __init__(
+        self, lake: Lake, messages: DataFrame, subject: Column, at: str, period_seconds: int
+    ):
+        """Watch a stream with the `BROKER_ORDER` columns; `subject` and `at` are never null."""
         self._lake = lake
         self._messages = messages.withColumns(
             {
@@ -103,15 +105,26 @@ class CellMonitor(ABC):
         self._ledger.write(claims.join(counted, claims.columns, "left").hint("rebalance", "period"))
 
     def _revise(self, touched: DataFrame, periods: list[int], revision: list[int]) -> None:
-        """Recompute the cells that depend on the touched ones. An empty one gets only its marker."""
+        """Recompute the cells that depend on the touched ones. An empty one gets only a marker."""
         backwards = [-step for step in self.depends_on]
         stale = _shifted(touched, backwards)
-        folders = {period + back + step for period in periods for back in backwards for step in self.depends_on}
-        entries = self._ledger.read(folders).join(_shifted(stale, self.depends_on), list(CELL), "left_semi")
-        counted = first_per_key(entries, self.identity, ["position", F.desc("counts")]).where("counts")
+        folders = {
+            period + back + step
+            for period in periods
+            for back in backwards
+            for step in self.depends_on
+        }
+        entries = self._ledger.read(folders).join(
+            _shifted(stale, self.depends_on), list(CELL), "left_semi"
+        )
+        counted = first_per_key(
+            entries, self.identity, ["position", F.desc("counts")]
+        ).where("counts")
         for result, rows in self.results(counted).items():
             fresh = rows.join(stale, list(CELL), "left_semi").withColumn("present", F.lit(True))
-            marked = fresh.unionByName(stale, allowMissingColumns=True).withColumn("revision", F.lit(revision))
+            marked = fresh.unionByName(stale, allowMissingColumns=True).withColumn(
+                "revision", F.lit(revision)
+            )
             self._revisions(result, rows).write(marked.hint("rebalance", "period"))
 
 

@@ -50,7 +50,9 @@ class OutageTracker(CellMonitor):
         counted = timely(decode(events.stream(), EVENTS), EVENTS, self.time, max_delay_seconds)
         details = ("tipo_evento", "alimentador_id", "clientes_afetados", "duracao_estimada_min")
         messages = counted.select(*self.identity, self.time, *details, *BROKER_ORDER)
-        super().__init__(lake, messages, F.col("alimentador_id"), self.time, policy.max_outage_seconds)
+        super().__init__(
+            lake, messages, F.col("alimentador_id"), self.time, policy.max_outage_seconds
+        )
 
     def results(self, counted: DataFrame) -> Mapping[str, DataFrame]:
         starts = with_durations(counted, self._policy).where(F.col("tipo_evento") == OUTAGE_START)
@@ -156,7 +158,12 @@ class AlarmMatcher(CellMonitor):
         period = slot_number(F.coalesce(*times), self.period_seconds)
         subject = F.coalesce("evento_id", "cause", "alarme_id")
         matches = explained.unionByName(silent, allowMissingColumns=True).select(
-            "evento_id", "alarme_id", outcome.alias("outcome"), *times, subject.alias("subject"), period.alias("period")
+            "evento_id",
+            "alarme_id",
+            outcome.alias("outcome"),
+            *times,
+            subject.alias("subject"),
+            period.alias("period")
         )
         return {"matches": matches}
 

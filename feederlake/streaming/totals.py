@@ -35,7 +35,9 @@ class LiveTotals(ABC):
             self.totals(decode(self._topic.stream(), self.feed))
             .writeStream.outputMode("complete")
             .option("checkpointLocation", self._lake.progress(self.name).path)
-            .foreachBatch(lambda totals, _batch_id: self._file.write_json(totals.collect()[0].asDict()))
+            .foreachBatch(
+                lambda totals, _batch_id: self._file.write_json(totals.collect()[0].asDict())
+            )
         )
 
     def read(self) -> DataFrame:
@@ -43,7 +45,9 @@ class LiveTotals(ABC):
         zeros = self.totals(decode(self._topic.snapshot().limit(0), self.feed))
         if (stored := self._file.read_json()) is None:
             return zeros
-        return self._lake.spark.range(1).select(F.inline(F.array(F.from_json(F.lit(json.dumps(stored)), zeros.schema))))
+        return self._lake.spark.range(1).select(
+            F.inline(F.array(F.from_json(F.lit(json.dumps(stored)), zeros.schema)))
+        )
 
 
 class EventTotals(LiveTotals):

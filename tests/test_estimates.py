@@ -127,11 +127,25 @@ def test_rows_that_arrive_after_the_cutoff_change_no_fault_risk(spark):
 
 def test_faults_of_years_ago_still_raise_a_feeders_risk(spark):
     def faults(feeder, days):
-        return [event(f"{feeder}{d}", time=at(days=-d), _kafka_timestamp=at(days=-d), alimentador_id=feeder) for d in days]
+        return [
+            event(
+                f"{feeder}{d}",
+                time=at(days=-d),
+                _kafka_timestamp=at(days=-d),
+                alimentador_id=feeder,
+            )
+            for d in days
+        ]
 
-    feeders = table(spark, "feeders", [{"id": name} for name in ("failing", "once failing", "quiet")])
-    history = raw_events(spark, faults("failing", range(1, 900, 5)) + faults("once failing", range(800, 900)))
-    risks = fault_risk(history, feeders, table(spark, "equipment"), table(spark, "substations"), NOON, 2)
+    feeders = table(
+        spark, "feeders", [{"id": name} for name in ("failing", "once failing", "quiet")]
+    )
+    history = raw_events(
+        spark, faults("failing", range(1, 900, 5)) + faults("once failing", range(800, 900))
+    )
+    risks = fault_risk(
+        history, feeders, table(spark, "equipment"), table(spark, "substations"), NOON, 2
+    )
     risk = by_key(risks, "alimentador_id", "risk")
     assert risk["failing"] > risk["once failing"] > risk["quiet"]
 

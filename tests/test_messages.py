@@ -96,7 +96,12 @@ def test_published_messages_hold_the_newest_payloads_in_field_order(spark, reque
 
 
 def test_infinities_survive_encoding_and_texts_that_name_them_stay_texts(spark):
-    odd = {"corrente_a": float("inf"), "tensao_kv": float("-inf"), "status": "Infinity", "municipio": '"tensao_kv":"Infinity"'}
+    odd = {
+        "corrente_a": float("inf"),
+        "tensao_kv": float("-inf"),
+        "status": "Infinity",
+        "municipio": '"tensao_kv":"Infinity"',
+    }
     encoded = codec.encode(raw_events(spark, [event("a", **odd)]), EVENTS)
     assert codec.parse(encoded, EVENTS).select(*odd).first().asDict() == odd
 

@@ -56,10 +56,15 @@ def test_a_heavy_series_is_spread_over_tasks(spark, settings):
 
 def test_medians_are_exact(spark):
     dice = random.Random(5)
-    rows = [(skewed_key(dice), dice.choice([None, 3.0, dice.uniform(0, 9), dice.uniform(0, 9)])) for _ in range(900)]
+    rows = [
+        (skewed_key(dice), dice.choice([None, 3.0, dice.uniform(0, 9), dice.uniform(0, 9)]))
+        for _ in range(900)
+    ]
     groups = {key: [x for other, x in rows if other == key and x is not None] for key, _ in rows}
     found = medians(frame(spark, {"key": "string", "x": "double"}, rows), "x", ["key"], stretches=8)
-    assert by_key(found, "key", "median") == {key: statistics.median(xs) for key, xs in groups.items() if xs}
+    assert by_key(found, "key", "median") == {
+        key: statistics.median(xs) for key, xs in groups.items() if xs
+    }
 
 
 def test_next_end_equals_a_range_join(spark):

@@ -46,7 +46,12 @@ def test_tables_take_one_scan_and_few_shuffles(grid, plan_of, table, most):
 
 @pytest.mark.parametrize(
     "query",
-    [losses.losses_vs_health, network.region_status_counts, network.feeder_leaderboards, readings.suspect_meters],
+    [
+        losses.losses_vs_health,
+        network.region_status_counts,
+        network.feeder_leaderboards,
+        readings.suspect_meters,
+    ],
 )
 def test_a_report_scans_each_raw_table_once_in_all_its_jobs(grid, plan_of, monkeypatch, query):
     plans, write = [], DataFrameWriter.parquet

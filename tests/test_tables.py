@@ -27,7 +27,9 @@ def content(table):
 
 
 def test_any_partition_text_survives_storage_and_merging(spark, derived):
-    odd = [None, "", " ", "a ", "A", "a", "São/Tomé=1%", "007", "__HIVE_DEFAULT_PARTITION__", "x" * 999]
+    odd = [
+        None, "", " ", "a ", "A", "a", "São/Tomé=1%", "007", "__HIVE_DEFAULT_PARTITION__", "x" * 999
+    ]
     derived.replace(frame(spark, FIELDS, [(i, place, "old") for i, place in enumerate(odd * 2)]))
     derived.merge(frame(spark, FIELDS, [(i, place, "new") for i, place in enumerate(odd)]), ["id"])
     expected = [(place, age) for age in ("new", "old") for place in odd]
@@ -36,7 +38,9 @@ def test_any_partition_text_survives_storage_and_merging(spark, derived):
 
 @pytest.mark.parametrize("third_place", ["west", ""])
 def test_a_filter_by_place_opens_no_other_folder(spark, derived, tmp_path, third_place):
-    derived.replace(frame(spark, FIELDS, [(1, "São ", "x"), (2, "south", "x"), (3, third_place, "x")]))
+    derived.replace(
+        frame(spark, FIELDS, [(1, "São ", "x"), (2, "south", "x"), (3, third_place, "x")])
+    )
     [other] = tmp_path.glob("table/*/place=south/*.parquet")
     other.write_bytes(b"corrupted on purpose for the test")
     for rows in (derived.read(), spark.table(derived.name)):
