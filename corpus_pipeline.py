@@ -17,7 +17,7 @@ from feederlake.llm.suffix_dedup import cut_repeats
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on `labels` rejects. Null text counts as empty."""
+    """Drop what a classifier trained on `labels` rejects. A null text is judged as empty."""
     classifier = quality_classifier(docs, read_table(spark, sf_dir, "labels"))
     return docs.where(quality_score(spark, classifier) >= MIN_QUALITY)
 
@@ -31,7 +31,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 400 bytes that still occur twice. Every row stays, as does a null text."""
+    """Cut out passages of 400 bytes that still repeat. Every row stays, as does a null text."""
     return _recounted(cut_repeats(docs))
 
 
@@ -41,7 +41,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of sequences of 2,048 tokens, with their ids. A null or empty text is one end id."""
+    """The pieces of 2,048-token sequences, with their ids. A null or empty text is one end id."""
     return piece_manifest(pack_documents(docs))
 
 

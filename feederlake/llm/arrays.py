@@ -125,7 +125,7 @@ class Words:
         return np.fromiter(map(xxhash.xxh3_64_intdigest, objects(self.distinct)), np.uint64)
 
     def spaced(self, values: np.ndarray, gap: int, filler: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's entry in `values`, with `gap` fillers around texts; where each text starts."""
+        """Each word's entry in `values`, with `gap` fillers around texts; each text's start."""
         starts = offsets_of(self.counts + gap) + gap
         sequence = np.full(starts[-1], filler, values.dtype)
         sequence[index_ranges(starts[:-1], self.counts)] = values[self.index]

@@ -44,10 +44,12 @@ class LongestMatches:
         self._fallbacks, self._matches = np.array(fallbacks), np.array(matches)
 
     def find(self, content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The longest token at each byte that ends within its piece. Many lanes are read in step."""
+        """The longest token at each byte that ends within its piece. Lanes are read in step."""
         lanes = -(-np.diff(offsets) // _LANE_BYTES)
         start = np.repeat(offsets[:-1], lanes) + _LANE_BYTES * index_ranges(0, lanes)
-        place = np.minimum(start + _LANE_BYTES + self._longest_token, np.repeat(offsets[1:], lanes)) - 1
+        place = (
+            np.minimum(start + _LANE_BYTES + self._longest_token, np.repeat(offsets[1:], lanes)) - 1
+        )
         state = np.zeros(len(start), np.int64)
         reached = np.zeros(len(content) + 1, np.int64)
         while len(start):
@@ -81,7 +83,9 @@ class Merger:
         self._pairs = pd.Index((self._lefts << 32 | self._rights)[256:])
         self._lengths = np.array([len(token) for token in ranks])
         prefixes = ((token[:n] for n in range(len(token) - 1, 0, -1)) for token in ranks)
-        self._shorter = np.array([next((ranks[p] for p in own if p in ranks), _NONE) for own in prefixes])
+        self._shorter = np.array(
+            [next((ranks[p] for p in own if p in ranks), _NONE) for own in prefixes]
+        )
 
     def encode(self, content: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of all the pieces, none of them empty, and the offset of each piece's tokens.
@@ -157,5 +161,7 @@ class Merger:
             pair, left, right = pair[going], left[going], right[going]
             later = left > right
             limit = np.maximum(left, right + 1)
-            left, right = np.where(later, self._rights[left], left), np.where(later, right, self._lefts[right])
+            left, right = np.where(later, self._rights[left], left), np.where(
+                later, right, self._lefts[right]
+            )
         return compatible

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers.pre_tokenizers import ByteLevel
 
-from feederlake.llm.arrays import cut, flatten, objects, offsets_of
+from feederlake.llm.arrays import cut, flatten, objects
 from feederlake.llm.backtracking import Merger
 
 ID_TYPE = np.dtype("<u4")
@@ -28,7 +28,9 @@ def check_definition(definition: dict) -> None:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     plain_model = model["type"] == "BPE" and not any(
         model.get(option)
-        for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+        for option in (
+            "dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"
+        )
     )
     plain_splitter = (
         splitter.get("type") == "ByteLevel"
@@ -119,7 +121,9 @@ class Encoder:
         tokens, offsets = self._merger.encode(*flatten(both))
         packed = cut(self._ids[tokens], offsets)
         of_pieces = map(self._added.get, pieces, objects(packed[len(chunks) :]))
-        joined = pa.array([b"".join(islice(of_pieces, len(own))) for own in split], pa.large_binary())
+        joined = pa.array(
+            [b"".join(islice(of_pieces, len(own))) for own in split], pa.large_binary()
+        )
         return pc.replace_with_mask(packed[: len(chunks)], mixed, joined)
 
     def _pieces(self, chunk: bytes) -> list[bytes]:

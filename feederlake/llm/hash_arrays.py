@@ -57,12 +57,17 @@ class HashArrays:
             "values": values.ravel().astype(np.min_scalar_type(values.max())),
         }
         batch = pa.record_batch(
-            {name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()}
+            {
+                name: pa.ListArray.from_arrays([0, len(array)], array)
+                for name, array in arrays.items()
+            }
         )
         system, path = _resolve(self._file(shard))
         draft = f"{path}.{uuid.uuid4().hex}.draft"
         system.create_dir(os.path.dirname(path))
-        with system.open_output_stream(draft) as file, pa.ipc.new_file(file, batch.schema) as writer:
+        with system.open_output_stream(draft) as file, pa.ipc.new_file(
+            file, batch.schema
+        ) as writer:
             writer.write(batch)
         system.move(draft, path)
 
@@ -85,7 +90,9 @@ class HashArrays:
     def _codes(self, shard: Shard, hashes: np.ndarray) -> np.ndarray:
         """Bisect all the hashes' slices in step."""
         slice_of, keys = self._split(hashes, len(shard.starts) - 1)
-        place, last = shard.starts[slice_of].astype(np.int64), shard.starts[slice_of + 1] - np.int64(1)
+        place, last = shard.starts[slice_of].astype(np.int64), shard.starts[
+            slice_of + 1
+        ] - np.int64(1)
         filled = place <= last
         for bit in reversed(range(int((last - place).max(initial=0)).bit_length())):
             further = np.minimum(place + (1 << bit), last)
@@ -114,7 +121,9 @@ def _mapped(address: str, width: int) -> Shard:
     system, path = _resolve(address)
     if not isinstance(system, fs.LocalFileSystem):
         remote = path
-        path = os.path.join(SparkFiles.getRootDirectory(), xxhash.xxh3_128_hexdigest(address.encode()))
+        path = os.path.join(
+            SparkFiles.getRootDirectory(), xxhash.xxh3_128_hexdigest(address.encode())
+        )
         if not os.path.exists(path):
             draft = f"{path}.{uuid.uuid4().hex}.draft"
             fs.copy_files(remote, draft, system, fs.LocalFileSystem())

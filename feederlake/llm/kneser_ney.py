@@ -1,4 +1,4 @@
-"""An n-gram language model with interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998).
+"""An n-gram model with interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998).
 
 Tokens are the words between ASCII white space, with A-Z in lower case, and one end per text. Every
 n-gram of the training texts is counted; nothing is pruned.
@@ -28,7 +28,9 @@ from feederlake.session import new_workspace
 ORDER = 3
 SHARD_BYTES = 5 << 20
 
-SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double, perplexity double"
+SCORES = (
+    "doc_id long, n_tokens long, n_known long, base_score double, score double, perplexity double"
+)
 # The discounts of counts 1, 2 and 3 or more, where a corpus is too small to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _UNKNOWN, _START, _END, _FIRST_WORD = range(4)
@@ -58,7 +60,10 @@ class LanguageModel:
 
 
 def train_language_model(
-    documents: DataFrame, order: int = ORDER, folder: str | None = None, shard_bytes: int = SHARD_BYTES
+    documents: DataFrame,
+    order: int = ORDER,
+    folder: str | None = None,
+    shard_bytes: int = SHARD_BYTES
 ) -> LanguageModel:
     """Count all texts into a new `folder`, by default one in the shared folder.
 
@@ -78,8 +83,12 @@ def train_language_model(
         for n in range(1, order + 1)
     )
 
-    to_vocabulary = Route(vocabulary.shards, lambda columns: shard_of(columns[0], vocabulary.shards))
-    packets = to_vocabulary.deliver(map_batches(texts, partial(_send_words, to_vocabulary), PACKETS))
+    to_vocabulary = Route(
+        vocabulary.shards, lambda columns: shard_of(columns[0], vocabulary.shards)
+    )
+    packets = to_vocabulary.deliver(
+        map_batches(texts, partial(_send_words, to_vocabulary), PACKETS)
+    )
     written = map_batches(packets, partial(_store_words, vocabulary), "words long")
     n_words = written.agg(F.sum("words")).first()[0]
 
@@ -140,7 +149,9 @@ def _gram_route(n: int, shards: int) -> Route:
     return Route(shards, lambda columns: shard_of(hash_rows(*columns[:n]), shards))
 
 
-def _send_grams(vocabulary: HashArrays, order: int, shards: int, batches: Batches) -> Iterator[tuple]:
+def _send_grams(
+    vocabulary: HashArrays, order: int, shards: int, batches: Batches
+) -> Iterator[tuple]:
     for block in blocks(batches):
         words = Words.of(block["text"], fold_case=True)
         sequence, places = _tokens(words, vocabulary.look_up(words.hashes())[:, 1], order)
@@ -164,7 +175,7 @@ def _store_grams(table: HashArrays, n: int, batches: Batches) -> Iterator[tuple]
 
 
 def _summed(keys: Columns, values: Columns) -> Columns:
-    """The distinct keys, then the sums of their values. Sorting by the first key aids compression."""
+    """The distinct keys, then the sums of their values. Keys in order compress best."""
     bits = [int(key.max(initial=0)).bit_length() for key in keys]
     if sum(bits) <= 64:
         joined = np.zeros(len(keys[0]), np.uint64)
@@ -191,7 +202,9 @@ def _count_spectra(spark: SparkSession, grams: tuple[HashArrays, ...]) -> list[l
                     shard = table.open(number)
                     counts = shard.values[:, 0].astype(np.int64)
                     entries = np.bincount(shard.codes, minlength=len(counts))
-                    amounts = np.bincount(np.minimum(counts, 5), entries, minlength=6).astype(np.int64)
+                    amounts = np.bincount(
+                        np.minimum(counts, 5), entries, minlength=6
+                    ).astype(np.int64)
                     amounts[0] = counts @ entries
                     yield [order] * len(amounts), range(len(amounts)), amounts
 

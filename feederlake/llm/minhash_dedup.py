@@ -75,7 +75,9 @@ def duplicate_classes(documents: DataFrame, near: NearDuplicates = NearDuplicate
     return _leaders(documents, near).select("doc_id", F.col("leader.doc_id").alias("class_id"))
 
 
-def drop_near_duplicates(documents: DataFrame, near: NearDuplicates = NearDuplicates()) -> DataFrame:
+def drop_near_duplicates(
+    documents: DataFrame, near: NearDuplicates = NearDuplicates()
+) -> DataFrame:
     """Keep one row of each of the `duplicate_classes`, that with the smallest id, as it is."""
     keepers = stored(_leaders(documents, near).where("row = leader.row").select("row").distinct())
     return (
@@ -156,7 +158,9 @@ def _weighted_vectors(documents: DataFrame, near: NearDuplicates) -> DataFrame:
     dealt = texts.drop("node").repartitionById(tasks, F.col("target"))
     reports = to_counter.deliver(map_batches(dealt, report, PACKETS))
     answers = stored(to_block.relay(map_batches(reports, answer, PACKETS)))
-    both = texts.unionByName(answers, allowMissingColumns=True).repartitionById(tasks, F.col("target"))
+    both = texts.unionByName(answers, allowMissingColumns=True).repartitionById(
+        tasks, F.col("target")
+    )
     return map_batches(both, partial(_weigh, near, n_documents), _VECTORS).dropDuplicates(["node"])
 
 
@@ -187,7 +191,9 @@ def _weigh(near: NearDuplicates, n_documents: int, batches: Batches) -> Iterator
             elements, shared = shingles.distinct[shingles.shingle[own]], is_shared[own]
             samples = draw_samples(elements, weights[own], near.bands * near.band_samples)
             packed = elements[shared].tobytes(), weights[own][shared].tobytes()
-            vectors.append((node, *packed, totals[number], shares[number], band_keys(samples, near.bands)))
+            vectors.append(
+                (node, *packed, totals[number], shares[number], band_keys(samples, near.bands))
+            )
         if vectors:
             yield tuple(zip(*vectors))
 
@@ -199,11 +205,16 @@ def _components(vectors: DataFrame, near: NearDuplicates) -> DataFrame:
         tiles = tiled(stored(rows), "node", F.col("size"), near.tile_shingles)
         filled = tiles.join(vectors.select("node", "shingles", "weights", "total"), "node")
         together = filled.repartition("tile").sortWithinPartitions("tile")
-        links = map_batches(together, partial(_verify, near.threshold), "src string, dst string, group long")
+        links = map_batches(
+            together, partial(_verify, near.threshold), "src string, dst string, group long"
+        )
         return stored(connected_components(stored(links), ["group"]))
 
     entries = vectors.select(
-        "node", "shared", (F.length("shingles") / 8).alias("size"), F.explode("buckets").alias("bucket")
+        "node",
+        "shared",
+        (F.length("shingles") / 8).alias("size"),
+        F.explode("buckets").alias("bucket")
     )
     buckets = entries.groupBy("bucket").agg(
         F.max(F.struct("shared", "node"))["node"].alias("pivot"),
@@ -223,13 +234,18 @@ def _components(vectors: DataFrame, near: NearDuplicates) -> DataFrame:
         members.groupBy("group", "label")
         .count()
         .groupBy("group")
-        .agg(F.max(F.struct("count", "label"))["label"].alias("largest"), F.count("*").alias("classes"))
+        .agg(
+            F.max(F.struct("count", "label"))["label"].alias("largest"),
+            F.count("*").alias("classes"),
+        )
         .where("classes > 1")
     )
     if mixed.isEmpty():
         return first
     roles = F.when(F.expr("label = largest"), F.lit([False])).otherwise(F.lit([False, True]))
-    second = linked(members.join(mixed, "group").select(*members.columns, F.explode(roles).alias("is_probe")))
+    second = linked(
+        members.join(mixed, "group").select(*members.columns, F.explode(roles).alias("is_probe"))
+    )
     moved = _relabel(first.withColumnRenamed("component", "label"), second)
     return moved.selectExpr("node", "label AS component").unionByName(second).distinct()
 
@@ -255,13 +271,19 @@ def _verify(threshold: float, batches: Batches) -> Iterator[tuple]:
         links = []
         for probe in np.flatnonzero(is_probe):
             needed = (totals + totals[probe]) * (threshold / (1 + threshold) - _ROUNDING)
-            open_ = ~is_probe & (labels != labels[probe]) & (np.minimum(shared, shared[probe]) >= needed)
+            open_ = (
+                ~is_probe
+                & (labels != labels[probe])
+                & (np.minimum(shared, shared[probe]) >= needed)
+            )
             if not open_.any():
                 continue
             own = slice(offsets[probe], offsets[probe + 1])
             dense = np.zeros(len(distinct), np.float32)
             dense[shingles[own]] = weights[own]
-            overlap = np.add.reduceat(np.minimum(dense[shingles], weights), offsets[:-1], dtype=np.float64)
+            overlap = np.add.reduceat(
+                np.minimum(dense[shingles], weights), offsets[:-1], dtype=np.float64
+            )
             joined = np.unique(labels[open_ & (overlap >= needed)])
             links += [(names[labels[probe]], name) for name in names[joined]]
             labels[np.isin(labels, joined)] = labels[probe]

@@ -48,7 +48,9 @@ class Search:
     tile_rows: int = 16_000
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, search: Search = Search()) -> DataFrame:
+def nearest_neighbours(
+    vectors: DataFrame, queries: DataFrame, search: Search = Search()
+) -> DataFrame:
     """Each query's nearest vectors: `query_id`, `rank` from 1, `vec_id` and the cosine as `score`.
 
     Both inputs have `vec_id` and `embedding`. A query never finds its own id. Ties go to the
@@ -81,7 +83,9 @@ def _usable(vectors: DataFrame) -> DataFrame:
     embedding = F.col("embedding").cast("array<float>" if single else "array<double>")
     finite = F.forall(embedding, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
     return (
-        vectors.where(F.isnotnull("vec_id") & finite & F.exists(embedding, lambda value: value != 0))
+        vectors.where(
+            F.isnotnull("vec_id") & finite & F.exists(embedding, lambda value: value != 0)
+        )
         .groupBy(F.col("vec_id").cast("long").alias("id"))
         .agg(F.min(embedding).alias("embedding"))
     )
@@ -108,12 +112,15 @@ def _fit(
     if not len(pairs):
         return everything
     asked, wanted = (
-        _unit_rows(pairs[name].combine_chunks(), everything.dimensions) for name in ("query", "neighbour")
+        _unit_rows(pairs[name].combine_chunks(), everything.dimensions)
+        for name in ("query", "neighbour")
     )
 
     def recall(family: HashFamily) -> float:
         reached = [
-            (family.probe_sequence(asked, table) == family.buckets(wanted, table)[:, None]).any(axis=1)
+            (
+                family.probe_sequence(asked, table) == family.buckets(wanted, table)[:, None]
+            ).any(axis=1)
             for table in range(family.tables)
         ]
         return np.any(reached, axis=0).mean()
@@ -137,10 +144,16 @@ def _search(
     The buckets of a table are dealt into `cells`, so that a query travels once to each cell rather
     than once to each bucket.
     """
-    both = rows.withColumn("is_probe", F.lit(False)).union(queries.withColumn("is_probe", F.lit(True)))
+    both = rows.withColumn("is_probe", F.lit(False)).union(
+        queries.withColumn("is_probe", F.lit(True))
+    )
     schema = f"{both.schema.toDDL().replace(' NOT NULL', '')}, group long, buckets array<long>"
     placed = map_batches(both, partial(_place, family, max(cells, 1)), schema)
-    tiles = tiled(placed, "id", F.lit(1), search.tile_rows).repartition("tile").sortWithinPartitions("tile")
+    tiles = (
+        tiled(placed, "id", F.lit(1), search.tile_rows)
+        .repartition("tile")
+        .sortWithinPartitions("tile")
+    )
     candidates = map_batches(
         tiles,
         partial(_rerank, family.dimensions, search.neighbours),
@@ -148,7 +161,9 @@ def _search(
     )
     nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        candidates.select("query_id", F.dense_rank().over(nearest_first).alias("rank"), "vec_id", "score")
+        candidates.select(
+            "query_id", F.dense_rank().over(nearest_first).alias("rank"), "vec_id", "score"
+        )
         .where(F.col("rank") <= search.neighbours)
         .distinct()
     )
@@ -202,7 +217,9 @@ def _rerank(dimensions: int, wanted: int, batches: Batches) -> Iterator[tuple]:
         yield ids[query[best]], ids[row[best]], scores[best]
 
 
-def _contenders(tile: pa.RecordBatch, units: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
+def _contenders(
+    tile: pa.RecordBatch, units: np.ndarray, wanted: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of a query and a row that is among its `wanted` nearest, or ties with those."""
     ids, is_probe = tile["id"].to_numpy(), tile["is_probe"].to_numpy(zero_copy_only=False)
     keys = tile["buckets"].flatten().to_numpy()

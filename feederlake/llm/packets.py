@@ -82,7 +82,9 @@ class Route:
             stream = compressor.compressobj(size=len(planes) * (rows.stop - rows.start))
             parts = [bytes([len(widths), *widths])]
             for plane in planes:
-                parts += stream.compress(plane[rows]), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+                parts += stream.compress(plane[rows]), stream.flush(
+                    zstandard.COMPRESSOBJ_FLUSH_BLOCK
+                )
             names.append(int(targets[rows.start]))
             packets.append(b"".join([*parts, stream.flush()]))
         return names, packets
@@ -94,7 +96,9 @@ def unpack(packets: Iterable[bytes]) -> Columns:
     pieces = []
     for packet in packets:
         widths, body = packet[1 : 1 + packet[0]], packet[1 + packet[0] :]
-        planes = iter(np.frombuffer(decompressor.decompress(body), np.uint8).reshape(sum(widths), -1))
+        planes = iter(
+            np.frombuffer(decompressor.decompress(body), np.uint8).reshape(sum(widths), -1)
+        )
         columns = []
         for width in widths:
             size = 1 << (width - 1).bit_length()

@@ -24,7 +24,8 @@ from feederlake.llm.runtime import Batches, map_batches
 from feederlake.llm.tokenization import decoder_for, encoder_for, share_tokenizer
 
 PIECES = (
-    "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+    "doc_id long, start long, length long, doc_tokens long, "
+    "sequence_id long, offset long, ids binary"
 )
 _SENTENCE_ENDS = tuple(mark.encode() for mark in ".!?\n。")
 _CLOSERS = b"\"')]"
@@ -83,7 +84,9 @@ def pack_documents(
     return map_batches(ordered, pack, PIECES)
 
 
-def assemble_sequences(pieces: DataFrame, length: int = Packing.length, pad_id: int = 0) -> DataFrame:
+def assemble_sequences(
+    pieces: DataFrame, length: int = Packing.length, pad_id: int = 0
+) -> DataFrame:
     """One row per `sequence_id`, with `n_tokens` and its `ids`.
 
     The ids are padded to `length`, unless their number is a power of two and so fills a shorter

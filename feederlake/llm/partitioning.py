@@ -35,7 +35,9 @@ def range_of(doc_id: Column, bounds: list[int]) -> Column:
     return F.aggregate(
         steps,
         F.lit(0),
-        lambda below, step: below + F.when(F.get(table, below + step - 1) < doc_id, step).otherwise(0),
+        lambda below, step: below + F.when(
+            F.get(table, below + step - 1) < doc_id, step
+        ).otherwise(0),
     )
 
 

@@ -111,7 +111,9 @@ class Recognizer:
             return match["context"].rlike(rf"(?iU)\b(?:{'|'.join(words)})\b").cast("int")
 
         def scored(match: Column) -> Column:
-            shift = SUPPORT * near(match, self.supporting_words) - DOUBT * near(match, DOUBTING_WORDS)
+            shift = (
+                SUPPORT * near(match, self.supporting_words) - DOUBT * near(match, DOUBTING_WORDS)
+            )
             return F.struct(
                 F.lit(self.kind).alias("kind"),
                 match["start"].alias("start"),
@@ -151,14 +153,19 @@ PLAIN_RECOGNIZERS = (
 FURTHER_RECOGNIZERS = (
     Recognizer(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){1,6}(?: (?=[A-Z]*[0-9])[A-Z0-9]{1,4}){2})\b",
+        r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}"
+        r"|(?: [A-Z0-9]{4}){1,6}(?: (?=[A-Z]*[0-9])[A-Z0-9]{1,4}){2})\b",
         0.7,
         ("iban", "account", "bank", "transfer", "konto", "conta", "compte", "cuenta"),
         _is_account,
     ),
     Recognizer("cpf", r"\b[0-9]{3}\.[0-9]{3}\.[0-9]{3}-[0-9]{2}\b", 0.7, ("cpf",), _is_taxpayer),
     Recognizer(
-        "ssn", r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b", 0.2, ("ssn", "social security"), _is_social_security
+        "ssn",
+        r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b",
+        0.2,
+        ("ssn", "social security"),
+        _is_social_security
     ),
     Recognizer("short_card", r"[0-9](?:[ -]?[0-9])++", 0.2, _CARD_WORDS, _is_card(12, 13)),
     Recognizer(
@@ -209,4 +216,6 @@ def redact_personal_data(
 
     found = personal_spans(text(), recognizers, min_score)
     original = F.col("text").cast("string")
-    return documents.withColumn("text", let(found, lambda spans: masked(original, spans, placeholder)))
+    return documents.withColumn(
+        "text", let(found, lambda spans: masked(original, spans, placeholder))
+    )

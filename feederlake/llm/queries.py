@@ -31,7 +31,7 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 
 def removed_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How much of each document lies in passages of 400 bytes that repeat, and a digest of the rest."""
+    """How much of each document lies in repeats of 400 bytes, and a digest of the rest."""
     return suffix_dedup.remove_repeats(read_table(spark, sf_dir, "documents")).select(
         "doc_id",
         (F.length("kept") + F.col("n_removed")).alias("n_bytes"),
@@ -67,13 +67,13 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def quality_classifier(documents: DataFrame, labels: DataFrame) -> quality.Classifier:
-    """A classifier for `quality`, trained without a fifth of the labels so that those can test it."""
+    """A classifier for `quality`, trained without the fifth of the labels that tests it."""
     known = labels.where(~_in_fold(_QUALITY_FOLD)).select("doc_id", F.col("quality").alias("label"))
     return quality.train_classifier(documents, known)
 
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The personal data in each document: counts of the plain kinds, all spans, and their scores."""
+    """The personal data in each document: counts of the plain kinds, all spans and scores."""
     found = pii.find_personal_data(read_table(spark, sf_dir, "documents"))
     kinds = [recognizer.kind for recognizer in pii.PLAIN_RECOGNIZERS]
     scores = F.array_join(F.col("spans.score").cast("array<string>"), ",")
@@ -82,7 +82,9 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the sequences of 2,048 tokens."""
-    return piece_manifest(packing.pack_documents(read_table(spark, sf_dir, "documents"))).drop("ids")
+    return piece_manifest(
+        packing.pack_documents(read_table(spark, sf_dir, "documents"))
+    ).drop("ids")
 
 
 def piece_manifest(pieces: DataFrame) -> DataFrame:
@@ -117,7 +119,9 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five nearest of all embeddings, for every one whose id is a multiple of 50."""
     vectors = read_table(spark, sf_dir, "embeddings")
-    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % _QUERY_STRIDE == 0))
+    return neighbours.nearest_neighbours(
+        vectors, vectors.where(F.col("vec_id") % _QUERY_STRIDE == 0)
+    )
 
 
 def secret_ownership(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -47,7 +47,9 @@ class Detector:
             )
 
         found = matches(content, self.lead + self.pattern)
-        return F.transform(F.filter(found, lambda m: F.length(value(m)) >= self.min_length), describe)
+        return F.transform(
+            F.filter(found, lambda m: F.length(value(m)) >= self.min_length), describe
+        )
 
 
 PLAIN_DETECTORS = (

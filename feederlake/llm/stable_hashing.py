@@ -49,7 +49,7 @@ class HashFamily:
         return (slots.astype(np.int64) @ strides)[:, None] + np.take_along_axis(moves, best, axis=1)
 
     def _project(self, points: np.ndarray, table: int) -> tuple[np.ndarray, np.ndarray]:
-        """Positions on the lines in slots, and what one slot on each line adds to a bucket's key."""
+        """Positions on the lines in slots, and what one slot on each line adds to a key."""
         random = np.random.RandomState([self.seed, table])
         lines = random.standard_normal((self.dimensions, self.projections))
         phases = random.random(self.projections)

@@ -48,7 +48,8 @@ _MATCH_CELLS = 1 << 16
 
 _SPANS = "row string, start long, end long"
 _EXCERPTS = "row string, offset long, start int, anchor int, end int, key long"
-_RUNS = "target int, run array<struct<shared int, rest binary, before binary, row string, anchor long>>"
+_SUFFIX = "shared int, rest binary, before binary, row string, anchor long"
+_RUNS = f"target int, run array<struct<{_SUFFIX}>>"
 
 
 def repeated_spans(
@@ -68,7 +69,9 @@ def repeated_spans(
         sampling = _Sampling(length, reach=length * 3 // 4 // 8**level)
         excerpts = stored(map_batches(pieces, sampling.excerpts, _EXCERPTS))
         spans.append(
-            excerpts.where("key IS NULL").selectExpr("row", "offset + start AS start", "offset + end AS end")
+            excerpts.where("key IS NULL").selectExpr(
+                "row", "offset + start AS start", "offset + end AS end"
+            )
         )
         keyed = excerpts.where("key IS NOT NULL")
         shared = stored(keyed.join(keyed.groupBy("key").count().where("count > 1"), "key"))
@@ -76,7 +79,9 @@ def repeated_spans(
         sortable, postponed = shared.agg(F.count_if(~crowded), F.count_if(crowded)).first()
         if sortable:
             tasks = task_count(documents.sparkSession, sortable, _TASK_SUFFIXES)
-            spans.append(stored(sampling.merge_sort(_attach(shared.where(~crowded), pieces), tasks)))
+            spans.append(
+                stored(sampling.merge_sort(_attach(shared.where(~crowded), pieces), tasks))
+            )
         if not postponed:
             return reduce(DataFrame.unionByName, spans)
         copies, pieces = _collapse(_attach(shared.where(crowded), pieces))
@@ -121,13 +126,17 @@ def _cut_spans(documents: DataFrame, spans: DataFrame, whole_characters: bool) -
         for texts, spans in batches:
             for rows in block_slices(texts):
                 pairs = zip(objects(texts[rows]), _nested_tuples(spans[rows]))
-                cuts = [_cut_out(*pair, whole_characters) if pair[1] else (None, 0, 0) for pair in pairs]
+                cuts = [
+                    _cut_out(*pair, whole_characters) if pair[1] else (None, 0, 0) for pair in pairs
+                ]
                 yield pa.array(cuts, layout)
 
     per_row = spans.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     rows = documents.select(row_key().alias("row"), F.struct("*").alias("document"))
     touched = F.when(F.isnotnull("spans"), F.col("document.text").cast("binary"))
-    return rows.join(per_row, "row", "left").select("document", without(touched, "spans").alias("cut"))
+    return rows.join(per_row, "row", "left").select(
+        "document", without(touched, "spans").alias("cut")
+    )
 
 
 @dataclass(frozen=True)
@@ -154,13 +163,17 @@ class _Sampling:
                 texts = block["text"][rows]
                 content, offsets = flatten(texts)
                 anchors = self._anchors(content)
-                for number, text, offset in zip(range(rows.start, rows.stop), objects(texts), offsets):
+                for number, text, offset in zip(
+                    range(rows.start, rows.stop), objects(texts), offsets
+                ):
                     if len(text) >= self.length:
                         own = anchors[offset : offset + len(text) - self.length + 1]
                         found += self._excerpts_of(number, text, own, offset)
             if found:
                 numbers, *columns = zip(*found)
-                yield block["row"].take(list(numbers)), block["offset"].take(list(numbers)), *columns
+                yield block["row"].take(
+                    list(numbers)
+                ), block["offset"].take(list(numbers)), *columns
 
     def merge_sort(self, pieces: DataFrame, tasks: int) -> DataFrame:
         """The repeated spans among the `excerpts` that are attached to the pieces."""
@@ -186,11 +199,15 @@ class _Sampling:
             anchors[start:end] = best & low_half
         return anchors
 
-    def _excerpts_of(self, number: int, text: bytes, anchors: np.ndarray, offset: int) -> list[tuple]:
+    def _excerpts_of(
+        self, number: int, text: bytes, anchors: np.ndarray, offset: int
+    ) -> list[tuple]:
         starts = run_starts(anchors)
         ends = np.append(starts[1:], len(anchors)) + (self.length - 1)
         first_seen, settled, found = {}, set(), []
-        for start, anchor, end in zip(starts.tolist(), (anchors[starts] - offset).tolist(), ends.tolist()):
+        for start, anchor, end in zip(
+            starts.tolist(), (anchors[starts] - offset).tolist(), ends.tolist()
+        ):
             earlier = first_seen.setdefault(text[start:end], (start, end))
             if earlier[0] == start:
                 key = xxhash.xxh3_64_intdigest(text[anchor : anchor + self.prefix]) >> 1
@@ -258,7 +275,9 @@ class _Sampling:
         shortest_lead = repeated.argmax(axis=0)[found]
         longest_lead = self.reach - repeated[::-1].argmax(axis=0)[found]
         anchors = np.array(anchors)[found]
-        return [rows[n] for n in found], anchors - longest_lead, anchors - shortest_lead + self.length
+        return [
+            rows[n] for n in found
+        ], anchors - longest_lead, anchors - shortest_lead + self.length
 
 
 def _attach(excerpts: DataFrame, pieces: DataFrame) -> DataFrame:

@@ -27,7 +27,9 @@ def _random_pools(samples: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def draw_samples(elements: np.ndarray, weights: np.ndarray, samples: int) -> np.ndarray:
     """A hash of each of `samples` draws from the 64-bit `elements`, which have positive weights."""
     picks = mix(elements)
-    picks = [picks >> np.uint64(n * _POOL_BITS) & np.uint64((1 << _POOL_BITS) - 1) for n in range(3)]
+    picks = [
+        picks >> np.uint64(n * _POOL_BITS) & np.uint64((1 << _POOL_BITS) - 1) for n in range(3)
+    ]
     log_weights = np.log(weights, dtype=np.float32)[:, None]
     columns = np.arange(samples)
     lowest = np.full(samples, np.inf, np.float32)

@@ -64,8 +64,8 @@ def word_hashes(content: Column) -> Column:
 def rolling_hashes(words: Column, k: int) -> Column:
     """The cyclic polynomial hash of each k-gram, or of all the words if there are fewer.
 
-    It obeys the rolling rule `h[i] = rot(h[i-1], 1) ^ rot(w[i-1], k) ^ w[i+k-1]`. Spark has no cheap
-    scan along an array, so the same values are built from overlapping halves, in log k passes.
+    It obeys the rolling rule `h[i] = rot(h[i-1], 1) ^ rot(w[i-1], k) ^ w[i+k-1]`. Scans along an
+    array are slow in Spark, so the same values are built from overlapping halves, in log k passes.
     """
 
     def joined(heads: Column, head_words: int, tails: Column, tail_words: int) -> Column:
@@ -134,7 +134,7 @@ def _rotated(value: Column, bits: int) -> Column:
 
 
 def likeness(left: Column, right: Column) -> Column:
-    """The share of their distinct hashes that two fingerprints have in common; 1 if both are empty."""
+    """The Jaccard similarity of the hashes of two fingerprints; 1 if both are empty."""
     common = F.size(F.array_intersect(left["hash"], right["hash"]))
     either = F.size(F.array_union(left["hash"], right["hash"]))
     return F.coalesce(F.try_divide(common, either), F.lit(1.0))

@@ -4,14 +4,17 @@ import random
 
 SYLLABLES = ["an", "ber", "co", "dé", "el", "fu", "gor", "hi", "in", "jo", "ka", "lü", "the", "ing"]
 # Names that the operators use for their own columns, here filled with something else.
-CLASHING = ("row", "spans", "score", "ids", "node", "label", "key", "offset", "range", "cut", "document")
+CLASHING = (
+    "row", "spans", "score", "ids", "node", "label", "key", "offset", "range", "cut", "document"
+)
 
 
 def prose(seed, words):
     """Sentences of invented words."""
     draw = random.Random(seed)
     return " ".join(
-        "".join(draw.choices(SYLLABLES, k=draw.randint(1, 4))) + ("." if draw.random() < 0.08 else "")
+        "".join(draw.choices(SYLLABLES, k=draw.randint(1, 4)))
+        + ("." if draw.random() < 0.08 else "")
         for _ in range(words)
     )
 

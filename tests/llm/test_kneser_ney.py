@@ -75,11 +75,17 @@ def test_scores_equal_the_textbook_model(spark, order):
     for row, (doc_id, text) in zip(found, rows, strict=True):
         own, scale = tokens(text), seen.total() + 0.5 * (len(seen) + 1)
         assert row[:3] == (doc_id, len(own), sum(token in seen for token in own))
-        assert row.base_score == pytest.approx(sum(math.log10((seen[t] + 0.5) / scale) for t in own))
-        assert row.score == pytest.approx(sum(math.log10(textbook.chance(g)) for g in textbook.grams(text)))
+        assert row.base_score == pytest.approx(
+            sum(math.log10((seen[t] + 0.5) / scale) for t in own)
+        )
+        assert row.score == pytest.approx(
+            sum(math.log10(textbook.chance(g)) for g in textbook.grams(text))
+        )
 
     context = textbook.grams(chained(1))[6][:-1]
-    assert sum(textbook.chance((*context, token)) for token in [*seen, "unknown"]) == pytest.approx(1)
+    assert sum(
+        textbook.chance((*context, token)) for token in [*seen, "unknown"]
+    ) == pytest.approx(1)
     if order > 1:
         assert sum(row.score - row.base_score for row in found[-30:]) > 0
 
@@ -96,7 +102,9 @@ def test_stored_hashes_are_found_and_others_are_not(tmp_path, monkeypatch, remot
         monkeypatch.setattr(hash_arrays, "_resolve", lambda address: (store, address))
         monkeypatch.setattr(hash_arrays.SparkFiles, "getRootDirectory", lambda: str(tmp_path))
     hashes = np.random.default_rng(0).integers(2**63, size=6000, dtype=np.uint64)
-    table, counts = hash_arrays.HashArrays(str(tmp_path / "table"), shards=4, width=1), hashes % 999 + 1
+    table, counts = hash_arrays.HashArrays(
+        str(tmp_path / "table"), shards=4, width=1
+    ), hashes % 999 + 1
     for shard in range(4):
         own = np.flatnonzero(shard_of(hashes[:5000], 4) == shard)
         table.write(shard, hashes[own], [counts[own]])

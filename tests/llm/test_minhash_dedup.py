@@ -24,14 +24,20 @@ def brute_force(rows):
     words = [(text or "").encode().lower().split() for _, text in rows]
     bags = [Counter(tuple(own[i : i + 5]) for i in range(max(len(own) - 4, 1))) for own in words]
     frequency = Counter(shingle for bag in bags for shingle in bag)
-    weights = [{s: n * (2 - math.log(frequency[s], len(rows))) for s, n in bag.items()} for bag in bags]
+    weights = [
+        {s: n * (2 - math.log(frequency[s], len(rows))) for s, n in bag.items()} for bag in bags
+    ]
     totals, classes = [sum(own.values()) for own in weights], list(range(len(rows)))
     for i, j in combinations(range(len(rows)), 2):
-        overlap = sum(min(weights[i][s], weights[j][s]) for s in weights[i].keys() & weights[j].keys())
+        overlap = sum(
+            min(weights[i][s], weights[j][s]) for s in weights[i].keys() & weights[j].keys()
+        )
         if overlap / (totals[i] + totals[j] - overlap) >= 0.8:
             classes = [classes[i] if label == classes[j] else label for label in classes]
     for (doc_id, _), own in zip(rows, classes):
-        ids = [other for (other, _), label in zip(rows, classes) if label == own and other is not None]
+        ids = [
+            other for (other, _), label in zip(rows, classes) if label == own and other is not None
+        ]
         yield doc_id, min(ids, default=None)
 
 
@@ -39,17 +45,25 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity_says():
     draw = np.random.default_rng(0)
     elements = draw.integers(2**63, size=700).astype(np.uint64)
     first, second = draw.uniform(1, 9, (2, 700)).astype(np.float32)
-    agreement = np.mean(draw_samples(elements, first, 2000) == draw_samples(elements[:600], second[:600], 2000))
+    agreement = np.mean(
+        draw_samples(elements, first, 2000) == draw_samples(elements[:600], second[:600], 2000)
+    )
     second[600:] = 0
-    assert agreement == pytest.approx(np.minimum(first, second).sum() / np.maximum(first, second).sum(), abs=0.04)
+    assert agreement == pytest.approx(
+        np.minimum(first, second).sum() / np.maximum(first, second).sum(), abs=0.04
+    )
 
 
-@pytest.mark.parametrize("near", [NearDuplicates(), NearDuplicates(tile_shingles=1500, block_bytes=40_000)])
+@pytest.mark.parametrize(
+    "near", [NearDuplicates(), NearDuplicates(tile_shingles=1500, block_bytes=40_000)]
+)
 def test_classes_are_the_components_of_all_near_pairs(spark, near):
     crowd, chain = prose("crowd", 150), [prose("chain", 200)]
     for step in range(12):
         chain.append(edited(chain[-1], step, 3))
-    texts = [edited(crowd, n, n % 6) for n in range(90)] + chain + [prose(n, 100) for n in range(30)]
+    texts = (
+        [edited(crowd, n, n % 6) for n in range(90)] + chain + [prose(n, 100) for n in range(30)]
+    )
     texts += [edited(crowd, 7, 6)] * 5 + ["Two Words", "two\nwords", "two words more"]
     rows = [*enumerate(texts), *ODD_ROWS]
     expected = in_order(brute_force(rows))
@@ -59,6 +73,10 @@ def test_classes_are_the_components_of_all_near_pairs(spark, near):
 
 def test_one_row_of_each_class_stays_unchanged(spark):
     base, other = prose(1, 300), prose(2, 300)
-    table = documents(spark, [(5, base), (3, edited(base, 0, 2)), (None, base), (7, other), (7, other), (8, None)])
+    table = documents(
+        spark, [(5, base), (3, edited(base, 0, 2)), (None, base), (7, other), (7, other), (8, None)]
+    )
     kept = drop_near_duplicates(table)
-    assert in_order(kept.collect()) == in_order(table.where("doc_id IN (3, 7, 8)").distinct().collect())
+    assert in_order(kept.collect()) == in_order(
+        table.where("doc_id IN (3, 7, 8)").distinct().collect()
+    )

@@ -10,7 +10,9 @@ from feederlake.llm.stable_hashing import HashFamily
 
 
 def table(spark, rows):
-    return spark.createDataFrame(rows, "vec_id long, embedding array<double>").selectExpr("*", "'x' AS id", "1 AS score")
+    return spark.createDataFrame(rows, "vec_id long, embedding array<double>").selectExpr(
+        "*", "'x' AS id", "1 AS score"
+    )
 
 
 def cosine(first, second):
@@ -20,7 +22,10 @@ def cosine(first, second):
 @pytest.mark.parametrize("spread", [0.15, 30], ids=["clustered", "unstructured"])
 def test_recall_is_high_and_scores_are_exact(spark, spread):
     draw = np.random.default_rng(0)
-    points = draw.normal(size=(40, 24))[draw.integers(40, size=3000)] + spread * draw.normal(size=(3000, 24))
+    points = (
+        draw.normal(size=(40, 24))[draw.integers(40, size=3000)]
+        + spread * draw.normal(size=(3000, 24))
+    )
     vectors = table(spark, list(enumerate(points.tolist())))
     search = Search(sample_queries=100, tile_rows=500)
     found = nearest_neighbours(vectors, vectors.where("vec_id % 5 = 0"), search).collect()
@@ -28,26 +33,40 @@ def test_recall_is_high_and_scores_are_exact(spark, spread):
     units = points / np.linalg.norm(points, axis=1, keepdims=True)
     scores = units @ units.T - 9 * np.eye(3000)
     truth = {(query, row) for query in range(0, 3000, 5) for row in np.argsort(-scores[query])[:5]}
-    assert [(row.query_id, row.rank) for row in found] == [(q, r) for q in range(0, 3000, 5) for r in range(1, 6)]
+    assert [(row.query_id, row.rank) for row in found] == [
+        (q, r) for q in range(0, 3000, 5) for r in range(1, 6)
+    ]
     assert len(truth & {(row.query_id, row.vec_id) for row in found}) >= 0.9 * len(truth)
-    assert all(row.score == pytest.approx(scores[row.query_id, row.vec_id], abs=1e-12) for row in found)
+    assert all(
+        row.score == pytest.approx(scores[row.query_id, row.vec_id], abs=1e-12) for row in found
+    )
 
 
 def test_a_crowd_of_equal_vectors_ties_to_the_smallest_ids(spark):
     points = np.random.default_rng(1).normal(size=(900, 8))
     points[::3] = points[0]
     vectors = table(spark, list(enumerate(points.tolist())))
-    found = nearest_neighbours(vectors, vectors.where("vec_id IN (3, 600)"), Search(tile_rows=100)).collect()
+    found = nearest_neighbours(
+        vectors, vectors.where("vec_id IN (3, 600)"), Search(tile_rows=100)
+    ).collect()
     assert [row.vec_id for row in found] == [0, 6, 9, 12, 15, 0, 3, 6, 9, 12]
 
 
 def test_unusable_vectors_take_no_part_and_few_rows_are_all_returned(spark):
     usable = {0: [1.0, 2.0], 1: [1e300, 1e300], 2: [-3.0], 3: [2.0, 4.0]}
-    odd = [(4, None), (5, []), (6, [0.0, -0.0]), (7, [1.0, None]), (8, [math.nan, 1.0]), (9, [-math.inf, 1.0])]
+    odd = [
+        (4, None),
+        (5, []),
+        (6, [0.0, -0.0]),
+        (7, [1.0, None]),
+        (8, [math.nan, 1.0]),
+        (9, [-math.inf, 1.0]),
+    ]
     vectors = table(spark, [*usable.items(), (3, usable[3]), (None, [1.0, 2.0]), *odd])
     found = nearest_neighbours(vectors, vectors.where("vec_id = 0 OR vec_id > 3")).collect()
     assert list(map(tuple, found)) == [
-        (0, rank, row, pytest.approx(cosine(usable[0], usable[row]))) for rank, row in enumerate([3, 1, 2], 1)
+        (0, rank, row, pytest.approx(cosine(usable[0], usable[row])))
+        for rank, row in enumerate([3, 1, 2], 1)
     ]
 
 
@@ -58,5 +77,7 @@ def test_probes_start_at_home_never_repeat_and_grow_less_promising():
     probes = family.probe_sequence(points, 0)
     assert np.array_equal(probes[:, 0], family.buckets(points, 0))
     assert (np.diff(np.sort(probes)) != 0).all()
-    hits = (probes == family.buckets(points + 0.7 * draw.normal(size=points.shape), 0)[:, None]).sum(axis=0)
+    hits = (
+        probes == family.buckets(points + 0.7 * draw.normal(size=points.shape), 0)[:, None]
+    ).sum(axis=0)
     assert hits[0] > hits[1:4].mean() > hits[4:15].mean() > hits[15:].mean()

@@ -12,23 +12,37 @@ from tests.llm.corpora import ODD_ROWS, documents, in_order, prose
 ROWS = [(number * 7919 % 1000 - 500, prose(number, 5 + number * 13 % 700)) for number in range(150)]
 
 
-@given(strategies.lists(strategies.tuples(strategies.integers(1, 10), strategies.integers(0, 15)), min_size=1, max_size=9))
+@given(
+    strategies.lists(
+        strategies.tuples(strategies.integers(1, 10), strategies.integers(0, 15)),
+        min_size=1,
+        max_size=9,
+    )
+)
 def test_cuts_cost_no_more_than_any_other_choice(steps):
     places = [0, *np.cumsum([gap for gap, _ in steps]).tolist()]
     penalties = dict(zip(places, [0, *(penalty for _, penalty in steps)]))
 
     def cost(cuts):
         sizes = [end - start for start, end in pairwise(cuts)]
-        return sum(10 - size for size in sizes) + sum(map(penalties.get, cuts)) if max(sizes) <= 10 else 1e9
+        return (
+            sum(10 - size for size in sizes) + sum(map(penalties.get, cuts))
+            if max(sizes) <= 10
+            else 1e9
+        )
 
     choices = (c for size in range(len(places)) for c in combinations(places[1:-1], size))
     best = min(cost([0, *inner, places[-1]]) for inner in choices)
     assert cost(cheapest_cuts(places, list(penalties.values()), 10)) == best
 
 
-@pytest.mark.parametrize("packing", [Packing(), Packing(100, documents_per_range=20, stretch_tokens=9000)])
+@pytest.mark.parametrize(
+    "packing", [Packing(), Packing(100, documents_per_range=20, stretch_tokens=9000)]
+)
 def test_the_sequences_are_the_documents_in_order(spark, library, packing):
-    rows = sorted(ROWS + ODD_ROWS, key=lambda row: (row[0] is not None, row[0], (row[1] or "").encode()))
+    rows = sorted(
+        ROWS + ODD_ROWS, key=lambda row: (row[0] is not None, row[0], (row[1] or "").encode())
+    )
     table = documents(spark, ROWS + ODD_ROWS)
     pieces = pack_documents(table, packing=packing).collect()
     pieces.sort(key=lambda piece: (piece.sequence_id, piece.offset))
@@ -62,7 +76,10 @@ def test_a_long_document_is_cut_between_sentences(spark, library):
 
 def test_the_partitioning_of_the_input_does_not_matter(spark):
     packing = Packing(length=256, documents_per_range=40)
-    one, other = (pack_documents(documents(spark, r, n), packing=packing) for r, n in ((ROWS, 1), (ROWS[::-1], 5)))
+    one, other = (
+        pack_documents(documents(spark, r, n), packing=packing)
+        for r, n in ((ROWS, 1), (ROWS[::-1], 5))
+    )
     assert in_order(one.collect()) == in_order(other.collect())
 
 

@@ -38,11 +38,17 @@ def test_ranges_are_even_although_the_ids_are_not(spark):
 
 
 def test_each_probe_meets_each_row_of_its_group_in_exactly_one_small_tile(spark):
-    rows = spark.range(400).selectExpr("id", "IF(id < 390, 0, id % 2 + 1) AS group", "id % 4 = 0 AS is_probe")
+    rows = spark.range(400).selectExpr(
+        "id", "IF(id < 390, 0, id % 2 + 1) AS group", "id % 4 = 0 AS is_probe"
+    )
     tiles = defaultdict(lambda: ([], []))
     for row in tiled(rows, "id", F.lit(1), capacity=40).collect():
         tiles[row.tile][row.is_probe].append(row.id)
     everyone = rows.collect()
-    pairs = [(a.id, b.id) for a, b in product(everyone, everyone) if a.group == b.group and b.is_probe > a.is_probe]
+    pairs = [
+        (a.id, b.id)
+        for a, b in product(everyone, everyone)
+        if a.group == b.group and b.is_probe > a.is_probe
+    ]
     assert sorted(pair for sides in tiles.values() for pair in product(*sides)) == pairs
     assert max(len(side) for sides in tiles.values() for side in sides) < 60

@@ -37,14 +37,18 @@ def plain_spans(text):
 
 def test_plain_kinds_are_found_as_by_their_patterns(spark):
     draw = random.Random(0)
-    parts = [*"@.-+ ()_%a7é😀\n", "a@b.c", "x.y", "1.2", "0255", "256", "10.0.0.1", "4111 1111 1111 1111"]
+    parts = [
+        *"@.-+ ()_%a7é😀\n", "a@b.c", "x.y", "1.2", "0255", "256", "10.0.0.1", "4111 1111 1111 1111"
+    ]
     parts += ["+1 (555) 010-0199", "00000000000000", " version "]
     texts = ["".join(draw.choices(parts, k=draw.randint(1, 30))) for _ in range(600)]
     texts += ["1 " * 50_000, "a@" + "b." * 30_000, "+1" + "(" * 50_000, "é 10.0.0.1 " * 5000]
     found = find_personal_data(documents(spark, [*enumerate(texts), *ODD_ROWS])).collect()
     assert len(found) == len(texts) + len(ODD_ROWS)
     for row in found:
-        assert [span[:3] for span in row.spans if span.kind in PATTERNS] == plain_spans(row.text or "")
+        assert [
+            span[:3] for span in row.spans if span.kind in PATTERNS
+        ] == plain_spans(row.text or "")
 
 
 CASES = {
@@ -79,4 +83,6 @@ def test_redaction_masks_overlapping_spans_once_and_leaves_the_rest(spark):
     table = documents(spark, list(texts))
     redacted = redact_personal_data(table)
     assert redacted.columns == table.columns
-    assert [(row.text, row.spans) for row in redacted.collect()] == [(t, "other") for t in texts.values()]
+    assert [(row.text, row.spans) for row in redacted.collect()] == [
+        (t, "other") for t in texts.values()
+    ]

@@ -13,10 +13,16 @@ from tests.llm.corpora import ODD_ROWS, documents, prose
 
 
 def write_folder(spark, path, rows, labels):
-    table = documents(spark, rows).selectExpr("*", "string(NULL) AS source", "bigint(length(text)) AS n_chars")
+    table = documents(spark, rows).selectExpr(
+        "*", "string(NULL) AS source", "bigint(length(text)) AS n_chars"
+    )
     table.write.parquet(f"{path}/documents.parquet")
-    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{path}/labels.parquet")
-    spark.createDataFrame([], "vec_id long, embedding array<float>").write.parquet(f"{path}/embeddings.parquet")
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(
+        f"{path}/labels.parquet"
+    )
+    spark.createDataFrame([], "vec_id long, embedding array<float>").write.parquet(
+        f"{path}/embeddings.parquet"
+    )
     return str(path)
 
 
@@ -27,18 +33,24 @@ def empty_folder(spark, tmp_path_factory):
 
 def test_each_stage_acts_on_its_planted_cases(spark, tmp_path, library):
     # The junk and the address are made up for the test.
-    texts = {n: prose(n, 200) if n % 4 else prose(n, 200).upper().replace(" ", "!! ") for n in range(80)}
+    texts = {
+        n: prose(n, 200) if n % 4 else prose(n, 200).upper().replace(" ", "!! ") for n in range(80)
+    }
     passage = prose("passage", 100)
     texts |= {100: texts[1], 101: texts[2] + " more", 104: f"{prose(104, 150)} ann@example.org"}
     texts |= {102: f"{prose(102, 150)}1{passage}", 103: f"{prose(103, 150)}2{passage}"}
-    folder = write_folder(spark, tmp_path, [*texts.items(), *ODD_ROWS], [(n, min(n % 4, 1)) for n in range(60)])
+    folder = write_folder(
+        spark, tmp_path, [*texts.items(), *ODD_ROWS], [(n, min(n % 4, 1)) for n in range(60)]
+    )
 
     ids = defaultdict(list)
     for piece in corpus_pipeline.run(spark, folder).sort("sequence_id", "offset").collect():
         ids[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
     kept = {doc_id: library.decode(own[:-1]) for doc_id, own in ids.items()}
     expected = {n: texts[n] for n in range(80) if n % 4}
-    expected |= {102: f"{prose(102, 150)}1", 103: f"{prose(103, 150)}2", 104: f"{prose(104, 150)} <EMAIL>"}
+    expected |= {
+        102: f"{prose(102, 150)}1", 103: f"{prose(103, 150)}2", 104: f"{prose(104, 150)} <EMAIL>"
+    }
     assert {doc_id: text for doc_id, text in kept.items() if doc_id in texts} == expected
     assert kept[904] == prose("twice", 120)
 
@@ -78,7 +90,11 @@ def test_span_reports_count_and_digest_the_plain_kinds(spark, tmp_path, capsys):
         return hashlib.sha256(listing.encode()).hexdigest()
 
     assert personal.first()[:7] == (0, 1, 0, 0, 0, digest("email:2:13"), "email:2:13,ssn:18:29")
-    assert secret.first()[:6] == (0, 1, 0, 1, digest("assign:30:60,hex:36:60"), "assign:30:60,hex:36:60")
-    for native in (personal, secret, fingerprint_documents(queries.read_table(spark, folder, "documents"))):
+    assert secret.first()[:6] == (
+        0, 1, 0, 1, digest("assign:30:60,hex:36:60"), "assign:30:60,hex:36:60"
+    )
+    for native in (
+        personal, secret, fingerprint_documents(queries.read_table(spark, folder, "documents"))
+    ):
         native.explain()
         assert not any(word in capsys.readouterr().out for word in ("Python", "Arrow"))

@@ -1,7 +1,6 @@
 """The quality classifier, judged on documents that it has not seen."""
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from feederlake.llm import queries
@@ -14,7 +13,11 @@ QUICK = Training(steps=3000, bucket_bits=14)
 def sample(number):
     """Prose, or the same spoiled on purpose for the test, with its label."""
     words = prose(number, 40 + number % 50).split()
-    spoiled = [" | ".join(words), " ".join(w.upper() + "!!" for w in words), " ".join(w for w in words[:8] for _ in range(7))]
+    spoiled = [
+        " | ".join(words),
+        " ".join(w.upper() + "!!" for w in words),
+        " ".join(w for w in words[:8] for _ in range(7)),
+    ]
     return (" ".join(words), 1) if number % 2 else (spoiled[number % 3], 0)
 
 
@@ -31,7 +34,10 @@ def test_held_out_documents_of_the_given_tables_are_told_apart(spark, folder):
 
 def test_odd_rows_and_labels_neither_mislead_nor_go_unscored(spark):
     table = documents(spark, [(n, sample(n)[0]) for n in range(200)] + ODD_ROWS)
-    known = [(n, sample(n)[1]) for n in range(120)] + [(900, 0), (904, 1), (904, 1), (None, 0), (1, None), (3, 7), (5000, 1)]
+    known = (
+        [(n, sample(n)[1]) for n in range(120)]
+        + [(900, 0), (904, 1), (904, 1), (None, 0), (1, None), (3, 7), (5000, 1)]
+    )
     scored = score_documents(table, train_classifier(table, labels(spark, known), QUICK)).collect()
     scores = {row.doc_id: row.score for row in scored}
     assert len(scored) == 200 + len(ODD_ROWS) and all(0 <= row.score <= 1 for row in scored)
@@ -40,14 +46,21 @@ def test_odd_rows_and_labels_neither_mislead_nor_go_unscored(spark):
 
 
 def test_the_sample_is_the_same_however_the_rows_lie(spark):
-    rows, known = [(n, sample(n)[0]) for n in range(60)], labels(spark, [(n, n % 2) for n in range(60)])
+    rows, known = [(n, sample(n)[0]) for n in range(60)], labels(
+        spark, [(n, n % 2) for n in range(60)]
+    )
     training = Training(max_rows=30, max_bytes=6000, steps=200, bucket_bits=10)
-    one, other = (train_classifier(documents(spark, r, n), known, training) for r, n in ((rows, 1), (rows[::-1], 4)))
+    one, other = (
+        train_classifier(documents(spark, r, n), known, training)
+        for r, n in ((rows, 1), (rows[::-1], 4))
+    )
     assert np.array_equal(one.embeddings, other.embeddings)
 
 
 def test_labels_of_held_out_documents_are_not_learned(spark):
     table = documents(spark, [sample(n)[0] for n in range(40)])
-    held_out = table.where("crc32(string(doc_id)) % 5 = 0").selectExpr("doc_id", "int(doc_id % 2) AS quality")
+    held_out = table.where("crc32(string(doc_id)) % 5 = 0").selectExpr(
+        "doc_id", "int(doc_id % 2) AS quality"
+    )
     scored = score_documents(table, queries.quality_classifier(table, held_out))
     assert {row.score for row in scored.collect()} == {0.5}

@@ -11,7 +11,11 @@ from tests.llm.corpora import ODD_ROWS, documents, in_order
 
 # Each kind's pattern, the group that is its value, and that group's least length.
 PATTERNS = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    "assign": (
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        2,
+        6,
+    ),
     "access": ("AKIA[A-Z0-9]+", 0, 20),
     "hex": ("[0-9a-f]+", 0, 24),
 }
@@ -33,7 +37,18 @@ def made_up(name):
 
 def test_plain_kinds_are_found_as_by_their_patterns(spark):
     draw = random.Random(0)
-    parts = [*"=: '\"é😀\nx", "token", "PassWd", "API_KEY", "apikey", "secret=", "ſecret", "AKIA", "ABCD1234", "0123abcdef01"]
+    parts = [
+        *"=: '\"é😀\nx",
+        "token",
+        "PassWd",
+        "API_KEY",
+        "apikey",
+        "secret=",
+        "ſecret",
+        "AKIA",
+        "ABCD1234",
+        "0123abcdef01",
+    ]
     texts = ["".join(draw.choices(parts, k=draw.randint(1, 40))) for _ in range(600)]
     rows = [*enumerate([*texts, f"é token={made_up('often')} " * 3000]), *ODD_ROWS]
     found = scan_secrets(documents(spark, rows), F.col("doc_id"), F.col("label")).collect()
@@ -45,8 +60,15 @@ def test_plain_kinds_are_found_as_by_their_patterns(spark):
 def test_ownership_tells_examples_from_live_credentials(spark):
     rows = [(n, made_up("docs"), f"repo{n}", f"owner{n % 5}") for n in range(10)]
     rows += [(n, made_up("own"), f"repo{n % 3}", "owner1") for n in range(10, 20)]
-    rows += [(20, made_up("two"), "a", "owner1"), (21, made_up("two"), "a", None), (21, made_up("two"), "a", None)]
-    rows += [(22, "password = changeme_before_use", None, None), (23, f"token: {made_up('docs')}", "repo0", "owner0")]
+    rows += [
+        (20, made_up("two"), "a", "owner1"),
+        (21, made_up("two"), "a", None),
+        (21, made_up("two"), "a", None),
+    ]
+    rows += [
+        (22, "password = changeme_before_use", None, None),
+        (23, f"token: {made_up('docs')}", "repo0", "owner0"),
+    ]
     table = spark.createDataFrame(rows, "doc_id long, text string, repository string, owner string")
     found = scan_secrets(table, F.col("repository"), F.col("owner")).collect()
     verdicts = {row.doc_id: [span[3:] for span in row.spans] for row in found}
@@ -65,5 +87,9 @@ def test_known_formats_are_found_without_a_name_beside_them(spark):
         "url": f"postgres://user:{body}@db.invalid",
         "private_key": f"-----BEGIN RSA PRIVATE KEY-----\n{body}\n",
     }
-    found = scan_secrets(documents(spark, list(texts.values())), F.lit("a"), F.lit("b")).sort("doc_id")
-    assert [[span.kind for span in row.spans] for row in found.collect()] == [[kind] for kind in texts]
+    found = scan_secrets(
+        documents(spark, list(texts.values())), F.lit("a"), F.lit("b")
+    ).sort("doc_id")
+    assert [[span.kind for span in row.spans] for row in found.collect()] == [
+        [kind] for kind in texts
+    ]

@@ -53,7 +53,9 @@ def test_the_loser_tree_compares_no_known_prefix_again(monkeypatch):
 
 
 def test_passages_at_and_just_below_the_length_among_odd_rows(spark):
-    exact, short, long = "x" + prose(1, 90).encode("ascii", "ignore").decode()[:399], "y" * 399, prose(2, 300)
+    exact, short, long = "x" + prose(1, 90).encode(
+        "ascii", "ignore"
+    ).decode()[:399], "y" * 399, prose(2, 300)
     texts = [f"1{exact}2", f"3{exact}4", f"5{short}6", f"7{short}8", long + prose(3, 50) + long]
     texts += [prose(4, 200), prose(5, 80) + long[200:900], "ab" * 250, exact[:200], exact[200:]]
     rows = [*enumerate(texts), *ODD_ROWS]
@@ -66,7 +68,9 @@ def test_passages_at_and_just_below_the_length_among_odd_rows(spark):
 def test_texts_of_two_letters_where_everything_nearly_repeats(spark, length, group_suffixes):
     draw = random.Random(length)
     texts = ["".join(draw.choices("ab", k=draw.randint(0, 70))) for _ in range(40)]
-    rows = list(enumerate(texts + [text[:20] + "abbabaababbbaabbbaba" + text[20:] for text in texts[:9]]))
+    rows = list(
+        enumerate(texts + [text[:20] + "abbabaababbbaabbbaba" + text[20:] for text in texts[:9]])
+    )
     found = remove_repeats(documents(spark, rows), length, group_suffixes)
     assert in_order(found.collect()) == in_order(brute_force(rows, length))
 

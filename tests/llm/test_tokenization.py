@@ -44,7 +44,9 @@ def test_awkward_texts_encode_as_the_library_does(encoder, library, texts):
 
 def test_many_new_words_at_once_encode_as_the_library_does(encoder, library):
     draw = random.Random(0)
-    texts = [prose(1, 5000), "".join(draw.choices(FRAGMENTS, k=20_000)), prose(2, 900).replace(" ", "")]
+    texts = [
+        prose(1, 5000), "".join(draw.choices(FRAGMENTS, k=20_000)), prose(2, 900).replace(" ", "")
+    ]
     texts.append(" ".join(mark * size for mark in "-=a0é" for size in range(1, 300, 7)))
     assert split(*encoder.encode(pa.array(texts))) == [library.encode(text).ids for text in texts]
 
@@ -60,7 +62,9 @@ def test_any_merge_table_gives_what_merging_step_by_step_does(seed):
 
     def step_by_step(piece):
         parts = [bytes([byte]) for byte in piece]
-        while ranked := [(merges.index(p), i) for i, p in enumerate(zip(parts, parts[1:])) if p in merges]:
+        while ranked := [
+            (merges.index(p), i) for i, p in enumerate(zip(parts, parts[1:])) if p in merges
+        ]:
             i = min(ranked)[1]
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
         return parts
@@ -68,7 +72,9 @@ def test_any_merge_table_gives_what_merging_step_by_step_does(seed):
     pieces = [bytes(draw.choices(b"ab", k=draw.randint(1, 90))) for _ in range(250)]
     merger = Merger(merges)
     encoded = split(*merger.encode(*flatten(pa.array(pieces))))
-    assert [[merger.tokens[rank] for rank in own] for own in encoded] == list(map(step_by_step, pieces))
+    assert [[merger.tokens[rank] for rank in own] for own in encoded] == list(
+        map(step_by_step, pieces)
+    )
 
 
 def test_odd_rows_make_the_round_trip(spark, library):

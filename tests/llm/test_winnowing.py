@@ -20,14 +20,20 @@ def by_definition(words, k, window):
         value = rotated(value, 1) ^ word & MASK ^ (rotated(words[i - k], k) if i >= k else 0)
         if i >= min(k, len(words)) - 1:
             hashes.append(value - (value >> 63 << 64))
-    windows = (range(len(hashes))[start : start + window] for start in range(max(len(hashes) - window + 1, 1)))
+    windows = (
+        range(len(hashes))[start : start + window]
+        for start in range(max(len(hashes) - window + 1, 1))
+    )
     chosen = {min(reversed(places), key=hashes.__getitem__) for places in windows if places}
     return [(place, hashes[place]) for place in sorted(chosen)]
 
 
 @pytest.mark.parametrize(("k", "window"), [(4, 6), (5, 2), (1, 1)])
 def test_the_rightmost_minimum_of_every_window_is_kept(spark, k, window):
-    texts = [prose(size, size) for size in (*range(12), 36, 37, 38, 39, 40, 41, 300)] + ["la " * 50, "a b " * 40]
+    texts = (
+        [prose(size, size) for size in (*range(12), 36, 37, 38, 39, 40, 41, 300)]
+        + ["la " * 50, "a b " * 40]
+    )
     table = fingerprint_documents(documents(spark, [*enumerate(texts), *ODD_ROWS]), k, window)
     rows = table.select("text", word_hashes(text()).alias("words"), "fingerprint").collect()
     assert len(rows) == len(texts) + len(ODD_ROWS)
@@ -38,17 +44,30 @@ def test_the_rightmost_minimum_of_every_window_is_kept(spark, k, window):
 
 
 def test_nine_shared_words_always_show_at_matching_positions(spark):
-    texts = [f"{prose((n, side).__repr__(), lead)} {prose(n, 9)} {prose(-n - side, 20)}" for n in range(1, 60) for side, lead in ((0, 7), (100, 19))]
-    found = [row.fingerprint for row in fingerprint_documents(documents(spark, texts)).sort("doc_id").collect()]
+    texts = [
+        f"{prose((n, side).__repr__(), lead)} {prose(n, 9)} {prose(-n - side, 20)}"
+        for n in range(1, 60)
+        for side, lead in ((0, 7), (100, 19))
+    ]
+    found = [
+        row.fingerprint
+        for row in fingerprint_documents(documents(spark, texts)).sort("doc_id").collect()
+    ]
     for first, second in zip(found[::2], found[1::2]):
         assert {(place + 12, value) for place, value in first} & set(map(tuple, second))
 
 
 def test_likeness_follows_the_shared_text(spark):
     base = prose(1, 600)
-    pairs = [(base, base.replace(" ", " \n\t")), (base, base[:2400] + prose(2, 200)), (base, prose(3, 600))]
+    pairs = [
+        (base, base.replace(" ", " \n\t")),
+        (base, base[:2400] + prose(2, 200)),
+        (base, prose(3, 600)),
+    ]
     pairs += [("", " "), ("", "word"), ("数据管道很长也很宽" * 3, "另一条" + "数据管道很长也很宽" * 3)]
     table = spark.createDataFrame(pairs, "a string, b string")
-    found = [row[0] for row in table.select(likeness(winnow(F.col("a")), winnow(F.col("b")))).collect()]
+    found = [
+        row[0] for row in table.select(likeness(winnow(F.col("a")), winnow(F.col("b")))).collect()
+    ]
     assert found[:5] == [1, pytest.approx(0.45, abs=0.15), 0, 1, 0]
     assert found[5] > 0.3
