@@ -9,6 +9,7 @@ of queries are found first, and the number of probes is raised until it reaches
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -111,28 +112,24 @@ def _fit(
     )
     if not len(pairs):
         return everything
-    asked, wanted = (
-        _unit_rows(pairs[name].combine_chunks(), everything.dimensions)
-        for name in ("query", "neighbour")
-    )
+    _, firsts, asker = np.unique(pairs["query_id"], return_index=True, return_inverse=True)
+    asked = _unit_rows(pairs["query"].take(firsts).combine_chunks(), everything.dimensions)
+    wanted = _unit_rows(pairs["neighbour"].combine_chunks(), everything.dimensions)
 
-    def recall(family: HashFamily) -> float:
-        reached = [
-            (
-                family.probe_sequence(asked, table) == family.buckets(wanted, table)[:, None]
-            ).any(axis=1)
-            for table in range(family.tables)
-        ]
-        return np.any(reached, axis=0).mean()
+    def suffices(family: HashFamily, probes: int) -> bool:
+        reached = np.zeros(len(wanted), bool)
+        for table in range(family.tables):
+            visited = replace(family, probes=probes).probe_sequence(asked, table)[asker]
+            reached |= (visited == family.buckets(wanted, table)[:, None]).any(axis=1)
+        return bool(reached.mean() >= search.recall)
 
     width = _SLOT_DEVIATIONS * max(math.sqrt(wanted.var(axis=0).sum()), _ROUNDING)
     finest = math.ceil(math.log(search.bucket_rows / count) / math.log(_CHANCE_COLLISION))
     for projections in range(finest, 0, -1):
         family = replace(everything, tables=search.tables, projections=projections, width=width)
-        while family.probes <= search.max_probes:
-            if recall(family) >= search.recall:
-                return family
-            family = replace(family, probes=math.ceil(family.probes * 1.4))
+        if suffices(family, search.max_probes):
+            fewest = bisect_left(range(search.max_probes), True, 1, key=partial(suffices, family))
+            return replace(family, probes=fewest)
     return everything
 
 
