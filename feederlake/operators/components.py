@@ -1,81 +1,66 @@
-"""Connected components of a graph whose edges are mostly local."""
+"""Connected components, by merging within tasks and repeating on what links the tasks."""
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feederlake.session import materialize
 
+TASK_EDGES = 250_000
 
-def connected_components(edges: DataFrame, tile: Sequence[str]) -> DataFrame:
-    """Label every `node` that has an edge with a `component`, which is one of its nodes.
 
-    `edges` has the string columns `src` and `dst`. Edges that share the `tile` columns are merged
-    inside one task first, which leaves only the links between tiles for the distributed passes.
-    The result does not depend on the tiles.
-    """
-    trees = materialize(_local_trees(edges, tile))
-    labels = trees.groupBy("node").agg(F.min("root").alias("component"))
-    links = trees.join(labels, "node").selectExpr("root AS src", "component AS dst")
-
-    mergers = []
-    links = materialize(_simplified(links))
-    while not links.isEmpty():
-        merger = materialize(_pick_leaders(links, seed=len(mergers)))
-        links = materialize(_simplified(_follow(_follow(links, "src", merger), "dst", merger)))
-        mergers.append(merger)
-
-    # Composing from the last, smallest merger backwards touches each of them once.
-    while len(mergers) > 1:
-        later = mergers.pop()
-        mergers[-1] = _follow(mergers[-1], "leader", later)
-    return _follow(labels, "component", mergers[0]) if mergers else labels
-
-
-def _local_trees(edges: DataFrame, tile: Sequence[str]) -> DataFrame:
-    """Each node with its root in every batch of edges where it occurs."""
-
-    def find_roots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            codes, nodes = pd.factorize(pd.concat([batch["src"], batch["dst"]]))
-            ends = codes.reshape(2, -1)
-            roots = np.arange(len(nodes))
-            while (ends[0] != ends[1]).any():
-                np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-                while (roots != roots[roots]).any():
-                    roots = roots[roots]
-                ends = roots[ends]
-            yield pd.DataFrame({"node": nodes, "root": nodes[roots]})
-
-    nearby = edges.repartition(*tile).sortWithinPartitions(*tile).select("src", "dst")
-    return nearby.mapInPandas(find_roots, "node string, root string")
+def connected_components(
+    edges: DataFrame, tile: Sequence[str] = (), task_edges: int = TASK_EDGES
+) -> DataFrame:
+    """Label every `node` that has an edge with its `component`: the node there that hashes lowest.
 
-
-def _simplified(links: DataFrame) -> DataFrame:
-    """The links without loops and repeats."""
-    ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
-    return links.where(F.col("src") != F.col("dst")).select(*ends).distinct()
-
-
-def _pick_leaders(links: DataFrame, seed: int) -> DataFrame:
-    """Merge each node into the neighbour, or itself, that hashes lowest.
-
-    A fresh hash in each pass removes a constant share of the nodes on average, so even a long
-    chain takes logarithmically many passes (randomised contraction; Bögeholz, Brand and Todor,
-    "In-database connected component analysis", 2020).
+    `edges` is a stored table with the string columns `src` and `dst`. Each task merges about
+    `task_edges` of them into trees. A node that ends up in several trees links their roots, and
+    those links are the next, smaller graph. Roots go by hash, so even a long chain shrinks by a
+    steady share in each pass. Edges that share the `tile` columns go to the same task if they fit,
+    which saves passes and changes no result.
     """
-    ends = F.array("src", "dst")
-    pairs = links.select(F.explode(ends).alias("member"), ends.alias("ends"))
-    pairs = pairs.select("member", F.explode("ends").alias("leader"))
-    priority = F.struct(F.xxhash64(F.lit(seed), "leader"), "leader")
-    return pairs.groupBy("member").agg(F.min_by("leader", priority).alias("leader"))
-
-
-def _follow(rows: DataFrame, column: str, merger: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` that were merged by their leaders."""
-    leaders = merger.select(F.col("member").alias(column), F.col("leader").alias("_leader"))
-    joined = rows.join(leaders, column, "left")
-    return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
+    tasks = math.ceil(edges.count() / task_edges)
+    ranked = edges.withColumns({f"{end}_rank": F.xxhash64(end) for end in ("src", "dst")})
+    if tasks <= 1:
+        return materialize(_trees(ranked.coalesce(1)))
+
+    ends = F.greatest("src_rank", "dst_rank"), F.least("src_rank", "dst_rank")
+    trees = materialize(_trees(ranked.repartitionByRange(tasks, *tile, *ends)))
+    lowest = F.min_by("component", F.struct(F.xxhash64("component"), "component"))
+    roots = trees.groupBy("node").agg(lowest.alias("root"))
+    links = trees.join(roots, "node").selectExpr("component AS src", "root AS dst")
+    merged = connected_components(materialize(links.where("src != dst").distinct()), (), task_edges)
+    joined = roots.join(merged.withColumnRenamed("node", "root"), "root", "left")
+    return materialize(joined.select("node", F.coalesce("component", "root").alias("component")))
+
+
+def _trees(edges: DataFrame) -> DataFrame:
+    """Each node with its root, in every partition where it occurs."""
+
+    def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (parts := list(batches)):
+            return
+        src, dst, src_rank, dst_rank = pa.concat_batches(parts).columns
+        both = pa.record_batch(
+            {"rank": pa.concat_arrays([src_rank, dst_rank]), "node": pa.concat_arrays([src, dst])}
+        )
+        order = pc.sort_indices(both, [("rank", "ascending"), ("node", "ascending")]).to_numpy()
+        nodes = both["node"].take(order).dictionary_encode()
+        ends = np.empty(len(order), np.int64)
+        ends[order] = nodes.indices
+        ends, roots = ends.reshape(2, -1), np.arange(len(nodes.dictionary))
+        while (ends[0] != ends[1]).any():
+            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+            ends = roots[ends]
+        yield pa.record_batch({"node": nodes.dictionary, "component": nodes.dictionary.take(roots)})
+
+    columns = edges.select("src", "dst", "src_rank", "dst_rank")
+    return columns.mapInArrow(find_roots, "node string, component string")

@@ -39,7 +39,7 @@ def outage_incidents(
     blocks = outages.groupBy(*_AXES).agg(
         F.min("ts_evento").alias("first"), F.max("ts_evento").alias("last")
     )
-    components = connected_components(_links(blocks, link_seconds), tile=["tile"])
+    components = connected_components(materialize(_links(blocks, link_seconds)), tile=["tile"])
     members = join_on(outages.withColumn("node", F.concat_ws(",", *_AXES)), components, ["node"])
     members = members.withColumn("component", F.coalesce("component", "node"))
     members = materialize(members.select("evento_id", "alimentador_id", "ts_evento", "component"))

@@ -155,13 +155,13 @@ def test_clipping_stops_when_settled_or_out_of_passes(spark):
     assert found == {group: pytest.approx(clip(values, 3)) for group, values in groups.items()}
 
 
-def test_components_of_long_chains_across_tiles(spark, settings):
-    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+@pytest.mark.parametrize("task_edges", [30, 1000])
+def test_components_of_long_chains_across_tiles(spark, task_edges):
     dice = random.Random(4)
     chains = [[f"{name}{i:03d}" for i in range(size)] for name, size in zip("abc", (150, 2, 30))]
     edges = [(a, b, dice.randrange(9)) for chain in chains for a, b in zip(chain, chain[1:])]
     source = frame(spark, {"src": "string", "dst": "string", "tile": "int"}, edges)
-    members = connected_components(source, ["tile"]).groupBy("component")
+    members = connected_components(source, ["tile"], task_edges).groupBy("component")
     assert sorted(sorted(row[1]) for row in members.agg(F.collect_list("node")).collect()) == chains
 
 
