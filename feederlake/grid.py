@@ -38,7 +38,7 @@ class Grid:
         spark: SparkSession,
         folder: str,
         policy: Policy = DEFAULT_POLICY,
-        lake: Lake | None = None
+        lake: Lake | None = None,
     ):
         self.spark, self.folder, self.policy = spark, folder, policy
         self.lake = lake or Lake(spark, folder)

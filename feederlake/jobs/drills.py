@@ -34,7 +34,7 @@ class _InterruptedRefresh(LayerRefresh):
 def fail_and_finish(refresh: LayerRefresh) -> None:
     """Let a refresh fail between its tables, then run it again on what it has stored."""
     try:
-        _InterruptedRefresh(**vars(refresh)).run(["silver", "gold"])
+        _InterruptedRefresh.of(refresh).run(["silver", "gold"])
     except RunFailed as failure:
         if [stage.name for stage in failure.summary if stage.status != "succeeded"] != [LOSSES]:
             raise

@@ -5,9 +5,12 @@ merges just those that a table lacks, so it is exact whatever their stamps are,
 an earlier run did or did not reach.
 """
 
-from dataclasses import dataclass
+from dataclasses import fields
+from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from feederlake.jobs.layers import INDICATORS, Curated, Curation, LayerBuild
 from feederlake.operators.joins import having_key, lacking_key
@@ -21,7 +24,6 @@ from feederlake.sources.tables import DerivedTable, absorbed_batches
 _FEEDER = ["alimentador_id"]
 
 
-@dataclass(frozen=True)
 class LayerRefresh(LayerBuild):
     """Brings the tables of a lake to where a `LayerBuild` would, recomputing only what changes.
 
@@ -29,6 +31,11 @@ class LayerRefresh(LayerBuild):
     or register needs a full build.
     """
 
+    @classmethod
+    def of(cls, build: LayerBuild) -> Self:
+        """A refresh with the target, inputs and settings of a build."""
+        return cls(*(getattr(build, field.name) for field in fields(build)))
+
     def build_events(self) -> Curation | None:
         """Upsert the events of new batches, and the starts whose duration those change."""
         table = self.lake.events
@@ -52,7 +59,7 @@ class LayerRefresh(LayerBuild):
         return None
 
     def build_indicator(self, name: str) -> None:
-        """Restate the feeders that the batches touch which only the curated tables have so far.
+        """Restate the feeders touched by batches that only the curated tables have so far.
 
         All stored rows of those feeders give way to the new ones: updates, inserts and deletes.
         """
@@ -60,32 +67,34 @@ class LayerRefresh(LayerBuild):
         if not table.exists():
             super().build_indicator(name)
             return
-        curated = Curated.of(self.lake)
-        missing = _missing(table, curated.batches)
-        if missing.isEmpty():
-            return
-        events, readings = self.raw(EVENTS), self.raw(READINGS)
-        feeders = touched_feeders(
-            events,
-            rows_of_batches(events, EVENTS, missing),
-            readings,
-            rows_of_batches(readings, READINGS, missing)
-        )
-        events, readings = (having_key(rows, feeders, _FEEDER) for rows in curated[:2])
-        table.merge(
-            INDICATORS[name](events, readings, self.policy), _FEEDER, feeders, curated.batches
-        )
+        events, readings, batches = Curated.of(self.lake)
+        if (feeders := self._touched_feeders(_missing(table, batches))) is not None:
+            events, readings = (having_key(rows, feeders, _FEEDER) for rows in (events, readings))
+            table.merge(INDICATORS[name](events, readings, self.policy), _FEEDER, feeders, batches)
+
+    def _touched_feeders(self, batches: DataFrame) -> DataFrame | None:
+        """The feeders that these batches, if any, can change. Tables mostly lack the same ones."""
+        digest = batches.agg(F.bit_xor(F.xxhash64(*batches.columns))).first()[0]
+        if digest not in self._feeders_by_batches:
+            events, readings = self.raw(EVENTS), self.raw(READINGS)
+            event_load = rows_of_batches(events, EVENTS, batches)
+            reading_load = rows_of_batches(readings, READINGS, batches)
+            feeders = touched_feeders(events, event_load, readings, reading_load)
+            self._feeders_by_batches[digest] = feeders
+        return self._feeders_by_batches[digest]
+
+    @cached_property
+    def _feeders_by_batches(self) -> dict[int | None, DataFrame | None]:
+        return {None: None}
 
     def _news(self, table: DerivedTable, feed: Feed) -> tuple[DataFrame, DataFrame] | None:
         """The raw rows that a curated table lacks, if any, and the list of all raw batches."""
         raw = self.raw(feed)
         batches = materialize(batches_of(raw, feed))
         missing = _missing(table, batches)
-        return (
-            None
-            if missing.isEmpty()
-            else (materialize(rows_of_batches(raw, feed, missing)), batches)
-        )
+        if missing.isEmpty():
+            return None
+        return materialize(rows_of_batches(raw, feed, missing)), batches
 
 
 def _missing(table: DerivedTable, batches: DataFrame) -> DataFrame:

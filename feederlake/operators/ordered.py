@@ -49,9 +49,8 @@ def with_total_before(rows: DataFrame, name: str, value: Column, series: Series)
     """Add the sum of `value` over the earlier rows of each row's series, zero without any."""
     scanned = _scan_stretches(rows, name, F.sum(value), series)
     carried = join_on(scanned, _carries(scanned, F.sum(value), F.sum, series), series.stretch_key)
-    return carried.withColumn(
-        name, or_else("_carry", 0) + or_else(name, 0)
-    ).drop("_stretch", "_carry")
+    total = or_else("_carry", 0) + or_else(name, 0)
+    return carried.withColumn(name, total).drop("_stretch", "_carry")
 
 
 def medians(rows: DataFrame, value: str, key: Sequence[str], stretches: int = 64) -> DataFrame:
@@ -64,7 +63,7 @@ def medians(rows: DataFrame, value: str, key: Sequence[str], stretches: int = 64
     shares = [number / stretches for number in range(1, stretches)]
     sketches = values.groupBy(*key).agg(
         F.percentile_approx("value", shares, 10 * stretches).alias("cuts"),
-        F.count("*").alias("size")
+        F.count("*").alias("size"),
     )
     placed = join_on(values.groupBy(*key, "value").count(), materialize(sketches), key)
     below = F.size(F.filter("cuts", lambda cut: cut < F.col("value")))

@@ -165,7 +165,7 @@ def trace_continuity(
         "evento_id AS id_fim",
         "ts_evento AS ts_fim",
         "_kafka_partition AS end_partition",
-        "_kafka_offset AS end_offset"
+        "_kafka_offset AS end_offset",
     )
     copies = raw_events.groupBy("evento_id").agg(F.count("*").alias("raw_rows"))
     outages = _monthly_outages(events)

@@ -30,7 +30,7 @@ def substation_overview(
     readings: DataFrame,
     continuity: DataFrame,
     health: DataFrame,
-    losses: DataFrame
+    losses: DataFrame,
 ) -> DataFrame:
     """What the five derived tables hold about each substation of each region."""
     place, one = ("regional", "subestacao_id"), F.lit(1)

@@ -74,26 +74,27 @@ class FileTable:
         such a table, which puts the text back and still prunes.
         """
         spark, selections = self.folder.spark, self._selections()
-        ready = f"{name}_{uuid.uuid4().hex}"
+        needs_view = len(selections) > 1
+        ready, files = f"{name}_{uuid.uuid4().hex}", f"{name}_files"
+        earlier = {
+            taken: spark.catalog.getTable(taken).tableType
+            for taken in (name, files)
+            if spark.catalog.tableExists(taken)
+        }
+        if "MANAGED" in earlier.values():
+            raise FileExistsError(f"Replacing the managed table {name} would delete its data")
+
         spark.sql(
-            f"CREATE TABLE {ready} ({ddl(self._stored_fields if selections[1:] else self.fields)}) "
+            f"CREATE TABLE {ready} ({ddl(self._stored_fields if needs_view else self.fields)}) "
             f"USING {self.file_format} PARTITIONED BY ({', '.join(self.partition_by)}) "
             f"LOCATION {self.folder.address()!r}"
         )
         spark.catalog.recoverPartitions(ready)
-        for earlier in filter(spark.catalog.tableExists, (name, f"{name}_files")):
-            kind = spark.catalog.getTable(earlier).tableType
-            if kind == "MANAGED":
-                raise FileExistsError(
-                    f"Replacing the managed table {earlier} would delete its data"
-                )
-            spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {earlier}")
-        spark.sql(f"ALTER TABLE {ready} RENAME TO {name}{'_files' if selections[1:] else ''}")
-        if selections[1:]:
-            parts = (
-                f"SELECT {', '.join(own)} FROM {name}_files WHERE {where}"
-                for where, own in selections
-            )
+        for taken, kind in earlier.items():
+            spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {taken}")
+        spark.sql(f"ALTER TABLE {ready} RENAME TO {files if needs_view else name}")
+        if needs_view:
+            parts = (f"SELECT {', '.join(own)} FROM {files} WHERE {on}" for on, own in selections)
             spark.sql(f"CREATE VIEW {name} AS {' UNION ALL '.join(parts)}")
 
     @property

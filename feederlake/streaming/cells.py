@@ -28,6 +28,7 @@ from feederlake.sources.lake import Lake
 from feederlake.sources.tables import FileTable
 
 CELL = ("subject", "period")
+_ENTRIES_PER_FILE = 2_000_000
 
 
 class CellMonitor(ABC):
@@ -93,39 +94,30 @@ class CellMonitor(ABC):
         batch.persist()
         try:
             claims = batch.select(*self.identity, "position", F.inline("cells"))
-            if periods := [row.period for row in claims.select("period").distinct().collect()]:
-                self._enter(claims, batch.where(F.isnull("cells")))
-                self._revise(claims.select(*CELL), periods, [batch_id, time.time_ns()])
+            if sizes := dict(claims.groupBy("period").count().collect()):
+                self._enter(claims, batch.where(F.isnull("cells")), max(sizes.values()))
+                self._revise(claims.select(*CELL), list(sizes), [batch_id, time.time_ns()])
         finally:
             batch.unpersist()
 
-    def _enter(self, claims: DataFrame, messages: DataFrame) -> None:
+    def _enter(self, claims: DataFrame, messages: DataFrame, period_entries: int) -> None:
         """Record each id's first position in all its cells, with the message if it lies there."""
         counted = messages.withColumn("counts", F.lit(True))
-        self._ledger.write(claims.join(counted, claims.columns, "left").hint("rebalance", "period"))
+        piece = F.pmod(F.xxhash64(*self.identity), F.lit(period_entries // _ENTRIES_PER_FILE + 1))
+        self._ledger.append(claims.join(counted, claims.columns, "left"), piece)
 
     def _revise(self, touched: DataFrame, periods: list[int], revision: list[int]) -> None:
         """Recompute the cells that depend on the touched ones. An empty one gets only a marker."""
         backwards = [-step for step in self.depends_on]
         stale = _shifted(touched, backwards)
-        folders = {
-            period + back + step
-            for period in periods
-            for back in backwards
-            for step in self.depends_on
-        }
-        entries = self._ledger.read(folders).join(
-            _shifted(stale, self.depends_on), list(CELL), "left_semi"
-        )
-        counted = first_per_key(
-            entries, self.identity, ["position", F.desc("counts")]
-        ).where("counts")
-        for result, rows in self.results(counted).items():
+        reach = {back + step for back in backwards for step in self.depends_on}
+        entries = self._ledger.read({period + step for period in periods for step in reach})
+        needed = entries.join(_shifted(touched, reach), list(CELL), "left_semi")
+        firsts = first_per_key(needed, self.identity, ["position", F.desc("counts")])
+        for result, rows in self.results(firsts.where("counts")).items():
             fresh = rows.join(stale, list(CELL), "left_semi").withColumn("present", F.lit(True))
-            marked = fresh.unionByName(stale, allowMissingColumns=True).withColumn(
-                "revision", F.lit(revision)
-            )
-            self._revisions(result, rows).write(marked.hint("rebalance", "period"))
+            marked = fresh.unionByName(stale, allowMissingColumns=True).hint("rebalance", "period")
+            self._revisions(result, rows).write(marked.withColumn("revision", F.lit(revision)))
 
 
 def _shifted(cells: DataFrame, steps: Iterable[int]) -> DataFrame:

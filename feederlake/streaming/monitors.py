@@ -163,7 +163,7 @@ class AlarmMatcher(CellMonitor):
             outcome.alias("outcome"),
             *times,
             subject.alias("subject"),
-            period.alias("period")
+            period.alias("period"),
         )
         return {"matches": matches}
 

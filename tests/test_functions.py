@@ -134,10 +134,8 @@ def test_values_that_no_decimal_holds_still_count(spark):
         for x in (2e16, 1e300, float("-inf"), float("nan"))
         for value in (1.0, x, None)
     ]
-    figures = numeric.exact_sum("x"), numeric.rounded_sum(
-        "x", 2
-    ), numeric.exact_mean("x") * 2, numeric.rounded_mean("x", 2) * 2
-    for group, *found in frame(
-        spark, {"group": "string", "x": "double"}, rows
-    ).groupBy("group").agg(*figures).collect():
+    groups = frame(spark, {"group": "string", "x": "double"}, rows).groupBy("group")
+    sums = numeric.exact_sum("x"), numeric.rounded_sum("x", 2)
+    doubled_means = numeric.exact_mean("x") * 2, numeric.rounded_mean("x", 2) * 2
+    for group, *found in groups.agg(*sums, *doubled_means).collect():
         assert list(map(repr, found)) == [group] * 4

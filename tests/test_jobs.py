@@ -114,10 +114,6 @@ def receive(lake, events, readings):
     lake.raw(READINGS).append(raw_readings(lake.spark, readings), piece="_batch_id")
 
 
-def refresh_of(build):
-    return LayerRefresh(**vars(build))
-
-
 def assert_equal_to_a_rebuild(build):
     lake = build.lake
     tables = (lake.events, lake.readings, lake.continuity, lake.health, lake.losses)
@@ -134,7 +130,7 @@ def test_a_refresh_with_awkward_rows_equals_a_full_rebuild(spark, lake):
     receive(lake, *(rows[30:] for rows in feeds))
     build.run(DERIVED)
     receive(lake, *([row | LATER for row in rows[:30]] for rows in feeds))
-    refresh_of(build).run(DERIVED)
+    LayerRefresh.of(build).run(DERIVED)
     assert_equal_to_a_rebuild(build)
 
 
@@ -156,7 +152,7 @@ def test_a_refresh_after_a_failed_one_equals_a_full_rebuild(spark, lake):
     build.run(DERIVED)
 
     receive(lake, [event("moves", **moved)], [reading("moves", 5.0, medidor_id="M3", **moved)])
-    drills.fail_and_finish(refresh_of(build))
+    drills.fail_and_finish(LayerRefresh.of(build))
     assert_equal_to_a_rebuild(build)
 
 
@@ -167,14 +163,14 @@ def test_a_refresh_finds_old_stamps_and_what_only_silver_has_taken(spark, lake):
 
     build = LayerBuild(lake, substations=table(spark, "substations"))
     receive_feeder("first")
-    refresh_of(build).run(DERIVED)
+    LayerRefresh.of(build).run(DERIVED)
     receive_feeder("in silver only", **LATER)
     build.run(["silver"])
     receive_feeder("stamped long ago", _ingest_timestamp=at(days=-400))
     receive_feeder("rest of the first batch")
-    refresh_of(build).run(DERIVED)
+    LayerRefresh.of(build).run(DERIVED)
     assert [stored.read().count() for stored in lake.derived.values()] == [4] * 5
 
     folders = [stored.current().folder.path for stored in lake.derived.values()]
-    refresh_of(build).run(DERIVED)
+    LayerRefresh.of(build).run(DERIVED)
     assert [stored.current().folder.path for stored in lake.derived.values()] == folders

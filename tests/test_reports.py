@@ -148,9 +148,8 @@ def test_topology_summary_counts_orphans_only_in_the_network(spark):
     )
     devices = table(spark, "equipment", [{"alimentador_id": name} for name in ("f1", "f1", "gone")])
     summary = topology_summary(sites, feeders, devices)
-    assert by_key(
-        summary, "node", "substation_count", "feeder_count", "device_count", "customers"
-    ) == {
+    counts = ("substation_count", "feeder_count", "device_count", "customers")
+    assert by_key(summary, "node", *counts) == {
         None: (2, 3, 3, 15),
         "N": (2, 2, 2, 10),
         "S1": (1, 2, 2, 10),
