@@ -32,13 +32,11 @@ def range_of(doc_id: Column, bounds: list[int]) -> Column:
         return F.lit(0)
     table = bounds_array(bounds)
     steps = F.lit([1 << bit for bit in reversed(range(len(bounds).bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda below, step: below + F.when(
-            F.get(table, below + step - 1) < doc_id, step
-        ).otherwise(0),
-    )
+
+    def advance(below: Column, step: Column) -> Column:
+        return below + F.when(F.get(table, below + step - 1) < doc_id, step).otherwise(0)
+
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def bounds_array(bounds: list[int]) -> Column:

@@ -165,7 +165,7 @@ FURTHER_RECOGNIZERS = (
         r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b",
         0.2,
         ("ssn", "social security"),
-        _is_social_security
+        _is_social_security,
     ),
     Recognizer("short_card", r"[0-9](?:[ -]?[0-9])++", 0.2, _CARD_WORDS, _is_card(12, 13)),
     Recognizer(

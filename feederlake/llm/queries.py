@@ -82,9 +82,8 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the sequences of 2,048 tokens."""
-    return piece_manifest(
-        packing.pack_documents(read_table(spark, sf_dir, "documents"))
-    ).drop("ids")
+    pieces = packing.pack_documents(read_table(spark, sf_dir, "documents"))
+    return piece_manifest(pieces).drop("ids")
 
 
 def piece_manifest(pieces: DataFrame) -> DataFrame:

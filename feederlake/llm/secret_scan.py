@@ -115,9 +115,8 @@ def scan_secrets(
             in_text_order([detector.find(text()) for detector in detectors]).alias("spans"),
         )
     )
-    candidates = found.select(
-        "row", "repository", "owner", F.posexplode("spans").alias("order", "span")
-    ).select("*", "span.*")
+    listed = found.select("*", F.posexplode("spans").alias("order", "span"))
+    candidates = listed.select("row", "repository", "owner", "order", "span.*")
 
     verdict = (
         F.when(F.col("owners") >= example_owners, "example")

@@ -68,20 +68,16 @@ def repeated_spans(
     for level in itertools.count():
         sampling = _Sampling(length, reach=length * 3 // 4 // 8**level)
         excerpts = stored(map_batches(pieces, sampling.excerpts, _EXCERPTS))
-        spans.append(
-            excerpts.where("key IS NULL").selectExpr(
-                "row", "offset + start AS start", "offset + end AS end"
-            )
-        )
+        settled = excerpts.where("key IS NULL")
+        spans.append(settled.selectExpr("row", "offset + start AS start", "offset + end AS end"))
         keyed = excerpts.where("key IS NOT NULL")
         shared = stored(keyed.join(keyed.groupBy("key").count().where("count > 1"), "key"))
         crowded = F.col("count") > group_suffixes
         sortable, postponed = shared.agg(F.count_if(~crowded), F.count_if(crowded)).first()
         if sortable:
             tasks = task_count(documents.sparkSession, sortable, _TASK_SUFFIXES)
-            spans.append(
-                stored(sampling.merge_sort(_attach(shared.where(~crowded), pieces), tasks))
-            )
+            chosen = _attach(shared.where(~crowded), pieces)
+            spans.append(stored(sampling.merge_sort(chosen, tasks)))
         if not postponed:
             return reduce(DataFrame.unionByName, spans)
         copies, pieces = _collapse(_attach(shared.where(crowded), pieces))
@@ -134,9 +130,8 @@ def _cut_spans(documents: DataFrame, spans: DataFrame, whole_characters: bool) -
     per_row = spans.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     rows = documents.select(row_key().alias("row"), F.struct("*").alias("document"))
     touched = F.when(F.isnotnull("spans"), F.col("document.text").cast("binary"))
-    return rows.join(per_row, "row", "left").select(
-        "document", without(touched, "spans").alias("cut")
-    )
+    marked = rows.join(per_row, "row", "left")
+    return marked.select("document", without(touched, "spans").alias("cut"))
 
 
 @dataclass(frozen=True)
@@ -163,17 +158,13 @@ class _Sampling:
                 texts = block["text"][rows]
                 content, offsets = flatten(texts)
                 anchors = self._anchors(content)
-                for number, text, offset in zip(
-                    range(rows.start, rows.stop), objects(texts), offsets
-                ):
+                for number, (text, offset) in enumerate(zip(objects(texts), offsets), rows.start):
                     if len(text) >= self.length:
                         own = anchors[offset : offset + len(text) - self.length + 1]
                         found += self._excerpts_of(number, text, own, offset)
             if found:
                 numbers, *columns = zip(*found)
-                yield block["row"].take(
-                    list(numbers)
-                ), block["offset"].take(list(numbers)), *columns
+                yield *block.select(["row", "offset"]).take(list(numbers)).columns, *columns
 
     def merge_sort(self, pieces: DataFrame, tasks: int) -> DataFrame:
         """The repeated spans among the `excerpts` that are attached to the pieces."""
@@ -205,9 +196,7 @@ class _Sampling:
         starts = run_starts(anchors)
         ends = np.append(starts[1:], len(anchors)) + (self.length - 1)
         first_seen, settled, found = {}, set(), []
-        for start, anchor, end in zip(
-            starts.tolist(), (anchors[starts] - offset).tolist(), ends.tolist()
-        ):
+        for start, anchor, end in np.stack([starts, anchors[starts] - offset, ends], 1).tolist():
             earlier = first_seen.setdefault(text[start:end], (start, end))
             if earlier[0] == start:
                 key = xxhash.xxh3_64_intdigest(text[anchor : anchor + self.prefix]) >> 1
@@ -275,9 +264,8 @@ class _Sampling:
         shortest_lead = repeated.argmax(axis=0)[found]
         longest_lead = self.reach - repeated[::-1].argmax(axis=0)[found]
         anchors = np.array(anchors)[found]
-        return [
-            rows[n] for n in found
-        ], anchors - longest_lead, anchors - shortest_lead + self.length
+        starts, ends = anchors - longest_lead, anchors - shortest_lead + self.length
+        return [rows[number] for number in found], starts, ends
 
 
 def _attach(excerpts: DataFrame, pieces: DataFrame) -> DataFrame:

@@ -83,9 +83,8 @@ def test_scores_equal_the_textbook_model(spark, order):
         )
 
     context = textbook.grams(chained(1))[6][:-1]
-    assert sum(
-        textbook.chance((*context, token)) for token in [*seen, "unknown"]
-    ) == pytest.approx(1)
+    chances = [textbook.chance((*context, token)) for token in [*seen, "unknown"]]
+    assert sum(chances) == pytest.approx(1)
     if order > 1:
         assert sum(row.score - row.base_score for row in found[-30:]) > 0
 
@@ -102,9 +101,8 @@ def test_stored_hashes_are_found_and_others_are_not(tmp_path, monkeypatch, remot
         monkeypatch.setattr(hash_arrays, "_resolve", lambda address: (store, address))
         monkeypatch.setattr(hash_arrays.SparkFiles, "getRootDirectory", lambda: str(tmp_path))
     hashes = np.random.default_rng(0).integers(2**63, size=6000, dtype=np.uint64)
-    table, counts = hash_arrays.HashArrays(
-        str(tmp_path / "table"), shards=4, width=1
-    ), hashes % 999 + 1
+    table = hash_arrays.HashArrays(str(tmp_path / "table"), shards=4, width=1)
+    counts = hashes % 999 + 1
     for shard in range(4):
         own = np.flatnonzero(shard_of(hashes[:5000], 4) == shard)
         table.write(shard, hashes[own], [counts[own]])

@@ -46,9 +46,8 @@ def test_a_crowd_of_equal_vectors_ties_to_the_smallest_ids(spark):
     points = np.random.default_rng(1).normal(size=(900, 8))
     points[::3] = points[0]
     vectors = table(spark, list(enumerate(points.tolist())))
-    found = nearest_neighbours(
-        vectors, vectors.where("vec_id IN (3, 600)"), Search(tile_rows=100)
-    ).collect()
+    queries = vectors.where("vec_id IN (3, 600)")
+    found = nearest_neighbours(vectors, queries, Search(tile_rows=100)).collect()
     assert [row.vec_id for row in found] == [0, 6, 9, 12, 15, 0, 3, 6, 9, 12]
 
 
@@ -77,7 +76,6 @@ def test_probes_start_at_home_never_repeat_and_grow_less_promising():
     probes = family.probe_sequence(points, 0)
     assert np.array_equal(probes[:, 0], family.buckets(points, 0))
     assert (np.diff(np.sort(probes)) != 0).all()
-    hits = (
-        probes == family.buckets(points + 0.7 * draw.normal(size=points.shape), 0)[:, None]
-    ).sum(axis=0)
+    nearby = points + 0.7 * draw.normal(size=points.shape)
+    hits = (probes == family.buckets(nearby, 0)[:, None]).sum(axis=0)
     assert hits[0] > hits[1:4].mean() > hits[4:15].mean() > hits[15:].mean()

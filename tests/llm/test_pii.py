@@ -46,9 +46,8 @@ def test_plain_kinds_are_found_as_by_their_patterns(spark):
     found = find_personal_data(documents(spark, [*enumerate(texts), *ODD_ROWS])).collect()
     assert len(found) == len(texts) + len(ODD_ROWS)
     for row in found:
-        assert [
-            span[:3] for span in row.spans if span.kind in PATTERNS
-        ] == plain_spans(row.text or "")
+        plain = [span[:3] for span in row.spans if span.kind in PATTERNS]
+        assert plain == plain_spans(row.text or "")
 
 
 CASES = {

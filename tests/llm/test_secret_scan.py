@@ -87,9 +87,8 @@ def test_known_formats_are_found_without_a_name_beside_them(spark):
         "url": f"postgres://user:{body}@db.invalid",
         "private_key": f"-----BEGIN RSA PRIVATE KEY-----\n{body}\n",
     }
-    found = scan_secrets(
-        documents(spark, list(texts.values())), F.lit("a"), F.lit("b")
-    ).sort("doc_id")
+    table = documents(spark, list(texts.values()))
+    found = scan_secrets(table, F.lit("a"), F.lit("b")).sort("doc_id")
     assert [[span.kind for span in row.spans] for row in found.collect()] == [
         [kind] for kind in texts
     ]

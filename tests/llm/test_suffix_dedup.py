@@ -53,9 +53,8 @@ def test_the_loser_tree_compares_no_known_prefix_again(monkeypatch):
 
 
 def test_passages_at_and_just_below_the_length_among_odd_rows(spark):
-    exact, short, long = "x" + prose(1, 90).encode(
-        "ascii", "ignore"
-    ).decode()[:399], "y" * 399, prose(2, 300)
+    exact = "x" + prose(1, 90).encode("ascii", "ignore").decode()[:399]
+    short, long = "y" * 399, prose(2, 300)
     texts = [f"1{exact}2", f"3{exact}4", f"5{short}6", f"7{short}8", long + prose(3, 50) + long]
     texts += [prose(4, 200), prose(5, 80) + long[200:900], "ab" * 250, exact[:200], exact[200:]]
     rows = [*enumerate(texts), *ODD_ROWS]
