@@ -19,7 +19,7 @@ from pyspark import SparkFiles
 
 from feederlake.llm.arrays import hash_rows, offsets_of, runs, shard_of
 
-_SLICE_ENTRIES = 6
+_SLICE_ENTRIES = 12
 _OPEN_SHARDS = 20_000
 
 

@@ -22,7 +22,7 @@ from feederlake.llm.arrays import Words, blocks, hash_rows, index_ranges, run_st
 from feederlake.llm.expressions import text_bytes
 from feederlake.llm.hash_arrays import HashArrays
 from feederlake.llm.packets import PACKETS, Columns, Route, received
-from feederlake.llm.runtime import Batches, corpus_size, map_batches, task_count
+from feederlake.llm.runtime import Batches, corpus_size, map_batches, stored, task_count
 from feederlake.session import new_workspace
 
 ORDER = 3
@@ -63,7 +63,7 @@ def train_language_model(
     documents: DataFrame,
     order: int = ORDER,
     folder: str | None = None,
-    shard_bytes: int = SHARD_BYTES
+    shard_bytes: int = SHARD_BYTES,
 ) -> LanguageModel:
     """Count all texts into a new `folder`, by default one in the shared folder.
 
@@ -90,13 +90,14 @@ def train_language_model(
         map_batches(texts, partial(_send_words, to_vocabulary), PACKETS)
     )
     written = map_batches(packets, partial(_store_words, vocabulary), "words long")
-    n_words = written.agg(F.sum("words")).first()[0]
+    n_words = stored(written).agg(F.sum("words")).first()[0]
 
     packets = map_batches(texts, partial(_send_grams, vocabulary, order, shards), PACKETS)
     for n in range(order, 0, -1):
         delivered = _gram_route(n, shards).deliver(packets)
         packets = map_batches(delivered, partial(_store_grams, grams[n - 1], n), PACKETS)
-    packets.write.format("noop").mode("append").save()
+    # Unigrams send nothing on, so this only runs the chain.
+    stored(packets)
 
     spectra = _count_spectra(spark, grams)
     total, once, twice, *more = spectra[0]

@@ -13,7 +13,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feederlake.llm.arrays import block_slices, groups, objects, runs
+from feederlake.llm.arrays import block_slices, groups, objects, run_starts, runs
 from feederlake.llm.runtime import Batches, map_batches
 
 type Columns = list[np.ndarray]
@@ -66,14 +66,20 @@ class Route:
                     yield self._pack(unpack(objects(part["packet"][rows])), span)
 
     def _pack(self, columns: Columns, span: int) -> tuple[list[int], list[bytes]]:
-        """Bytes of equal significance are compressed together; leading zero bytes are left out."""
+        """Bytes of equal significance are compressed together; leading zero bytes are left out.
+
+        The first column is sent as differences, which are small if the rows are sorted by it.
+        """
         targets = (self.shard(columns) // np.uint64(span)).astype(np.uint16)
         order = np.argsort(targets, kind="stable")
         targets = targets[order]
         widths = [max(1, (int(column.max(initial=0)).bit_length() + 7) // 8) for column in columns]
+        first, *others = (column[order] for column in columns)
+        steps, starts = first - np.roll(first, 1), run_starts(targets)
+        steps[starts] = first[starts]
         planes = []
-        for column, width in zip(columns, widths):
-            digits = column[order].view(np.uint8).reshape(-1, column.itemsize)
+        for column, width in zip([steps, *others], widths):
+            digits = column.view(np.uint8).reshape(-1, column.itemsize)
             planes.extend(np.ascontiguousarray(digits[:, :width].T))
 
         compressor = zstandard.ZstdCompressor(level=1)
@@ -105,6 +111,7 @@ def unpack(packets: Iterable[bytes]) -> Columns:
             digits = [next(planes) for _ in range(width)]
             digits += [np.zeros_like(digits[0])] * (size - width)
             columns.append(np.stack(digits, axis=1).view(f"<u{size}").ravel())
+        columns[0] = np.cumsum(columns[0], dtype=columns[0].dtype) & (256 ** widths[0] - 1)
         pieces.append(columns)
     return [np.concatenate(column) for column in zip(*pieces)]
 
