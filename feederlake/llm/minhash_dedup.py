@@ -44,6 +44,8 @@ _VECTORS = (
     "node string, shingles binary, weights binary, total double, shared double, buckets array<long>"
 )
 _ROUNDING = 1e-6
+# What a document costs a tile apart from its shingles, counted in shingles.
+_ROW_LOAD = 1000
 
 
 @dataclass(frozen=True)
@@ -97,11 +99,11 @@ def _node() -> Column:
 def _leaders(documents: DataFrame, near: NearDuplicates) -> DataFrame:
     """The `doc_id` and `row` of every document, and those of its class's `leader`."""
     vectors = stored(_weighted_vectors(documents, near))
-    members = stored(documents.select("doc_id", row_key().alias("row"), _node()))
-    labelled = _relabel(members.withColumn("label", F.col("node")), _components(vectors, near))
+    members = documents.select("doc_id", row_key().alias("row"), _node().alias("label"))
+    labelled = stored(_relabel(members, _components(vectors, near)))
     precedence = F.struct(F.isnull("doc_id"), "doc_id", "row")
     leaders = labelled.groupBy("label").agg(F.min(precedence).alias("leader"))
-    return labelled.join(stored(leaders), "label")
+    return labelled.join(leaders, "label")
 
 
 @dataclass(frozen=True)
@@ -202,19 +204,17 @@ def _components(vectors: DataFrame, near: NearDuplicates) -> DataFrame:
     """The `component` of every `node` that is linked with another."""
 
     def linked(rows: DataFrame) -> DataFrame:
-        tiles = tiled(stored(rows), "node", F.col("size"), near.tile_shingles)
+        tiles = tiled(rows, "node", F.col("size"), near.tile_shingles)
         filled = tiles.join(vectors.select("node", "shingles", "weights", "total"), "node")
         together = filled.repartition("tile").sortWithinPartitions("tile")
-        links = map_batches(
-            together, partial(_verify, near.threshold), "src string, dst string, group long"
-        )
-        return stored(connected_components(stored(links), ["group"]))
+        links = map_batches(together, partial(_verify, near.threshold), "src string, dst string")
+        return connected_components(stored(links), ["src"])
 
     entries = vectors.select(
         "node",
         "shared",
-        (F.length("shingles") / 8).alias("size"),
-        F.explode("buckets").alias("bucket")
+        (F.length("shingles") / 8 + _ROW_LOAD).alias("size"),
+        F.explode("buckets").alias("bucket"),
     )
     buckets = entries.groupBy("bucket").agg(
         F.max(F.struct("shared", "node"))["node"].alias("pivot"),
@@ -222,7 +222,7 @@ def _components(vectors: DataFrame, near: NearDuplicates) -> DataFrame:
         F.count("*").alias("members"),
     )
     # Buckets of different bands often have the same members, and are then one `group`.
-    different = stored(buckets.where("members > 1").dropDuplicates(["group"]))
+    different = buckets.where("members > 1").dropDuplicates(["group"])
     members = stored(entries.join(different, "bucket").select("group", "pivot", "node", "size"))
     members = members.withColumn("label", F.col("node"))
 
@@ -230,7 +230,7 @@ def _components(vectors: DataFrame, near: NearDuplicates) -> DataFrame:
     first = linked(stars.drop("pivot").distinct())
 
     members = _relabel(members.drop("pivot"), first)
-    mixed = stored(
+    mixed = (
         members.groupBy("group", "label")
         .count()
         .groupBy("group")
@@ -240,12 +240,11 @@ def _components(vectors: DataFrame, near: NearDuplicates) -> DataFrame:
         )
         .where("classes > 1")
     )
-    if mixed.isEmpty():
+    unsettled = stored(members.join(mixed, "group"))
+    if unsettled.isEmpty():
         return first
     roles = F.when(F.expr("label = largest"), F.lit([False])).otherwise(F.lit([False, True]))
-    second = linked(
-        members.join(mixed, "group").select(*members.columns, F.explode(roles).alias("is_probe"))
-    )
+    second = linked(unsettled.select(*members.columns, F.explode(roles).alias("is_probe")))
     moved = _relabel(first.withColumnRenamed("component", "label"), second)
     return moved.selectExpr("node", "label AS component").unionByName(second).distinct()
 
@@ -288,4 +287,4 @@ def _verify(threshold: float, batches: Batches) -> Iterator[tuple]:
             links += [(names[labels[probe]], name) for name in names[joined]]
             labels[np.isin(labels, joined)] = labels[probe]
         if links:
-            yield *zip(*links), [tile["group"][0].as_py()] * len(links)
+            yield tuple(zip(*links))
