@@ -5,11 +5,13 @@ from dataclasses import dataclass
 from itertools import groupby, pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 
 BLOCK_BYTES = 4 << 20
 ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_SHORT_WORD_BYTES = 32
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -49,10 +51,18 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def hash_rows(*columns: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each row of unsigned integers."""
-    hashes = ODD_MULTIPLIER
+    hashes = np.full(len(columns[0]), ODD_MULTIPLIER)
     for column in columns:
-        hashes = mix(hashes + column)
-    return hashes
+        hashes += column
+        hashes *= ODD_MULTIPLIER
+    return mix(hashes)
+
+
+def rough_order(keys: np.ndarray) -> np.ndarray:
+    """An order by all but the lowest bits of 64-bit keys, far faster to find than the exact one."""
+    low_bits = np.uint64((1 << len(keys).bit_length()) - 1)
+    numbered = keys & ~low_bits | np.arange(len(keys), dtype=np.uint64)
+    return (np.sort(numbered) & low_bits).view(np.int64)
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -74,6 +84,11 @@ def cut(content: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def eight_bytes(content: np.ndarray) -> np.ndarray:
+    """For each position, the eight bytes from there on as a little-endian integer."""
+    return np.ndarray(len(content), "<u8", np.append(content, np.zeros(8, np.uint8)), strides=(1,))
+
+
 def objects(column: pa.Array) -> list:
     """The values as Python objects, several times faster than `to_pylist`."""
     return column.to_numpy(zero_copy_only=False).tolist()
@@ -97,36 +112,46 @@ def groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[Iterator[pa.
 
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts: `index` into the `distinct` ones, and `counts` per text."""
+    """The words of some texts: where they lie in the `content`, and their `counts` per text."""
 
-    distinct: pa.Array
-    index: np.ndarray
+    content: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
     counts: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array, fold_case: bool = False) -> "Words":
         """Split at ASCII white space; `fold_case` turns A-Z to lower case."""
         content, offsets = flatten(texts)
+        if fold_case:
+            content = content | ((content >= ord("A")) & (content <= ord("Z"))) * np.uint8(0x20)
         inside = (content != ord(" ")) & ((content < ord("\t")) | (content > ord("\r")))
         continues = np.zeros(len(content) + 1, bool)
         continues[1:-1] = inside[1:] & inside[:-1]
         continues[offsets] = False
         starts = np.flatnonzero(inside & ~continues[:-1])
         ends = np.flatnonzero(inside & ~continues[1:]) + 1
-        letters = content[inside]
-        if fold_case:
-            letters |= ((letters >= ord("A")) & (letters <= ord("Z"))) * np.uint8(0x20)
-        words = cut(letters, offsets_of(ends - starts)).dictionary_encode()
-        counts = np.diff(np.searchsorted(starts, offsets))
-        return cls(words.dictionary, words.indices.to_numpy(), counts)
+        return cls(content, starts, ends - starts, np.diff(np.searchsorted(starts, offsets)))
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each distinct word."""
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, objects(self.distinct)), np.uint64)
+        """A 64-bit hash of each word. All short ones are hashed in step, eight bytes at a time."""
+        eights = eight_bytes(self.content)
+        hashes, longer = self.lengths.astype(np.uint64) * ODD_MULTIPLIER, slice(None)
+        for done in range(0, _SHORT_WORD_BYTES, 8):
+            spare_bits = np.maximum(done + 8 - self.lengths[longer], 0).view(np.uint64) << 3
+            hashes[longer] = mix(hashes[longer] ^ eights[self.starts[longer] + done] << spare_bits)
+            longer = np.flatnonzero(self.lengths > done + 8)
+        for word, start, length in zip(longer, self.starts[longer], self.lengths[longer]):
+            hashes[word] = xxhash.xxh3_64_intdigest(self.content[start : start + length])
+        return hashes
+
+    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
+        """The number of each word among the distinct ones, and the hashes of those."""
+        return pd.factorize(self.hashes(), size_hint=len(self.starts) // 4)
 
     def spaced(self, values: np.ndarray, gap: int, filler: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's entry in `values`, with `gap` fillers around texts; each text's start."""
+        """The words' `values` with `gap` fillers around each text, and where each text starts."""
         starts = offsets_of(self.counts + gap) + gap
         sequence = np.full(starts[-1], filler, values.dtype)
-        sequence[index_ranges(starts[:-1], self.counts)] = values[self.index]
+        sequence[index_ranges(starts[:-1], self.counts)] = values
         return sequence, starts[:-1]

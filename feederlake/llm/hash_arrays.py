@@ -1,25 +1,25 @@
 """Read-only tables from 64-bit hashes to rows of counts, as sorted arrays that workers map.
 
-A table is split by hash range into shards, each written by one task. In a shard, the high half of
-a hash selects a short slice through `starts`, and the low half is looked for among that slice's
-sorted `keys`. Few distinct rows of counts exist, so an entry holds only the code of its row.
+A table is split by hash range into shards, each written by one task. In a shard, the next bits of a
+hash select a short slice through `starts`, and 32 more are looked for among that slice's sorted
+`keys`. Few distinct rows of counts exist, so an entry holds only the code of its row.
 """
 
-import math
 import os
 import uuid
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyarrow import fs
 from pyspark import SparkFiles
 
-from feederlake.llm.arrays import hash_rows, offsets_of, runs, shard_of
+from feederlake.llm.arrays import hash_rows, offsets_of, rough_order, run_starts, runs, shard_of
 
-_SLICE_ENTRIES = 12
+_SLICE_ENTRIES = 16
 _OPEN_SHARDS = 20_000
 
 
@@ -43,10 +43,10 @@ class HashArrays:
 
     def write(self, shard: int, hashes: np.ndarray, counts: list[np.ndarray]) -> None:
         """Store one shard. The file appears whole, so a task that runs twice does no harm."""
-        slices = max(1, math.ceil(len(hashes) / _SLICE_ENTRIES))
+        slices = 1 << (len(hashes) // _SLICE_ENTRIES).bit_length()
         slice_of, keys = self._split(hashes, slices)
-        order = np.argsort(slice_of << 32 | keys)
-        rows, codes = np.unique(hash_rows(*counts), return_inverse=True)
+        order = np.argsort(slice_of << 32 | keys, kind="stable")
+        codes, rows = pd.factorize(hash_rows(*counts))
         values = np.zeros((len(rows) + 1, self.width), np.uint64)
         for number, column in enumerate(counts):
             values[codes + 1, number] = column
@@ -65,10 +65,8 @@ class HashArrays:
         system, path = _resolve(self._file(shard))
         draft = f"{path}.{uuid.uuid4().hex}.draft"
         system.create_dir(os.path.dirname(path))
-        with system.open_output_stream(draft) as file, pa.ipc.new_file(
-            file, batch.schema
-        ) as writer:
-            writer.write(batch)
+        with system.open_output_stream(draft) as file, pa.ipc.new_file(file, batch.schema) as out:
+            out.write(batch)
         system.move(draft, path)
 
     def open(self, shard: int) -> Shard:
@@ -77,32 +75,40 @@ class HashArrays:
 
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """The counts of each hash as a row, or zeros if the table lacks it."""
-        order = np.argsort(hashes)
-        hashes = hashes[order]
+        found, rows = self.look_up_distinct(hashes)
+        return found.take(rows, axis=0)
+
+    def look_up_distinct(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of counts, and which of them belongs to each hash. Repeats mostly share a row."""
+        order = rough_order(hashes)
+        firsts = run_starts(hashes[order])
+        row_of = np.empty_like(order)
+        row_of[order] = np.repeat(np.arange(len(firsts)), np.diff(firsts, append=len(order)))
+        hashes = hashes[order[firsts]]
         shards = shard_of(hashes, self.shards)
         found = np.zeros((len(hashes), self.width), np.int64)
         for rows in runs(shards):
             shard = self.open(int(shards[rows.start]))
             if len(shard.keys):
-                found[order[rows]] = shard.values.take(self._codes(shard, hashes[rows]), axis=0)
-        return found
+                found[rows] = shard.values.take(self._codes(shard, hashes[rows]), axis=0)
+        return found, row_of
 
     def _codes(self, shard: Shard, hashes: np.ndarray) -> np.ndarray:
         """Bisect all the hashes' slices in step."""
         slice_of, keys = self._split(hashes, len(shard.starts) - 1)
-        place, last = shard.starts[slice_of].astype(np.int64), shard.starts[
-            slice_of + 1
-        ] - np.int64(1)
+        place = shard.starts[slice_of].astype(np.int64)
+        last = shard.starts[slice_of + 1].astype(np.int64) - 1
         filled = place <= last
         for bit in reversed(range(int((last - place).max(initial=0)).bit_length())):
             further = np.minimum(place + (1 << bit), last)
-            place += (further - place) * (shard.keys[further] <= keys)
+            np.maximum(place, further * (shard.keys.take(further) <= keys), out=place)
         place = np.minimum(place, last)
         return shard.codes[place] * (filled & (shard.keys[place] == keys))
 
     def _split(self, hashes: np.ndarray, slices: int) -> tuple[np.ndarray, np.ndarray]:
-        within_shard = (hashes >> np.uint64(32)) * np.uint64(self.shards) << np.uint64(32)
-        return shard_of(within_shard, slices).view(np.int64), hashes.astype(np.uint32)
+        """The slice, of a power of two of them, and the key of each hash within its shard."""
+        both = hashes * np.uint64(self.shards) >> np.uint64(33 - slices.bit_length())
+        return (both >> np.uint64(32)).view(np.int64), both.astype(np.uint32)
 
     def _file(self, shard: int) -> str:
         return f"{self.folder}/{shard:06d}.arrow"

@@ -18,7 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feederlake.llm.arrays import Words, blocks, hash_rows, index_ranges, run_starts, shard_of
+from feederlake.llm.arrays import (
+    Words,
+    blocks,
+    hash_rows,
+    index_ranges,
+    rough_order,
+    run_starts,
+    shard_of,
+)
 from feederlake.llm.expressions import text_bytes
 from feederlake.llm.hash_arrays import HashArrays
 from feederlake.llm.packets import PACKETS, Columns, Route, received
@@ -36,6 +44,7 @@ _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _UNKNOWN, _START, _END, _FIRST_WORD = range(4)
 # After its count, a context has the total of its followers, and how many count 1, 2 and more.
 _STATISTICS = 5
+_LEADING_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -125,14 +134,14 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _send_words(route: Route, batches: Batches) -> Iterator[tuple]:
     for block in blocks(batches):
-        words = Words.of(block["text"], fold_case=True)
-        yield route.pack([words.hashes(), np.bincount(words.index)])
+        hashes = Words.of(block["text"], fold_case=True).hashes()
+        yield route.pack(list(np.unique(hashes, return_counts=True)))
 
 
 def _store_words(vocabulary: HashArrays, batches: Batches) -> Iterator[tuple]:
     """Frequent words get small ids, which makes n-grams cheap to send."""
     for shard, (hashes, counts) in received(batches, 2):
-        hashes, counts = _summed([hashes.astype(np.uint64)], [counts])
+        hashes, counts = _summed([hashes.astype(np.uint64)], [counts], np.argsort(hashes))
         ranks = np.empty(len(hashes), np.uint64)
         ranks[np.argsort(counts, kind="stable")[::-1]] = np.arange(len(hashes))
         vocabulary.write(shard, hashes, [counts, ranks * vocabulary.shards + (shard + _FIRST_WORD)])
@@ -155,36 +164,39 @@ def _send_grams(
 ) -> Iterator[tuple]:
     for block in blocks(batches):
         words = Words.of(block["text"], fold_case=True)
-        sequence, places = _tokens(words, vocabulary.look_up(words.hashes())[:, 1], order)
+        index, hashes = words.distinct()
+        sequence, places = _tokens(words, vocabulary.look_up(hashes)[:, 1][index], order)
         gram = [sequence[places - back] for back in reversed(range(order))]
-        yield _gram_route(order, shards).pack(_summed(gram, [np.ones(len(places), np.uint8)]))
+        yield _gram_route(order, shards).pack(_combined(gram, [np.ones(len(places), np.uint8)]))
 
 
 def _store_grams(table: HashArrays, n: int, batches: Batches) -> Iterator[tuple]:
     """Sum and store one shard of the n-grams, and send on what they add to the order below."""
     for shard, columns in received(batches, n + table.width):
-        columns[:] = _summed(columns[:n], columns[n:])
+        columns[:] = _summed(columns[:n], columns[n:], np.argsort(hash_rows(*columns[:n])))
         gram, count = columns[:n], columns[n]
         table.write(shard, hash_rows(*gram), columns[n:])
         if n > 1:
             below = _gram_route(n - 1, table.shards)
-            *ending, extensions = _summed(gram[1:], [count > 0])
+            *ending, extensions = _combined(gram[1:], [count > 0])
             nothing = np.zeros(len(extensions), np.uint8)
             yield below.pack([*ending, extensions, *[nothing] * (_STATISTICS - 1)])
             followers = [count, count == 1, count == 2, count > 2]
-            yield below.pack(_summed(gram[:-1], [np.zeros(len(count), np.uint8), *followers]))
-
-
-def _summed(keys: Columns, values: Columns) -> Columns:
-    """The distinct keys, then the sums of their values. Keys in order compress best."""
-    bits = [int(key.max(initial=0)).bit_length() for key in keys]
-    if sum(bits) <= 64:
-        joined = np.zeros(len(keys[0]), np.uint64)
-        for key, width in zip(keys, bits):
-            joined = joined << np.uint64(width) | key
-        order = np.argsort(joined)
-    else:
-        order = np.argsort(hash_rows(*keys))
+            yield below.pack(_combined(gram[:-1], [np.zeros(len(count), np.uint8), *followers]))
+
+
+def _combined(gram: Columns, values: Columns) -> Columns:
+    """Sum n-grams before they are sent, ordered by their first word, which compresses best.
+
+    The order is rough, so a few may still come twice; their shard adds those up.
+    """
+    first = np.minimum(gram[0].astype(np.uint64), (1 << _LEADING_BITS) - 1)
+    keys = first << np.uint64(64 - _LEADING_BITS) | hash_rows(*gram) >> np.uint64(_LEADING_BITS)
+    return _summed(gram, values, rough_order(keys))
+
+
+def _summed(keys: Columns, values: Columns, order: np.ndarray) -> Columns:
+    """The keys and then the summed values of each run of equal keys in that order."""
     keys = [key[order] for key in keys]
     starts = run_starts(*keys)
     ends = np.append(starts, len(order))[1:] - 1
@@ -203,9 +215,7 @@ def _count_spectra(spark: SparkSession, grams: tuple[HashArrays, ...]) -> list[l
                     shard = table.open(number)
                     counts = shard.values[:, 0].astype(np.int64)
                     entries = np.bincount(shard.codes, minlength=len(counts))
-                    amounts = np.bincount(
-                        np.minimum(counts, 5), entries, minlength=6
-                    ).astype(np.int64)
+                    amounts = np.bincount(np.minimum(counts, 5), entries, 6).astype(np.int64)
                     amounts[0] = counts @ entries
                     yield [order] * len(amounts), range(len(amounts)), amounts
 
@@ -225,19 +235,23 @@ def _discounts(*spectrum: int) -> tuple[float, ...]:
 
 def _scores(model: LanguageModel, texts: pa.Array) -> tuple:
     words = Words.of(texts, fold_case=True)
-    frequencies, ids = model.vocabulary.look_up(words.hashes()).T
+    index, hashes = words.distinct()
+    frequencies, ids = model.vocabulary.look_up(hashes).take(index, axis=0).T
     sequence, places = _tokens(words, ids, len(model.grams))
     frequency = words.spaced(frequencies, gap=len(model.grams), filler=model.n_texts)[0][places]
 
     chance = np.full(len(places), 1 / (model.n_distinct + 1))
-    context = np.array([model.root])
+    contexts, context = np.array([model.root]), 0
     for n, (table, discounts) in enumerate(zip(model.grams, model.discounts), start=1):
-        found = table.look_up(hash_rows(*(np.roll(sequence, back) for back in reversed(range(n)))))
-        count, total = found[places, 0], context[:, 0]
-        kept = count - np.array([0, *discounts])[np.minimum(count, 3)]
-        freed = sum(discount * context[:, k] for k, discount in enumerate(discounts, start=1))
-        chance = np.where(total > 0, (kept + freed * chance) / np.maximum(total, 1), chance)
-        context = found.take(places - 1, axis=0)[:, 1:]
+        ending_here = hash_rows(*(np.roll(sequence, back) for back in reversed(range(n))))
+        found, rows = table.look_up_distinct(ending_here)
+        kept = found[:, 0] - np.array([0, *discounts])[np.minimum(found[:, 0], 3)]
+        total = np.maximum(contexts[:, 0], 1)
+        freed = sum(discount * contexts[:, k] for k, discount in enumerate(discounts, start=1))
+        # An unseen context leaves all to the order below.
+        freed[contexts[:, 0] == 0] = 1
+        chance = (kept[rows[places]] + freed[context] * chance) / total[context]
+        contexts, context = found[:, 1:], rows[places - 1]
 
     n_tokens = words.counts + 1
     per_text = partial(np.add.reduceat, indices=np.cumsum(n_tokens) - n_tokens)

@@ -62,10 +62,12 @@ class Classifier:
 class _Features:
     """The buckets of some texts: `subwords` per distinct word, and `pairs` per text.
 
-    A text of n words has n + 1 pairs, because its start and its end count as words there.
+    `index` numbers each word among the distinct ones. A text of n words has n + 1 pairs, because
+    its start and its end count as words there.
     """
 
     words: Words
+    index: np.ndarray
     subwords: np.ndarray
     subword_offsets: np.ndarray
     pairs: np.ndarray
@@ -74,9 +76,12 @@ class _Features:
     def of(cls, texts: pa.Array, bucket_bits: int) -> "_Features":
         shift = np.uint64(64 - bucket_bits)
         words = Words.of(texts)
-        hashes = words.hashes()
+        index, hashes = words.distinct()
+        occurrence = np.empty(len(hashes), np.int64)
+        occurrence[index] = np.arange(len(index))
 
-        letters, offsets = flatten(words.distinct)
+        letters = words.content[index_ranges(words.starts[occurrence], words.lengths[occurrence])]
+        offsets = offsets_of(words.lengths[occurrence])
         spelled = np.insert(letters, offsets, ord(" ")).tobytes().decode(errors="replace")
         characters = np.frombuffer(spelled.encode("utf-32-le"), np.uint32)
         spaces = np.flatnonzero(characters == ord(" "))
@@ -93,17 +98,18 @@ class _Features:
                 buckets[:, column], present[:, column] = gram >> shift, room >= length
         sizes = 1 + sum(np.maximum(np.diff(spaces) + 2 - length, 0) for length in _GRAM_LENGTHS)
 
-        sequence, _ = words.spaced(hashes, gap=1, filler=0)
+        sequence, _ = words.spaced(hashes[index], gap=1, filler=0)
         first, second = sequence[:-1], sequence[1:]
         pairs = (hash_rows(first, second) >> shift).astype(np.int32)
         pairs[(first == second) & (first != 0)] = _DOUBLED_WORD
-        return cls(words, buckets[present], offsets_of(sizes), pairs)
+        return cls(words, index, buckets[present], offsets_of(sizes), pairs)
 
     def means(self, values: np.ndarray) -> np.ndarray:
         """Average one value per bucket over each text."""
         counts = self.words.counts
         sums = np.add.reduceat(values[self.subwords], self.subword_offsets[:-1])
-        of_words, starts = self.words.spaced(sums / np.diff(self.subword_offsets), gap=1, filler=0)
+        of_distinct = sums / np.diff(self.subword_offsets)
+        of_words, starts = self.words.spaced(of_distinct[self.index], gap=1, filler=0)
         return np.add.reduceat(of_words[1:] + values[self.pairs], starts - 1) / (2 * counts + 1)
 
     def bags(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -111,7 +117,7 @@ class _Features:
         offsets = offsets_of(self.words.counts)
         all_sizes = np.diff(self.subword_offsets)
         for number, (start, end) in enumerate(zip(offsets, offsets[1:])):
-            words, repeats = np.unique(self.words.index[start:end], return_counts=True)
+            words, repeats = np.unique(self.index[start:end], return_counts=True)
             sizes = all_sizes[words]
             subwords = self.subwords[index_ranges(self.subword_offsets[words], sizes)]
             pairs = self.pairs[start + number : end + number + 1]

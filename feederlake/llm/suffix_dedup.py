@@ -31,6 +31,7 @@ from feederlake.llm.arrays import (
     ODD_MULTIPLIER,
     block_slices,
     blocks,
+    eight_bytes,
     flatten,
     objects,
     run_starts,
@@ -174,8 +175,7 @@ class _Sampling:
     def _anchors(self, content: np.ndarray) -> np.ndarray:
         """For the window at each position, where within `reach` the next bytes hash lowest."""
         count = max(len(content) - self.length + 1, 0)
-        padded = np.append(content, np.zeros(8, np.uint8))
-        grams = np.ndarray(len(content), "<u8", padded, strides=(1,))
+        grams = eight_bytes(content)
         unused_bits = np.uint64(8 * max(8 - self.prefix, 0))
         low_half = np.uint64(0xFFFFFFFF)
         anchors = np.empty(count, np.int64)
