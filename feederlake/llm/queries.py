@@ -43,14 +43,11 @@ def removed_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_round_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text they decode to."""
-    encoded = tokenization.encode(read_table(spark, sf_dir, "documents")).select(
+    return tokenization.round_trip(read_table(spark, sf_dir, "documents")).select(
         "doc_id",
-        "ids",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-    )
-    return tokenization.decode(encoded).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256")
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
 
 

@@ -77,3 +77,19 @@ def decode(rows: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
 
     ids = F.coalesce("ids", F.lit(b""))
     return rows.withColumn("text", decoded(F.substring(ids, 1, F.length(ids) - F.length(ids) % 4)))
+
+
+def round_trip(documents: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """`decode(encode(documents))`, with one Python worker for each task instead of two."""
+    definition = share_tokenizer(documents.sparkSession, tokenizer_file)
+
+    @F.arrow_udf("ids binary, text string")
+    def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for rows in block_slices(texts):
+                ids = cut(*encoder_for(definition.value).encode(texts[rows])).cast(pa.binary())
+                decoded = decoder_for(definition.value).decode(ids)
+                yield pa.StructArray.from_arrays([ids, decoded], ["ids", "text"])
+
+    result = both_ways(text_bytes())
+    return documents.withColumns({"ids": result["ids"], "text": result["text"]})

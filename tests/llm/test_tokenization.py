@@ -12,7 +12,7 @@ from hypothesis import given, settings, strategies
 from feederlake.llm.arrays import flatten
 from feederlake.llm.backtracking import Merger
 from feederlake.llm.byte_pairs import Encoder, check_definition
-from feederlake.llm.tokenization import decode, encode
+from feederlake.llm.tokenization import decode, encode, round_trip
 from tests.llm.corpora import ODD_ROWS, documents, in_order, prose
 
 FRAGMENTS = [
@@ -77,7 +77,7 @@ def test_any_merge_table_gives_what_merging_step_by_step_does(seed):
     )
 
 
-def test_odd_rows_make_the_round_trip(spark, library):
+def test_odd_rows_make_the_round_trip(spark, library, capsys):
     encoded = encode(documents(spark, ODD_ROWS))
     found = decode(encoded.drop("text")).select("doc_id", "ids", "text").collect()
     expected = [
@@ -85,6 +85,10 @@ def test_odd_rows_make_the_round_trip(spark, library):
         for doc_id, text in ODD_ROWS
     ]
     assert in_order(found) == in_order(expected)
+    at_once = round_trip(documents(spark, ODD_ROWS)).select("doc_id", "ids", "text")
+    assert in_order(at_once.collect()) == in_order(expected)
+    at_once.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
 
 
 def test_broken_ids_decode_to_something_defined(spark, library):
