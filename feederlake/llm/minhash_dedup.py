@@ -103,7 +103,8 @@ def _leaders(documents: DataFrame, near: NearDuplicates) -> DataFrame:
     labelled = stored(_relabel(members, _components(vectors, near)))
     precedence = F.struct(F.isnull("doc_id"), "doc_id", "row")
     leaders = labelled.groupBy("label").agg(F.min(precedence).alias("leader"))
-    return labelled.join(leaders, "label")
+    # Spark splits the rows of a huge class only if the other side is not aggregated in this stage.
+    return labelled.join(stored(leaders), "label")
 
 
 @dataclass(frozen=True)

@@ -126,7 +126,7 @@ def scan_secrets(
     )
     span = F.struct("kind", "start", "end", "repositories", "owners", verdict.alias("verdict"))
     judged = (
-        candidates.join(ownership(candidates), "digest")
+        candidates.join(materialize(ownership(candidates)), "digest")
         .groupBy("row")
         .agg(F.sort_array(F.collect_set(F.struct("order", span.alias("span")))).alias("judged"))
     )

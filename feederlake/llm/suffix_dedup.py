@@ -72,7 +72,8 @@ def repeated_spans(
         settled = excerpts.where("key IS NULL")
         spans.append(settled.selectExpr("row", "offset + start AS start", "offset + end AS end"))
         keyed = excerpts.where("key IS NOT NULL")
-        shared = stored(keyed.join(keyed.groupBy("key").count().where("count > 1"), "key"))
+        sizes = stored(keyed.groupBy("key").count().where("count > 1"))
+        shared = stored(keyed.join(sizes, "key"))
         crowded = F.col("count") > group_suffixes
         sortable, postponed = shared.agg(F.count_if(~crowded), F.count_if(crowded)).first()
         if sortable:
