@@ -231,7 +231,7 @@ def _components(vectors: DataFrame, near: NearDuplicates) -> DataFrame:
     first = linked(stars.drop("pivot").distinct())
 
     members = _relabel(members.drop("pivot"), first)
-    mixed = (
+    mixed = stored(
         members.groupBy("group", "label")
         .count()
         .groupBy("group")
@@ -241,9 +241,9 @@ def _components(vectors: DataFrame, near: NearDuplicates) -> DataFrame:
         )
         .where("classes > 1")
     )
-    unsettled = stored(members.join(mixed, "group"))
-    if unsettled.isEmpty():
+    if mixed.isEmpty():
         return first
+    unsettled = stored(members.join(mixed, "group"))
     roles = F.when(F.expr("label = largest"), F.lit([False])).otherwise(F.lit([False, True]))
     second = linked(unsettled.select(*members.columns, F.explode(roles).alias("is_probe")))
     moved = _relabel(first.withColumnRenamed("component", "label"), second)

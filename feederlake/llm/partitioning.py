@@ -5,6 +5,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feederlake.llm.runtime import stored
+
 MAX_RANGES = 1 << 17
 _SAMPLES_PER_RANGE = 16
 
@@ -49,6 +51,9 @@ def tiled(rows: DataFrame, identity: str, load: Column, capacity: int) -> DataFr
 
     `is_probe` marks the probes. Either side of a tile has a total `load` of about `capacity` at
     most, so a group of any size is spread over tasks. Groups that lack a side are left out.
+
+    `rows` are read twice. The sizes of the groups are stored before they are joined back, since
+    Spark splits a hot key only where neither side of the join is aggregated in the same stage.
     """
     probe = F.col("is_probe")
     sides = rows.groupBy("group").agg(
@@ -57,7 +62,7 @@ def tiled(rows: DataFrame, identity: str, load: Column, capacity: int) -> DataFr
     )
     own = F.when(probe, F.col("_probe_blocks")).otherwise(F.col("_other_blocks"))
     facing = F.when(probe, F.col("_other_blocks")).otherwise(F.col("_probe_blocks"))
-    copies = rows.join(sides.dropna(), "group").select(
+    copies = rows.join(stored(sides.dropna()), "group").select(
         *rows.columns,
         F.pmod(F.xxhash64(identity), own).alias("_own"),
         F.explode(F.sequence(F.lit(0), facing - 1)).alias("_facing"),

@@ -52,3 +52,21 @@ def test_each_probe_meets_each_row_of_its_group_in_exactly_one_small_tile(spark)
     ]
     assert sorted(pair for sides in tiles.values() for pair in product(*sides)) == pairs
     assert max(len(side) for sides in tiles.values() for side in sides) < 60
+
+
+def test_a_group_with_a_third_of_all_rows_is_tiled_by_several_tasks(spark, settings, capsys):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        }
+    )
+    rows = spark.range(30_000, numPartitions=8).selectExpr(
+        "id", "IF(id % 3 = 0, 0, id DIV 6) AS group", "id % 2 = 0 AS is_probe"
+    )
+    tiles = tiled(rows, "id", F.lit(1), 2000)
+    tiles.collect()
+    tiles.explain()
+    assert "skew=true" in capsys.readouterr().out
