@@ -84,18 +84,21 @@ class Encoder:
         They lie before the space that precedes a word, around such a line break, and between a
         letter and punctuation. The chunks between them repeat so often that few need encoding.
         """
+        borders = np.zeros(len(content) + 1, bool)
+        borders[offsets] = True
         here, after = content[:-1], content[1:]
         # Wider white space starts with 0xC2 or 0xE1 to 0xE3.
         solid = (after > ord(" ")) & (after != 0xC2) & ((after < 0xE1) | (after > 0xE3))
+        # White space that ends a text precedes no word, whatever the next text starts with.
+        solid &= ~borders[1:-1]
         line_break = (here == ord("\n")) & solid
         letter = (here >= ord("a")) & (here <= ord("z"))
-        cuts = np.zeros(len(content) + 1, bool)
+        cuts = np.zeros_like(borders)
         cuts[:-2] = line_break | (here == ord(" ")) & solid
         cuts[1:-1] |= line_break | letter & (after >= ord("!")) & (after <= ord("@"))
         for added in self._added_pattern.finditer(content.data):
             cuts[max(added.start() - 1, 0) : added.end()] = False
-        cuts[offsets] = True
-        return np.flatnonzero(cuts)
+        return np.flatnonzero(cuts | borders)
 
     def _recall(self, chunks: pa.Array) -> pa.Array:
         """The packed ids of each chunk, encoding only those that are not remembered.

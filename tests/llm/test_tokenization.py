@@ -42,6 +42,12 @@ def test_awkward_texts_encode_as_the_library_does(encoder, library, texts):
     assert split(*encoder.encode(pa.array(texts))) == [library.encode(text).ids for text in texts]
 
 
+def test_the_ids_of_a_text_do_not_depend_on_the_next_text(encoder, library):
+    endings = [first + second for first in FRAGMENTS for second in FRAGMENTS]
+    texts = [text for ending in endings for after in ("0", "|>", " a") for text in (ending, after)]
+    assert split(*encoder.encode(pa.array(texts))) == [library.encode(text).ids for text in texts]
+
+
 def test_many_new_words_at_once_encode_as_the_library_does(encoder, library):
     draw = random.Random(0)
     texts = [
