@@ -70,7 +70,9 @@ class Route:
 
         The first column is sent as differences, which are small if the rows are sorted by it.
         """
-        targets = (self.shard(columns) // np.uint64(span)).astype(np.uint16)
+        targets = self.shard(columns) // np.uint64(span)
+        # The narrowest type that holds every target sorts fastest.
+        targets = targets.astype(np.min_scalar_type(targets.max(initial=0)))
         order = np.argsort(targets, kind="stable")
         targets = targets[order]
         widths = [max(1, (int(column.max(initial=0)).bit_length() + 7) // 8) for column in columns]

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from feederlake.llm.packets import PACKETS, Route, received
+from feederlake.llm.packets import PACKETS, Route, received, unpack
 from feederlake.llm.partitioning import id_bounds, range_of, tiled
 from feederlake.llm.runtime import map_batches
 
@@ -30,6 +30,18 @@ def test_every_row_reaches_its_shard_in_one_shuffle_or_several(spark, fan_out):
     assert sorted(map(tuple, found)) == sorted((n % 10, n, n**5) for n in range(3000))
 
 
+@pytest.mark.parametrize("shards", [256, 257, 65_536, 65_537, 200_000, 2**31 - 1])
+def test_packets_name_the_right_target_in_every_shuffle_however_many_shards(shards):
+    route = Route(shards, lambda columns: columns[0])
+    wanted = sorted({shard % shards for shard in (0, 7, 255, 256, 65_535, 65_536, 65_543, -1)})
+    columns = [np.array(wanted[::-1], np.uint64)]
+    for span in route._spans():
+        targets, packets = route._pack(columns, span)
+        sent = [(n, target) for target, one in zip(targets, packets) for n in unpack([one])[0]]
+        assert sorted(sent) == [(shard, shard // span) for shard in wanted]
+        columns = unpack(packets)
+
+
 def test_ranges_are_even_although_the_ids_are_not(spark):
     ids = spark.range(6000).selectExpr("IF(id < 4000, id, id * id * id * id) AS doc_id")
     placed = ids.select("doc_id", range_of(F.col("doc_id"), id_bounds(ids, 500))).collect()
