@@ -15,6 +15,8 @@ from feederlake.llm.queries import MIN_QUALITY, piece_manifest, quality_classifi
 from feederlake.llm.runtime import stored
 from feederlake.llm.suffix_dedup import cut_repeats
 
+SHARED_WORDS = 51
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier trained on `labels` rejects. A null text is judged as empty."""
@@ -31,8 +33,11 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 400 bytes that still repeat. Every row stays, as does a null text."""
-    return _recounted(cut_repeats(docs))
+    """Cut out passages of 400 bytes that still repeat, and of over 50 words that documents share.
+
+    Every row stays, as does a null text.
+    """
+    return _recounted(cut_repeats(docs, shared_words=SHARED_WORDS))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -38,6 +38,7 @@ from feederlake.llm.arrays import (
 )
 from feederlake.llm.expressions import row_key, text_bytes
 from feederlake.llm.runtime import Batches, map_batches, stored, task_count
+from feederlake.llm.shared_passages import shared_spans
 from feederlake.llm.sorted_runs import merge_runs, shared_prefixes
 
 REPEAT_BYTES = 400
@@ -102,14 +103,22 @@ def remove_repeats(
 
 
 def cut_repeats(
-    documents: DataFrame, length: int = REPEAT_BYTES, group_suffixes: int = GROUP_SUFFIXES
+    documents: DataFrame,
+    length: int = REPEAT_BYTES,
+    group_suffixes: int = GROUP_SUFFIXES,
+    shared_words: int | None = None,
 ) -> DataFrame:
     """The documents, with what `remove_repeats` removes cut from their `text`.
 
     A character goes if any of its bytes does. Every row and every other column stays, and a text
     without repeats, null included, is unchanged.
+
+    With `shared_words`, passages of so many words or more go too, from all documents that share
+    them. Both kinds of repeat are looked for in the uncut texts.
     """
     spans = repeated_spans(documents, length, group_suffixes)
+    if shared_words is not None:
+        spans = spans.unionByName(shared_spans(documents, shared_words))
     rows = _cut_spans(documents, spans, whole_characters=True)
     kept = F.coalesce(F.col("cut.kept").cast("string"), "document.text")
     return rows.select(F.col("document").withField("text", kept).alias("edited")).select("edited.*")

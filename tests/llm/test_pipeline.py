@@ -55,6 +55,19 @@ def test_each_stage_acts_on_its_planted_cases(spark, tmp_path, library):
     assert kept[904] == prose("twice", 120)
 
 
+def test_shared_passages_of_over_fifty_words_go_although_they_have_few_bytes(spark, empty_folder):
+    over, fifty, own = (
+        " ".join(f"{letter}{n}" for n in range(words))
+        for letter, words in (("é", 51), ("f", 50), ("o", 51))
+    )
+    wide = "w" * 400
+    assert len(over.encode()) < len(wide)
+    untouched = [f"e {fifty} f", f"g {fifty} h", f"{own} i {own}", None]
+    table = documents(spark, [f"a {over} b", f"c {over} d{wide}", f"j{wide}k", *untouched])
+    cut = corpus_pipeline.cut_repeated_passages(spark, table, empty_folder)
+    assert [row.text for row in cut.sort("doc_id").collect()] == ["a  b", "c  d", "jk", *untouched]
+
+
 def test_stages_hand_on_the_columns_of_documents(spark, empty_folder):
     docs = queries.read_table(spark, empty_folder, "documents")
     for name, stage in corpus_pipeline.STAGES:
