@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feederlake.operators.lookups import KeyFilter
+from feederlake.session import materialize
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key in `order`; null is a key like any other.
@@ -20,3 +23,15 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key with the greatest values in the `order` columns."""
     return first_per_key(rows, key, [F.desc(name) for name in order])
+
+
+def latest_per_key_in_place(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """`latest_per_key` for wide rows: those whose key does not repeat stay where they lie.
+
+    Hashes of the keys are counted to tell which may repeat. `rows` are read three times, so they
+    must be stored ones.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*key))
+    repeated = materialize(hashed.groupBy("_hash").count().where("count > 1"))
+    contested, single = KeyFilter(repeated, ["_hash"]).split(hashed)
+    return single.drop("_hash").union(latest_per_key(contested.drop("_hash"), key, order))

@@ -24,11 +24,16 @@ class Series:
         key: The columns that tell one series from another; null is a value.
         order: The order within a series, ascending with nulls first.
         stretch: A number that never falls along that order, such as the hour.
+        home: Columns with one value in each series. Series that share it are scanned and stored
+            side by side, by `tasks` tasks in all.
+        tasks: Needed with `home`.
     """
 
     key: Sequence[str]
     order: Sequence[Column | str]
     stretch: Column
+    home: Sequence[str] = ()
+    tasks: int | None = None
 
     @property
     def stretch_key(self) -> list[str]:
@@ -81,8 +86,11 @@ def _earlier(key: Sequence[Column | str], order: Sequence[Column | str]) -> Wind
 
 
 def _scan_stretches(rows: DataFrame, name: str, aggregate: Column, series: Series) -> DataFrame:
-    within = aggregate.over(_earlier(series.stretch_key, series.order))
-    return materialize(rows.withColumn("_stretch", series.stretch).withColumn(name, within))
+    group = [*series.home, *series.stretch_key]
+    cut = rows.withColumn("_stretch", series.stretch)
+    if series.home:
+        cut = cut.repartitionByRange(series.tasks, *group)
+    return materialize(cut.withColumn(name, aggregate.over(_earlier(group, series.order))))
 
 
 def _carries(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feederlake.functions.basics import or_else
 from feederlake.operators.joins import join_on
+from feederlake.operators.lookups import lookup_table
 from feederlake.session import materialize
 
 
@@ -25,7 +26,7 @@ def with_peer_zscore(rows: DataFrame, value: str, peers: Sequence[str]) -> DataF
     spread = F.col("peer_stddev")
     distance = F.abs(F.col(value) - F.col("peer_mean"))
     z_score = F.when(spread > 0, F.round(distance / spread, 2)).otherwise(0.0)
-    compared = join_on(rows.drop(*moments), materialize(baselines), peers)
+    compared = join_on(rows.drop(*moments), lookup_table(baselines), peers)
     return compared.withColumn("z_score", z_score)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feederlake.operators.dedup import latest_per_key
+from feederlake.operators.dedup import latest_per_key, latest_per_key_in_place
 from feederlake.schemas import LOAD_ORDER, Feed
 
 _BATCH = ["_ingest_timestamp", "_batch_id"]
@@ -14,6 +14,11 @@ def newest_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     return latest_per_key(raw, [feed.id_field], LOAD_ORDER)
 
 
+def newest_whole_rows(raw: DataFrame, feed: Feed) -> DataFrame:
+    """`newest_rows` of a stored table when all columns are needed: only repeats are shuffled."""
+    return latest_per_key_in_place(raw, [feed.id_field], LOAD_ORDER)
+
+
 def batches_of(raw: DataFrame, feed: Feed) -> DataFrame:
     """The feed's `kind` and the `size` of each batch among its raw rows."""
     return raw.groupBy(F.lit(feed.kind).alias("kind"), *_BATCH).agg(F.count("*").alias("size"))

@@ -1,6 +1,8 @@
 """The curated reading table: consumption, supply quality, anomaly and fraud scores."""
 
+import math
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +18,10 @@ from feederlake.functions.times import (
     slot_number,
     utc_date,
 )
+from feederlake.operators.lookups import lookup_table
 from feederlake.operators.ordered import Series, with_previous
 from feederlake.operators.peers import with_peer_zscore
-from feederlake.plans.raw import newest_rows
+from feederlake.plans.raw import newest_rows, newest_whole_rows
 from feederlake.schemas import FEEDER_KEY, LAYOUT_VERSION, READINGS
 
 METER_ORDER = ("ts_leitura", "leitura_id")
@@ -26,6 +29,8 @@ PEER_KEY = ("alimentador_id", "tipo_medidor")
 
 # How much of one meter's series a task scans at a time.
 STRETCH_SECONDS = 3 * HOUR_SECONDS
+# How many whole rows a task sorts in memory: about 150 MB.
+TASK_ROWS = 250_000
 
 # The columns of `kept_readings` that indicators, reports and models draw on.
 ANALYSED_FIELDS = (
@@ -67,8 +72,12 @@ CURATED_COLUMNS = (
 
 
 def curate_readings(raw: DataFrame) -> DataFrame:
-    """One row per reading, with its consumption, supply quality, anomaly and fraud scores."""
-    return as_curated(with_scores(with_deltas(kept_readings(raw))))
+    """One row per reading, with its consumption, supply quality, anomaly and fraud scores.
+
+    The rows come gathered by substation. `raw` is read several times, so it must be stored.
+    """
+    kept = kept_whole_readings(raw)
+    return as_curated(with_scores(with_deltas_by_substation(kept, census=raw)))
 
 
 def as_curated(scored: DataFrame) -> DataFrame:
@@ -83,8 +92,16 @@ def as_curated(scored: DataFrame) -> DataFrame:
 
 def kept_readings(raw: DataFrame) -> DataFrame:
     """The newest row of each reading, with its time as `ts_leitura`."""
-    timed = raw.withColumn("ts_leitura", parse_time(F.col("timestamp_leitura")))
-    return newest_rows(timed, READINGS)
+    return newest_rows(_with_time(raw), READINGS)
+
+
+def kept_whole_readings(raw: DataFrame) -> DataFrame:
+    """`kept_readings` of a stored table when all columns are needed."""
+    return _with_time(newest_whole_rows(raw, READINGS))
+
+
+def _with_time(raw: DataFrame) -> DataFrame:
+    return raw.withColumn("ts_leitura", parse_time(F.col("timestamp_leitura")))
 
 
 def with_calendar(readings: DataFrame) -> DataFrame:
@@ -122,14 +139,38 @@ def meter_series() -> Series:
     return Series(["medidor_id"], METER_ORDER, slot_number(F.col("ts_leitura"), STRETCH_SECONDS))
 
 
-def with_deltas(readings: DataFrame) -> DataFrame:
+def with_deltas_by_substation(readings: DataFrame, census: DataFrame) -> DataFrame:
+    """`with_deltas` for whole rows, in one shuffle that also gathers them for storage.
+
+    A meter goes to the substation that most of its rows state, and only one too busy for a task is
+    cut into stretches. Both are told from `census`: rows that include all of `readings`.
+    """
+    meter = F.xxhash64("medidor_id")
+    places = census.groupBy(meter.alias("_meter"), F.xxhash64("subestacao_id").alias("place"))
+    sizes = places.count().groupBy("_meter")
+    homes = lookup_table(
+        sizes.agg(F.max_by("place", "count").alias("_home"), F.sum("count").alias("_rows"))
+    )
+    total = homes.agg(F.sum("_rows")).first()[0] or 0
+    cores = readings.sparkSession.sparkContext.defaultParallelism
+    series = replace(
+        meter_series(),
+        stretch=F.when(F.col("_rows") > TASK_ROWS // 10, meter_series().stretch),
+        home=["_home"],
+        tasks=max(cores, math.ceil(total / TASK_ROWS)),
+    )
+    housed = readings.join(homes, meter == F.col("_meter"), "left").drop("_meter")
+    return with_deltas(housed, series).drop("_home", "_rows")
+
+
+def with_deltas(readings: DataFrame, series: Series | None = None) -> DataFrame:
     """Add the energy and minutes since the meter's previous reading.
 
     Without a previous value, `kwh_ativo_anterior` is null and the register itself is the delta.
     The rows are computed once, into the shared folder, however often the result is read.
     """
     state = F.struct("kwh_ativo", "ts_leitura")
-    lagged = with_previous(readings, "_previous", state, meter_series())
+    lagged = with_previous(readings, "_previous", state, series or meter_series())
     kwh, before = F.col("kwh_ativo"), F.col("_previous")
     difference = F.round(kwh - before.kwh_ativo, 4)
     differenced = lagged.withColumns(

@@ -1,11 +1,19 @@
 """The Spark session, and the shared folder where jobs keep intermediate results."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_OPEN_FILES = 64
+_unsorted_writes: Counter[SparkSession] = Counter()
+_unsorted_writes_lock = threading.Lock()
+
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -57,5 +65,32 @@ def new_workspace(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
     path = new_workspace(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    rows.write.options(**parquet_options(rows.sparkSession)).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def parquet_options(spark: SparkSession) -> dict[str, str]:
+    """Options for writing Parquet: Zstandard, unless the session names a codec."""
+    return {"compression": spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"}
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let tasks keep a file open for each partition, rather than sort their rows, and spill.
+
+    A session's own setting is respected. Otherwise it is unset again when the last write ends.
+    """
+    with _unsorted_writes_lock:
+        ours = spark in _unsorted_writes or spark.conf.get(_OPEN_FILES_SETTING, None) is None
+        if ours:
+            spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+            _unsorted_writes[spark] += 1
+    try:
+        yield
+    finally:
+        if ours:
+            with _unsorted_writes_lock:
+                _unsorted_writes[spark] -= 1
+                if not _unsorted_writes[spark]:
+                    del _unsorted_writes[spark]
+                    spark.conf.unset(_OPEN_FILES_SETTING)

@@ -30,6 +30,8 @@ _DERIVED = {
     HEALTH: ("gold", ("regional", "classificacao_saude")),
     LOSSES: ("gold", ("regional", "nivel_risco_perda")),
 }
+# Tables whose plans already bring the rows of a storage partition together.
+_COME_GATHERED = {CURATED_READINGS}
 
 
 class Lake:
@@ -50,7 +52,11 @@ class Lake:
         self.root = Location(spark, root or new_workspace(spark, "lake"))
         self.derived = {
             name: DerivedTable(
-                self.root / layer / name, partitions, file_format, self._named(layer, name)
+                self.root / layer / name,
+                partitions,
+                file_format,
+                self._named(layer, name),
+                gather=name not in _COME_GATHERED,
             )
             for name, (layer, partitions) in _DERIVED.items()
         }

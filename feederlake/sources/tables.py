@@ -5,14 +5,16 @@ No data file is ever changed or deleted here, so a failed job cannot damage a ta
 
 import uuid
 from collections.abc import Iterable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feederlake.operators.joins import lacking_key
+from feederlake.operators.lookups import KeySet
 from feederlake.schemas import Fields, ddl
+from feederlake.session import parquet_options, unsorted_writes
 from feederlake.sources.files import Location
 
 # A folder name cannot hold every text: an empty one comes back as null, and a long one fails the
@@ -20,6 +22,10 @@ from feederlake.sources.files import Location
 _UNFIT = "__UNFIT_TEXT__"
 _FIT = r"^(?!__)\P{Cntrl}{1,50}\z"
 
+# A merge compacts a table with more files a partition than this, and fewer rows a file than that.
+_MANY_FILES = 32
+_FEW_ROWS = 10_000
+
 
 @dataclass(frozen=True)
 class FileTable:
@@ -48,6 +54,8 @@ class FileTable:
         # left in the table's staging folder.
         attempt = {"mapreduce.job.application.attempt.id": str(uuid.uuid4().int % 2**31)}
         writer = rows.select(*self.fields).withColumns(columns).write.options(**attempt)
+        if self.file_format == "parquet":
+            writer = writer.options(**parquet_options(rows.sparkSession))
         writer.save(self.folder.path, self.file_format, "append", list(self.partition_by))
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
@@ -126,7 +134,8 @@ class DerivedTable:
 
     Each change writes a new folder and then switches the one small file that names the current
     folder. If the table has a `name`, its entry in Spark's catalog is switched too. Rows are
-    shuffled by partition first, unless `gather` is off because the partitions are very few.
+    shuffled by partition first, unless `gather` is off because the partitions are very few or the
+    rows come gathered.
     """
 
     folder: Location
@@ -156,7 +165,8 @@ class DerivedTable:
 
     def replace(self, rows: DataFrame, batches: DataFrame | None = None) -> None:
         """Replace all rows and the schema. `batches` records which raw rows they stand for."""
-        self._switch(self._gathered(rows), batches)
+        with nullcontext() if self.gather else unsorted_writes(rows.sparkSession):
+            self._switch(self._gathered(rows), batches)
 
     def merge(
         self,
@@ -168,10 +178,15 @@ class DerivedTable:
         """Put `rows` in place of the stored rows whose key occurs in `scope`, null matching null.
 
         The default scope is `rows`, which makes this an upsert; a wider one also deletes. The other
-        stored rows are copied as they lie.
+        stored rows are copied as they lie, unless earlier merges have left many small files.
         """
-        kept = lacking_key(self.read(), rows if scope is None else scope, key)
-        self._switch(kept.unionByName(self._gathered(rows)), batches)
+        stored = self.read()
+        kept = KeySet(rows if scope is None else scope, key).lacking(stored)
+        if _is_fragmented(stored):
+            self._switch(kept.unionByName(rows).hint("rebalance", *self.partition_by), batches)
+            return
+        with unsorted_writes(self.folder.spark):
+            self._switch(kept.unionByName(self._gathered(rows)), batches)
 
     @property
     def _pointer(self) -> Location:
@@ -195,6 +210,12 @@ class DerivedTable:
         self._pointer.write_json(pointer)
 
 
+def _is_fragmented(stored: DataFrame) -> bool:
+    files = stored.inputFiles()
+    folders = {name.rpartition("/")[0] for name in files}
+    return len(files) > _MANY_FILES * len(folders) and stored.count() < _FEW_ROWS * len(files)
+
+
 def absorbed_batches(table: FileTable) -> FileTable:
     """The raw batches behind a derived table, listed in its folder but hidden from readers."""
     fields = {
