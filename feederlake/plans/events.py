@@ -7,7 +7,7 @@ from feederlake.functions.basics import band_from
 from feederlake.functions.events import criticality, is_grave, is_weather, outage_class
 from feederlake.functions.times import calendar_features, minutes_between, parse_time
 from feederlake.operators.intervals import with_next_end
-from feederlake.plans.raw import newest_rows
+from feederlake.plans.raw import newest_rows, newest_whole_rows
 from feederlake.policy import CRITICALITY_BANDS, DEFAULT_POLICY, Policy
 from feederlake.schemas import ALARMS, EVENTS, FEEDER_KEY, LAYOUT_VERSION, OUTAGE_END, OUTAGE_START
 
@@ -49,13 +49,30 @@ INDICATOR_FIELDS = (
 def curate_events(
     raw: DataFrame, substations: DataFrame, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """One row per event, with its substation, duration, regulatory class and criticality."""
-    return classify_events(timed_events(raw, policy), substations, policy)
+    """One row per event, with its substation, duration, regulatory class and criticality.
+
+    Only repeats, outage starts and outage ends are shuffled. `raw` is read several times, so it
+    must be stored.
+    """
+    kept = kept_whole_events(raw)
+    pairs = F.col("tipo_evento").isin(OUTAGE_START, OUTAGE_END).eqNullSafe(True)
+    others = kept.where(~pairs).withColumn("duracao_interrupcao_min", F.col("duracao_estimada_min"))
+    timed = with_durations(kept.where(pairs), policy).unionByName(others, allowMissingColumns=True)
+    return classify_events(timed, substations, policy)
 
 
 def kept_events(raw: DataFrame) -> DataFrame:
     """The newest row of each event, with its time as `ts_evento`."""
-    return newest_rows(raw.withColumn("ts_evento", parse_time(F.col("timestamp_evento"))), EVENTS)
+    return newest_rows(_with_time(raw), EVENTS)
+
+
+def kept_whole_events(raw: DataFrame) -> DataFrame:
+    """`kept_events` of a stored table when all columns are needed."""
+    return _with_time(newest_whole_rows(raw, EVENTS))
+
+
+def _with_time(raw: DataFrame) -> DataFrame:
+    return raw.withColumn("ts_evento", parse_time(F.col("timestamp_evento")))
 
 
 def timed_events(raw: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:

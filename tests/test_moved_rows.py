@@ -121,6 +121,15 @@ def test_repeats_removed_in_place_are_those_of_a_full_shuffle(spark, monkeypatch
     assert_same_frames(latest_per_key_in_place(*arguments), latest_per_key(*arguments))
 
 
+def test_events_other_than_outages_are_curated_as_they_lie(spark):
+    rows = [event(f"E{n}", "ALARME_SOBRECARGA", duracao_estimada_min=n) for n in range(ROWS)]
+    raw, substations = materialize(raw_events(spark, rows)), table(spark, "substations")
+    curated = curate_events(raw, F.broadcast(substations))
+    minutes = [row[0] for row in curated.select("duracao_interrupcao_min").collect()]
+    assert sorted(minutes) == list(range(ROWS))
+    assert sum(after == before + 1 for before, after in zip(minutes, minutes[1:])) > ROWS * 0.9
+
+
 def test_a_merge_does_not_shuffle_the_rows_it_keeps(spark, history, load, tmp_path, shuffled_rows):
     stored = tables.DerivedTable(Location(spark, str(tmp_path)), ["subestacao_id"])
     stored.replace(history)
