@@ -2,18 +2,19 @@
 
 A load holds new, late and corrected raw rows. Its effect reaches beyond its own ids: an outage end
 times the starts before it, and a reading changes the next delta and its peers' baseline. These
-plans find that reach from a few columns of the stored table, read the rows in it once, and
+plans find that reach from a few columns of the stored table, shuffle only the rows in it, and
 recompute them with the same outcome as a full rebuild.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feederlake.functions.basics import record
+from feederlake.functions.basics import or_else, record
 from feederlake.functions.times import slot_number
 from feederlake.operators.joins import having_key, join_on, keys_of, lacking_key
+from feederlake.operators.lookups import KeyFilter, KeySet, lookup_table
 from feederlake.plans import events as event_plans
 from feederlake.plans import readings as reading_plans
 from feederlake.plans.readings import PEER_KEY
@@ -23,6 +24,7 @@ from feederlake.session import materialize
 
 _FEEDER = ["alimentador_id"]
 _METER = ["medidor_id"]
+_READING = ["leitura_id"]
 
 
 def revised_events(
@@ -30,7 +32,7 @@ def revised_events(
 ) -> DataFrame:
     """The curated rows to upsert: the load's winners, and stored starts whose duration changes."""
     place = ["alimentador_id", "tipo_evento", "ts_evento"]
-    winners, places = _contest(curated, event_plans.kept_events(load), EVENTS, place)
+    winners, places = _contest(curated, event_plans.kept_whole_events(load), EVENTS, place)
     nearby = lacking_key(_nearby_starts_and_ends(curated, places, policy), winners, ["evento_id"])
     duration = F.struct("duracao_interrupcao_min")
     candidates = winners.unionByName(
@@ -42,16 +44,29 @@ def revised_events(
 
 
 def revised_readings(curated: DataFrame, load: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The peer groups in which a meter's series changes, and all their curated rows from now on."""
-    place = [*_METER, *PEER_KEY]
-    winners, places = _contest(curated, reading_plans.kept_readings(load), READINGS, place)
-    groups = materialize(keys_of(PEER_KEY, places, having_key(curated, places, _METER)))
-    members = lacking_key(having_key(curated, groups, PEER_KEY), winners, ["leitura_id"])
-    members = materialize(members.select(*winners.columns, *reading_plans.DELTA_COLUMNS))
-
-    series = having_key(members, places, _METER).select(*winners.columns).union(winners)
-    differenced = reading_plans.with_deltas(series).select(*members.columns)
-    scored = reading_plans.with_scores(lacking_key(members, places, _METER).union(differenced))
+    """The peer groups in which a meter's series changes, and all their curated rows from now on.
+
+    Deltas are redone from each meter's earliest change on. All other rows of those groups are
+    scored again where they lie.
+    """
+    place = [*_METER, *PEER_KEY, "ts_leitura"]
+    winners, places = _contest(curated, reading_plans.kept_whole_readings(load), READINGS, place)
+    spans = _changed_spans(curated, places)
+    of_changed_meters = _with_span(curated, spans).where(F.isnotnull("_changed"))
+    groups = materialize(keys_of(PEER_KEY, places, of_changed_meters))
+    members = _with_span(KeySet(groups, PEER_KEY).having(curated), spans)
+
+    is_redone = or_else(_moment() >= F.col("_changed"), False)
+    recent = members.where(_moment() >= F.coalesce("_before", "_changed"))
+    recent = recent.select(*winners.columns, is_redone.alias("_redone"))
+    arrived = winners.withColumn("_redone", F.lit(True))
+    contested, others = KeyFilter(winners, _READING).split(recent)
+    series = others.union(lacking_key(contested, winners, _READING)).union(arrived)
+    differenced = reading_plans.with_deltas_by_substation(series, census=recent.union(arrived))
+
+    columns = [*winners.columns, *reading_plans.DELTA_COLUMNS]
+    settled, redone = members.where(~is_redone), differenced.where("_redone")
+    scored = reading_plans.with_scores(settled.select(*columns).union(redone.select(*columns)))
     return groups, reading_plans.as_curated(scored)
 
 
@@ -68,6 +83,34 @@ def touched_feeders(
     return materialize(keys_of(_FEEDER, events, having_key(raw_readings, meters, _METER)))
 
 
+def _sharing_key(stored: DataFrame, load: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`having_key`, with nearly all other stored rows left out before the shuffle."""
+    return having_key(KeyFilter(load, key).candidates(stored), load, key)
+
+
+def _moment() -> Column:
+    """A reading's time as a number. An unknown time comes first, as in a meter's series."""
+    return or_else(F.unix_micros("ts_leitura"), -(2**63))
+
+
+def _changed_spans(curated: DataFrame, places: DataFrame) -> DataFrame:
+    """By meter, the moment when its series first `_changed`, and the last stored one `_before`.
+
+    Meters go by a hash, to keep the table small. Two that share one both get the earlier moments.
+    """
+    meter = F.xxhash64(*_METER).alias("_span")
+    changes = lookup_table(places.groupBy(meter).agg(F.min(_moment()).alias("_changed")))
+    earlier = _with_span(curated, changes).where(_moment() < F.col("_changed"))
+    lasts = earlier.groupBy(*_METER).agg(F.max(_moment()).alias("_before"))
+    bounds = changes.unionByName(lasts.select(meter, "_before"), allowMissingColumns=True)
+    earliest = (F.min(name).alias(name) for name in ("_changed", "_before"))
+    return lookup_table(bounds.groupBy("_span").agg(*earliest))
+
+
+def _with_span(readings: DataFrame, spans: DataFrame) -> DataFrame:
+    return readings.join(spans, F.xxhash64(*_METER) == F.col("_span"), "left").drop("_span")
+
+
 def _contest(
     curated: DataFrame, newest: DataFrame, feed: Feed, place: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
@@ -77,9 +120,11 @@ def _contest(
     """
     key, loaded = [feed.id_field], F.struct(*LOAD_ORDER)
     rival = record(loaded=loaded, place=F.struct(*place)).alias("rival")
-    rivals = having_key(curated.select(*key, rival), newest, key)
-    contests = join_on(newest, rivals, key)
-    won = materialize(contests.where(F.isnull("rival") | (loaded > F.col("rival.loaded"))))
+    rivals = materialize(KeyFilter(newest, key).candidates(curated.select(*key, rival)))
+    contested, unrivalled = KeyFilter(rivals, key).split(newest)
+    wins = F.isnull("rival") | (loaded > F.col("rival.loaded"))
+    won = join_on(contested, rivals, key).where(wins)
+    won = materialize(won.unionByName(unrivalled, allowMissingColumns=True))
     places = F.array_compact(F.array(F.struct(*place), "rival.place"))
     return won.drop("rival"), won.select(F.inline(places))
 
@@ -97,4 +142,4 @@ def _nearby_starts_and_ends(curated: DataFrame, places: DataFrame, policy: Polic
     ]
     wanted = places.where(is_start_or_end).select("alimentador_id", F.inline(F.array(*reach)))
     stored = curated.where(is_start_or_end).withColumn("slot", slot)
-    return having_key(stored, wanted.dropna(), wanted.columns)
+    return _sharing_key(stored, wanted.dropna(), wanted.columns)

@@ -158,3 +158,11 @@ def test_busy_meters_are_curated_like_the_others(spark, monkeypatch):
     differenced = reading_plans.with_deltas(reading_plans.kept_readings(raw))
     expected = reading_plans.as_curated(reading_plans.with_scores(differenced))
     assert_same_frames(reading_plans.curate_readings(raw), expected)
+
+
+def test_a_load_for_every_meter_does_not_shuffle_their_history(lake, history, load, shuffled_rows):
+    LayerBuild(lake, exports={READINGS: history}).build_readings()
+    refresh = LayerRefresh(lake, exports={READINGS: history.union(load)})
+    assert shuffled_rows(refresh.build_readings) < ROWS / 2
+    deltas = by_key(lake.readings.read(), "leitura_id", "delta_kwh")
+    assert (len(deltas), deltas[f"R{ROWS - 1}"], deltas["new 6"]) == (ROWS + 7, 1008.0, 1009.0)
