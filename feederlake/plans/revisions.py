@@ -77,10 +77,11 @@ def touched_feeders(
 
     Raw rows, unlike curated ones, still show the feeder that a corrected record has left.
     """
-    events = having_key(raw_events, event_load, ["evento_id"])
-    readings = having_key(raw_readings, reading_load, ["leitura_id"])
+    events = _sharing_key(raw_events, event_load, ["evento_id"])
+    readings = _sharing_key(raw_readings, reading_load, _READING)
     meters = materialize(readings.select(*_METER).distinct())
-    return materialize(keys_of(_FEEDER, events, having_key(raw_readings, meters, _METER)))
+    connections = raw_readings.select(*_METER, *_FEEDER).distinct()
+    return materialize(keys_of(_FEEDER, events, having_key(connections, meters, _METER)))
 
 
 def _sharing_key(stored: DataFrame, load: DataFrame, key: Sequence[str]) -> DataFrame:

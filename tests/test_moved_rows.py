@@ -166,3 +166,13 @@ def test_a_load_for_every_meter_does_not_shuffle_their_history(lake, history, lo
     assert shuffled_rows(refresh.build_readings) < ROWS / 2
     deltas = by_key(lake.readings.read(), "leitura_id", "delta_kwh")
     assert (len(deltas), deltas[f"R{ROWS - 1}"], deltas["new 6"]) == (ROWS + 7, 1008.0, 1009.0)
+
+
+def test_touched_feeders_are_found_without_shuffling_history(spark, history, load, shuffled_rows):
+    events, found = raw_events(spark, []), []
+
+    def search():
+        found.extend(touched_feeders(events, events, history.union(load), load).collect())
+
+    assert shuffled_rows(search) < ROWS / 10
+    assert found == [("S1-AL01",)]
