@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feederlake.jobs.layers import INDICATORS, Curated, Curation, LayerBuild
-from feederlake.operators.joins import having_key, lacking_key
+from feederlake.operators.joins import lacking_key
+from feederlake.operators.lookups import KeySet
 from feederlake.plans.raw import batches_of, rows_of_batches
 from feederlake.plans.readings import PEER_KEY
 from feederlake.plans.revisions import revised_events, revised_readings, touched_feeders
@@ -69,7 +70,7 @@ class LayerRefresh(LayerBuild):
             return
         events, readings, batches = Curated.of(self.lake)
         if (feeders := self._touched_feeders(_missing(table, batches))) is not None:
-            events, readings = (having_key(rows, feeders, _FEEDER) for rows in (events, readings))
+            events, readings = map(KeySet(feeders, _FEEDER).having, (events, readings))
             table.merge(INDICATORS[name](events, readings, self.policy), _FEEDER, feeders, batches)
 
     def _touched_feeders(self, batches: DataFrame) -> DataFrame | None:

@@ -176,3 +176,16 @@ def test_touched_feeders_are_found_without_shuffling_history(spark, history, loa
 
     assert shuffled_rows(search) < ROWS / 10
     assert found == [("S1-AL01",)]
+
+
+def test_restating_an_indicator_does_not_shuffle_the_readings(lake, history, load, shuffled_rows):
+    def job(kind, readings):
+        return kind(lake, None, table(lake.spark, "substations"), {READINGS: readings})
+
+    name = "perdas_comerciais_regional"
+    job(LayerBuild, history).run(["silver"])
+    job(LayerBuild, history).build_indicator(name)
+    job(LayerBuild, history.union(load)).build_readings()
+    refresh = job(LayerRefresh, history.union(load))
+    assert shuffled_rows(lambda: refresh.build_indicator(name)) < ROWS / 4
+    assert lake.losses.read().agg(F.sum("total_leituras")).first()[0] == ROWS + 7
