@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feederlake.functions.basics import or_else
 from feederlake.functions.numeric import exact_sum
 from feederlake.operators.joins import join_on
+from feederlake.operators.lookups import KeyFilter
 from feederlake.operators.profiles import stack
 from feederlake.schemas import EVENTS, FEEDER_KEY, FEEDER_MONTH_KEY, READINGS, Feed
 from feederlake.sources import lake as names
@@ -130,22 +131,29 @@ def indicator_region_totals(lake: Lake) -> DataFrame:
 def merge_outcomes(before: DataFrame, after: DataFrame, load: DataFrame, feed: Feed) -> DataFrame:
     """A merged curated table with each row's `outcome`: "inserted", "replaced" or "existing".
 
-    `previous` is the row as it was before the merge.
+    Only rows that may have an id of the load are compared; the others are "existing".
     """
     key = [feed.id_field]
-    previous = before.select(*key, F.struct("*").alias("previous"))
+    ids = KeyFilter(load, key)
+    candidates, others = ids.split(after)
+    stored = ids.candidates(before).select(*key, F.lit(True).alias("was_stored"))
     loaded = load.select(*key).distinct().withColumn("loaded", F.lit(True))
-    outcome = F.when(F.isnull("was_stored"), "inserted").when(F.col("loaded"), "replaced")
-    compared = join_on(after, previous.withColumn("was_stored", F.lit(True)), key)
-    compared = join_on(compared, loaded, key).withColumn("outcome", outcome.otherwise("existing"))
-    return compared.drop("was_stored", "loaded")
+    outcome = F.when(F.isnull("loaded"), "existing").when(F.col("was_stored"), "replaced")
+    compared = join_on(join_on(candidates, stored, key), loaded, key)
+    compared = compared.select(*after.columns, outcome.otherwise("inserted").alias("outcome"))
+    return compared.union(others.withColumn("outcome", F.lit("existing")))
 
 
 def event_merge_outcomes(before: DataFrame, after: DataFrame, load: DataFrame) -> DataFrame:
-    """`merge_outcomes`, with existing events "recomputed" if their duration moved, else "kept"."""
+    """`merge_outcomes`, with existing events "recomputed" if their duration moved, else "kept".
+
+    `previous` is the row as it was before the merge.
+    """
+    key = [EVENTS.id_field]
     same = F.equal_null("duracao_interrupcao_min", "previous.duracao_interrupcao_min")
     outcome = F.when(F.col("outcome") != "existing", F.col("outcome")).when(same, "kept")
-    compared = merge_outcomes(before, after, load, EVENTS)
+    previous = before.select(*key, F.struct("*").alias("previous"))
+    compared = join_on(merge_outcomes(before, after, load, EVENTS), previous, key)
     return compared.withColumn("outcome", outcome.otherwise("recomputed"))
 
 

@@ -178,6 +178,18 @@ def test_touched_feeders_are_found_without_shuffling_history(spark, history, loa
     assert found == [("S1-AL01",)]
 
 
+def test_merge_outcomes_compare_only_the_ids_of_the_load(history, load, shuffled_rows):
+    before = materialize(history.distinct())
+    after, found = before.union(load.where("leitura_id LIKE 'new%'")), {}
+
+    def compare():
+        outcomes = merge_outcomes(before, after, load, READINGS)
+        found.update(by_key(outcomes.groupBy("outcome").count(), "outcome", "count"))
+
+    assert shuffled_rows(compare) < ROWS / 10
+    assert found == {"existing": ROWS - 1, "replaced": 1, "inserted": 7}
+
+
 def test_restating_an_indicator_does_not_shuffle_the_readings(lake, history, load, shuffled_rows):
     def job(kind, readings):
         return kind(lake, None, table(lake.spark, "substations"), {READINGS: readings})
