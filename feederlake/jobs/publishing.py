@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from feederlake.plans.events import derive_alarms
-from feederlake.plans.raw import newest_rows
+from feederlake.plans.raw import newest_rows, newest_whole_rows
 from feederlake.schemas import ALARMS, EVENTS, Feed
 from feederlake.sources.codec import encode
 from feederlake.sources.topics import Topic
@@ -11,7 +11,7 @@ from feederlake.sources.topics import Topic
 
 def publish_records(raw: DataFrame, feed: Feed, topic: Topic) -> None:
     """Send the newest row of each id, to replay a feed or hand it to another consumer."""
-    topic.publish(encode(newest_rows(raw, feed), feed))
+    topic.publish(encode(newest_whole_rows(raw, feed), feed))
 
 
 def publish_alarms(raw_events: DataFrame, topic: Topic) -> None:

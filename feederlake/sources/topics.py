@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feederlake.schemas import ALARMS, EVENTS, MESSAGE_FIELDS, READINGS, Feed, ddl
+from feederlake.session import parquet_options
 from feederlake.sources.files import Location
 
 # Each feed's topic on the broker, and how many of its messages go into one batch.
@@ -65,7 +66,7 @@ class FileTopic:
             F.spark_partition_id().alias("msg_partition"),
             (position + self._next_offset()).alias("msg_offset"),
             F.current_timestamp().alias("msg_timestamp"),
-        ).write.mode("append").parquet(self.path)
+        ).write.options(**parquet_options(self.spark)).mode("append").parquet(self.path)
 
     def _next_offset(self) -> int:
         if not Location(self.spark, self.path).exists():

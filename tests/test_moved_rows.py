@@ -121,6 +121,15 @@ def test_repeats_removed_in_place_are_those_of_a_full_shuffle(spark, monkeypatch
     assert_same_frames(latest_per_key_in_place(*arguments), latest_per_key(*arguments))
 
 
+def test_records_without_a_repeat_are_published_as_they_lie(spark, history, tmp_path):
+    topic = FileTopic(spark, str(tmp_path / "topic"))
+    publish_records(history, READINGS, topic)
+    sent = topic.snapshot().sort("msg_partition", "msg_offset").collect()
+    numbers = [json.loads(message.msg_value)["kwh_ativo"] for message in sent]
+    assert sorted(numbers) == list(range(ROWS))
+    assert sum(after == before + 1 for before, after in zip(numbers, numbers[1:])) > ROWS * 0.9
+
+
 def test_events_other_than_outages_are_curated_as_they_lie(spark):
     rows = [event(f"E{n}", "ALARME_SOBRECARGA", duracao_estimada_min=n) for n in range(ROWS)]
     raw, substations = materialize(raw_events(spark, rows)), table(spark, "substations")
