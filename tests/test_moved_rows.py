@@ -210,3 +210,10 @@ def test_restating_an_indicator_does_not_shuffle_the_readings(lake, history, loa
     refresh = job(LayerRefresh, history.union(load))
     assert shuffled_rows(lambda: refresh.build_indicator(name)) < ROWS / 4
     assert lake.losses.read().agg(F.sum("total_leituras")).first()[0] == ROWS + 7
+
+
+def test_publishing_all_tables_shuffles_each_reading_and_its_id_once(spark, history, shuffled_rows):
+    lake = Lake(spark, schemas={"silver": "counted_silver", "gold": "counted_gold"})
+    build = LayerBuild(lake, None, table(spark, "substations"), {READINGS: history})
+    assert shuffled_rows(lambda: build.run(["silver", "gold"])) < ROWS * 2.4
+    assert spark.table(lake.readings.name).where("subestacao_id = 'S1'").count() == ROWS / 4
