@@ -59,7 +59,7 @@ def stored(rows: DataFrame) -> DataFrame:
     earlier = settings.get(_FREE_SHUFFLES)
     settings.set(_FREE_SHUFFLES, "true")
     try:
-        return materialize(rows)
+        return materialize(rows, compact=False)
     finally:
         settings.set(_FREE_SHUFFLES, earlier)
 

@@ -62,10 +62,13 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, where they outlive any executor."""
+def materialize(rows: DataFrame, compact: bool = True) -> DataFrame:
+    """Compute `rows` once into the shared folder, where they outlive any executor.
+
+    Without `compact`, the files get Spark's own codec and not that of `parquet_options`.
+    """
     path = new_workspace(rows.sparkSession, "rows")
-    rows.write.options(**parquet_options(rows.sparkSession)).parquet(path)
+    rows.write.options(**(parquet_options(rows.sparkSession) if compact else {})).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -79,6 +82,7 @@ def unsorted_writes(spark: SparkSession) -> Iterator[None]:
     """Let tasks keep a file open for each partition, rather than sort their rows, and spill.
 
     A session's own setting is respected. Otherwise it is unset again when the last write ends.
+    Spark fails a partitioned write if that happens under it, so every such write must be in here.
     """
     with _unsorted_writes_lock:
         ours = spark in _unsorted_writes or spark.conf.get(_OPEN_FILES_SETTING, None) is None

@@ -5,7 +5,6 @@ No data file is ever changed or deleted here, so a failed job cannot damage a ta
 
 import uuid
 from collections.abc import Iterable, Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import reduce
 
@@ -56,7 +55,8 @@ class FileTable:
         writer = rows.select(*self.fields).withColumns(columns).write.options(**attempt)
         if self.file_format == "parquet":
             writer = writer.options(**parquet_options(rows.sparkSession))
-        writer.save(self.folder.path, self.file_format, "append", list(self.partition_by))
+        with unsorted_writes(rows.sparkSession):
+            writer.save(self.folder.path, self.file_format, "append", list(self.partition_by))
 
     def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
         """The rows that are there now. A filter on a partition column prunes folders.
@@ -165,8 +165,7 @@ class DerivedTable:
 
     def replace(self, rows: DataFrame, batches: DataFrame | None = None) -> None:
         """Replace all rows and the schema. `batches` records which raw rows they stand for."""
-        with nullcontext() if self.gather else unsorted_writes(rows.sparkSession):
-            self._switch(self._gathered(rows), batches)
+        self._switch(self._gathered(rows), batches)
 
     def merge(
         self,
@@ -185,8 +184,7 @@ class DerivedTable:
         if _is_fragmented(stored):
             self._switch(kept.unionByName(rows).hint("rebalance", *self.partition_by), batches)
             return
-        with unsorted_writes(self.folder.spark):
-            self._switch(kept.unionByName(self._gathered(rows)), batches)
+        self._switch(kept.unionByName(self._gathered(rows)), batches)
 
     @property
     def _pointer(self) -> Location:
