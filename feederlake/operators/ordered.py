@@ -6,6 +6,7 @@ second, small window over one summary per stretch finds what the earlier ones ca
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feederlake.functions.basics import or_else
 from feederlake.operators.joins import join_on
-from feederlake.session import materialize
+from feederlake.session import materialize, short_scans
 
 
 @dataclass(frozen=True)
@@ -90,7 +91,8 @@ def _scan_stretches(rows: DataFrame, name: str, aggregate: Column, series: Serie
     cut = rows.withColumn("_stretch", series.stretch)
     if series.home:
         cut = cut.repartitionByRange(series.tasks, *group)
-    return materialize(cut.withColumn(name, aggregate.over(_earlier(group, series.order))))
+    with short_scans(rows.sparkSession) if series.home else nullcontext():
+        return materialize(cut.withColumn(name, aggregate.over(_earlier(group, series.order))))
 
 
 def _carries(

@@ -5,14 +5,16 @@ import threading
 import uuid
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 _OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 _OPEN_FILES = 64
-_unsorted_writes: Counter[SparkSession] = Counter()
-_unsorted_writes_lock = threading.Lock()
+_SCAN_BYTES_SETTING = "spark.sql.files.maxPartitionBytes"
+_SCAN_BYTES = 16 << 20
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_holders_lock = threading.Lock()
 
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -77,24 +79,39 @@ def parquet_options(spark: SparkSession) -> dict[str, str]:
     return {"compression": spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"}
 
 
-@contextmanager
-def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
     """Let tasks keep a file open for each partition, rather than sort their rows, and spill.
 
     A session's own setting is respected. Otherwise it is unset again when the last write ends.
     Spark fails a partitioned write if that happens under it, so every such write must be in here.
     """
-    with _unsorted_writes_lock:
-        ours = spark in _unsorted_writes or spark.conf.get(_OPEN_FILES_SETTING, None) is None
+    return _set_meanwhile(spark, _OPEN_FILES_SETTING, _OPEN_FILES)
+
+
+def short_scans(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let a task read no more whole rows than it can hold for a shuffle without spilling.
+
+    A shuffle into over 200 partitions buffers all rows of a task, at about 15 times their size in
+    a file. A session's own setting is respected.
+    """
+    return _set_meanwhile(spark, _SCAN_BYTES_SETTING, _SCAN_BYTES)
+
+
+@contextmanager
+def _set_meanwhile(spark: SparkSession, name: str, value: int) -> Iterator[None]:
+    """Give an unset setting a value, until the last thread that needs it is done."""
+    held = spark, name
+    with _holders_lock:
+        ours = held in _holders or spark.conf.get(name, None) is None
         if ours:
-            spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
-            _unsorted_writes[spark] += 1
+            spark.conf.set(name, value)
+            _holders[held] += 1
     try:
         yield
     finally:
         if ours:
-            with _unsorted_writes_lock:
-                _unsorted_writes[spark] -= 1
-                if not _unsorted_writes[spark]:
-                    del _unsorted_writes[spark]
-                    spark.conf.unset(_OPEN_FILES_SETTING)
+            with _holders_lock:
+                _holders[held] -= 1
+                if not _holders[held]:
+                    del _holders[held]
+                    spark.conf.unset(name)
