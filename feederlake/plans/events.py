@@ -51,13 +51,15 @@ def curate_events(
 ) -> DataFrame:
     """One row per event, with its substation, duration, regulatory class and criticality.
 
-    Only repeats, outage starts and outage ends are shuffled. `raw` is read several times, so it
-    must be stored.
+    Only repeats, outage starts and outage ends are shuffled. Once paired, the outages are gathered
+    by month and region; the rest lie as they were loaded. `raw` is read several times, so it must
+    be stored.
     """
     kept = kept_whole_events(raw)
     pairs = F.col("tipo_evento").isin(OUTAGE_START, OUTAGE_END).eqNullSafe(True)
     others = kept.where(~pairs).withColumn("duracao_interrupcao_min", F.col("duracao_estimada_min"))
-    timed = with_durations(kept.where(pairs), policy).unionByName(others, allowMissingColumns=True)
+    paired = with_durations(kept.where(pairs), policy).hint("rebalance", "_ano", "_mes", "regional")
+    timed = paired.unionByName(others, allowMissingColumns=True)
     return classify_events(timed, substations, policy)
 
 

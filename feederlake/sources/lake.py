@@ -31,7 +31,7 @@ _DERIVED = {
     LOSSES: ("gold", ("regional", "nivel_risco_perda")),
 }
 # Tables whose plans already bring the rows of a storage partition together.
-_COME_GATHERED = {CURATED_READINGS}
+_COME_GATHERED = {CURATED_EVENTS, CURATED_READINGS}
 
 
 class Lake:

@@ -15,7 +15,7 @@ from feederlake.plans import readings as reading_plans
 from feederlake.plans.events import curate_events
 from feederlake.plans.revisions import touched_feeders
 from feederlake.reports.controls import merge_outcomes
-from feederlake.schemas import READINGS
+from feederlake.schemas import EVENTS, READINGS
 from feederlake.session import materialize, unsorted_writes
 from feederlake.sources import tables
 from feederlake.sources.files import Location
@@ -139,6 +139,14 @@ def test_events_other_than_outages_are_curated_as_they_lie(spark):
     assert sum(after == before + 1 for before, after in zip(minutes, minutes[1:])) > ROWS * 0.9
 
 
+def test_a_build_shuffles_only_the_ids_of_events_other_than_outages(spark, lake, shuffled_rows):
+    rows = [event(f"E{n}", "ALARME_SOBRECARGA", regional=f"R{n % 4}") for n in range(ROWS)]
+    raw, substations = materialize(raw_events(spark, rows)), table(spark, "substations")
+    build = LayerBuild(lake, None, F.broadcast(substations), {EVENTS: raw})
+    assert shuffled_rows(build.build_events) < ROWS * 1.1
+    assert lake.events.read().where("regional = 'R1'").count() == ROWS / 4
+
+
 def test_a_merge_does_not_shuffle_the_rows_it_keeps(spark, history, load, tmp_path, shuffled_rows):
     stored = tables.DerivedTable(Location(spark, str(tmp_path)), ["subestacao_id"])
     stored.replace(history)
