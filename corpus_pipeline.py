@@ -13,10 +13,9 @@ from feederlake.llm.pii import redact_personal_data
 from feederlake.llm.quality import quality_score
 from feederlake.llm.queries import MIN_QUALITY, piece_manifest, quality_classifier, read_table
 from feederlake.llm.runtime import stored
+from feederlake.llm.shared_passages import SHARED_WORDS
 from feederlake.llm.suffix_dedup import cut_repeats
 
-SHARED_WORDS = 51
-
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier trained on `labels` rejects. A null text is judged as empty."""

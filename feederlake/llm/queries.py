@@ -16,6 +16,7 @@ from feederlake.llm import (
     suffix_dedup,
     tokenization,
 )
+from feederlake.llm.shared_passages import SHARED_WORDS
 from feederlake.llm.spans import listing, of_kinds
 
 MIN_QUALITY = 0.3
@@ -31,13 +32,19 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 
 def removed_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How much of each document lies in repeats of 400 bytes, and a digest of the rest."""
-    return suffix_dedup.remove_repeats(read_table(spark, sf_dir, "documents")).select(
+    """How much of each document lies in repeats of 400 bytes, and a digest of the rest.
+
+    A passage of over 50 words can be shorter than that, and then stays. `n_shared` counts the bytes
+    in all such passages that another document has too, removed or not.
+    """
+    documents = read_table(spark, sf_dir, "documents")
+    return suffix_dedup.remove_repeats(documents, shared_words=SHARED_WORDS).select(
         "doc_id",
         (F.length("kept") + F.col("n_removed")).alias("n_bytes"),
         "n_removed",
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
+        "n_shared",
     )
 
 

@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feederlake.llm.arrays import (
@@ -32,6 +32,8 @@ from feederlake.llm.arrays import (
 from feederlake.llm.expressions import row_key, text_bytes
 from feederlake.llm.runtime import Batches, map_batches, stored
 
+SHARED_WORDS = 51
+
 _SCAN_BYTES = 1 << 18
 _WORD = re.compile(rb"\S+")
 
@@ -46,23 +48,60 @@ def shared_spans(documents: DataFrame, length: int) -> DataFrame:
     Words are split at ASCII white space, whose kind and amount do not matter; case does. The ranges
     may overlap. A null text counts as empty, and repeated rows are copies like any others.
     """
+    return _shared_windows(documents, _candidates(documents, length), length)
+
+
+def shared_bytes(documents: DataFrame, length: int) -> DataFrame:
+    """For each `row` with any `shared_spans`, the number of bytes that they cover: `n_shared`.
+
+    An excerpt that two documents hold byte for byte is shared as a whole. Only keys that have some
+    other excerpt too are searched window by window, and there two copies stand for all.
+    """
+    excerpts = stored(_candidates(documents, length, digests=True))
+    holders = F.min("row").alias("low"), F.max("row").alias("high")
+    variants = stored(excerpts.groupBy("key", "digest").agg(*holders))
+    is_copied = F.col("low") != F.col("high")
+    open_keys = stored(variants.where(~is_copied).select("key").distinct())
+    marked = excerpts.join(variants, ["key", "digest"])
+    opened = marked.where("row IN (low, high)").join(open_keys, "key", "left_semi")
+    windows = _shared_windows(documents, opened, length)
+    spans = windows.union(marked.where(is_copied).select(*windows.columns))
+
+    earlier = Window.partitionBy("row").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    added = F.greatest(F.col("end") - F.greatest("start", F.max("end").over(earlier)), F.lit(0))
+    rows = spans.withColumn("added", added).groupBy("row")
+    return stored(rows.agg(F.sum("added").alias("n_shared")))
+
+
+def _texts(documents: DataFrame) -> DataFrame:
+    return documents.select(row_key().alias("row"), text_bytes().alias("text"))
+
+
+def _candidates(documents: DataFrame, length: int, digests: bool = False) -> DataFrame:
+    """The excerpts whose key another document has too, if wanted with a `digest` of their bytes."""
     if length < 1:
         raise ValueError("length must be positive")
-    texts = documents.select(row_key().alias("row"), text_bytes().alias("text"))
-    excerpts = _in_several_documents(map_batches(texts, partial(_excerpts, length), _EXCERPTS))
+    schema = f"{_EXCERPTS}, digest long" if digests else _EXCERPTS
+    excerpts = map_batches(_texts(documents), partial(_excerpts, length, digests), schema)
+    return _in_several_documents(excerpts)
+
+
+def _shared_windows(documents: DataFrame, excerpts: DataFrame, length: int) -> DataFrame:
+    """The windows of `excerpts` that occur in those of another document."""
     per_row = excerpts.groupBy("row").agg(F.collect_set(F.array("start", "end")).alias("excerpts"))
-    chosen = texts.join(stored(per_row), "row")
-    return stored(_in_several_documents(map_batches(chosen, partial(_windows, length), _WINDOWS)))
+    chosen = _texts(documents).join(stored(per_row), "row")
+    windows = map_batches(chosen, partial(_windows, length), _WINDOWS)
+    return stored(_in_several_documents(windows).select("row", "start", "end"))
 
 
 def _in_several_documents(spans: DataFrame) -> DataFrame:
     """The spans whose key is in two documents or more. Counts are stored, so hot keys can split."""
     spans = stored(spans)
     keys = stored(spans.where("is_first").groupBy("key").count().where("count > 1"))
-    return spans.join(keys, "key").select("row", "start", "end")
+    return spans.join(keys.select("key"), "key").drop("is_first")
 
 
-def _excerpts(length: int, batches: Batches) -> Iterator[tuple]:
+def _excerpts(length: int, digests: bool, batches: Batches) -> Iterator[tuple]:
     """The excerpts of each text, with the `key` of their windows."""
     # Longer n-grams would make more excerpts, and shorter ones would set fewer aside.
     gram = max(length * 2 // 5, 1)
@@ -80,14 +119,20 @@ def _excerpts(length: int, batches: Batches) -> Iterator[tuple]:
         numbers, keys = numbers[borders], keys[borders]
         first = windows[borders]
         last = first + np.diff(borders, append=len(windows)) + (length - 2)
-        origins = flatten(block["text"])[1][numbers]
-        yield (
+        content, offsets = flatten(block["text"])
+        starts, ends = words.starts[first], words.starts[last] + words.lengths[last]
+        columns = (
             block["row"].take(numbers),
-            words.starts[first] - origins,
-            words.starts[last] + words.lengths[last] - origins,
+            starts - offsets[numbers],
+            ends - offsets[numbers],
             keys,
             ~pd.DataFrame({"number": numbers, "key": keys}).duplicated().to_numpy(),
         )
+        if digests:
+            text, places = memoryview(content), zip(starts.tolist(), ends.tolist())
+            hashes = [xxhash.xxh3_64_intdigest(text[start:end]) for start, end in places]
+            columns += (np.array(hashes, np.uint64).view(np.int64),)
+        yield columns
 
 
 def _windows(length: int, batches: Batches) -> Iterator[tuple]:

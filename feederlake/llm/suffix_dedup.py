@@ -38,7 +38,7 @@ from feederlake.llm.arrays import (
 )
 from feederlake.llm.expressions import row_key, text_bytes
 from feederlake.llm.runtime import Batches, map_batches, stored, task_count
-from feederlake.llm.shared_passages import shared_spans
+from feederlake.llm.shared_passages import shared_bytes, shared_spans
 from feederlake.llm.sorted_runs import merge_runs, shared_prefixes
 
 REPEAT_BYTES = 400
@@ -88,18 +88,29 @@ def repeated_spans(
 
 
 def remove_repeats(
-    documents: DataFrame, length: int = REPEAT_BYTES, group_suffixes: int = GROUP_SUFFIXES
+    documents: DataFrame,
+    length: int = REPEAT_BYTES,
+    group_suffixes: int = GROUP_SUFFIXES,
+    shared_words: int | None = None,
 ) -> DataFrame:
     """Per input row: `doc_id`, the UTF-8 bytes that are `kept`, and `n_removed` in `n_spans` runs.
 
     Every occurrence of a repeat goes, the first too, also within one document. A null text counts
     as empty, and a text shorter than `length` stays whole. Repeated rows are copies like any
     others. Null and repeated ids do no harm, other columns are ignored, and no rows give no rows.
+
+    With `shared_words`, `n_shared` counts the input's bytes in passages of so many words or more
+    that another document has too, whether or not they are long enough to be removed.
     """
     spans = repeated_spans(documents, length, group_suffixes)
-    rows = _cut_spans(documents.select("doc_id", "text"), spans, whole_characters=False)
+    shared = None if shared_words is None else shared_bytes(documents, shared_words)
+    texts = documents.select("doc_id", "text")
+    rows = _cut_spans(texts, spans, whole_characters=False, figures=shared)
     kept = F.coalesce("cut.kept", F.col("document.text").cast("binary"), F.lit(b""))
-    return rows.select("document.doc_id", kept.alias("kept"), "cut.n_removed", "cut.n_spans")
+    columns = "document.doc_id", kept.alias("kept"), "cut.n_removed", "cut.n_spans"
+    if shared is not None:
+        columns += (F.coalesce("n_shared", F.lit(0)).alias("n_shared"),)
+    return rows.select(*columns)
 
 
 def cut_repeats(
@@ -124,8 +135,13 @@ def cut_repeats(
     return rows.select(F.col("document").withField("text", kept).alias("edited")).select("edited.*")
 
 
-def _cut_spans(documents: DataFrame, spans: DataFrame, whole_characters: bool) -> DataFrame:
-    """Each row as a struct `document`, beside its `cut`. Only texts with spans go to Python."""
+def _cut_spans(
+    documents: DataFrame, spans: DataFrame, whole_characters: bool, figures: DataFrame | None = None
+) -> DataFrame:
+    """Each row as a struct `document`, beside its `cut` and any `figures` given by `row`.
+
+    Only texts with spans go to Python.
+    """
 
     @F.arrow_udf("kept binary, n_removed long, n_spans long")
     def without(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -139,10 +155,12 @@ def _cut_spans(documents: DataFrame, spans: DataFrame, whole_characters: bool) -
                 yield pa.array(cuts, layout)
 
     per_row = spans.groupBy("row").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    if figures is not None:
+        per_row = per_row.join(figures, "row", "full")
     rows = documents.select(row_key().alias("row"), F.struct("*").alias("document"))
     touched = F.when(F.isnotnull("spans"), F.col("document.text").cast("binary"))
     marked = rows.join(per_row, "row", "left")
-    return marked.select("document", without(touched, "spans").alias("cut"))
+    return marked.withColumn("cut", without(touched, "spans")).drop("row", "spans")
 
 
 @dataclass(frozen=True)

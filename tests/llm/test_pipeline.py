@@ -94,6 +94,21 @@ def test_empty_tables_give_empty_results(spark, empty_folder, query):
     assert query(spark, empty_folder).collect() == []
 
 
+def test_shared_passages_too_short_to_remove_are_counted(spark, tmp_path):
+    short, fifty, long, own = (
+        " ".join(f"{letter}{number}" for number in range(words))
+        for letter, words in (("é", 51), ("f", 50), ("l", 150), ("o", 60))
+    )
+    texts = [f"a {short} b", f"c {short} d {short}", f"e {fifty} g", f"h {fifty} i"]
+    texts += [long, long, f"{own} j {own}", None]
+    found = queries.removed_repeats(spark, write_folder(spark, tmp_path, texts, []))
+    rows, size = found.sort("doc_id").collect(), len(short.encode())
+    assert found.columns[:5] == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+    assert [row.n_shared for row in rows] == [size, 2 * size, 0, 0, len(long), len(long), 0, 0]
+    assert [row.n_removed for row in rows] == [0, 0, 0, 0, len(long), len(long), 0, 0]
+    assert rows[0].kept_sha256 == hashlib.sha256(texts[0].encode()).hexdigest()
+
+
 def test_span_reports_count_and_digest_the_plain_kinds(spark, tmp_path, capsys):
     # The address, the number and the credential are made up for the test.
     folder = write_folder(spark, tmp_path, ["é a@b.example SSN 219-09-9999 token=" + "0a" * 12], [])

@@ -2,12 +2,12 @@
 
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
 from feederlake.llm.expressions import row_key
-from feederlake.llm.shared_passages import shared_spans
+from feederlake.llm.shared_passages import shared_bytes, shared_spans
 from tests.llm.corpora import ODD_ROWS, documents, prose
 
 
@@ -36,3 +36,19 @@ def test_exactly_the_windows_of_several_documents_are_found(spark, length):
     texts += ["x " * 500, "x " * 51, "y z " * 300, f"{prose('own', 60)} " * 2]
     table = documents(spark, [*enumerate(texts), *ODD_ROWS])
     assert set(map(tuple, shared_spans(table, length).collect())) == brute_force(table, length)
+
+
+@pytest.mark.parametrize("length", [9, 51])
+def test_shared_bytes_are_counted_once_among_copies_and_near_copies(spark, length):
+    draw, source = random.Random(length), prose("source", 600).split()
+    texts = [" ".join(draw.choices("ab", k=draw.randint(0, 70))) for _ in range(20)]
+    for number in range(30):
+        start, gap = draw.randrange(500), draw.choice([" ", "\n", " \t"])
+        texts.append(f"{prose(number, 20)} {gap.join(source[start : start + 45 + 2 * number])}")
+    twice = prose("spaced", 200).split()
+    texts += [" ".join(source[:300])] * 4 + [" ".join(twice), " ".join([*twice, "\n".join(twice)])]
+    table, covered = documents(spark, [*enumerate(texts), *ODD_ROWS]), defaultdict(set)
+    for row, start, end in brute_force(table, length):
+        covered[row].update(range(start, end))
+    expected = {row: len(places) for row, places in covered.items()}
+    assert dict(shared_bytes(table, length).collect()) == expected
